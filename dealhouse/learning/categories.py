@@ -1,0 +1,19 @@
+"""Vocabularies of bounded size for columns that ought to be picklists but hold free text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def common_values(rows: DataFrame, columns: Sequence[str], most: int = 40) -> dict[str, list[str]]:
+    """The ``most`` frequent non-null values of each text column that has any, in one scan."""
+    cells = rows.unpivot([], list(columns), "name", "value").where("value IS NOT NULL")
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "value"))
+    ranked = cells.groupBy("name", "value").count().withColumn("place", place)
+    found: dict[str, list[str]] = {}
+    for name, value in sorted(ranked.where(F.col("place") <= most).select("name", "value").collect()):
+        found.setdefault(name, []).append(value)
+    return found
