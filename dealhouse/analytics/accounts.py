@@ -6,7 +6,7 @@ so an account with a large share of all deals costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,9 +28,7 @@ _PLACES = ("billing_country", "billing_state", "billing_city")
 _ACCOUNT_FILTERS = ("industry", "account_type", "is_active")
 
 
-def open_by_account_columns(
-    deals: DataFrame, accounts: DataFrame, columns: Sequence[str]
-) -> DataFrame:
+def open_by_account(deals: DataFrame, accounts: DataFrame, *columns: str) -> DataFrame:
     """Open totals by columns of the account. Deals without an account count under null."""
     described = accounts.select("account_id", *columns)
     per_account = open_totals(deals, "account_id").join(described, "account_id", "left")
@@ -47,7 +45,7 @@ def open_by_place(deals: DataFrame, accounts: DataFrame) -> DataFrame:
              ELSE 'city' END AS geo_level
         """
     )
-    cities = open_by_account_columns(deals, accounts, _PLACES)
+    cities = open_by_account(deals, accounts, *_PLACES)
     levels = cities.rollup(*_PLACES).agg(level, *summed_open_measures())
     return levels.select("geo_level", *_PLACES, *OPEN_MEASURES)
 
@@ -87,7 +85,7 @@ def filtered_open_deals(
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """The open deals that pass all filters, with their account. Both sides are filtered first."""
-    chosen = _among(deals.where(is_open()), stage_name=filters.stages)
+    chosen = _among(deals.where(is_open()).drop("account_name"), stage_name=filters.stages)
     if filters.closing_from:
         chosen = chosen.where(F.col("close_date") >= filters.closing_from)
     if filters.closing_until:

@@ -28,12 +28,12 @@ def stage_win_rates(history: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_forecast(deals: DataFrame, win_rates: DataFrame) -> DataFrame:
+def adjusted_forecast(history: DataFrame, deals: DataFrame) -> DataFrame:
     """Open totals per close month, beside the amount weighted by ``stage_win_rates``.
 
     Deals in a stage without a rate keep their entered probability; ``fallback_count`` counts them.
     """
-    rates = win_rates.select("stage_name", "win_rate")
+    rates = stage_win_rates(history, deals).select("stage_name", "win_rate")
     return (
         open_totals(deals, close_month(), "stage_name")
         .join(rates, "stage_name", "left")
@@ -47,7 +47,7 @@ def adjusted_forecast(deals: DataFrame, win_rates: DataFrame) -> DataFrame:
 
 
 def calibration(history: DataFrame, deals: DataFrame) -> DataFrame:
-    """The first probability entered for each now closed deal against its outcome, in bands of ten."""
+    """The first probability entered for each closed deal against its outcome, in bands of ten."""
     estimates = (
         history.where(in_open_stage() & F.col("probability").between(0, 100))
         .groupBy("opportunity_id")
@@ -85,9 +85,10 @@ def eventual_win_chances(history: DataFrame) -> DataFrame:
     moves = counts.where("source IS NOT NULL")
     chances = hitting_chances(moves.where(F.col("source") != CLOSED_LOST), CLOSED_WON)
     return (
-        counts.selectExpr("target AS stage_name", "0L AS moves_out", "0D AS win_chance")
-        .union(moves.selectExpr("source", "weight", "0D"))
-        .union(chances.selectExpr("node", "0L", "chance"))
-        .groupBy("stage_name")
-        .agg(F.expr("sum(moves_out) AS moves_out"), F.expr("max(win_chance) AS win_chance"))
+        counts.selectExpr("target AS node", "0L AS weight")
+        .union(moves.select("source", "weight"))
+        .groupBy("node")
+        .agg(F.expr("sum(weight) AS moves_out"))
+        .join(chances, "node", "left")
+        .selectExpr("node AS stage_name", "moves_out", "coalesce(chance, 0D) AS win_chance")
     )

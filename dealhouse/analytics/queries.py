@@ -91,14 +91,12 @@ def owner_scorecard(spark: SparkSession, folder: str, today: date = TODAY) -> Da
 
 def open_deals_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     """The open and weighted deal amount per account industry."""
-    deals, known = _deals(spark, folder), _accounts(spark, folder)
-    return accounts.open_by_account_columns(deals, known, ["industry"])
+    return accounts.open_by_account(_deals(spark, folder), _accounts(spark, folder), "industry")
 
 
 def open_deals_by_account_type(spark: SparkSession, folder: str) -> DataFrame:
     """The open and weighted deal amount per account type."""
-    deals, known = _deals(spark, folder), _accounts(spark, folder)
-    return accounts.open_by_account_columns(deals, known, ["account_type"])
+    return accounts.open_by_account(_deals(spark, folder), _accounts(spark, folder), "account_type")
 
 
 def open_deals_by_geography(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,8 +180,7 @@ def stage_adjusted_forecast(spark: SparkSession, folder: str) -> DataFrame:
     # The deals are needed twice: closed ones for the rates, open ones for the forecast.
     columns = ["stage_name", "amount", "probability", "close_date", "is_closed", "is_won"]
     deals = materialize(_deals(spark, folder).select("opportunity_id", *columns))
-    rates = conversion.stage_win_rates(Archive(spark, folder).history(), deals)
-    return conversion.adjusted_forecast(deals, rates)
+    return conversion.adjusted_forecast(Archive(spark, folder).history(), deals)
 
 
 def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,9 @@ WITH changes AS (
 ),
 stays AS (
     SELECT stage_name,
-           (lead(epoch_us(systemmodstamp)) OVER (PARTITION BY opportunity_id ORDER BY systemmodstamp)
-            - epoch_us(systemmodstamp)) / 86400e6 AS length
+           (epoch_us(lead(systemmodstamp) OVER deal) - epoch_us(systemmodstamp)) / 86400e6 AS length
     FROM changes
+    WINDOW deal AS (PARTITION BY opportunity_id ORDER BY systemmodstamp)
 )
 SELECT stage_name, count(*) AS stay_count, avg(length) AS mean_days, median(length) AS median_days,
        max(length) AS max_days

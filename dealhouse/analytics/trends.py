@@ -112,7 +112,8 @@ def daily_bridge(history: DataFrame) -> DataFrame:
             total("previous.amount", was_open & (stage == CLOSED_LOST)).alias("lost"),
         )
     )
-    before = Window.orderBy(F.unix_date("snapshot_date")).rangeBetween(Window.unboundedPreceding, -1)
+    by_day = Window.orderBy(F.unix_date("snapshot_date"))
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
     unbroken = F.expr("last_seen = previous_date")
     days = (
         pairs.withColumn("previous_date", F.max("snapshot_date").over(before))
@@ -121,7 +122,7 @@ def daily_bridge(history: DataFrame) -> DataFrame:
             total("closing").alias("closing"),
             *(total(n, unbroken).alias(n) for n in ("carried", "carried_before", "won", "lost")),
         )
-        .withColumn("opening", F.lag("closing").over(Window.orderBy("snapshot_date")))
+        .withColumn("opening", F.lag("closing").over(by_day))
     )
     amounts = {
         "opening": "opening",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from dealhouse.functions.casts import DATE, FLAG, INSTANT, INTEGER, MONEY, PERCENT, TEXT, TextType
@@ -57,6 +57,14 @@ class Entity:
         if unknown := {a.raw_column for a in self.attributes}.difference(self.raw_columns):
             raise ValueError(f"{self.source_object} stages uncurated columns {sorted(unknown)}")
 
+    def narrowed_to(self, *names: str) -> Entity:
+        """The same object with just these attributes, and those that tell its current row."""
+        wanted = {self.key, *names, "is_deleted", "systemmodstamp"}
+        attributes = tuple(a for a in self.attributes if a.name in wanted)
+        read = {a.raw_column for a in attributes}
+        fields = tuple(name for name in self.fields if name.lower() in read)
+        return replace(self, fields=fields, attributes=attributes)
+
     @property
     def key(self) -> str:
         """The name of the id from staging onwards."""

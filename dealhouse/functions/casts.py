@@ -78,11 +78,15 @@ FLAG = TextType(
     f"CASE WHEN lower($text) IN {FALSE_WORDS} THEN false"
     f" WHEN lower($text) IN {TRUE_WORDS} THEN true END",
 )
-# A time without an offset is in UTC, whatever the zone of the session.
+# Nearly all times are in UTC, as are those without an offset. They are read as a wall clock and
+# counted from the epoch, which ignores the session's zone and spares Spark's slow lookup of one.
+_IN_UTC = r"(?:\+0000)?"
 INSTANT = TextType(
     "timestamp",
-    f"try_cast(CASE WHEN {_is(TIME_FORM + OFFSET_FORM)} THEN $text"
-    f" WHEN {_is(TIME_FORM)} THEN $text || 'Z' END AS timestamp)",
+    f"CASE WHEN {_is(TIME_FORM + _IN_UTC)} THEN timestamp_micros("
+    "(try_cast(substring_index($text, '+', 1) AS timestamp_ntz) - TIMESTAMP_NTZ'1970-01-01')"
+    " DIV INTERVAL '0.000001' SECOND)"
+    f" WHEN {_is(TIME_FORM + OFFSET_FORM)} THEN try_cast($text AS timestamp) END",
 )
 
 

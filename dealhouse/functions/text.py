@@ -17,15 +17,25 @@ from dealhouse.functions.instants import utc_text
 _DECIMAL_PLACES = 340
 
 
-def _plain_number(number: str) -> str:
+def _without_exponent(number: str) -> str:
     return f"format_number({number}, '0.' || repeat('#', {_DECIMAL_PLACES}))"
 
 
+def _plain_number(number: str) -> str:
+    # Formatting is slow, and most numbers need only their zeros trimmed.
+    text = f"CAST({number} AS string)"
+    return (
+        f"CASE WHEN contains({text}, 'E') THEN {_without_exponent(number)}"
+        f" WHEN contains({text}, '.') THEN trim(TRAILING '.' FROM trim(TRAILING '0' FROM {text}))"
+        f" ELSE {text} END"
+    )
+
+
 def json_as_text(value: str) -> str:
     """SQL that renders a variant: strings unchanged, objects and arrays as compact JSON."""
     return (
         f"CASE WHEN schema_of_variant({value}) = 'DOUBLE'"
-        f" THEN {_plain_number(f'CAST({value} AS double)')}"
+        f" THEN {_without_exponent(f'CAST({value} AS double)')}"
         f" ELSE CAST({value} AS string) END"
     )
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 from datetime import date
-from itertools import accumulate, pairwise
-from statistics import NormalDist, fmean
+from itertools import accumulate
+from statistics import NormalDist, fmean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dealhouse.analytics.conversion import stage_win_rates
@@ -26,6 +26,10 @@ from dealhouse.storage.scratch import materialize, measure
 _WEEKS = 13
 # Sparse weeks and stages are pulled towards the overall rate with the weight of this many deals.
 _PRIOR_DEALS = 5
+# New business is expected to go on as in this many past months.
+_RECENT_MONTHS = 3
+# A squared deviation of this many times the median is one of three standard deviations.
+_STRAY_CAP = 20
 # Stand-ins for as long as there is too little past to learn from.
 _UNTRAINED_WEEKLY_RATE = 0.1
 _UNTRAINED_VOLATILITY = 0.3
@@ -100,12 +104,32 @@ def _rate_until(day: str, rates: list[float]) -> str:
     return f"(array({totals}){at} + array({slopes}){at} * ({weeks_late} - {week}))"
 
 
-def _monthly_volatility(wins: DataFrame) -> float:
-    """The typical relative change of total bookings from one of the last 12 months to the next."""
-    totals = dict(wins.where("months_ago <= 12").groupBy("months_ago").sum("amount").collect())
-    series = (totals.get(months_ago) for months_ago in range(13))
-    changes = [math.log(a / b) ** 2 for a, b in pairwise(series) if a and b]
-    return math.sqrt(fmean(changes)) if changes else _UNTRAINED_VOLATILITY
+def _past_bookings(wins: DataFrame, months: int) -> list[Row]:
+    """The last year's wins by ``months_ago`` and by their ``age`` in months, up to ``months``."""
+    age = F.least(_month_number("close_date") - F.col("created"), F.lit(months))
+    return (
+        wins.groupBy("months_ago", F.greatest(age, F.lit(0)).alias("age"))
+        .agg(F.expr("sum(amount) AS amount"), F.expr("sum(amount * amount) AS squares"))
+        .collect()
+    )
+
+
+def _monthly_volatility(past: list[Row]) -> float:
+    """How far a month's bookings stray from the trend of its neighbours, relative to them.
+
+    Steady growth is no surprise, and capping at a multiple of the median keeps one jump from
+    setting the figure.
+    """
+    totals = [sum(row.amount for row in past if row.months_ago == ago) for ago in range(12)]
+    # A second difference has six times the variance of a single month.
+    strays = [
+        math.log(before * after / month**2) ** 2 / 6
+        for before, month, after in zip(totals, totals[1:], totals[2:])
+        if before and month and after
+    ]
+    if not strays:
+        return _UNTRAINED_VOLATILITY
+    return math.sqrt(fmean(min(stray, _STRAY_CAP * median(strays)) for stray in strays))
 
 
 def _for_each_month(rows: DataFrame, today: date, months: int) -> DataFrame:
@@ -139,17 +163,27 @@ def _from_open_deals(rated: DataFrame, rates: list[float], today: date, months:
     )
 
 
-def _from_new_deals(wins: DataFrame, recent_months: int, today: date, months: int) -> DataFrame:
-    """The mean and variance of what deals that do not exist yet bring in each month."""
-    recent = _for_each_month(wins.where(F.col("months_ago") < recent_months), today, months)
-    # A deal won n months after the month of its creation is new to forecasts more than n ahead.
-    is_new = _month_number("close_date") - F.col("created") < F.col("ahead")
-    return recent.withColumn("amount", F.when(is_new, F.col("amount")).otherwise(0.0)).selectExpr(
+def _from_new_deals(wins: DataFrame, past: list[Row], today: date, months: int) -> DataFrame:
+    """The mean and variance of what deals that do not exist yet bring in each month.
+
+    Few deals are won that fast, so their recent total is taken over all industries, and is shared
+    out by each industry's part in the last year's wins.
+    """
+    divisor = _RECENT_MONTHS * (sum(row.amount for row in past) or 1.0)
+    recent = [row for row in past if row.months_ago < _RECENT_MONTHS]
+
+    def share_of(figure: str) -> Column:
+        # A deal won n months after the month of its creation is new to forecasts more than n ahead.
+        totals = [sum(r[figure] for r in recent if r.age <= n) / divisor for n in range(months)]
+        return F.col("won") * F.element_at(F.lit(totals), F.col("ahead"))
+
+    industries = wins.groupBy("industry").agg(F.sum("amount").alias("won"))
+    return _for_each_month(industries, today, months).select(
         "industry",
         "forecast_month",
-        "0D AS from_open_deals",
-        f"amount / {recent_months} AS from_new_deals",
-        f"amount * amount * {recent_months + 1} / {recent_months**2} AS variance",
+        F.lit(0.0).alias("from_open_deals"),
+        share_of("amount").alias("from_new_deals"),
+        share_of("squares").alias("variance"),
     )
 
 
@@ -158,22 +192,17 @@ def _with_interval(totals: DataFrame, volatility: float, coverage: float) -> Dat
     luck = F.expr("ln(1 + coalesce(try_divide(variance, pow(forecast_amount, 2)), 0))")
     spread = F.sqrt(luck + volatility**2)
     reach = spread * NormalDist().inv_cdf((1 + coverage) / 2)
-    median = F.col("forecast_amount") * F.exp(-spread * spread / 2)
+    middle = F.col("forecast_amount") * F.exp(-spread * spread / 2)
     return totals.withColumns(
         {
-            "lower_amount": median * F.exp(-reach),
-            "upper_amount": F.greatest(median * F.exp(reach), "forecast_amount"),
+            "lower_amount": middle * F.exp(-reach),
+            "upper_amount": F.greatest(middle * F.exp(reach), "forecast_amount"),
         }
     ).drop("variance")
 
 
 def forecast_bookings(
-    described: DataFrame,
-    history: DataFrame,
-    today: date,
-    months: int = 3,
-    coverage: float = 0.8,
-    recent_months: int = 3,
+    described: DataFrame, history: DataFrame, today: date, months: int = 3, coverage: float = 0.8
 ) -> DataFrame:
     """The won amount expected per industry in each of the ``months`` after today's.
 
@@ -192,14 +221,14 @@ def forecast_bookings(
     )
     last_whole_month = _month_number(F.date_add(F.lit(today), 1)) - 1
     months_ago = last_whole_month - _month_number("close_date")
-    wins = deals.where(is_won()).withColumn("months_ago", months_ago).where("months_ago >= 0")
-    rates, stages, volatility = concurrently(
+    wins = deals.where(is_won() & months_ago.between(0, 11)).withColumn("months_ago", months_ago)
+    rates, stages, past = concurrently(
         deals.sparkSession,
         lambda learn: learn(),
         [
             lambda: weekly_closing_rates(history, deals, today),
             lambda: materialize(stage_win_rates(history.where(in_open_stage()), deals)),
-            lambda: _monthly_volatility(wins),
+            lambda: _past_bookings(wins, months),
         ],
     )
     prior_wins = _PRIOR_DEALS * (counts["won"] + 1) / (counts["closed"] + 2)
@@ -209,9 +238,9 @@ def forecast_bookings(
     rated = lookup(deals.where(is_open()), stages, ["stage_name"]).withColumn("win_rate", win_rate)
     totals = (
         _from_open_deals(rated, rates, today, months)
-        .unionByName(_from_new_deals(wins, recent_months, today, months))
+        .unionByName(_from_new_deals(wins, past, today, months))
         .groupBy("industry", "forecast_month")
         .agg(*(F.sum(n).alias(n) for n in ("from_open_deals", "from_new_deals", "variance")))
         .withColumn("forecast_amount", F.expr("from_open_deals + from_new_deals"))
     )
-    return _with_interval(totals, volatility, coverage)
+    return _with_interval(totals, _monthly_volatility(past), coverage)

@@ -13,7 +13,8 @@ def common_values(rows: DataFrame, columns: Sequence[str], most: int = 40) -> di
     cells = rows.unpivot([], list(columns), "name", "value").where("value IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "value"))
     ranked = cells.groupBy("name", "value").count().withColumn("place", place)
+    common = ranked.where(F.col("place") <= most).select("name", "value")
     found: dict[str, list[str]] = {}
-    for name, value in sorted(ranked.where(F.col("place") <= most).select("name", "value").collect()):
+    for name, value in sorted(common.collect()):
         found.setdefault(name, []).append(value)
     return found

@@ -87,7 +87,7 @@ def days_to_win(described: DataFrame, untrained_days: float = 60.0) -> DataFrame
     """For won and open deals, the ``actual_days`` from creation to winning and ``predicted_days``.
 
     Durations are learned on a log scale, so the prediction is a typical duration, not a mean that
-    a few very long sales pull up. ``untrained_days`` stands in while there is nothing to learn from.
+    a few very long sales pull up. ``untrained_days`` stands in until there is a deal to learn from.
     """
     days = F.when(is_won(), F.datediff("close_date", utc_day("created_at")))
     usable = described.where(is_open() | (days >= 0))

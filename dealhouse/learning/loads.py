@@ -50,6 +50,7 @@ def pull_metrics(raw: DataFrame, entity: Entity) -> DataFrame:
             column = F.col(name)
             conditions |= {f"{name} = {value}": column == value for value in values}
     counts = F.array(*(F.count_if(condition) for condition in conditions.values()))
+    named = F.map_from_arrays(F.lit(list(conditions)), "counts")
     return (
         raw.groupBy("extracted_at")
         .agg(counts.alias("counts"))
@@ -57,7 +58,7 @@ def pull_metrics(raw: DataFrame, entity: Entity) -> DataFrame:
             F.lit(entity.source_object).alias("sf_object"),
             "extracted_at",
             F.col("counts")[0].alias("row_count"),
-            F.explode(F.map_from_arrays(F.lit(list(conditions)), "counts")).alias("metric", "count"),
+            F.explode(named).alias("metric", "count"),
         )
         .selectExpr("* EXCEPT (count)", "count / row_count AS share")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_open, total
-from dealhouse.session import concurrently
 from dealhouse.storage.scratch import measure
 
 MEASURES = ("annual_revenue", "number_of_employees", "deal_count", "open_amount")
@@ -29,11 +28,8 @@ def account_measures(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(measures: DataFrame, segments: int = 8, attempts: int = 3) -> DataFrame:
-    """Add a ``segment`` from 0, by k-means over the standardized logarithms of the measures.
-
-    K-means can settle in a poor optimum, so the tightest of several ``attempts`` is kept.
-    """
+def segment_accounts(measures: DataFrame, segments: int = 8) -> DataFrame:
+    """Add a ``segment`` from 0, by k-means over the standardized logarithms of the measures."""
     rows, facts = measure(
         measures,
         **{f"mean_{name}": F.avg(F.log1p(name)) for name in MEASURES},
@@ -47,10 +43,5 @@ def segment_accounts(measures: DataFrame, segments: int = 8, attempts: int = 3)
     if not axes:
         return rows.withColumn("segment", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.array(*axes)))
-    learners = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
-        for seed in range(attempts)
-    ]
-    models = concurrently(rows.sparkSession, lambda learner: learner.fit(points), learners)
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    learner = KMeans(k=segments, seed=0, maxIter=50, tol=0.02, predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")

@@ -42,15 +42,21 @@ def history_table(warehouse: Warehouse) -> DailyTable:
 
 
 def stored_models(warehouse: Warehouse) -> Models:
-    """The models as a warehouse has last published them."""
+    """The models as a warehouse has last published them.
+
+    Views live in the catalog alone. Where that has been lost, staging is read from the raw tables.
+    """
+    staged = {entity.staging_model: entity for entity in ENTITIES}
 
     def read(name: str) -> DataFrame:
         if name == HISTORY:
             return history_table(warehouse).read()
-        layer = LAYERS.get(name, Layer.RAW)
-        if layer is Layer.STAGING:
-            return warehouse.spark.table(warehouse.name_of(layer, name))
-        return warehouse.table(layer, name).read()
+        if name not in staged:
+            return warehouse.table(LAYERS.get(name, Layer.RAW), name).read()
+        view = warehouse.name_of(Layer.STAGING, name)
+        if warehouse.spark.catalog.tableExists(view):
+            return warehouse.spark.table(view)
+        return stage(read(staged[name].table), staged[name])
 
     return read
 

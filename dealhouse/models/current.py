@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.entities import Entity
+from dealhouse.functions.casts import INSTANT
+from dealhouse.functions.instants import instant
 from dealhouse.models.staging import live, staging_columns
-from dealhouse.operators.increments import changed_since_target
+from dealhouse.operators.increments import is_written_from
+from dealhouse.operators.sizes import spread_if_small
 from dealhouse.operators.versions import latest_per_key
 
 
@@ -21,7 +24,8 @@ def candidates(raw: DataFrame, entity: Entity) -> DataFrame:
     both unreadable. Going by the spelling makes the choice repeatable without reading any column
     that a query does not need anyway.
     """
-    return raw.selectExpr(*staging_columns(entity), "xxhash64(systemmodstamp) AS tie_breaker")
+    columns = [*staging_columns(entity), "xxhash64(systemmodstamp) AS tie_breaker"]
+    return spread_if_small(raw, "id").selectExpr(*columns)
 
 
 def _by_clocks() -> list[Column]:
@@ -57,25 +61,19 @@ def current_state(raw: DataFrame, entity: Entity) -> DataFrame:
     return as_state(current_rows(raw, entity), entity)
 
 
-def changed_rows(
-    raw: DataFrame,
-    entity: Entity,
-    stored: DataFrame | None,
-    lookback: timedelta = timedelta(0),
-    with_deleted: bool = False,
-) -> DataFrame:
-    """The newest row of each record that changed since the ``stored`` table's newest change.
+def changed_since(raw: DataFrame, bound: datetime | None) -> DataFrame:
+    """The raw rows changed at or after the bound. Without one, all rows, even undated ones."""
+    if bound is None:
+        return raw
+    is_recent = INSTANT("systemmodstamp") >= instant(bound)
+    return raw.where(is_written_from("systemmodstamp", bound) & is_recent)
 
-    Without a stored table every row counts, even one without a change time. A row that arrives
-    more than ``lookback`` behind the table is missed until the next full build. Rows without an id
-    are left out, because no later run could replace them.
-    """
-    rows = candidates(raw, entity).where(F.col(entity.key).isNotNull())
-    if not with_deleted:
-        rows = live(rows)
-    if stored is not None:
-        rows = changed_since_target(rows, stored, "systemmodstamp", lookback)
-    return latest_per_key(rows, [entity.key], newest_first()).drop("tie_breaker")
+
+def rows_to_merge(raw: DataFrame, entity: Entity, with_deleted: bool = False) -> DataFrame:
+    """The newest staged row of each id. Rows without one could never be replaced, and stay out."""
+    rows = candidates(raw.where("id IS NOT NULL"), entity)
+    competing = rows if with_deleted else live(rows)
+    return latest_per_key(competing, [entity.key], newest_first()).drop("tie_breaker")
 
 
 def versions(raw: DataFrame, entity: Entity, hot: Collection[int]) -> DataFrame:
@@ -84,8 +82,7 @@ def versions(raw: DataFrame, entity: Entity, hot: Collection[int]) -> DataFrame:
     ``hot`` are the hot ids of ``raw``. If there are none, rows are partitioned by id alone, so that
     windows over a record's versions need no further shuffle.
     """
-    rows = live(candidates(raw, entity)).where(F.col(entity.key).isNotNull())
-    if not hot:
-        rows = rows.repartition(entity.key)
+    keyed = raw.where("id IS NOT NULL")
+    rows = live(candidates(keyed if hot else keyed.repartition("id"), entity))
     distinct = latest_per_key(rows, [entity.key, "systemmodstamp"], newest_first())
     return distinct.where("systemmodstamp IS NOT NULL").drop("tie_breaker")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from dealhouse.operators.skew import lookup
 
-_CLOCKS = ("systemmodstamp AS source_last_modified_at", "extracted_at AS raw_extracted_at")
+# What the marts call change time and load time.
+MART_CLOCKS = {"systemmodstamp": "source_last_modified_at", "extracted_at": "raw_extracted_at"}
+_CLOCKS = [f"{staged} AS {in_mart}" for staged, in_mart in MART_CLOCKS.items()]
 
 # The columns of a deal that the fact carries, after its two ids and the account's name.
 DEAL_FACTS = (

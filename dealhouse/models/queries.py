@@ -13,10 +13,11 @@ from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions import casts
 from dealhouse.functions.instants import utc_text
 from dealhouse.models.catalog import DIMENSION, FACT, LAYERS, derived_models, publish_staging
-from dealhouse.models.current import candidates, newest_first
+from dealhouse.models.current import candidates, changed_since, newest_first
 from dealhouse.models.marts import contact_dimension
 from dealhouse.models.staging import deliveries, live, stage
-from dealhouse.operators import increments, versions
+from dealhouse.operators import versions
+from dealhouse.operators.increments import merge_bound
 from dealhouse.sources.archive import RUN_TIMES, Archive
 from dealhouse.storage.warehouse import Layer, Warehouse
 
@@ -98,10 +99,9 @@ def changed_since_target(
 ) -> DataFrame:
     """The live deal rows that a merge into a table of the pulls before ``built_at`` considers."""
     archive = Archive(spark, folder)
-    rows, target = (
-        live(stage(archive.landed(OPPORTUNITY, end=end), OPPORTUNITY)) for end in (None, built_at)
-    )
-    return increments.changed_since_target(rows, target, "systemmodstamp")
+    target = live(stage(archive.landed(OPPORTUNITY, end=built_at), OPPORTUNITY))
+    changed = changed_since(archive.landed(OPPORTUNITY), merge_bound(target, "systemmodstamp"))
+    return live(stage(changed, OPPORTUNITY))
 
 
 def normalize_timestamps_utc(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,7 +139,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: the lower neighbours of a node all move to the least of them.
         lowest = large.groupBy("high").agg(F.min("low").alias("lowest"))
         small = lookup(large, lowest, ["high"], skewed_like=state).selectExpr(
-            "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low <> lowest AS moved",
         )
         state, counts = measure(
             small.groupBy("high", "low").agg(F.max("moved").alias("moved")),

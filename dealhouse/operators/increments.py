@@ -12,7 +12,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.functions.instants import earlier_by, instant
+from dealhouse.functions.casts import INSTANT
+from dealhouse.functions.instants import day_of, from_micros, instant
 from dealhouse.session import union_all
 
 # A pull starts this long before its watermark, to catch changes that were committed late.
@@ -33,6 +34,22 @@ def is_after(changed_at: Column, bound: datetime | None) -> Column:
     return F.lit(True) if bound is None else changed_at > instant(bound)
 
 
+def is_written_from(text_column: str, bound: datetime) -> Column:
+    """A cheap test that all text of a time from ``bound`` on passes, whatever its offset.
+
+    A filter on a cast cannot be pushed into a scan. This one compares the text itself, so files of
+    old rows are skipped and the other old rows are not parsed.
+    """
+    return F.col(text_column) >= day_of(bound - timedelta(days=1)).isoformat()
+
+
+def is_text_after(text_column: str, bound: datetime | None) -> Column:
+    """``is_after`` for a change time that is still text."""
+    if bound is None:
+        return F.lit(True)
+    return is_written_from(text_column, bound) & is_after(INSTANT(text_column), bound)
+
+
 def watermark_after(
     newest_change: datetime | None,
     watermark: datetime | None,
@@ -49,16 +66,14 @@ def watermark_after(
     return max(candidates) if monotonic else candidates[0]
 
 
-def changed_since_target(
-    rows: DataFrame, target: DataFrame, changed_at: str, lookback: timedelta = timedelta(0)
-) -> DataFrame:
-    """The rows changed at or after the target's newest change, less ``lookback``."""
-    newest = F.coalesce(earlier_by(F.max(changed_at), lookback), instant(EARLIEST_CHANGE))
-    return rows.where(F.col(changed_at) >= target.agg(newest).scalar())
+def merge_bound(target: DataFrame, changed_at: str, lookback: timedelta = timedelta(0)) -> datetime:
+    """The first change time that a merge takes: the target's newest, less ``lookback``."""
+    newest = from_micros(target.agg(F.unix_micros(F.max(changed_at))).first()[0])
+    return EARLIEST_CHANGE if newest is None else newest - lookback
 
 
 def newest_load(tables: Iterable[DataFrame], loaded_at: str = "extracted_at") -> DataFrame:
-    """One row with ``latest_raw_marker``, the last load time in any table; null if all are empty."""
+    """One row with ``latest_raw_marker``: the last load time of any table, null if none has one."""
     loads = union_all(table.select(loaded_at) for table in tables)
     return loads.agg(F.max(loaded_at).alias("latest_raw_marker"))
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealhouse.operators.sizes import fits_broadcast
 from dealhouse.session import small_frame
 
 # A key with more rows than this session setting is hot, and is split into pieces.
@@ -45,12 +46,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -78,7 +73,7 @@ def lookup(
     if not hot:
         return rows.join(table, ["_hash", *keys], how).drop("_hash")
 
-    splits = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hash bigint, _pieces bigint"))
+    splits = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hash long, _pieces long"))
     pieces = F.coalesce("_pieces", F.lit(1))
     spread = F.xxhash64(row_key) if row_key else F.spark_partition_id()
 

@@ -7,17 +7,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.models.catalog import history_table
+from dealhouse.models.catalog import HISTORY, history_table
 from dealhouse.models.history import GRAIN, TRACKED, expired_days, reconstruct, snapshot
 from dealhouse.operators.versions import latest_per_key
 from dealhouse.plans.merges import merge_day
 from dealhouse.quality.checks import repeated_keys
+from dealhouse.session import small_frame
+from dealhouse.sources.archive import SCHEMAS
 from dealhouse.storage.warehouse import Warehouse
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
-    """The stored history, with its key first."""
-    return history_table(warehouse).read().select(*GRAIN, *TRACKED, "source_last_modified_at")
+    """The stored history with its key first; it has no rows before the first snapshot."""
+    table = history_table(warehouse)
+    if not table.exists():
+        return small_frame(warehouse.spark, [], SCHEMAS[HISTORY])
+    return table.read().select(*GRAIN, *TRACKED, "source_last_modified_at")
 
 
 def add_snapshot(warehouse: Warehouse, fact: DataFrame, day: date) -> None:

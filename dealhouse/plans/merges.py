@@ -9,10 +9,19 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.entities import Entity
-from dealhouse.models.current import as_state, changed_rows, newest_staged
+from dealhouse.entities import ACCOUNT, OPPORTUNITY, Entity
+from dealhouse.models.catalog import FACT
+from dealhouse.models.current import as_state, changed_since, newest_staged, rows_to_merge
+from dealhouse.models.marts import MART_CLOCKS, opportunity_fact, with_account
 from dealhouse.models.staging import live, stage
-from dealhouse.operators.merge import align_columns, column_changes, upsert, upsert_unique
+from dealhouse.operators.increments import merge_bound
+from dealhouse.operators.merge import (
+    align_columns,
+    column_changes,
+    split_by_batch,
+    upsert,
+    upsert_unique,
+)
 from dealhouse.storage.scratch import held
 from dealhouse.storage.warehouse import DailyTable, Layer, Table, Warehouse
 
@@ -58,11 +67,12 @@ def merge_current_state(
 ) -> DataFrame:
     """Bring a current-state table up to date with the raw rows changed since its newest change.
 
+    A row that arrives more than ``lookback`` behind the table is missed until the next full build.
     A deletion leaves the record's last live row in place, unless ``apply_deletes``.
     """
-    stored = table.read() if table.exists() else None
-    changed = changed_rows(raw, entity, stored, lookback, with_deleted=apply_deletes)
-    if stored is None:
+    bound = merge_bound(table.read(), "systemmodstamp", lookback) if table.exists() else None
+    changed = rows_to_merge(changed_since(raw, bound), entity, with_deleted=apply_deletes)
+    if bound is None:
         return table.replace(as_state(live(changed), entity), entity.key)
     # Once written, the batch has a known size, and if it is small the table is not shuffled.
     with held(changed.select(*entity.state_columns, "is_deleted")) as (batch, _):
@@ -80,11 +90,15 @@ def merge_newest(
 
     Stored rows compete like any other, so the order and the cut of the batches do not matter.
     """
-    if table.exists():
-        if buckets := table.warehouse.buckets:
-            batch = newest_staged(batch, key, among_ties).repartition(buckets, key)
-        batch = _stored_as(table, batch).unionByName(batch)
-    return table.replace(newest_staged(batch, key, among_ties), key)
+    if not table.exists():
+        return table.replace(newest_staged(batch, key, among_ties), key)
+    settled, contested = None, _stored_as(table, batch)
+    if buckets := table.warehouse.buckets:
+        batch = newest_staged(batch, key, among_ties).repartition(buckets, key)
+    else:
+        settled, contested = split_by_batch(contested, batch, key)
+    winners = newest_staged(contested.unionByName(batch), key, among_ties)
+    return table.replace(winners if settled is None else settled.unionByName(winners), key)
 
 
 def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
@@ -104,6 +118,31 @@ def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) ->
     )
 
 
+def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Apply live staged rows of deals and of accounts, in any order, to the stored fact.
+
+    Changed deals look their account's name up, and changed names reach the deals already written.
+    """
+    fact = warehouse.table(Layer.MARTS, FACT)
+    name_table = warehouse.table(Layer.INTERMEDIATE, "account_names")
+    names = merge_newest(name_table, accounts, ACCOUNT.key)
+    settled = None
+    if fact.exists():
+        settled, contested = split_by_batch(fact.read(), deals, OPPORTUNITY.key)
+        staged_names = {in_mart: staged for staged, in_mart in MART_CLOCKS.items()}
+        deals = contested.withColumnsRenamed(staged_names).select(deals.columns).union(deals)
+    changed = opportunity_fact(newest_staged(deals, OPPORTUNITY.key), names, skewed_like=deals)
+    if settled is None:
+        return fact.replace(changed)
+
+    touched = names.join(accounts.select(ACCOUNT.key).distinct(), ACCOUNT.key, "left_semi")
+    with held(touched.selectExpr(ACCOUNT.key, "struct(account_name) AS now")) as (renames, _):
+        renamed = with_account(settled, OPPORTUNITY.key, renames, ["now"]).withColumn(
+            "account_name", F.expr("if(now IS NULL, account_name, now.account_name)")
+        )
+        return fact.replace(renamed.select(changed.columns).union(changed))
+
+
 def merge_day(table: DailyTable, day: date, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one day's rows replace the stored rows of that day by key, null being a key.
 

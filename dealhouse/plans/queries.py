@@ -114,9 +114,10 @@ def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Start the raw deal table from the first pull, and apply the backlog of all later ones."""
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
     after_first = (archive.first_pull(OPPORTUNITY) or AS_OF) + timedelta.resolution
-    restore.apply_pulls(archive, warehouse, [OPPORTUNITY], end=after_first)
+    table = warehouse.table(Layer.RAW, OPPORTUNITY.table)
+    table.replace(archive.landed(OPPORTUNITY, end=after_first))
     restore.apply_pulls(archive, warehouse, [OPPORTUNITY], start=after_first)
-    return warehouse.table(Layer.RAW, OPPORTUNITY.table).read()
+    return table.read()
 
 
 def next_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,11 +156,12 @@ def freshness_gate(
         for time in map(instant, times)
     ]
     loads = union_all(archive.landed(entity).select(loaded_at) for entity in ENTITIES)
+    should_run = has_advanced(F.col("latest_raw_marker"), F.col("last_raw_marker"))
     return (
         archive.table("transform_markers")
         .withColumn("moments", loads.agg(F.array(*moments)).scalar())
         .select("job_name", F.inline_outer("moments"), "last_raw_marker")
-        .withColumn("should_run", has_advanced(F.col("latest_raw_marker"), F.col("last_raw_marker")))
+        .withColumn("should_run", should_run)
     )
 
 

@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import StrEnum
+from functools import cache
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.entities import ACCOUNT, ENTITIES, OPPORTUNITY, Entity
@@ -170,8 +170,8 @@ class Refresh:
         return from_micros(row[0]), row[1]
 
     def _models_to_check(self, marker: datetime | None) -> Models:
-        """The stored models. An incremental run leaves out the history that earlier runs checked."""
-        stored = stored_models(self.warehouse)
+        """The stored models; in an incremental run, without the history that was checked before."""
+        stored = cache(stored_models(self.warehouse))
         if self.full or marker is None:
             return stored
         unchecked = F.col("snapshot_date") >= day_of(min(marker, self.run_time))

@@ -42,14 +42,12 @@ def adopt_landed(archive: Archive, warehouse: Warehouse) -> None:
 
 def restore_watermarks(archive: Archive, warehouse: Warehouse) -> None:
     """Resume extraction from the archive's watermarks."""
-    progress = watermarks(warehouse)
-    progress.table.adopt(archive.path("extract_watermarks"), progress.schema)
+    watermarks(warehouse).table.replace(archive.table("extract_watermarks"))
 
 
 def restore_markers(archive: Archive, warehouse: Warehouse) -> None:
     """Resume refreshing from the archive's markers."""
-    progress = markers(warehouse)
-    progress.table.adopt(archive.path("transform_markers"), progress.schema)
+    markers(warehouse).table.replace(archive.table("transform_markers"))
 
 
 def restore_history(archive: Archive, warehouse: Warehouse) -> None:

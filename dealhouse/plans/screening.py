@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.quality.quarantine import (
     REASON,
-    judge_accounts,
-    judge_contacts,
-    judge_deals,
+    screen_accounts,
+    screen_contacts,
+    screen_deals,
     survivors,
 )
 from dealhouse.session import concurrently
@@ -24,27 +24,27 @@ from dealhouse.storage.warehouse import Layer, Warehouse
 def screen(warehouse: Warehouse) -> dict[Entity, str]:
     """Split each raw table, which stays as it is, and return the names of the accepted parts.
 
-    The quarantine layer gets ``screened_<table>`` with a verdict on every row, the table
-    ``rejected_<table>`` with the bad rows and their reason, and the view ``accepted_<table>``.
+    The quarantine layer gets ``screened_<table>`` with every row and its reason, if any, the table
+    ``rejected_<table>`` with just the bad rows, and the view ``accepted_<table>`` with the others.
     """
 
-    def split(entity: Entity, judge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def split(entity: Entity, rules: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         raw = warehouse.table(Layer.RAW, entity.table).read()
         screened = warehouse.table(Layer.QUARANTINE, f"screened_{entity.table}")
         with held(survivors(raw)) as (kept, _):
-            judged = screened.replace(judge(raw, kept))
+            rows = screened.replace(rules(raw, kept))
         rejected = warehouse.table(Layer.QUARANTINE, f"rejected_{entity.table}")
-        rejected.replace(judged.where(F.col(REASON).isNotNull()))
+        rejected.replace(rows.where(F.col(REASON).isNotNull()))
         warehouse.publish_view(
             Layer.QUARANTINE,
             f"accepted_{entity.table}",
             f"SELECT * EXCEPT ({REASON}) FROM {screened.name} WHERE {REASON} IS NULL",
         )
-        return judged
+        return rows
 
     def accounts_then_deals() -> None:
-        split(OPPORTUNITY, partial(judge_deals, judged_accounts=split(ACCOUNT, judge_accounts)))
+        split(OPPORTUNITY, partial(screen_deals, screened_accounts=split(ACCOUNT, screen_accounts)))
 
-    steps = [accounts_then_deals, partial(split, CONTACT, judge_contacts)]
+    steps = [accounts_then_deals, partial(split, CONTACT, screen_contacts)]
     concurrently(warehouse.spark, lambda step: step(), steps)
     return {e: warehouse.name_of(Layer.QUARANTINE, f"accepted_{e.table}") for e in ENTITIES}

@@ -91,7 +91,7 @@ def freshness(
 
 
 def daily_counts(rows: DataFrame, day_column: str, today: date, name: str) -> DataFrame:
-    """The number of rows, as column ``name``, on each ``business_day``. Undated rows are today's."""
+    """The number of rows, as ``name``, on each ``business_day``. Undated rows are today's."""
     day = F.coalesce(day_column, F.lit(today)).alias("business_day")
     return rows.groupBy(day).agg(F.count(F.lit(1)).alias(name))
 

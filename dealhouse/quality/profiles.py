@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dealhouse.entities import Entity
 from dealhouse.functions.casts import TEXT
-from dealhouse.session import small_frame, union_all
+from dealhouse.operators.sizes import spread_if_small
+from dealhouse.session import union_all
 
 SUDDEN_FILL_CHANGE = Decimal("0.5")
 
@@ -18,31 +19,31 @@ SUDDEN_FILL_CHANGE = Decimal("0.5")
 def cast_failures(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     """For each typed column, the filled values that became null and the commonest of them.
 
-    Each table is scanned once. Readable values collapse into one count per column before the
-    shuffle, so only distinct unreadable text travels.
+    Only distinct unreadable text is shuffled, with its count.
     """
-    cells = []
+    counts = []
     for entity, rows in raw.items():
         typed = {a.raw_column: a.text_type for a in entity.attributes if a.text_type is not TEXT}
-        stacked = ", ".join(
-            f"'{name}', if({name} <> '', 1L, 0L),"
-            f" CASE WHEN {name} <> '' AND {text_type.sql(name)} IS NULL THEN {name} END"
-            for name, text_type in typed.items()
+        filled = rows.selectExpr(*(f"count_if({name} <> '') AS {name}" for name in typed))
+        lost = spread_if_small(rows, "id").select(
+            *(F.when(kind.rejects(name), F.col(name)).alias(name) for name, kind in typed.items())
         )
-        columns = "column_name string, filled bigint, bad_value string"
-        # A column is reported even if its table is empty.
-        blank = small_frame(rows.sparkSession, ((name, 0, None) for name in typed), columns)
-        found = rows.selectExpr(f"stack({len(typed)}, {stacked})")
-        cells.append(blank.union(found).withColumn("sf_object", F.lit(entity.source_object)))
+        failures = (
+            lost.select(F.explode(F.map_from_arrays(F.lit(list(typed)), F.array(*typed))))
+            .toDF("column_name", "bad_value")
+            .where("bad_value IS NOT NULL")
+            .groupBy("column_name", "bad_value")
+            .agg(F.expr("count(*) AS failed"))
+        )
+        both = filled.unpivot([], None, "column_name", "populated").unionByName(failures, True)
+        counts.append(both.withColumn("sf_object", F.lit(entity.source_object)))
     return (
-        union_all(cells)
-        .groupBy("sf_object", "column_name", "bad_value")
-        .agg(F.expr("sum(filled) AS filled"))
+        union_all(counts)
         .groupBy("sf_object", "column_name")
         .agg(
-            F.expr("sum(filled) AS populated"),
-            F.expr("sum(if(bad_value IS NULL, 0, filled)) AS failed"),
-            F.expr("min((-filled, bad_value)) FILTER (WHERE bad_value IS NOT NULL) AS worst"),
+            F.expr("sum(populated) AS populated"),
+            F.expr("coalesce(sum(failed), 0) AS failed"),
+            F.expr("min((-failed, bad_value)) FILTER (WHERE failed > 0) AS worst"),
         )
         .selectExpr(
             "sf_object",

@@ -28,36 +28,36 @@ def _with_rank(raw: DataFrame) -> DataFrame:
 
 
 def survivors(raw: DataFrame) -> DataFrame:
-    """For each ``id`` that a stored raw table repeats, which row to keep: live first, then newest."""
+    """For each ``id`` that a stored raw table repeats, the row to keep: live first, then newest."""
     per_id = _with_rank(raw).where("id IS NOT NULL").groupBy("id")
     repeated = per_id.agg(F.expr("max(rank) AS survivor"), F.expr("count(*) AS size"))
     return repeated.where("size > 1").drop("size")
 
 
-def _judge(raw: DataFrame, rows: DataFrame, **faults_of_live_rows: Column) -> DataFrame:
+def _with_reason(raw: DataFrame, rows: DataFrame, **faults_of_live_rows: Column) -> DataFrame:
     reason = F.when(F.col("id").isNull(), "null_id").when(F.expr("rank <> survivor"), "repeated_id")
     for name, fault in faults_of_live_rows.items():
         reason = reason.when(_is_live() & fault, name)
     return rows.select(*raw.columns, reason.alias(REASON))
 
 
-def judge_contacts(raw: DataFrame, kept: DataFrame) -> DataFrame:
+def screen_contacts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """Add the first ``quarantine_reason`` that applies, if any. ``kept`` is from ``survivors``."""
-    return _judge(raw, lookup(_with_rank(raw), kept, ["id"]))
+    return _with_reason(raw, lookup(_with_rank(raw), kept, ["id"]))
 
 
-def judge_accounts(raw: DataFrame, kept: DataFrame) -> DataFrame:
+def screen_accounts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """As for contacts; a live account also needs a readable change time."""
     rows = lookup(_with_rank(raw), kept, ["id"])
-    return _judge(raw, rows, null_stamp=INSTANT("systemmodstamp").isNull())
+    return _with_reason(raw, rows, null_stamp=INSTANT("systemmodstamp").isNull())
 
 
-def judge_deals(raw: DataFrame, kept: DataFrame, judged_accounts: DataFrame) -> DataFrame:
+def screen_deals(raw: DataFrame, kept: DataFrame, screened_accounts: DataFrame) -> DataFrame:
     """As for contacts; a live deal must also be neither negative nor of a missing account."""
-    accounts = judged_accounts.where(F.col(REASON).isNull() & _is_live())
+    accounts = screened_accounts.where(F.col(REASON).isNull() & _is_live())
     known = accounts.selectExpr("id AS accountid", "true AS has_account")
     rows = lookup(lookup(_with_rank(raw), kept, ["id"]), known, ["accountid"], skewed_like=raw)
-    return _judge(
+    return _with_reason(
         raw,
         rows,
         negative_amount=MONEY("amount") < 0,

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 
 def _labelled(check: Check, rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.selectExpr(f"'{check.model}' AS model", f"'{check.column}' AS column_name", *columns)
+    labels = [f"'{check.model}' AS model", f"'{check.column}' AS column_name"]
+    return rows.selectExpr(*labels, *columns)
 
 
 def _violations(models: Models, name: str, as_of: datetime = AS_OF) -> dict[Check, DataFrame]:

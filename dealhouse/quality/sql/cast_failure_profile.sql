@@ -5,7 +5,7 @@ WITH profiled(sf_object, names) AS (
            ('Opportunity', ['isdeleted', 'createddate', 'lastmodifieddate', 'systemmodstamp',
                             'amount', 'probability', 'closedate', 'isclosed', 'iswon'])
 ),
-judged AS (
+classified AS (
     SELECT sf_object, column_name, cell, count(*) AS size,
            CASE WHEN column_name IN ('annualrevenue', 'amount') THEN as_money(cell) IS NULL
                 WHEN column_name = 'probability' THEN as_percent(cell) IS NULL
@@ -21,5 +21,5 @@ SELECT sf_object, column_name, coalesce(sum(size), 0)::BIGINT AS populated,
        failed / greatest(populated, 1) AS failure_ratio,
        first(cell ORDER BY size DESC, cell) FILTER (is_bad) AS top_bad_value
 FROM (SELECT sf_object, unnest(names) AS column_name FROM profiled)
-LEFT JOIN judged USING (sf_object, column_name)
+LEFT JOIN classified USING (sf_object, column_name)
 GROUP BY sf_object, column_name

@@ -1,4 +1,4 @@
-"""The checks that guard the warehouse, and how they are run and judged."""
+"""The checks that guard the warehouse, and how they are run."""
 
 from __future__ import annotations
 

@@ -51,4 +51,4 @@ class Database:
         return sliced.load().drop(_SLICE)
 
     def _options(self, table: str) -> dict[str, str | int]:
-        return {**self.options, "url": self.url, "dbtable": table, "numPartitions": self.connections}
+        return dict(self.options, url=self.url, dbtable=table, numPartitions=self.connections)

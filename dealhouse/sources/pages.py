@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.entities import CHANGE_TIME_FIELD, ENTITIES, ID_FIELD, REQUIRED_FIELDS, Entity
-from dealhouse.functions.casts import INSTANT, quoted
+from dealhouse.functions.casts import quoted
 from dealhouse.functions.text import json_as_text
-from dealhouse.operators.increments import is_after
+from dealhouse.operators.increments import is_text_after
+from dealhouse.operators.sizes import spread_if_small
 from dealhouse.session import small_frame, union_all
 
 PAGE_SCHEMA = "page_id bigint, sf_object string, fetched_at timestamp, body string"
@@ -43,41 +44,44 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGE_SCHEMA).options(mode="FAILFAST", **_FILE_OPTIONS).json(folder)
 
 
-def _explode_pages(pages: DataFrame, record_type: str) -> DataFrame:
+def _explode_pages(pages: DataFrame, record_type: str, rendered: str = "record") -> DataFrame:
     # The parser stops after the first value, so text that trails a body would go unnoticed. Inside
     # an envelope, a body that ends early or late keeps the parser from reaching "whole".
     envelope = F.concat(F.lit('{"page":['), "body", F.lit('],"whole":true}'))
     schema = f"page array<struct<records: array<{record_type}>>>, whole boolean, fault string"
-    records = """
+    records = f"""
         CASE WHEN parsed.whole AND parsed.fault IS NULL AND size(parsed.page) = 1
                   AND forall(get(parsed.page, 0).records, record -> record IS NOT NULL)
-        THEN get(parsed.page, 0).records END AS records
+        THEN transform(get(parsed.page, 0).records, record -> {rendered}) END AS records
     """
     page = ["page_id", "sf_object", "fetched_at"]
     # Readability is passed on as a null record. A flag computed before the explode would draw
     # later filters below the parse, and each page would be parsed again for them.
     return (
-        pages.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
+        (pages if pages.isStreaming else spread_if_small(pages, "page_id"))
+        .withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
         .selectExpr(*page, "body", records)
-        .selectExpr(*page, "CASE WHEN records IS NULL THEN body END AS body", "records")
+        .selectExpr(*page, "if(records IS NULL, body, NULL) AS body", "records")
         .selectExpr(*page, "body", "posexplode(coalesce(records, array(NULL))) AS (place, record)")
         .selectExpr(
             *page,
-            "CASE WHEN record IS NULL THEN 0 ELSE place + 1 END AS record_no",
+            "if(record IS NULL, 0, place + 1) AS record_no",
             "record",
-            "CASE WHEN record IS NULL THEN struct(page_id, fetched_at, body) END AS unreadable_page",
+            "if(record IS NULL, struct(page_id, fetched_at, body), NULL) AS unreadable_page",
         )
     )
 
 
 def page_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record, with its page, its ``record_no`` from 1 and its ``fields`` in ``record``.
+    """One row per record: its page, its ``record_no`` from 1, and the struct ``record`` of text.
 
     An unreadable page gives one row with ``record_no`` 0 and its text in ``unreadable_page``.
     Members other than ``fields``, such as the metadata, are skipped by the parser.
     """
-    members = ", ".join(f"{quoted(name)}: variant" for name in fields)
-    return _explode_pages(pages, f"struct<{members}>")
+    names = [quoted(name) for name in fields]
+    members = ", ".join(f"{name}: variant" for name in names)
+    texts = ", ".join(f"{json_as_text(f'record.{name}')} AS {name}" for name in names)
+    return _explode_pages(pages, f"struct<{members}>", f"struct({texts})")
 
 
 def land_pages(pages: DataFrame, entity: Entity, fields: Sequence[str]) -> DataFrame:
@@ -86,7 +90,7 @@ def land_pages(pages: DataFrame, entity: Entity, fields: Sequence[str]) -> DataF
     Curated fields that are not among ``fields`` are null. This also works on a stream.
     """
     records = page_records(pages.where(F.col("sf_object") == entity.source_object), fields)
-    text = {name: json_as_text(f"record.{quoted(name)}") for name in fields}
+    text = {name: f"record.{quoted(name)}" for name in fields}
     return records.selectExpr(
         *(f"{text.get(name, 'string(NULL)')} AS {quoted(name.lower())}" for name in entity.fields),
         "fetched_at",
@@ -111,7 +115,7 @@ class PageSource:
     def pull(self, entity: Entity, fields: Sequence[str], after: datetime | None) -> DataFrame:
         """The changed records, and one row for each of the object's unreadable pages."""
         landed = land_pages(self.pages, entity, fields).drop("fetched_at")
-        changed = is_after(INSTANT(CHANGE_TIME_FIELD.lower()), after)
+        changed = is_text_after(CHANGE_TIME_FIELD.lower(), after)
         return landed.where(F.col("unreadable_page").isNotNull() | changed)
 
 
@@ -131,7 +135,7 @@ def record_index(pages: DataFrame) -> DataFrame:
             "record_no",
             "sf_object",
             "record_no > 0 AS readable",
-            *(f"{json_as_text(f'record.{field}')} AS {name}" for name, field in common.items()),
+            *(f"record.{field} AS {name}" for name, field in common.items()),
             "try_cast(record.IsDeleted AS boolean) AS is_deleted",
             "unreadable_page",
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.casts import INSTANT
 from dealhouse.functions.instants import from_micros
-from dealhouse.operators.increments import is_after, pull_bound
+from dealhouse.operators.increments import is_text_after, pull_bound
 from dealhouse.operators.ordering import numbered
 from dealhouse.session import concurrently
 from dealhouse.sources import pages
@@ -79,8 +79,8 @@ def ordered_changes(
 ) -> DataFrame:
     """The deal rows changed since a watermark, numbered by change time and then by id."""
     landed = Archive(spark, folder).landed(OPPORTUNITY)
-    typed = landed.select(INSTANT("systemmodstamp").alias("systemmodstamp"), "id")
-    changes = typed.where(is_after(F.col("systemmodstamp"), pull_bound(watermark)))
+    changed = landed.where(is_text_after("systemmodstamp", pull_bound(watermark)))
+    changes = changed.select(INSTANT("systemmodstamp").alias("systemmodstamp"), "id")
     return numbered(changes, changes.columns, "change_no").select("change_no", *changes.columns)
 
 

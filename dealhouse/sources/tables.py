@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from dealhouse.entities import CHANGE_TIME_FIELD, Entity
-from dealhouse.functions.casts import INSTANT
 from dealhouse.functions.text import column_as_text
-from dealhouse.operators.increments import is_after
+from dealhouse.operators.increments import is_after, is_text_after
 from dealhouse.sources.fields import UNREADABLE_PAGE
 
 
@@ -41,6 +40,5 @@ class TableSource:
         if rows.schema[CHANGE_TIME_FIELD].dataType == TimestampType():
             changed = conform(rows.where(is_after(F.col(CHANGE_TIME_FIELD), after)), entity)
         else:
-            changed_at = INSTANT(CHANGE_TIME_FIELD.lower())
-            changed = conform(rows, entity).where(is_after(changed_at, after))
+            changed = conform(rows, entity).where(is_text_after(CHANGE_TIME_FIELD.lower(), after))
         return changed.withColumn("unreadable_page", F.lit(None).cast(UNREADABLE_PAGE))

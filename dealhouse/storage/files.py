@@ -47,15 +47,25 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        system, located = self._locate(path)
-        draft = self._path(located.getParent(), f".{uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
+        system, located = self._locate(draft)
+        stream = system.create(located, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(located) or not system.rename(draft, located):
-            raise FileExistsError(f"{path} was written by another job")
+        self.move(draft, path)
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder, unless it exists."""
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+
+    def move(self, path: str, to: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
+        system, located = self._locate(to)
+        if system.exists(located) or not system.rename(self._path(path), located):
+            raise FileExistsError(f"{to} was written by another job")
 
     def new_folder(self, parent: str) -> str:
         """The path of a folder under ``parent`` that nobody has used."""

@@ -117,6 +117,18 @@ class _Pointer:
     folders: dict[str, str]
     layout: str
 
+    def to_text(self, home: str) -> str:
+        """JSON with the folders relative to ``home``, so that a warehouse can be moved."""
+        folders = {day: path.removeprefix(f"{home}/") for day, path in self.folders.items()}
+        return json.dumps(asdict(self) | {"folders": folders}, indent=1)
+
+    @classmethod
+    def from_text(cls, text: str, home: str) -> _Pointer:
+        """The pointer that ``to_text`` wrote."""
+        fields = json.loads(text)
+        folders = {d: p if ":/" in p else f"{home}/{p}" for d, p in fields["folders"].items()}
+        return cls(**fields | {"folders": folders})
+
 
 class _Published:
     """The pointer of a table, and its entry in the catalog.
@@ -177,7 +189,7 @@ class _Published:
         else:
             number = pointer.number + 1
         while text := self._files.read_text(self._pointer_path(number)):
-            pointer, number = _Pointer(**json.loads(text)), number + 1
+            pointer, number = _Pointer.from_text(text, self.folder), number + 1
         return pointer
 
     def _current(self) -> _Pointer | None:
@@ -192,7 +204,7 @@ class _Published:
         with self.lock:
             old = self._current()
             new = _Pointer(old.number + 1 if old else 1, columns, folders, layout)
-            self._files.write_text(self._pointer_path(new.number), json.dumps(asdict(new)))
+            self._files.write_text(self._pointer_path(new.number), new.to_text(self.folder))
             if old and (old.columns, old.layout) == (columns, layout):
                 self._repoint(old.folders, folders)
                 self._alter(f"SET {self._properties(new)}")

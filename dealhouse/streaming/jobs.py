@@ -22,10 +22,10 @@ from dealhouse.entities import ACCOUNT, OPPORTUNITY, Entity
 from dealhouse.functions.casts import FLAG, INSTANT, MONEY
 from dealhouse.functions.instants import micros, utc_day
 from dealhouse.models.catalog import FACT
-from dealhouse.models.current import as_state, newest_staged
-from dealhouse.models.marts import DEAL_FACTS, opportunity_fact
+from dealhouse.models.current import as_state
+from dealhouse.models.marts import DEAL_FACTS
 from dealhouse.models.staging import live, stage
-from dealhouse.plans.merges import merge_newest
+from dealhouse.plans.merges import merge_into_fact, merge_newest
 from dealhouse.sources.fields import UNREADABLE_PAGE
 from dealhouse.sources.pages import land_pages
 from dealhouse.storage.warehouse import Layer, Warehouse
@@ -33,7 +33,11 @@ from dealhouse.storage.warehouse import Layer, Warehouse
 STAGE_TOTALS = "open_stage_totals"
 LOAD_MONITOR = "opportunity_load_monitor"
 
-_CLOCKS = ("systemmodstamp", "extracted_at")
+# What the jobs read of their objects, so that a feed need not carry anything else.
+FACT_DEALS = OPPORTUNITY.narrowed_to("account_id", *DEAL_FACTS)
+FACT_ACCOUNTS = ACCOUNT.narrowed_to("account_name")
+TOTALLED_DEALS = OPPORTUNITY.narrowed_to("stage_name", "amount", "probability", "is_closed")
+MONITORED_DEALS = OPPORTUNITY.narrowed_to("amount")
 
 
 def _folder(warehouse: Warehouse, job: str) -> str:
@@ -123,33 +127,28 @@ def keep_current_state(landed: DataFrame, warehouse: Warehouse, entity: Entity)
     )
 
 
-def _live_columns(landed: DataFrame, entity: Entity, *columns: str) -> DataFrame:
-    return live(stage(landed, entity)).select(entity.key, *columns, *_CLOCKS)
+def _live_rows(landed: DataFrame, entity: Entity) -> DataFrame:
+    return live(stage(landed, entity)).select(entity.state_columns)
 
 
 def keep_fact(deals: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the opportunity fact up to date from the landed rows of deals and of accounts.
 
     A join of the two streams could not revise deals that are already written. So both feed one
-    query, which also makes it the fact's only writer, and each batch looks the names up afresh.
+    query, which also makes it the fact's only writer.
     """
-    names = warehouse.table(Layer.INTERMEDIATE, "account_names")
-    fact = warehouse.table(Layer.MARTS, FACT)
-    of_deals = _live_columns(deals, OPPORTUNITY, "account_id", *DEAL_FACTS)
-    of_accounts = _live_columns(accounts, ACCOUNT, "account_name")
-    changes = of_deals.selectExpr("struct(*) AS deal").unionByName(
-        of_accounts.selectExpr("struct(*) AS account"), allowMissingColumns=True
-    )
+    of_deals = _live_rows(deals, FACT_DEALS).selectExpr("struct(*) AS deal")
+    of_accounts = _live_rows(accounts, FACT_ACCOUNTS).selectExpr("struct(*) AS account")
 
     def merge(batch: DataFrame) -> None:
-        renamed = batch.where("account IS NOT NULL").select("account.*")
-        known = merge_newest(names, renamed, ACCOUNT.key)
-        rows = batch.where("deal IS NOT NULL").select("deal.*")
-        if fact.exists():
-            clocks = dict(zip(("source_last_modified_at", "raw_extracted_at"), _CLOCKS))
-            rows = fact.read().withColumnsRenamed(clocks).select(rows.columns).union(rows)
-        fact.replace(opportunity_fact(newest_staged(rows, OPPORTUNITY.key), known, rows))
-
+        sides = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in batch.columns)
+        batch.persist()
+        try:
+            merge_into_fact(warehouse, *sides)
+        finally:
+            batch.unpersist()
+
+    changes = of_deals.unionByName(of_accounts, allowMissingColumns=True)
     return _merging(changes, warehouse, FACT, merge)
 
 
@@ -165,8 +164,7 @@ def keep_stage_totals(deals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     def merge(batch: DataFrame) -> None:
         totals.replace(open_totals(merge_newest(positions, batch, OPPORTUNITY.key), "stage_name"))
 
-    rows = _live_columns(deals, OPPORTUNITY, "stage_name", "amount", "probability", "is_closed")
-    return _merging(rows, warehouse, STAGE_TOTALS, merge)
+    return _merging(_live_rows(deals, TOTALLED_DEALS), warehouse, STAGE_TOTALS, merge)
 
 
 def monitor_loads(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

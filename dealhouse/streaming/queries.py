@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealhouse.entities import ACCOUNT, OPPORTUNITY
+from dealhouse.entities import OPPORTUNITY
 from dealhouse.models.catalog import FACT
 from dealhouse.models.staging import stage
 from dealhouse.sources.archive import Archive
@@ -25,7 +25,7 @@ def stream_ingest(spark: SparkSession, folder: str, run_id: str = "stream_ingest
     source, warehouse = Archive(spark, folder).source(), Warehouse.sandbox(spark)
     fields = select_fields(OPPORTUNITY, source.offered_fields(OPPORTUNITY)).selected
     replay(
-        [source.pages],
+        [source.pages.where(source.pages.sf_object == OPPORTUNITY.source_object)],
         "fetched_at",
         lambda pages: jobs.ingest_pages(pages, warehouse, OPPORTUNITY, fields, run_id),
     )
@@ -34,10 +34,11 @@ def stream_ingest(spark: SparkSession, folder: str, run_id: str = "stream_ingest
 
 def stream_dedup_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of a deal once, however often overlapping or replayed pulls delivered it."""
-    landed, warehouse = Archive(spark, folder).landed(OPPORTUNITY), Warehouse.sandbox(spark)
+    entity = OPPORTUNITY.narrowed_to("stage_name", "amount")
+    landed, warehouse = Archive(spark, folder).landed(entity), Warehouse.sandbox(spark)
 
     def changes(rows: DataFrame) -> DataFrame:
-        return stage(rows, OPPORTUNITY).select(
+        return stage(rows, entity).select(
             "opportunity_id", "systemmodstamp", "stage_name", "amount", "is_deleted", "extracted_at"
         )
 
@@ -52,8 +53,9 @@ def stream_dedup_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of each deal, kept from the change stream."""
     warehouse = Warehouse.sandbox(spark)
-    job = partial(jobs.keep_current_state, warehouse=warehouse, entity=OPPORTUNITY)
-    replay([Archive(spark, folder).landed(OPPORTUNITY)], "extracted_at", job)
+    entity = OPPORTUNITY.narrowed_to(*OPPORTUNITY.state_columns)
+    job = partial(jobs.keep_current_state, warehouse=warehouse, entity=entity)
+    replay([Archive(spark, folder).landed(entity)], "extracted_at", job)
     return warehouse.table(Layer.INTERMEDIATE, OPPORTUNITY.current_model).read()
 
 
@@ -61,7 +63,8 @@ def stream_fact_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """The opportunity fact, kept from the change streams of deals and of accounts."""
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
     job = partial(jobs.keep_fact, warehouse=warehouse)
-    replay([archive.landed(OPPORTUNITY), archive.landed(ACCOUNT)], "extracted_at", job)
+    feeds = [archive.landed(jobs.FACT_DEALS), archive.landed(jobs.FACT_ACCOUNTS)]
+    replay(feeds, "extracted_at", job)
     return warehouse.table(Layer.MARTS, FACT).read()
 
 
@@ -69,7 +72,7 @@ def stream_stage_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The open totals per stage, kept from the change stream."""
     warehouse = Warehouse.sandbox(spark)
     job = partial(jobs.keep_stage_totals, warehouse=warehouse)
-    replay([Archive(spark, folder).landed(OPPORTUNITY)], "extracted_at", job)
+    replay([Archive(spark, folder).landed(jobs.TOTALLED_DEALS)], "extracted_at", job)
     return warehouse.table(Layer.MARTS, jobs.STAGE_TOTALS).read()
 
 
@@ -77,5 +80,5 @@ def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The volume and the defects of each load day, counted as deal rows stream in."""
     warehouse = Warehouse.sandbox(spark)
     job = partial(jobs.monitor_loads, warehouse=warehouse)
-    replay([Archive(spark, folder).landed(OPPORTUNITY)], "extracted_at", job)
+    replay([Archive(spark, folder).landed(jobs.MONITORED_DEALS)], "extracted_at", job)
     return warehouse.table(Layer.MARTS, jobs.LOAD_MONITOR).read()

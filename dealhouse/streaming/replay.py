@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealhouse.functions.instants import from_micros, instant
 from dealhouse.session import concurrently, union_all
 from dealhouse.storage.files import Files
 from dealhouse.storage.scratch import shared_folder
@@ -32,22 +30,35 @@ def replay(
 ) -> None:
     """Feed all rows of the tables to ``job``, which takes one stream for each.
 
-    The time that the never null column ``arrived_at`` covers is cut into equal spans. Each span's
-    rows are delivered as new files, and the job is then restarted from its stored progress.
+    The time that the never null column ``arrived_at`` covers is cut into equal spans, and the rows
+    are copied once, into files by span. Span after span, the files then arrive in the folder that
+    the stream watches, and the job is restarted from its stored progress.
     """
     spark = tables[0].sparkSession
-    arrivals = union_all(table.select(F.unix_micros(arrived_at).alias("at")) for table in tables)
+    arrival = F.unix_seconds(arrived_at)
+    arrivals = union_all(table.select(arrival.alias("at")) for table in tables)
     first, last = (value or 0 for value in arrivals.agg(F.min("at"), F.max("at")).first())
-    cuts = [first + (last + 1 - first) * i // deliveries for i in range(deliveries + 1)]
+    span = F.floor((arrival - first) * deliveries / (last - first + 1))
 
     files = Files(spark)
-    feeds = [(table, files.new_folder(shared_folder(spark))) for table in tables]
+    feeds = {files.new_folder(shared_folder(spark)): table for table in tables}
+
+    def prepare(feed: str) -> DataFrame:
+        feeds[feed].withColumn("span", span).write.partitionBy("span").parquet(f"{feed}/due")
+        files.make_folder(f"{feed}/arrived")
+        reader = spark.readStream.schema(feeds[feed].schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{feed}/arrived")
+
     try:
-        for start, end in pairwise(instant(from_micros(cut)) for cut in cuts):
-            is_due = (F.col(arrived_at) >= start) & (F.col(arrived_at) < end)
-            due = [(table.where(is_due).write.mode("append"), inbox) for table, inbox in feeds]
-            concurrently(spark, lambda delivery: delivery[0].parquet(delivery[1]), due)
-            catch_up(job(*(spark.readStream.schema(t.schema).parquet(inbox) for t, inbox in feeds)))
+        streams = concurrently(spark, prepare, feeds)
+        for number in range(deliveries):
+            for feed in feeds:
+                if (due := f"span={number}") in files.names(f"{feed}/due"):
+                    files.move(f"{feed}/due/{due}", f"{feed}/arrived/{number}")
+                elif number == 0:
+                    # A job creates its output with its first batch, so it needs one, if empty.
+                    feeds[feed].where(F.lit(False)).write.parquet(f"{feed}/arrived/{number}")
+            catch_up(job(*streams))
     finally:
-        for _, inbox in feeds:
-            files.discard(inbox)
+        for feed in feeds:
+            files.discard(feed)
