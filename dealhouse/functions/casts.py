@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealhouse.functions.sql_text import quoted
+
 # The forms in which the source writes values.
 DECIMAL_FORM = r"-?[0-9]+(?:\.[0-9]+)?"
 INTEGER_FORM = r"-?[0-9]+"
@@ -25,11 +27,6 @@ TRUE_WORDS = ("true", "t", "1", "yes", "y")
 FALSE_WORDS = ("false", "f", "0", "no", "n")
 
 
-def quoted(name: str) -> str:
-    """A column or table name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class TextType:
     """How to read text as one Spark type. ``rule`` is SQL in which ``$text`` is the column."""

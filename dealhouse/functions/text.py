@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealhouse.functions.casts import quoted
 from dealhouse.functions.instants import utc_text
+from dealhouse.functions.sql_text import quoted
 
 # The smallest double has no digits beyond this decimal place.
 _DECIMAL_PLACES = 340

@@ -14,7 +14,8 @@ from dealhouse.models.staging import stage, staging_columns
 from dealhouse.session import concurrently
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.scratch import materialize
-from dealhouse.storage.warehouse import DailyTable, Layer, Warehouse
+from dealhouse.storage.tables import DailyTable
+from dealhouse.storage.warehouse import Layer, Warehouse
 
 DIMENSION = "dim_accounts"
 FACT = "fact_opportunities"

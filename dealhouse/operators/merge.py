@@ -6,10 +6,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dealhouse.functions.casts import quoted
-from dealhouse.operators.sizes import fits_broadcast
+from dealhouse.functions.sql_text import quoted
 from dealhouse.operators.skew import lookup
 
 
@@ -42,24 +40,6 @@ def upsert_unique(
     return target.join(removed, key, "left_anti").select(batch.columns).unionByName(batch)
 
 
-def split_by_batch(
-    target: DataFrame, batch: DataFrame, key: str
-) -> tuple[DataFrame | None, DataFrame]:
-    """The target's rows that a batch cannot affect, and the rest. Null is a key like any other.
-
-    The point is to keep most of a large target out of the shuffle that follows. Unless the target
-    is large and the batch's keys can be broadcast, nothing is split off and the first part is None.
-    """
-    keys = batch.select(F.col(key).alias("_key")).distinct()
-    if fits_broadcast(target) or not fits_broadcast(keys):
-        return None, target
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    return (
-        target.join(F.broadcast(keys), same_key, "left_anti"),
-        target.join(F.broadcast(keys), same_key, "left_semi"),
-    )
-
-
 class ColumnChanges(NamedTuple):
     """How the columns of a model differ from those of its stored table."""
 

@@ -24,7 +24,8 @@ from dealhouse.session import concurrently
 from dealhouse.sources.fields import FieldSelection, Source, select_fields, with_audit_columns
 from dealhouse.storage.progress import watermarks
 from dealhouse.storage.scratch import held
-from dealhouse.storage.warehouse import DailyTable, Layer, Warehouse
+from dealhouse.storage.tables import DailyTable
+from dealhouse.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -6,24 +6,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.entities import ACCOUNT, OPPORTUNITY, Entity
-from dealhouse.models.catalog import FACT
+from dealhouse.entities import Entity
 from dealhouse.models.current import as_state, changed_since, newest_staged, rows_to_merge
-from dealhouse.models.marts import MART_CLOCKS, opportunity_fact, with_account
 from dealhouse.models.staging import live, stage
 from dealhouse.operators.increments import merge_bound
-from dealhouse.operators.merge import (
-    align_columns,
-    column_changes,
-    split_by_batch,
-    upsert,
-    upsert_unique,
-)
+from dealhouse.operators.merge import align_columns, column_changes, upsert, upsert_unique
 from dealhouse.storage.scratch import held
-from dealhouse.storage.warehouse import DailyTable, Layer, Table, Warehouse
+from dealhouse.storage.tables import DailyTable, Table
+from dealhouse.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -83,24 +76,6 @@ def merge_current_state(
         return table.replace(merged, entity.key)
 
 
-def merge_newest(
-    table: Table, batch: DataFrame, key: str, among_ties: Sequence[Column] = ()
-) -> DataFrame:
-    """Keep the newest of the stored and the batch's staged rows of each key, null being one key.
-
-    Stored rows compete like any other, so the order and the cut of the batches do not matter.
-    """
-    if not table.exists():
-        return table.replace(newest_staged(batch, key, among_ties), key)
-    settled, contested = None, _stored_as(table, batch)
-    if buckets := table.warehouse.buckets:
-        batch = newest_staged(batch, key, among_ties).repartition(buckets, key)
-    else:
-        settled, contested = split_by_batch(contested, batch, key)
-    winners = newest_staged(contested.unionByName(batch), key, among_ties)
-    return table.replace(winners if settled is None else settled.unionByName(winners), key)
-
-
 def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
     """Merge inserts, updates and deletions in any order, and return the records that are live.
 
@@ -109,7 +84,15 @@ def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) ->
     """
     table = warehouse.table(Layer.INTERMEDIATE, f"latest_{entity.table}")
     batch = stage(raw.where("id IS NOT NULL"), entity).select(*entity.state_columns, "is_deleted")
-    merge_newest(table, batch, entity.key, among_ties=[F.desc_nulls_last("is_deleted")])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_staged(rows, entity.key, among_ties=[F.desc_nulls_last("is_deleted")])
+
+    if table.exists():
+        if warehouse.buckets:
+            batch = newest(batch).repartition(warehouse.buckets, entity.key)
+        batch = _stored_as(table, batch).unionByName(batch)
+    table.replace(newest(batch), entity.key)
     return warehouse.publish_view(
         Layer.INTERMEDIATE,
         f"live_{entity.table}",
@@ -118,31 +101,6 @@ def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) ->
     )
 
 
-def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Apply live staged rows of deals and of accounts, in any order, to the stored fact.
-
-    Changed deals look their account's name up, and changed names reach the deals already written.
-    """
-    fact = warehouse.table(Layer.MARTS, FACT)
-    name_table = warehouse.table(Layer.INTERMEDIATE, "account_names")
-    names = merge_newest(name_table, accounts, ACCOUNT.key)
-    settled = None
-    if fact.exists():
-        settled, contested = split_by_batch(fact.read(), deals, OPPORTUNITY.key)
-        staged_names = {in_mart: staged for staged, in_mart in MART_CLOCKS.items()}
-        deals = contested.withColumnsRenamed(staged_names).select(deals.columns).union(deals)
-    changed = opportunity_fact(newest_staged(deals, OPPORTUNITY.key), names, skewed_like=deals)
-    if settled is None:
-        return fact.replace(changed)
-
-    touched = names.join(accounts.select(ACCOUNT.key).distinct(), ACCOUNT.key, "left_semi")
-    with held(touched.selectExpr(ACCOUNT.key, "struct(account_name) AS now")) as (renames, _):
-        renamed = with_account(settled, OPPORTUNITY.key, renames, ["now"]).withColumn(
-            "account_name", F.expr("if(now IS NULL, account_name, now.account_name)")
-        )
-        return fact.replace(renamed.select(changed.columns).union(changed))
-
-
 def merge_day(table: DailyTable, day: date, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let one day's rows replace the stored rows of that day by key, null being a key.
 

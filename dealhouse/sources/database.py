@@ -14,6 +14,7 @@ URL_SETTING = "spark.dealhouse.jdbcUrl"
 
 # Raw rows have no dense numeric column to split a read on, so a write adds one.
 _SLICE = "load_slice"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,24 @@ class Database:
         return cls(f"jdbc:derby:memory:dealhouse_{uuid4().hex};create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table with ``rows``. Each connection writes its share in one transaction."""
+        """Replace a table with ``rows``. Each connection writes its share in one transaction.
+
+        A task that is lost just after its commit is run again and doubles its share. So the table
+        is counted afterwards, and written anew if the count is wrong.
+        """
+        expected = rows.count()
         shares = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
         writer = shares.write.format("jdbc").options(**self._options(table))
-        writer.option("batchsize", self.batch_rows).mode("overwrite").save()
+        for _ in range(_ATTEMPTS):
+            writer.option("batchsize", self.batch_rows).mode("overwrite").save()
+            if self.count(rows.sparkSession, table) == expected:
+                return
+        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The number of rows in a table, as counted by the database."""
+        counted = f"(SELECT count(*) AS row_count FROM {table}) counted"
+        return spark.read.format("jdbc").options(**self._options(counted)).load().first()[0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table that ``replace`` wrote."""

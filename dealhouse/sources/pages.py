@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.entities import CHANGE_TIME_FIELD, ENTITIES, ID_FIELD, REQUIRED_FIELDS, Entity
-from dealhouse.functions.casts import quoted
+from dealhouse.functions.sql_text import quoted
 from dealhouse.functions.text import json_as_text
 from dealhouse.operators.increments import is_text_after
 from dealhouse.operators.sizes import spread_if_small

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.instants import from_micros
 from dealhouse.session import small_frame
-from dealhouse.storage.warehouse import Layer, Table, Warehouse
+from dealhouse.storage.tables import Table
+from dealhouse.storage.warehouse import Layer, Warehouse
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,134 @@
+"""Tables that keep the newest row of each key under a stream of small batches.
+
+Rewriting a large table after every batch would cost far more than the batch. So changed rows go to
+a small table, ``<name>_recent``, that overrides ``<name>_settled`` by key, and the view ``<name>``
+shows the outcome. The two are folded into one only when the changes reach a tenth of the whole,
+which keeps the writing in proportion to the changes. Applying a batch twice changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealhouse.entities import ACCOUNT, OPPORTUNITY
+from dealhouse.models.catalog import FACT
+from dealhouse.models.current import newest_staged
+from dealhouse.models.marts import MART_CLOCKS, opportunity_fact
+from dealhouse.operators.sizes import estimated_bytes
+from dealhouse.operators.skew import lookup
+from dealhouse.operators.versions import latest_per_key
+from dealhouse.session import union_all
+from dealhouse.storage.scratch import held
+from dealhouse.storage.warehouse import Layer, Warehouse
+
+FOLD_SHARE = 0.1
+
+
+class LiveTable:
+    """The newest row of each ``key``, null being one, by ``clocks``: change and load time."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, key: str, clocks: Sequence[str] = tuple(MART_CLOCKS)
+    ) -> None:
+        self.warehouse = warehouse
+        self.name = name
+        self.key = key
+        self.clocks = clocks
+        self.settled = warehouse.table(Layer.LIVE, f"{name}_settled")
+        self.recent = warehouse.table(Layer.LIVE, f"{name}_recent")
+
+    def read(self) -> DataFrame:
+        """The rows as of the last batch."""
+        return self.warehouse.spark.sql(self._select())
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Let staged rows, however late or repeated, compete with the stored ones."""
+        if self.has_room_for(batch):
+            return self.override(self.outranking(newest_staged(batch, self.key)))
+        rows = self.read().unionByName(batch) if self.settled.exists() else batch
+        return self.fold(newest_staged(rows, self.key))
+
+    def has_room_for(self, batch: DataFrame) -> bool:
+        """Whether the recent rows would stay a small part of the table with this batch."""
+        if not self.settled.exists():
+            return False
+        changes = estimated_bytes(batch)
+        if self.recent.exists() and not (recent := self._recent_rows()).isEmpty():
+            changes += estimated_bytes(recent)
+        return changes <= FOLD_SHARE * estimated_bytes(self.settled.read())
+
+    def outranking(self, rows: DataFrame) -> DataFrame:
+        """Of rows with one per key, those newer than the stored row. Reads keys and clocks only."""
+        clocks = F.struct(*self.clocks)
+        stored = self.read().select(F.col(self.key).alias("_key"), clocks.alias("_clocks"))
+        is_outranked = F.col(self.key).eqNullSafe(F.col("_key")) & (clocks <= F.col("_clocks"))
+        return rows.join(stored, is_outranked, "left_anti")
+
+    def override(self, *changes: DataFrame) -> DataFrame:
+        """Store rows in place of those with their keys; among ``changes``, earlier ones win."""
+        layers = [*changes, self._recent_rows()] if self.recent.exists() else changes
+        ranked = union_all(rows.withColumn("_rank", F.lit(n)) for n, rows in enumerate(layers))
+        rows = latest_per_key(ranked, [self.key], [F.col("_rank")]).drop("_rank")
+        self.recent.replace(rows.withColumn("overrides", F.lit(self.settled.version())))
+        return self._publish()
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table."""
+        self.settled.replace(rows)
+        return self._publish()
+
+    def _select_recent(self) -> str:
+        # Recent rows name the version that they override, so one write of a fold retires them all.
+        return (
+            f"SELECT * EXCEPT (overrides) FROM {self.recent.name}"
+            f" WHERE overrides = {self.settled.version()}"
+        )
+
+    def _recent_rows(self) -> DataFrame:
+        return self.warehouse.spark.sql(self._select_recent())
+
+    def _select(self) -> str:
+        recent = self._select_recent()
+        if not self.recent.exists():
+            return f"SELECT * FROM {self.settled.name}"
+        return (
+            f"SELECT * FROM {self.settled.name} AS settled"
+            f" ANTI JOIN ({recent}) AS recent ON settled.{self.key} <=> recent.{self.key}"
+            f" UNION ALL {recent}"
+        )
+
+    def _publish(self) -> DataFrame:
+        return self.warehouse.publish_view(Layer.LIVE, self.name, self._select())
+
+
+def live_fact(warehouse: Warehouse) -> LiveTable:
+    """The opportunity fact that ``merge_into_fact`` keeps."""
+    return LiveTable(warehouse, FACT, OPPORTUNITY.key, tuple(MART_CLOCKS.values()))
+
+
+def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Apply live staged rows of deals and of accounts, in any order, to the fact.
+
+    Changed deals look their account's name up, and changed names reach the deals already written.
+    """
+    fact = live_fact(warehouse)
+    names = LiveTable(warehouse, "account_names", ACCOUNT.key).merge(accounts)
+
+    def named(rows: DataFrame) -> DataFrame:
+        return opportunity_fact(newest_staged(rows, fact.key), names, skewed_like=rows)
+
+    if not fact.settled.exists():
+        return fact.fold(named(deals))
+    if not fact.has_room_for(deals):
+        stored = fact.read().withColumnsRenamed(dict(zip(fact.clocks, MART_CLOCKS, strict=True)))
+        return fact.fold(named(stored.select(deals.columns).union(deals)))
+
+    touched = names.join(accounts.select(ACCOUNT.key).distinct(), ACCOUNT.key, "left_semi")
+    with held(touched.select(ACCOUNT.key, "account_name")) as (renames, _):
+        stored = fact.read().withColumnRenamed("account_name", "old_name")
+        revised = lookup(stored, renames, [ACCOUNT.key], "inner", row_key=fact.key)
+        renamed = revised.where("NOT account_name <=> old_name").drop("old_name")
+        return fact.override(fact.outranking(named(deals)), renamed)

@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 
 from dealhouse.entities import ACCOUNT, CONTACT
-from dealhouse.operators.merge import column_changes, split_by_batch, upsert_unique
+from dealhouse.operators.merge import column_changes, upsert_unique
 from dealhouse.plans import merges
 from dealhouse.session import small_frame
 from dealhouse.storage.warehouse import Layer
@@ -105,15 +105,6 @@ def test_a_rerun_replaces_rows_of_its_day_by_key(spark, warehouse):
     assert_rows(stored.drop("day"), [("a", 2), ("b", 1), (None, 2)])
 
 
-def test_a_small_batch_keeps_a_large_target_out_of_the_shuffle(spark):
-    target = spark.range(5_000_000).selectExpr("nullif(id, 0) AS k")
-    batch = small_frame(spark, [(None,), (3,), (3,), (-1,)], "k bigint")
-    settled, contested = split_by_batch(target, batch, "k")
-    assert_rows(contested, [(None,), (3,)])
-    assert settled.count() == 4_999_998
-    assert split_by_batch(target, target, "k") == (None, target)
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_a_bucketed_table_is_merged_into_without_being_shuffled(spark, warehouse, table):
     warehouse.buckets = 4

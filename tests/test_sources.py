@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.session import small_frame
@@ -96,6 +97,20 @@ def test_a_database_source_filters_by_change_time_itself(spark):
     )
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_not_left_in_the_database(spark, monkeypatch):
+    save, saves = DataFrameWriter.save, []
+
+    def save_twice_the_first_time(writer):
+        saves.append(save(writer))
+        if len(saves) == 1:
+            save(writer.mode("append"))
+
+    database = Database.of_session(spark)
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_the_first_time)
+    database.replace("numbers", spark.range(3))
+    assert_rows(database.read(spark, "numbers"), [(0,), (1,), (2,)])
+
+
 def test_the_sessions_database_is_used_and_not_given_away(spark):
     # The address and the password are made up.
     url = "jdbc:postgresql://db.example/crm?password=made-up"

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.expected import expected_sql
-from dealhouse.models.catalog import FACT
 from dealhouse.models.staging import stage
-from dealhouse.operators import merge
 from dealhouse.sources.archive import Archive
-from dealhouse.storage.warehouse import Layer, Table
-from dealhouse.streaming import jobs, queries
+from dealhouse.storage.tables import Table
+from dealhouse.storage.warehouse import Layer
+from dealhouse.streaming import jobs, live, queries
 from dealhouse.streaming.replay import catch_up, replay
 from tests.helpers import assert_rows, raw_frame, raw_row, run_sql, tuples
 
@@ -37,20 +37,37 @@ def deals(spark, tmp_path):
     return Inbox(spark, OPPORTUNITY, tmp_path / "deals")
 
 
-@pytest.fixture(params=["whole", "split"])
-def stored_rows(request, monkeypatch):
-    """Merge with all stored rows competing, and again as into a table far larger than a batch."""
-    if request.param == "split":
-        monkeypatch.setattr(merge, "fits_broadcast", lambda rows: len(rows.columns) == 1)
+@pytest.fixture(params=[0, 10**6], ids=["folded", "overridden"])
+def fold_share(request, monkeypatch):
+    """Take every batch as a large one, and then every batch as a small one."""
+    monkeypatch.setattr(live, "FOLD_SHARE", request.param)
 
 
-@pytest.mark.usefixtures("stored_rows")
+def test_small_batches_leave_the_settled_rows_alone_until_they_add_up(spark, warehouse, deals):
+    table = live.LiveTable(warehouse, OPPORTUNITY.current_model, OPPORTUNITY.key)
+    expected = {}
+
+    def deliver(numbers: range, day: int) -> int:
+        rows = [raw_row(f"{n}", day, day, name=uuid4().hex) for n in numbers]
+        expected.update({row["id"]: row["name"] for row in rows})
+        deals.deliver(*rows, raw_row("0", None, day, name="undated"))
+        catch_up(jobs.keep_current_state(deals.stream, warehouse.reopened(), OPPORTUNITY))
+        view = spark.table(warehouse.name_of(Layer.LIVE, table.name))
+        assert_rows(view.select("opportunity_id", "opportunity_name"), list(expected.items()))
+        return table.settled.version()
+
+    batches = [range(20_000), range(5), range(3, 9), range(8_000), range(19_999, 20_002)]
+    assert [deliver(numbers, day) for day, numbers in enumerate(batches, 1)] == [1, 1, 1, 2, 2]
+    assert table.recent.row_count() == 3
+
+
+@pytest.mark.usefixtures("fold_share")
 def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse, deals, tmp_path):
     accounts = Inbox(spark, ACCOUNT, tmp_path / "accounts")
 
     def fact():
         catch_up(jobs.keep_fact(deals.stream, accounts.stream, warehouse.reopened()))
-        stored = warehouse.table(Layer.MARTS, FACT).read()
+        stored = live.live_fact(warehouse).read()
         return stored.select("opportunity_id", "account_name")
 
     deals.deliver(raw_row("o", 5, accountid="a"), raw_row("p", accountid="b"), raw_row(None))
@@ -66,7 +83,7 @@ def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse,
     assert_rows(fact(), [("o", "Alpha"), ("p", None), (None, None)])
 
 
-@pytest.mark.usefixtures("stored_rows")
+@pytest.mark.usefixtures("fold_share")
 def test_totals_follow_a_deal_out_of_its_stage_even_if_a_batch_is_retried(
     warehouse, deals, monkeypatch
 ):
@@ -79,7 +96,7 @@ def test_totals_follow_a_deal_out_of_its_stage_even_if_a_batch_is_retried(
 
     def totals():
         catch_up(jobs.keep_stage_totals(deals.stream, warehouse))
-        stored = warehouse.table(Layer.MARTS, jobs.STAGE_TOTALS).read()
+        stored = warehouse.table(Layer.LIVE, jobs.STAGE_TOTALS).read()
         return stored.select("stage_name", "open_count", "open_amount")
 
     deals.deliver(*(raw_row(deal, stagename="Early", amount="5") for deal in "op"), raw_row("q"))
