@@ -41,18 +41,22 @@ def duplicate_groups(
     """Group contacts that share an address or a number, directly or through other contacts.
 
     Returns each ``contact_id`` with the least id of its group and the group's size. Contacts are
-    never paired with each other: addresses and numbers are the nodes of the graph and each contact
-    is one edge, so an address shared by a million contacts adds at most a million edges.
+    never paired with each other. Addresses are the nodes of the graph, and a contact links its
+    address to the least address that occurs with its number. So a shared address needs no edges at
+    all, and the many contacts without a duplicate stay out of the graph.
     """
     handles = materialize(contact_handles(contacts, ignored))
-    # An address has an "@" and a number has none, so the two cannot be confused.
-    components = connected_components(handles.selectExpr("address AS a", "number AS b"))
-    placed = handles.selectExpr("contact_id", "coalesce(address, number) AS node")
-    members = materialize(
-        lookup(placed, components, ["node"], row_key="contact_id").selectExpr(
-            "contact_id", "coalesce(component, node) AS component"
+    anchors = handles.groupBy("number").agg(F.expr("min(address) AS anchor"))
+    # A number that occurs with no address is a node itself. It has no "@", so it equals no address.
+    placed = materialize(
+        lookup(handles, anchors, ["number"], row_key="contact_id").selectExpr(
+            "contact_id", "coalesce(address, anchor, number) AS node", "anchor"
         )
     )
+    components = connected_components(placed.selectExpr("node AS a", "anchor AS b"))
+    members = lookup(placed, components, ["node"], row_key="contact_id").selectExpr(
+        "contact_id", "coalesce(component, node) AS component"
+    )
     groups = members.groupBy("component").agg(
         F.expr("min(contact_id) AS group_id"), F.expr("count(*) AS group_size")
     )

@@ -8,7 +8,7 @@ from dealhouse.entities import OPPORTUNITY
 from dealhouse.functions.instants import MICROS_PER_DAY
 from dealhouse.models.current import versions
 from dealhouse.operators.ordering import summarize_with_median
-from dealhouse.operators.skew import hot_keys
+from dealhouse.operators.skew import with_hot_apart
 from dealhouse.operators.versions import with_previous
 
 _TIMELINE = ("opportunity_id", "systemmodstamp")
@@ -19,11 +19,15 @@ def stage_stays(landed: DataFrame) -> DataFrame:
 
     The time before a deal's first change is no stay, since it is not known when it began.
     """
-    hot = hot_keys(landed.where("id IS NOT NULL"), ["id"])
-    compared = with_previous(versions(landed, OPPORTUNITY, hot), *_TIMELINE, ["stage_name"], hot)
-    changes = compared.where("previous IS NOT NULL AND NOT stage_name <=> previous.stage_name")
+
+    def paired_changes(rows: DataFrame, hot: bool) -> DataFrame:
+        compared = with_previous(versions(rows, OPPORTUNITY), *_TIMELINE, ["stage_name"], hot)
+        changes = compared.where("previous IS NOT NULL AND NOT stage_name <=> previous.stage_name")
+        entered = ["stage_name", "systemmodstamp"]
+        return with_previous(changes.drop("previous"), *_TIMELINE, entered, hot)
+
     return (
-        with_previous(changes.drop("previous"), *_TIMELINE, ["stage_name", "systemmodstamp"], hot)
+        with_hot_apart(landed, "id", paired_changes)
         .where("previous IS NOT NULL")
         .selectExpr(
             "opportunity_id",
@@ -46,9 +50,12 @@ def edits_after_closing(landed: DataFrame) -> DataFrame:
     """The versions that changed the stage, amount or close date of a deal that was closed."""
     reported = {"stage_name": "stage", "amount": "amount", "close_date": "close_date"}
     unchanged = " AND ".join(f"{column} <=> previous.{column}" for column in reported)
-    hot = hot_keys(landed.where("id IS NOT NULL"), ["id"])
+
+    def paired_versions(rows: DataFrame, hot: bool) -> DataFrame:
+        return with_previous(versions(rows, OPPORTUNITY), *_TIMELINE, ["is_closed", *reported], hot)
+
     return (
-        with_previous(versions(landed, OPPORTUNITY, hot), *_TIMELINE, ["is_closed", *reported], hot)
+        with_hot_apart(landed, "id", paired_versions)
         .where(f"previous.is_closed AND NOT ({unchanged})")
         .selectExpr(
             "opportunity_id",

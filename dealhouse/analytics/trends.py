@@ -1,7 +1,7 @@
 """Reports on the daily deal history.
 
-Copies of a row are removed first, in a step that is pre-aggregated. After it a deal has at most one
-row per day, so the calendar bounds every window in here, be it over a deal or over daily totals.
+Copies of a row count once. Without them a deal has at most one row per day, so the calendar bounds
+every window in here, be it over a deal or over daily totals.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dealhouse.functions.deals import (
     total,
 )
 from dealhouse.models.history import GRAIN
+from dealhouse.operators.skew import with_hot_apart
 from dealhouse.operators.versions import with_previous
 
 
@@ -28,7 +29,13 @@ def _once(history: DataFrame, *columns: str) -> DataFrame:
 
 def steps(history: DataFrame, *columns: str) -> DataFrame:
     """Each row once, with the date and ``columns`` of the deal's preceding row in ``previous``."""
-    return with_previous(_once(history, *columns), *GRAIN, ["snapshot_date", *columns])
+
+    def paired(rows: DataFrame, hot: bool) -> DataFrame:
+        # In order, a copy follows its original. Only masses of copies need a shuffle of their own.
+        rows = with_previous(rows.distinct() if hot else rows, *GRAIN, ["snapshot_date", *columns])
+        return rows.where("NOT snapshot_date <=> previous.snapshot_date")
+
+    return with_hot_apart(history.select(*GRAIN, *columns), "opportunity_id", paired)
 
 
 def daily_open_totals(history: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -76,13 +76,7 @@ def rows_to_merge(raw: DataFrame, entity: Entity, with_deleted: bool = False) ->
     return latest_per_key(competing, [entity.key], newest_first()).drop("tie_breaker")
 
 
-def versions(raw: DataFrame, entity: Entity, hot: Collection[int]) -> DataFrame:
-    """The live, dated rows of each record, one per change time, from the latest pull.
-
-    ``hot`` are the hot ids of ``raw``. If there are none, rows are partitioned by id alone, so that
-    windows over a record's versions need no further shuffle.
-    """
-    keyed = raw.where("id IS NOT NULL")
-    rows = live(candidates(keyed if hot else keyed.repartition("id"), entity))
-    distinct = latest_per_key(rows, [entity.key, "systemmodstamp"], newest_first())
-    return distinct.where("systemmodstamp IS NOT NULL").drop("tie_breaker")
+def versions(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The live, dated rows of each record, one per change time, from the latest pull."""
+    rows = live(candidates(raw.where("id IS NOT NULL"), entity)).where("systemmodstamp IS NOT NULL")
+    return latest_per_key(rows, [entity.key, "systemmodstamp"], newest_first()).drop("tie_breaker")

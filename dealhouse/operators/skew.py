@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and per-key work that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def with_hot_apart(
+    rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Do per-key ``work`` separately for ordinary and for hot keys, and unite the results.
+
+    Ordinary rows are partitioned by key once, which then serves any number of steps. For the hot
+    rows ``work`` is passed True, and must split or pre-aggregate them.
+    """
+    hot = {} if fits_broadcast(rows) else hot_keys(rows, [key])
+    if not hot:
+        return work(rows.repartition(key), False)
+    is_hot = key_hash([key]).isin(list(hot))
+    ordinary = work(rows.where(~is_hot).repartition(key), False)
+    return ordinary.unionByName(work(rows.where(is_hot), True))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

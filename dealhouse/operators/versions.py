@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,19 +38,18 @@ def latest_batch_per_key(rows: DataFrame, key: str, batch: str) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, key: str, time: str, columns: Sequence[str], hot: Collection[int] = ()
+    rows: DataFrame, key: str, time: str, columns: Sequence[str], hot: bool = False
 ) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first.
 
-    A key has at most one row per ``time``. The rows of the ``hot`` keys (see ``hot_keys``) are
-    ordered minute by minute, and only the first and last row of each minute meet in one task.
+    ``hot`` keys, which must have at most one row per instant, are ordered minute by minute, and
+    only the first and the last row of each minute meet in one task.
     """
     values = F.struct(*columns)
-    in_order = by_key(key).orderBy(time)
     if not hot:
-        return rows.withColumn("previous", F.lag(values).over(in_order))
+        return rows.withColumn("previous", F.lag(values).over(by_key(key).orderBy(time)))
 
-    minute = F.when(key_hash([key]).isin(list(hot)), F.floor(F.unix_seconds(time) / _SLICE_SECONDS))
+    minute = F.floor(F.unix_seconds(time) / _SLICE_SECONDS)
     in_slice = by_key(key, "_slice").orderBy(time)
     sliced = rows.withColumn("_slice", minute).withColumns(
         {"previous": F.lag(values).over(in_slice), "_next": F.lead(time).over(in_slice)}

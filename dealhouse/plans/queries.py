@@ -272,7 +272,7 @@ def refresh_with_quarantine(
     """Set the bad rows aside, rebuild and check every model without them, and return the fact."""
     warehouse = Warehouse.sandbox(spark)
     restore.apply_pulls(Archive(spark, folder), warehouse)
-    result = Refresh(warehouse, run_time, full=True, quarantine=True).run(force=True)
+    result = Refresh(warehouse, run_time, quarantine=True).run(force=True)
     if result.failed_layer:
         raise RuntimeError(f"the {result.failed_layer} layer fails its checks despite quarantine")
     return stored_models(warehouse)(FACT)

@@ -76,7 +76,8 @@ class Refresh:
 
     ``full`` rebuilds current state from the raw tables instead of merging their changes into it;
     ``lookback`` and ``apply_deletes`` are passed to that merge. ``quarantine`` first sets aside the
-    rows that would fail error checks. Without ``enforce``, error checks only report.
+    rows that would fail error checks, and always rebuilds, since an earlier run may have merged
+    such rows. Without ``enforce``, error checks only report.
     """
 
     warehouse: Warehouse
@@ -143,7 +144,7 @@ class Refresh:
         def build(entity: Entity) -> None:
             raw = self.warehouse.spark.table(relations[entity])
             table = self.warehouse.table(Layer.INTERMEDIATE, entity.current_model)
-            if self.full:
+            if self.full or self.quarantine:
                 table.replace(current_state(raw, entity), entity.key)
             else:
                 merge_current_state(table, raw, entity, self.lookback, self.apply_deletes)

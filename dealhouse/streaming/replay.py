@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dealhouse.operators.sizes import spread_if_small
 from dealhouse.session import concurrently, union_all
 from dealhouse.storage.files import Files
 from dealhouse.storage.scratch import shared_folder
 
+# A span may lie in few files. Small row groups let a batch of them be split among many tasks.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def catch_up(job: DataStreamWriter) -> None:
     """Resume a job from its stored progress, process what has arrived since, and stop it."""
@@ -44,7 +48,9 @@ def replay(
     feeds = {files.new_folder(shared_folder(spark)): table for table in tables}
 
     def prepare(feed: str) -> DataFrame:
-        feeds[feed].withColumn("span", span).write.partitionBy("span").parquet(f"{feed}/due")
+        rows = spread_if_small(feeds[feed], feeds[feed].columns[0]).withColumn("span", span)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("span").parquet(f"{feed}/due")
         files.make_folder(f"{feed}/arrived")
         reader = spark.readStream.schema(feeds[feed].schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{feed}/arrived")

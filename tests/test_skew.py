@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealhouse.operators.ordering import numbered, ranked_descending, summarize_with_median
-from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup
+from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, with_hot_apart
 from dealhouse.operators.versions import latest_batch_per_key, with_previous
 from dealhouse.session import small_frame
 from tests.helpers import (
@@ -81,9 +81,11 @@ def test_the_standing_rows_of_a_hot_key_all_stay_and_are_spread(skewed):
 
 @pytest.mark.usefixtures("unassisted")
 def test_the_previous_rows_of_a_hot_key_are_found_across_tasks(skewed):
-    hot = hot_keys(skewed, ["key"])
-    sliced, whole = (with_previous(skewed, "key", "at", ["id"], keys) for keys in (hot, ()))
-    assert len(hot) == 2
+    def paired(rows, hot):
+        return with_previous(rows, "key", "at", ["id"], hot)
+
+    sliced, whole = with_hot_apart(skewed, "key", paired), paired(skewed, False)
+    assert len(hot_keys(skewed, ["key"])) == 2
     assert_rows(
         sliced.selectExpr("id", "previous.id AS before"),
         tuples(whole.selectExpr("id", "previous.id AS before")),
@@ -96,8 +98,7 @@ def test_slices_with_one_row_or_null_values_are_stitched(spark):
     values = [None, 1, None, 3, None, 5, 6]
     rows = [("k", january(1) + timedelta(seconds=s), v) for s, v in zip(seconds, values)]
     frame = small_frame(spark, rows, "key string, at timestamp, value int")
-    with settings(spark, {HOT_ROWS_SETTING: "1"}):
-        found = with_previous(frame, "key", "at", ["value"], hot_keys(frame, ["key"]))
+    found = with_previous(frame, "key", "at", ["value"], hot=True)
     assert [row.previous for row in found.orderBy("at").collect()] == [None, *zip(values[:-1])]
 
 
