@@ -38,6 +38,7 @@ REPORTS: dict[str, Callable[[Models, date], DataFrame]] = {
     "movers": lambda m, _: trends.largest_amount_changes(m(HISTORY)),
     "stage-moves": lambda m, _: trends.stage_moves(m(HISTORY)),
     "bridge": lambda m, _: trends.daily_bridge(m(HISTORY)),
+    "slippage": lambda m, _: trends.postponements(m(HISTORY)),
     "win-rates": lambda m, _: conversion.stage_win_rates(m(HISTORY), m(FACT)),
     "win-chances": lambda m, _: conversion.eventual_win_chances(m(HISTORY)),
     "calibration": lambda m, _: conversion.calibration(m(HISTORY), m(FACT)),

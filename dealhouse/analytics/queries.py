@@ -170,6 +170,11 @@ def open_amount_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return trends.daily_bridge(Archive(spark, folder).history())
 
 
+def close_date_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far the close dates of open deals are moved, by stage."""
+    return trends.postponements(Archive(spark, folder).history())
+
+
 def win_rate_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Of the now closed deals that were ever seen in a stage, the share won."""
     return conversion.stage_win_rates(Archive(spark, folder).history(), _deals(spark, folder))

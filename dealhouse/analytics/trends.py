@@ -96,6 +96,29 @@ def stage_moves(history: DataFrame) -> DataFrame:
     )
 
 
+def postponements(history: DataFrame) -> DataFrame:
+    """By the stage that they were in, how often and how far open deals had their close date moved.
+
+    ``slipped_amount`` is what was pushed into a later month, and so left a monthly forecast.
+    """
+    rows = steps(
+        history.withColumn("is_open", in_open_stage()),
+        *("stage_name", "is_open", "amount", "close_date"),
+    )
+    days = F.datediff("close_date", "previous.close_date")
+    left_its_month = F.col("close_date") > F.last_day("previous.close_date")
+    return (
+        rows.where("is_open AND previous.is_open AND close_date <> previous.close_date")
+        .groupBy("previous.stage_name")
+        .agg(
+            F.count_if(days < 0).alias("pulled_in_count"),
+            F.count_if(days > 0).alias("pushed_count"),
+            F.avg(F.when(days > 0, days)).alias("mean_days_pushed"),
+            total("previous.amount", left_its_month).alias("slipped_amount"),
+        )
+    )
+
+
 def daily_bridge(history: DataFrame) -> DataFrame:
     """How each day's open amount follows from that of the snapshot day before.
 

@@ -7,7 +7,7 @@ repeated, so a run that fails or dies is recovered by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import StrEnum
@@ -21,6 +21,7 @@ from dealhouse.models.catalog import (
     DIMENSION,
     FACT,
     HISTORY,
+    LAYERS,
     Models,
     publish_staging,
     stored_models,
@@ -30,12 +31,13 @@ from dealhouse.models.marts import account_dimension, opportunity_fact
 from dealhouse.operators.increments import has_advanced, newest_load
 from dealhouse.plans.extraction import Extraction, Load
 from dealhouse.plans.history import add_snapshot
-from dealhouse.plans.merges import merge_current_state
+from dealhouse.plans.merges import merge_current_state, merge_day
 from dealhouse.plans.screening import screen
-from dealhouse.quality.suite import Check, Report, run_checks, tagged
+from dealhouse.quality.suite import Report, run_checks, tagged
 from dealhouse.session import concurrently
 from dealhouse.sources.fields import Source
 from dealhouse.storage.progress import markers
+from dealhouse.storage.tables import DailyTable
 from dealhouse.storage.warehouse import Layer, Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,6 +72,11 @@ def raw_relations(warehouse: Warehouse) -> dict[Entity, str]:
     return {entity: table.name for entity, table in tables.items()}
 
 
+def check_results_table(warehouse: Warehouse) -> DailyTable:
+    """What each check found in each refresh, by the day of the run."""
+    return warehouse.daily_table(Layer.AUDIT, "check_results", "run_date")
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One run of the job.
@@ -93,45 +100,49 @@ class Refresh:
         """Build and check the layers in order, unless nothing has been loaded since the marker.
 
         ``force`` runs even then. A layer that fails an error check stays written, and the later
-        ones stay as they were.
+        ones stay as they were. What the checks found is kept in ``audit.check_results``.
         """
         relations = raw_relations(self.warehouse)
+        self.warehouse.create_namespaces(*LAYERS.values())
         progress = markers(self.warehouse)
         progress.create_if_missing()
-        steps = {
-            Layer.STAGING: lambda: self.build_staging(relations),
-            Layer.INTERMEDIATE: lambda: self.build_current_state(relations),
-            Layer.MARTS: self.build_marts,
-        }
-        self.warehouse.create_namespaces(*steps)
         marker = progress.get(self.job)
         latest, advanced = self._gate(relations, marker)
+        report = Report({})
         if not (advanced or force):
             log.info("%s: nothing loaded since %s", self.job, marker)
-            return RefreshResult(Outcome.SKIPPED, marker, Report({}))
-        if self.quarantine:
-            relations = screen(self.warehouse)
+            return RefreshResult(Outcome.SKIPPED, marker, report)
 
-        found: dict[Check, int] = {}
-        for layer, build in steps.items():
-            build()
+        for layer in self._build_layers(relations):
             models = self._models_to_check(marker)
-            report = run_checks(self.warehouse.spark, models, self.run_time, tagged(layer))
-            found |= report.failures
-            if self.enforce and not report.passed:
-                return RefreshResult(Outcome.FAILED, marker, Report(found), layer)
-            if layer is last_layer and layer is not Layer.MARTS:
-                return RefreshResult(Outcome.STOPPED, marker, Report(found))
+            report |= run_checks(self.warehouse.spark, models, self.run_time, tagged(layer))
+            failed = self.enforce and not report.passed
+            if failed or layer is last_layer:
+                break
+        self._record(report)
+        if failed:
+            return RefreshResult(Outcome.FAILED, marker, report, layer)
+        if layer is not Layer.MARTS:
+            return RefreshResult(Outcome.STOPPED, marker, report)
         if latest is not None:
             progress.put(self.job, latest, self.run_time)
-        return RefreshResult(Outcome.SUCCEEDED, latest or marker, Report(found))
+        return RefreshResult(Outcome.SUCCEEDED, latest or marker, report)
 
     def build(self) -> None:
         """Build all layers with neither gate nor checks, and leave the marker alone."""
-        relations = raw_relations(self.warehouse)
+        for layer in self._build_layers(raw_relations(self.warehouse)):
+            log.info("%s: built the %s layer unchecked", self.job, layer)
+
+    def _build_layers(self, relations: Mapping[Entity, str]) -> Iterator[Layer]:
+        """Build one layer after another, for as long as the caller asks for the next."""
+        if self.quarantine:
+            relations = screen(self.warehouse)
         self.build_staging(relations)
+        yield Layer.STAGING
         self.build_current_state(relations)
+        yield Layer.INTERMEDIATE
         self.build_marts()
+        yield Layer.MARTS
 
     def build_staging(self, relations: Mapping[Entity, str]) -> None:
         """Publish the staging views over the named raw rows."""
@@ -170,6 +181,13 @@ class Refresh:
         row = loads.select(F.unix_micros(latest), has_advanced(latest, instant(marker))).first()
         return from_micros(row[0]), row[1]
 
+    def _record(self, report: Report) -> None:
+        day = day_of(self.run_time)
+        run = {"job_name": F.lit(self.job), "run_time": instant(self.run_time)}
+        rows = report.to_frame(self.warehouse.spark).withColumns(run | {"run_date": F.lit(day)})
+        keys = [*run, "model", "check_name", "column_name"]
+        merge_day(check_results_table(self.warehouse), day, rows.coalesce(1), keys)
+
     def _models_to_check(self, marker: datetime | None) -> Models:
         """The stored models; in an incremental run, without the history that was checked before."""
         stored = cache(stored_models(self.warehouse))

@@ -7,11 +7,12 @@ here run over one row per pull, of an object or of a record, never over the rows
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dealhouse.functions.instants import earlier_by, instant
+from dealhouse.functions.instants import earlier_by, instant, micros
 from dealhouse.operators.increments import EARLIEST_CHANGE, OVERLAP
 from dealhouse.operators.skew import key_hash, lookup
 from dealhouse.operators.versions import by_key
@@ -24,21 +25,25 @@ def _earlier_pulls(partition: WindowSpec) -> WindowSpec:
     return partition.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _newest_before_each_pull(delivered: DataFrame) -> DataFrame:
+    """For each pull, ``reached``: the newest change that its object's earlier pulls delivered."""
+    newest = delivered.groupBy(*_PULL).agg(F.max("changed_at").alias("newest"))
+    reached = F.max("newest").over(_earlier_pulls(Window.partitionBy("sf_object")))
+    return materialize(newest.select(*_PULL, reached.alias("reached")))
+
+
 def audit_pulls(delivered: DataFrame) -> DataFrame:
     """For each pull, how many of its ids were new, changed, delivered again or stale.
 
     ``late_rows`` were changed more than the overlap before the newest change of the earlier pulls,
     so a watermark should have passed them by.
     """
-    newest = delivered.groupBy(*_PULL).agg(F.max("changed_at").alias("newest"))
-    seen = F.max("newest").over(_earlier_pulls(Window.partitionBy("sf_object")))
-    bounds = materialize(newest.select(*_PULL, earlier_by(seen, OVERLAP).alias("late_before")))
     per_id = (
-        lookup(delivered, bounds, _PULL)
+        lookup(delivered, _newest_before_each_pull(delivered), _PULL)
         .groupBy(*_PULL, "id")
         .agg(
             F.expr("count(*) AS size"),
-            F.expr("count_if(changed_at < late_before) AS late"),
+            F.count_if(F.col("changed_at") < earlier_by("reached", OVERLAP)).alias("late"),
             F.expr("max(changed_at) AS newest"),
         )
     )
@@ -66,6 +71,59 @@ def audit_pulls(delivered: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(delivered: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """For each object and length of lookback, how many versions a merge would still have missed.
+
+    A version is late if it first arrived after a newer change of any record. It is missed if it
+    was then further behind than the lookback. Choose the shortest length that misses few enough.
+    """
+    firsts = (
+        delivered.where("id IS NOT NULL")
+        .groupBy("sf_object", "id", "changed_at")
+        .agg(F.min("extracted_at").alias("extracted_at"))
+    )
+    behind = F.unix_micros("reached") - F.unix_micros("changed_at")
+    outcomes = [
+        F.struct(
+            F.lit(length).alias("lookback_minutes"),
+            F.count("changed_at").alias("versions"),
+            F.count_if(behind > 0).alias("late_versions"),
+            F.count_if(behind > micros(timedelta(minutes=length))).alias("missed_versions"),
+        )
+        for length in minutes
+    ]
+    return (
+        lookup(firsts, _newest_before_each_pull(delivered), _PULL, skewed_like=delivered)
+        .groupBy("sf_object")
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select("sf_object", F.inline("outcomes"))
+    )
+
+
+def reconcile_rows(delivered: DataFrame) -> DataFrame:
+    """For each object, where its delivered rows went on the way to a full build of current state.
+
+    Every row is a deletion, a repeat of a live version, a superseded version, or current.
+    """
+    per_id = (
+        delivered.groupBy("sf_object", "id", "changed_at")
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(is_live) AS live"))
+        .groupBy("sf_object", "id")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.expr("sum(live) AS live"),
+            F.expr("count_if(live > 0) AS versions"),
+        )
+    )
+    return per_id.groupBy("sf_object").agg(
+        F.expr("sum(size) AS delivered_rows"),
+        F.expr("sum(size - live) AS deleted_rows"),
+        F.expr("sum(live - versions) AS repeated_rows"),
+        F.expr("sum(greatest(versions - 1, 0)) AS superseded_rows"),
+        F.expr("count_if(versions > 0) AS current_rows"),
+    )
+
+
 def rebuild_drift(delivered: DataFrame) -> DataFrame:
     """The records on which state merged after every pull differs from state built from scratch.
 

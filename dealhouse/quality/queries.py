@@ -141,6 +141,18 @@ def pull_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_pulls(deliveries(_landed(spark, folder)))
 
 
+def lookback_coverage(
+    spark: SparkSession, folder: str, minutes: Sequence[int] = (0, 10, 60, 1_440, 4_320, 10_080)
+) -> DataFrame:
+    """How many late versions a merge would miss with each length of lookback."""
+    return audits.lookback_coverage(deliveries(_landed(spark, folder)), minutes)
+
+
+def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row accounted for: deleted, repeated, superseded or current."""
+    return audits.reconcile_rows(deliveries(_landed(spark, folder)))
+
+
 def incremental_rebuild_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The records on which incrementally kept state disagrees with a full rebuild."""
     return audits.rebuild_drift(deliveries(_landed(spark, folder)))

@@ -168,6 +168,9 @@ class Report:
 
     failures: dict[Check, int]
 
+    def __or__(self, other: Report) -> Report:
+        return Report(self.failures | other.failures)
+
     @property
     def passed(self) -> bool:
         """The verdict, which only error checks can fail."""

@@ -23,6 +23,7 @@ class Layer(StrEnum):
     INTERMEDIATE = "intermediate"
     MARTS = "marts"
     LIVE = "live"
+    AUDIT = "audit"
 
 
 class Warehouse:

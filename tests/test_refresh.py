@@ -14,7 +14,7 @@ from dealhouse.models.history import expired_days
 from dealhouse.operators.increments import has_advanced
 from dealhouse.plans import history, queries
 from dealhouse.plans.merges import upsert_raw
-from dealhouse.plans.refresh import MAIN_JOB, Outcome, Refresh
+from dealhouse.plans.refresh import MAIN_JOB, Outcome, Refresh, check_results_table
 from dealhouse.quality.suite import SUITE
 from dealhouse.sources.archive import RUN_TIMES
 from dealhouse.storage.progress import markers
@@ -74,6 +74,8 @@ def test_an_error_stops_the_run_after_its_layer(warehouse, deal, layer, check, b
     result = Refresh(warehouse, january(3)).run()
     assert (result.outcome, result.failed_layer, _fired(result)) == (Outcome.FAILED, layer, {check})
     assert markers(warehouse).get(MAIN_JOB) is None
+    recorded = check_results_table(warehouse).read().where("status = 'error'")
+    assert_rows(recorded.select("run_time", "check_name"), [(january(3), check)])
     tables = [DEALS, FACT]
     assert [name for name in tables if warehouse.table(LAYERS[name], name).exists()] == built
 
@@ -146,6 +148,13 @@ def test_quarantine_sets_each_bad_row_aside_for_its_first_reason(warehouse):
     assert_rows(models(FACT).select("opportunity_id"), [("fine",), ("loose",)])
 
 
+def test_quarantine_also_removes_a_bad_row_that_a_failed_run_had_merged(warehouse):
+    _land(warehouse, OPPORTUNITY, raw_row("good", amount="1"), raw_row("bad", amount="-1"))
+    assert Refresh(warehouse, january(3)).run().failed_layer is Layer.MARTS
+    assert Refresh(warehouse, january(3), quarantine=True).run().outcome is Outcome.SUCCEEDED
+    assert_rows(stored_models(warehouse)(FACT).select("opportunity_id"), [("good",)])
+
+
 def test_scheduled_refreshes_match_a_row_by_row_replay(spark, sample):
     delivered = run_sql(sample, expected_sql("delivered_rows")).to_pylist()
     states = {entity.source_object: {} for entity in ENTITIES}
