@@ -235,9 +235,9 @@ def forecast_bookings(
     win_rate = (F.zeroifnull("won_deals") + prior_wins) / (
         F.zeroifnull("closed_deals") + _PRIOR_DEALS
     )
-    rated = lookup(deals.where(is_open()), stages, ["stage_name"]).withColumn("win_rate", win_rate)
+    staged = lookup(deals.where(is_open()), stages, ["stage_name"], row_key="opportunity_id")
     totals = (
-        _from_open_deals(rated, rates, today, months)
+        _from_open_deals(staged.withColumn("win_rate", win_rate), rates, today, months)
         .unionByName(_from_new_deals(wins, past, today, months))
         .groupBy("industry", "forecast_month")
         .agg(*(F.sum(n).alias(n) for n in ("from_open_deals", "from_new_deals", "variance")))

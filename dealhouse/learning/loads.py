@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dealhouse.entities import ACCOUNT, CONTACT, OPPORTUNITY, Entity
 from dealhouse.functions.casts import FLAG, TEXT
 from dealhouse.learning.categories import common_values
+from dealhouse.operators.sizes import spread_if_small
 from dealhouse.quality.suite import Severity
 from dealhouse.session import concurrently, union_all
 
@@ -52,7 +53,8 @@ def pull_metrics(raw: DataFrame, entity: Entity) -> DataFrame:
     counts = F.array(*(F.count_if(condition) for condition in conditions.values()))
     named = F.map_from_arrays(F.lit(list(conditions)), "counts")
     return (
-        raw.groupBy("extracted_at")
+        spread_if_small(raw)
+        .groupBy("extracted_at")
         .agg(counts.alias("counts"))
         .select(
             F.lit(entity.source_object).alias("sf_object"),

@@ -25,7 +25,7 @@ def candidates(raw: DataFrame, entity: Entity) -> DataFrame:
     that a query does not need anyway.
     """
     columns = [*staging_columns(entity), "xxhash64(systemmodstamp) AS tie_breaker"]
-    return spread_if_small(raw, "id").selectExpr(*columns)
+    return spread_if_small(raw).selectExpr(*columns)
 
 
 def _by_clocks() -> list[Column]:
@@ -51,6 +51,16 @@ def current_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(rows, [entity.key], newest_first()).drop("tie_breaker")
 
 
+def current_standing_rows(landed: DataFrame, entity: Entity) -> DataFrame:
+    """``current_rows`` of the raw table that the pulls would leave, found without building it.
+
+    Only an id's last pull counts, so a deletion there removes the record. Null ids are left out.
+    """
+    rows = candidates(landed.where("id IS NOT NULL"), entity)
+    order = [F.desc("extracted_at"), F.expr("is_deleted IS TRUE"), *newest_first()]
+    return live(latest_per_key(rows, [entity.key], order)).drop("tie_breaker")
+
+
 def as_state(chosen: DataFrame, entity: Entity) -> DataFrame:
     """Chosen rows in the shape of the current-state table; ``row_priority`` is their rank."""
     return chosen.selectExpr(*entity.state_columns, "1L AS row_priority")

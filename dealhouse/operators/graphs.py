@@ -92,7 +92,8 @@ def family_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     if counts["climbing"]:
         loops = state.where(on_loop).selectExpr("node", "least AS loop", "real")
         feeders = state.where("above IS NOT NULL").select("node", "above").join(own, "node")
-        entered = lookup(feeders, loops.withColumnRenamed("node", "above"), ["above"], "inner")
+        entries = loops.selectExpr("node AS above", "loop")
+        entered = lookup(feeders, entries, ["above"], "inner", row_key="node")
         shares.append(lookup(loops, entered.groupBy("loop").agg(*sums), ["loop"], row_key="node"))
     return (
         union_all(share.select("node", "real", *values) for share in shares)

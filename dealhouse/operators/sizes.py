@@ -23,12 +23,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by key an input that is too small for Spark to split, so that all cores share it.
-
-    Later steps by that key reuse the partitioning. A larger input is returned as it is, since there
-    a hot key must be reduced before it is shuffled.
-    """
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for Spark to split, so that all cores help parse it."""
     size = estimated_bytes(rows)
     tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, key) if tasks > 1 and size <= _SMALL_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_BYTES else rows

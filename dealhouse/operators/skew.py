@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +14,11 @@ from dealhouse.session import small_frame
 
 # A key with more rows than this session setting is hot, and is split into pieces.
 HOT_ROWS_SETTING = "spark.dealhouse.hotKeyRows"
-_DEFAULT_HOT_ROWS = 20_000
+_DEFAULT_HOT_ROWS = 5_000
 _PIECES_PER_HOT_ROWS = 4
-_MOST_PIECES = 50_000
+_MOST_PIECES = 20_000
 _MOST_HOT_KEYS = 1_000
-_SAMPLED_PER_HOT_KEY = 40
+_SAMPLED_PER_HOT_KEY = 25
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -54,7 +55,7 @@ def with_hot_apart(
     Ordinary rows are partitioned by key once, which then serves any number of steps. For the hot
     rows ``work`` is passed True, and must split or pre-aggregate them.
     """
-    hot = {} if fits_broadcast(rows) else hot_keys(rows, [key])
+    hot = hot_keys(rows, [key])
     if not hot:
         return work(rows.repartition(key), False)
     is_hot = key_hash([key]).isin(list(hot))
@@ -62,6 +63,16 @@ def with_hot_apart(
     return ordinary.unionByName(work(rows.where(is_hot), True))
 
 
+def _origin(rows: DataFrame) -> Column:
+    """What tells even exact copies apart: their place in a Parquet file, or else their partition."""
+    try:
+        place = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(place)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return place
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -77,9 +88,9 @@ def lookup(
     hot key, null included, are salted into pieces, and only those keys' table rows are copied.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``row_key`` is a column that
-    tells rows apart; without one, rows are spread by the partition they come from. Neither depends
-    on row order, so a retried task salts alike. ``skewed_like`` stands in for ``rows`` in the
-    search for hot keys, for when ``rows`` is costly to compute twice.
+    tells rows apart; without one, rows are spread by where they come from. The salt is never
+    random, so a retried task salts alike. ``skewed_like`` stands in for ``rows`` in the search for
+    hot keys, for when ``rows`` is costly to compute twice.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
@@ -91,11 +102,11 @@ def lookup(
 
     splits = F.broadcast(small_frame(rows.sparkSession, hot.items(), "_hash long, _pieces long"))
     pieces = F.coalesce("_pieces", F.lit(1))
-    spread = F.xxhash64(row_key) if row_key else F.spark_partition_id()
+    rows = rows.withColumn("_salt", F.xxhash64(row_key or _origin(rows)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(splits, "_hash", "left").withColumn("_salt", salt).drop("_pieces")
 
     copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    joined = salted(rows, F.pmod(spread, pieces)).join(copies, ["_hash", *keys, "_salt"], how)
+    joined = salted(rows, F.pmod("_salt", pieces)).join(copies, ["_hash", *keys, "_salt"], how)
     return joined.drop("_hash", "_salt")

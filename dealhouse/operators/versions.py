@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -37,6 +39,22 @@ def latest_batch_per_key(rows: DataFrame, key: str, batch: str) -> DataFrame:
     return lookup(rows, last, [key]).where(stands).select(rows.columns)
 
 
+def without_nearby_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, without a shuffle. Repeats further apart stay.
+
+    On a stream, Spark shuffles every row before it drops duplicates. This is the missing partial
+    step, without which masses of copies would all travel to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def with_previous(
     rows: DataFrame, key: str, time: str, columns: Sequence[str], hot: bool = False
 ) -> DataFrame:

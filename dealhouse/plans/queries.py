@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.instants import day_of, instant
-from dealhouse.models.catalog import (
-    DIMENSION,
-    FACT,
-    LAYERS,
-    history_table,
-    stored_models,
-)
-from dealhouse.models.current import current_rows, current_state
+from dealhouse.models.catalog import DIMENSION, FACT, LAYERS, history_table, stored_models
+from dealhouse.models.current import current_standing_rows, current_state
+from dealhouse.models.marts import MART_CLOCKS
 from dealhouse.models.staging import deliveries
 from dealhouse.operators.increments import has_advanced, newest_load
 from dealhouse.plans import history, merges, restore
@@ -293,10 +288,8 @@ def daily_snapshot(
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
     restore.restore_history(archive, warehouse)
     for end in (day_start, None):
-        raw = archive.standing(OPPORTUNITY, end=end).where("id IS NOT NULL")
-        deals = current_rows(raw, OPPORTUNITY)
-        fact = deals.withColumnRenamed("systemmodstamp", "source_last_modified_at")
-        history.add_snapshot(warehouse, fact, day_of(day_start))
+        deals = current_standing_rows(archive.landed(OPPORTUNITY, end=end), OPPORTUNITY)
+        history.add_snapshot(warehouse, deals.withColumnsRenamed(MART_CLOCKS), day_of(day_start))
     return history.read_history(warehouse)
 
 

@@ -52,12 +52,14 @@ def orphans(
     link: str,
     targets: DataFrame,
     target_key: str,
+    *,
+    row_key: str | None = None,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows whose non-null ``link`` is the unique key of no target."""
+    """The rows whose non-null ``link`` is the unique key of no target; see also ``lookup``."""
     known = targets.select(F.col(target_key).alias(link))
     linked = rows.where(F.col(link).isNotNull())
-    return lookup(linked, known, [link], "left_anti", skewed_like=skewed_like)
+    return lookup(linked, known, [link], "left_anti", row_key=row_key, skewed_like=skewed_like)
 
 
 def cast_failure_ratio(

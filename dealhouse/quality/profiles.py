@@ -25,7 +25,7 @@ def cast_failures(raw: Mapping[Entity, DataFrame]) -> DataFrame:
     for entity, rows in raw.items():
         typed = {a.raw_column: a.text_type for a in entity.attributes if a.text_type is not TEXT}
         filled = rows.selectExpr(*(f"count_if({name} <> '') AS {name}" for name in typed))
-        lost = spread_if_small(rows, "id").select(
+        lost = spread_if_small(rows).select(
             *(F.when(kind.rejects(name), F.col(name)).alias(name) for name, kind in typed.items())
         )
         failures = (

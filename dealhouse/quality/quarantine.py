@@ -34,6 +34,10 @@ def survivors(raw: DataFrame) -> DataFrame:
     return repeated.where("size > 1").drop("size")
 
 
+def _with_survivor(raw: DataFrame, kept: DataFrame) -> DataFrame:
+    return lookup(_with_rank(raw), kept, ["id"], row_key="rank")
+
+
 def _with_reason(raw: DataFrame, rows: DataFrame, **faults_of_live_rows: Column) -> DataFrame:
     reason = F.when(F.col("id").isNull(), "null_id").when(F.expr("rank <> survivor"), "repeated_id")
     for name, fault in faults_of_live_rows.items():
@@ -43,12 +47,12 @@ def _with_reason(raw: DataFrame, rows: DataFrame, **faults_of_live_rows: Column)
 
 def screen_contacts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """Add the first ``quarantine_reason`` that applies, if any. ``kept`` is from ``survivors``."""
-    return _with_reason(raw, lookup(_with_rank(raw), kept, ["id"]))
+    return _with_reason(raw, _with_survivor(raw, kept))
 
 
 def screen_accounts(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """As for contacts; a live account also needs a readable change time."""
-    rows = lookup(_with_rank(raw), kept, ["id"])
+    rows = _with_survivor(raw, kept)
     return _with_reason(raw, rows, null_stamp=INSTANT("systemmodstamp").isNull())
 
 
@@ -56,7 +60,7 @@ def screen_deals(raw: DataFrame, kept: DataFrame, screened_accounts: DataFrame)
     """As for contacts; a live deal must also be neither negative nor of a missing account."""
     accounts = screened_accounts.where(F.col(REASON).isNull() & _is_live())
     known = accounts.selectExpr("id AS accountid", "true AS has_account")
-    rows = lookup(lookup(_with_rank(raw), kept, ["id"]), known, ["accountid"], skewed_like=raw)
+    rows = lookup(_with_survivor(raw, kept), known, ["accountid"], row_key="rank", skewed_like=raw)
     return _with_reason(
         raw,
         rows,

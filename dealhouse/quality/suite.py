@@ -86,8 +86,14 @@ def _accepted(model: str, column: str, accepted: Collection[str]) -> Check:
 
 def _has_account(model: str, accounts: str) -> Check:
     def find(models: Models, _: datetime) -> DataFrame:
-        staged = models("stage_opportunities")
-        return checks.orphans(models(model), "account_id", models(accounts), "account_id", staged)
+        return checks.orphans(
+            models(model),
+            "account_id",
+            models(accounts),
+            "account_id",
+            row_key="opportunity_id",
+            skewed_like=models("stage_opportunities"),
+        )
 
     return Check(model, "relationships", "account_id", find=find)
 

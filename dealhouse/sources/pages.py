@@ -58,7 +58,7 @@ def _explode_pages(pages: DataFrame, record_type: str, rendered: str = "record")
     # Readability is passed on as a null record. A flag computed before the explode would draw
     # later filters below the parse, and each page would be parsed again for them.
     return (
-        (pages if pages.isStreaming else spread_if_small(pages, "page_id"))
+        (pages if pages.isStreaming else spread_if_small(pages))
         .withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
         .selectExpr(*page, "body", records)
         .selectExpr(*page, "if(records IS NULL, body, NULL) AS body", "records")

@@ -26,6 +26,7 @@ from dealhouse.models.catalog import FACT
 from dealhouse.models.current import as_state
 from dealhouse.models.marts import DEAL_FACTS
 from dealhouse.models.staging import live, stage
+from dealhouse.operators.versions import without_nearby_repeats
 from dealhouse.sources.fields import UNREADABLE_PAGE
 from dealhouse.sources.pages import land_pages
 from dealhouse.storage.warehouse import Layer, Warehouse
@@ -106,10 +107,11 @@ def append_new_versions(
     must exceed the time between pulls, and a version delivered again after it is appended again.
     """
     version = [entity.key, "systemmodstamp"]
+    thinned = without_nearby_repeats(staged, version)
     if horizon is None:
-        fresh = staged.dropDuplicates(version)
+        fresh = thinned.dropDuplicates(version)
     else:
-        recent = staged.withWatermark("extracted_at", f"{micros(horizon)} microseconds")
+        recent = thinned.withWatermark("extracted_at", f"{micros(horizon)} microseconds")
         fresh = recent.dropDuplicatesWithinWatermark(version)
     return _appending(fresh, warehouse, f"versions_of_{entity.table}")
 

@@ -48,7 +48,7 @@ def replay(
     feeds = {files.new_folder(shared_folder(spark)): table for table in tables}
 
     def prepare(feed: str) -> DataFrame:
-        rows = spread_if_small(feeds[feed], feeds[feed].columns[0]).withColumn("span", span)
+        rows = spread_if_small(feeds[feed]).withColumn("span", span)
         writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("span").parquet(f"{feed}/due")
         files.make_folder(f"{feed}/arrived")

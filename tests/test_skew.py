@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from dealhouse.operators.ordering import numbered, ranked_descending, summarize_with_median
 from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, with_hot_apart
-from dealhouse.operators.versions import latest_batch_per_key, with_previous
+from dealhouse.operators.versions import latest_batch_per_key, with_previous, without_nearby_repeats
 from dealhouse.session import small_frame
+from dealhouse.storage.scratch import materialize
 from tests.helpers import (
     assert_rows,
     january,
@@ -63,6 +64,21 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_partition_share(lookup(skewed, table, ["key"])) < 1 / 4
 
 
+@pytest.mark.usefixtures("unassisted")
+def test_a_lookup_spreads_exact_copies_that_lie_in_one_file(spark):
+    copies = materialize(spark.range(6_000, numPartitions=1).selectExpr("7L AS key"))
+    joined = lookup(copies.where("key > 0"), spark.range(9).toDF("key"), ["key"])
+    assert_rows(joined, [(7,)] * 6_000)
+    assert largest_partition_share(joined) < 1 / 4
+
+
+def test_nearby_repeats_go_before_any_shuffle(spark):
+    rows = spark.range(9_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS key", "id")
+    thinned = without_nearby_repeats(rows, ["key"])
+    assert_rows(thinned, [(n % 3 or None, n) for n in (0, 1, 2, 4_500, 4_501, 4_502)])
+    assert "Exchange" not in plan_of(thinned)
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed):
     def joins(size: int) -> str:
         return plan_of(lookup(skewed, spark.range(size).toDF("key"), ["key"]))
