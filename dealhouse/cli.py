@@ -24,6 +24,8 @@ from dealhouse.sources.fields import run_id_of
 from dealhouse.sources.pages import PageSource, read_page_files
 from dealhouse.storage.progress import markers
 from dealhouse.storage.warehouse import Warehouse
+from dealhouse.streaming.inbox import STREAMS, Inbox
+from dealhouse.streaming.replay import catch_up
 
 
 def _restore(warehouse: Warehouse, args: Namespace) -> bool:
@@ -91,6 +93,16 @@ def _report(warehouse: Warehouse, args: Namespace) -> bool:
     return True
 
 
+def _stream(warehouse: Warehouse, args: Namespace) -> bool:
+    """Run a streaming job on the files that arrive in an inbox."""
+    job = STREAMS[args.name](Inbox(warehouse.spark, args.inbox), warehouse)
+    if args.every:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(job)
+    return True
+
+
 def _export(warehouse: Warehouse, args: Namespace) -> bool:
     """Replace a table of a relational database with a model or a raw table."""
     database = Database(warehouse.spark.conf.get(URL_SETTING), connections=args.connections)
@@ -167,6 +179,11 @@ def _parser() -> ArgumentParser:
     option("name", choices=REPORTS)
     option("--output", help="a new folder to write the report to")
 
+    option = command(_stream)
+    option("name", choices=STREAMS)
+    option("inbox", help="a folder with a subfolder of Parquet files for each object")
+    option("--every", help="keep running at an interval such as '5 minutes', instead of once")
+
     option = command(_export)
     option("model", choices=[*LAYERS, *(entity.table for entity in ENTITIES)])
     option("--table", help=f"its name in the database of {URL_SETTING}")

@@ -64,7 +64,7 @@ def with_hot_apart(
 
 
 def _origin(rows: DataFrame) -> Column:
-    """What tells even exact copies apart: their place in a Parquet file, or else their partition."""
+    """What tells exact copies apart: their place in a Parquet file, or else their partition."""
     try:
         place = rows.metadataColumn("_metadata")["row_index"]
         rows.select(place)

@@ -11,6 +11,7 @@ its folder alone when the catalog does not outlive the session. A table has one
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -49,7 +50,7 @@ class _Pointer:
         return cls(**fields | {"folders": folders})
 
 
-class Published:
+class Published(ABC):
     """The pointer of a table, and its entry in the catalog.
 
     Threads that read a table and write it back hold its ``lock`` meanwhile.
@@ -161,11 +162,13 @@ class Published:
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.name} {change}")
 
+    @abstractmethod
     def _create(self, pointer: _Pointer) -> None:
-        raise NotImplementedError
+        """Create the catalog entry."""
 
+    @abstractmethod
     def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
-        raise NotImplementedError
+        """Move the catalog entry from the old folders to the new ones."""
 
 
 class Table(Published):

@@ -22,7 +22,7 @@ class Layer(StrEnum):
     STAGING = "staging"
     INTERMEDIATE = "intermediate"
     MARTS = "marts"
-    LIVE = "live"
+    STREAMED = "streamed"
     AUDIT = "audit"
 
 
@@ -94,5 +94,5 @@ class Warehouse:
             folder
             for layer in Layer
             for name in self.files.names(f"{self.root}/{layer}")
-            for folder in Published(self, layer, name).unused_folders()
+            for folder in Table(self, layer, name).unused_folders()
         ]

@@ -3,7 +3,7 @@
 Each job takes streaming DataFrames and a warehouse, and returns a writer that keeps its progress in
 that warehouse; the caller picks the trigger and starts it. Appending jobs rely on Spark's file sink
 to write each row once. Merging jobs may see a batch twice after a failure, and get the same table.
-Their tables are in the live layer, so they do not compete with the scheduled refresh.
+Their tables are in a layer of their own, so they do not compete with the scheduled refresh.
 
 Change times span years and arrive in any order, so no job sets an event-time watermark on them.
 """
@@ -30,7 +30,7 @@ from dealhouse.operators.versions import without_nearby_repeats
 from dealhouse.sources.fields import UNREADABLE_PAGE
 from dealhouse.sources.pages import land_pages
 from dealhouse.storage.warehouse import Layer, Warehouse
-from dealhouse.streaming.live import LiveTable, merge_into_fact
+from dealhouse.streaming.tables import StreamedTable, merge_into_fact
 
 STAGE_TOTALS = "open_stage_totals"
 LOAD_MONITOR = "opportunity_load_monitor"
@@ -123,7 +123,7 @@ def appended_versions(warehouse: Warehouse, entity: Entity, schema: StructType)
 
 def keep_current_state(landed: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
     """Merge each batch into an object's current-state table; no row is too late to count."""
-    table = LiveTable(warehouse, entity.current_model, entity.key)
+    table = StreamedTable(warehouse, entity.current_model, entity.key)
     rows = as_state(live(stage(landed, entity)), entity)
     return _merging(rows, warehouse, table.name, table.merge)
 
@@ -159,8 +159,8 @@ def keep_stage_totals(deals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     A running sum could not take a deal out of the stage that it left, so the few columns that the
     totals need are kept for each deal.
     """
-    positions = LiveTable(warehouse, "deal_positions", OPPORTUNITY.key)
-    totals = warehouse.table(Layer.LIVE, STAGE_TOTALS)
+    positions = StreamedTable(warehouse, "deal_positions", OPPORTUNITY.key)
+    totals = warehouse.table(Layer.STREAMED, STAGE_TOTALS)
 
     def merge(batch: DataFrame) -> None:
         totals.replace(open_totals(positions.merge(batch), "stage_name"))
@@ -178,5 +178,5 @@ def monitor_loads(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.count_if(MONEY.rejects("amount")).alias("bad_amounts"),
         F.count_if(MONEY("amount") < 0).alias("negative_amounts"),
     )
-    table = warehouse.table(Layer.LIVE, LOAD_MONITOR)
+    table = warehouse.table(Layer.STREAMED, LOAD_MONITOR)
     return _merging(counts, warehouse, LOAD_MONITOR, table.replace).outputMode("complete")

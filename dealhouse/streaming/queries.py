@@ -16,8 +16,8 @@ from dealhouse.sources.archive import Archive
 from dealhouse.sources.fields import select_fields
 from dealhouse.storage.warehouse import Layer, Warehouse
 from dealhouse.streaming import jobs
-from dealhouse.streaming.live import LiveTable, live_fact
 from dealhouse.streaming.replay import replay
+from dealhouse.streaming.tables import StreamedTable, streamed_fact
 
 
 def stream_ingest(spark: SparkSession, folder: str, run_id: str = "stream_ingest") -> DataFrame:
@@ -56,7 +56,7 @@ def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     entity = OPPORTUNITY.narrowed_to(*OPPORTUNITY.state_columns)
     job = partial(jobs.keep_current_state, warehouse=warehouse, entity=entity)
     replay([Archive(spark, folder).landed(entity)], "extracted_at", job)
-    return LiveTable(warehouse, entity.current_model, entity.key).read()
+    return StreamedTable(warehouse, entity.current_model, entity.key).read()
 
 
 def stream_fact_opportunities(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_fact_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     job = partial(jobs.keep_fact, warehouse=warehouse)
     feeds = [archive.landed(jobs.FACT_DEALS), archive.landed(jobs.FACT_ACCOUNTS)]
     replay(feeds, "extracted_at", job)
-    return live_fact(warehouse).read()
+    return streamed_fact(warehouse).read()
 
 
 def stream_stage_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_stage_totals(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     job = partial(jobs.keep_stage_totals, warehouse=warehouse)
     replay([Archive(spark, folder).landed(jobs.TOTALLED_DEALS)], "extracted_at", job)
-    return warehouse.table(Layer.LIVE, jobs.STAGE_TOTALS).read()
+    return warehouse.table(Layer.STREAMED, jobs.STAGE_TOTALS).read()
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,4 +81,4 @@ def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     job = partial(jobs.monitor_loads, warehouse=warehouse)
     replay([Archive(spark, folder).landed(jobs.MONITORED_DEALS)], "extracted_at", job)
-    return warehouse.table(Layer.LIVE, jobs.LOAD_MONITOR).read()
+    return warehouse.table(Layer.STREAMED, jobs.LOAD_MONITOR).read()

@@ -27,7 +27,7 @@ from dealhouse.storage.warehouse import Layer, Warehouse
 FOLD_SHARE = 0.1
 
 
-class LiveTable:
+class StreamedTable:
     """The newest row of each ``key``, null being one, by ``clocks``: change and load time."""
 
     def __init__(
@@ -37,8 +37,8 @@ class LiveTable:
         self.name = name
         self.key = key
         self.clocks = clocks
-        self.settled = warehouse.table(Layer.LIVE, f"{name}_settled")
-        self.recent = warehouse.table(Layer.LIVE, f"{name}_recent")
+        self.settled = warehouse.table(Layer.STREAMED, f"{name}_settled")
+        self.recent = warehouse.table(Layer.STREAMED, f"{name}_recent")
 
     def read(self) -> DataFrame:
         """The rows as of the last batch."""
@@ -101,12 +101,12 @@ class LiveTable:
         )
 
     def _publish(self) -> DataFrame:
-        return self.warehouse.publish_view(Layer.LIVE, self.name, self._select())
+        return self.warehouse.publish_view(Layer.STREAMED, self.name, self._select())
 
 
-def live_fact(warehouse: Warehouse) -> LiveTable:
+def streamed_fact(warehouse: Warehouse) -> StreamedTable:
     """The opportunity fact that ``merge_into_fact`` keeps."""
-    return LiveTable(warehouse, FACT, OPPORTUNITY.key, tuple(MART_CLOCKS.values()))
+    return StreamedTable(warehouse, FACT, OPPORTUNITY.key, tuple(MART_CLOCKS.values()))
 
 
 def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame)
 
     Changed deals look their account's name up, and changed names reach the deals already written.
     """
-    fact = live_fact(warehouse)
-    names = LiveTable(warehouse, "account_names", ACCOUNT.key).merge(accounts)
+    fact = streamed_fact(warehouse)
+    names = StreamedTable(warehouse, "account_names", ACCOUNT.key).merge(accounts)
 
     def named(rows: DataFrame) -> DataFrame:
         return opportunity_fact(newest_staged(rows, fact.key), names, skewed_like=rows)

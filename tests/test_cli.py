@@ -9,10 +9,12 @@ import pytest
 
 from dealhouse.analytics.dashboard import REPORTS
 from dealhouse.cli import main
+from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.models.catalog import FACT, stored_models
 from dealhouse.sources.database import URL_SETTING, Database
-from dealhouse.storage.warehouse import Warehouse
-from tests.helpers import settings
+from dealhouse.storage.warehouse import Layer, Warehouse
+from dealhouse.streaming.jobs import LOAD_MONITOR
+from tests.helpers import raw_frame, raw_row, settings
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,20 @@ def test_every_report_runs_on_the_published_models(spark, folder, name):
     assert REPORTS[name](_models(spark, folder), date(2024, 1, 31)).collect()
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("fact", FACT), ("current-accounts", "current_accounts"), ("load-monitor", LOAD_MONITOR)],
+)
+def test_a_stream_takes_in_what_has_arrived_once(spark, warehouse, tmp_path, name, table):
+    for entity in (ACCOUNT, OPPORTUNITY):
+        raw_frame(spark, entity, raw_row("x")).write.parquet(str(tmp_path / entity.table))
+    command = ["stream", warehouse.root, name, str(tmp_path), "--prefix", warehouse.prefix]
+    assert main(command, spark) == 0
+    (row,) = spark.table(warehouse.name_of(Layer.STREAMED, table)).collect()
+    assert main(command, spark) == 0
+    assert spark.table(warehouse.name_of(Layer.STREAMED, table)).collect() == [row]
+
+
 def test_days_thinned_by_a_later_run_are_listed_as_unused(run, capsys):
     assert run("thin-history") == 0
     dropped = capsys.readouterr().out.split()[1]

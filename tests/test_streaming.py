@@ -14,7 +14,7 @@ from dealhouse.models.staging import stage
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.tables import Table
 from dealhouse.storage.warehouse import Layer
-from dealhouse.streaming import jobs, live, queries
+from dealhouse.streaming import jobs, queries, tables
 from dealhouse.streaming.replay import catch_up, replay
 from tests.helpers import assert_rows, raw_frame, raw_row, run_sql, tuples
 
@@ -40,11 +40,11 @@ def deals(spark, tmp_path):
 @pytest.fixture(params=[0, 10**6], ids=["folded", "overridden"])
 def fold_share(request, monkeypatch):
     """Take every batch as a large one, and then every batch as a small one."""
-    monkeypatch.setattr(live, "FOLD_SHARE", request.param)
+    monkeypatch.setattr(tables, "FOLD_SHARE", request.param)
 
 
 def test_small_batches_leave_the_settled_rows_alone_until_they_add_up(spark, warehouse, deals):
-    table = live.LiveTable(warehouse, OPPORTUNITY.current_model, OPPORTUNITY.key)
+    table = tables.StreamedTable(warehouse, OPPORTUNITY.current_model, OPPORTUNITY.key)
     expected = {}
 
     def deliver(numbers: range, day: int) -> int:
@@ -52,7 +52,7 @@ def test_small_batches_leave_the_settled_rows_alone_until_they_add_up(spark, war
         expected.update({row["id"]: row["name"] for row in rows})
         deals.deliver(*rows, raw_row("0", None, day, name="undated"))
         catch_up(jobs.keep_current_state(deals.stream, warehouse.reopened(), OPPORTUNITY))
-        view = spark.table(warehouse.name_of(Layer.LIVE, table.name))
+        view = spark.table(warehouse.name_of(Layer.STREAMED, table.name))
         assert_rows(view.select("opportunity_id", "opportunity_name"), list(expected.items()))
         return table.settled.version()
 
@@ -67,7 +67,7 @@ def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse,
 
     def fact():
         catch_up(jobs.keep_fact(deals.stream, accounts.stream, warehouse.reopened()))
-        stored = live.live_fact(warehouse).read()
+        stored = tables.streamed_fact(warehouse).read()
         return stored.select("opportunity_id", "account_name")
 
     deals.deliver(raw_row("o", 5, accountid="a"), raw_row("p", accountid="b"), raw_row(None))
@@ -96,7 +96,7 @@ def test_totals_follow_a_deal_out_of_its_stage_even_if_a_batch_is_retried(
 
     def totals():
         catch_up(jobs.keep_stage_totals(deals.stream, warehouse))
-        stored = warehouse.table(Layer.LIVE, jobs.STAGE_TOTALS).read()
+        stored = warehouse.table(Layer.STREAMED, jobs.STAGE_TOTALS).read()
         return stored.select("stage_name", "open_count", "open_amount")
 
     deals.deliver(*(raw_row(deal, stagename="Early", amount="5") for deal in "op"), raw_row("q"))
