@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -9,5 +11,5 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Text as a SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL string. Braces are escaped too, or Spark would substitute ``${name}``."""
+    return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_closed, is_open, is_won
 from dealhouse.functions.instants import utc_day
+from dealhouse.functions.sql_text import literal
 from dealhouse.learning.categories import common_values
 from dealhouse.models.marts import with_account
 from dealhouse.storage.scratch import measure
@@ -61,13 +62,11 @@ def _fit_and_score(deals: DataFrame, shown: Column, label: Column, family: str)
         return rows.withColumn("prediction", F.lit(facts["lowest"]).cast("double"))
 
     # A missing size counts as the mean, and as a fact of its own. Rare categories count as none.
-    features = [F.expr(f"coalesce({name} - {facts[name] or 0}D, 0D)") for name in _SIZES]
-    features += [F.expr(f"double({name} IS NULL)") for name in _SIZES]
-    indicators = [
-        F.transform(F.lit(values), lambda value: (value == F.col(name)).cast("double"))
-        for name, values in common_values(rows.where(is_training), _CATEGORIES).items()
-    ]
-    rows = rows.withColumn("features", array_to_vector(F.concat(F.array(*features), *indicators)))
+    features = [f"coalesce({name} - {facts[name] or 0}D, 0D)" for name in _SIZES]
+    features += [f"double({name} IS NULL)" for name in _SIZES]
+    for name, values in common_values(rows.where(is_training), _CATEGORIES).items():
+        features += [f"double({name} <=> {literal(value)})" for value in values]
+    rows = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
     learner = GeneralizedLinearRegression(
         family=family, regParam=_PRIOR_DEALS / facts["count"], tol=1e-3
     )

@@ -21,14 +21,14 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.select(batch.columns).unionByName(batch)
 
 
-def upsert_unique(
+def upsert_even(
     target: DataFrame,
     batch: DataFrame,
     key: str,
     buckets: int = 0,
     replacing: DataFrame | None = None,
 ) -> DataFrame:
-    """``upsert`` for sides with one row per key, where no key can be hot.
+    """``upsert`` for sides in which no key is hot, such as those with one row per key.
 
     ``replacing`` has the keys to remove, when these are more than the batch's. If the target is
     stored in ``buckets`` by the key, the batch is brought to them and the target is not shuffled.

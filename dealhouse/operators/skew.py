@@ -30,13 +30,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], tolerated: int = 0) -> dict[int, int]:
     """The ``key_hash`` of the hottest keys, each with the number of pieces to split it into.
 
-    The counts are estimates. They only decide how work is spread: a key that is missed or named
-    wrongly is still processed whole.
+    A key with no more than ``tolerated`` rows is never hot. The counts are estimates, and only
+    decide how work is spread: a key that is missed or named wrongly is still processed whole.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    setting = rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))
+    hot_rows = max(int(setting), tolerated)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     threshold = hot_rows * fraction
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash(keys)).count()

@@ -11,8 +11,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.entities import ENTITIES, Entity
@@ -20,7 +21,7 @@ from dealhouse.functions.casts import INSTANT
 from dealhouse.functions.instants import day_of, from_micros
 from dealhouse.operators.increments import OVERLAP, pull_bound, watermark_after
 from dealhouse.plans.merges import merge_day, upsert_raw
-from dealhouse.session import concurrently
+from dealhouse.session import concurrently, small_frame
 from dealhouse.sources.fields import FieldSelection, Source, select_fields, with_audit_columns
 from dealhouse.storage.progress import watermarks
 from dealhouse.storage.scratch import held
@@ -44,6 +45,18 @@ class Load:
     new_watermark: datetime
 
 
+def summarize(spark: SparkSession, loads: Sequence[Load]) -> DataFrame:
+    """One row for each load."""
+    counts = ("unreadable_pages", "batch_rows", "replaced_rows", "raw_rows")
+    figures = attrgetter(*counts, "old_watermark", "new_watermark")
+    return small_frame(
+        spark,
+        ((load.entity.source_object, len(load.fields.skipped), *figures(load)) for load in loads),
+        f"sf_object string, skipped_fields bigint, {', '.join(f'{n} bigint' for n in counts)},"
+        " old_watermark timestamp, new_watermark timestamp",
+    )
+
+
 class ExtractionError(RuntimeError):
     """Some objects could not be loaded. The ``loads`` of the others are complete."""
 

@@ -13,7 +13,8 @@ from dealhouse.entities import Entity
 from dealhouse.models.current import as_state, changed_since, newest_staged, rows_to_merge
 from dealhouse.models.staging import live, stage
 from dealhouse.operators.increments import merge_bound
-from dealhouse.operators.merge import align_columns, column_changes, upsert, upsert_unique
+from dealhouse.operators.merge import align_columns, column_changes, upsert, upsert_even
+from dealhouse.operators.skew import hot_keys
 from dealhouse.storage.scratch import held
 from dealhouse.storage.tables import DailyTable, Table
 from dealhouse.storage.warehouse import Layer, Warehouse
@@ -37,17 +38,22 @@ def upsert_raw(table: Table, batch: DataFrame, sync_columns: bool = False) -> Da
     """Let a pulled batch replace the raw rows of its ids, and return the new table.
 
     A batch with other columns is refused unless ``sync_columns``, because a column dropped from a
-    raw table cannot be rebuilt.
+    raw table cannot be rebuilt. Raw ids need not be unique, so in a warehouse with buckets the
+    table is bucketed only while no id would fill a bucket by itself.
     """
-    if table.exists():
-        batch = upsert(_stored_as(table, batch, sync_columns), batch, ["id"])
-    return table.replace(batch)
+    stored = _stored_as(table, batch, sync_columns) if table.exists() else None
+    if buckets := table.warehouse.buckets:
+        rows = batch if stored is None else stored.unionByName(batch)
+        if not hot_keys(rows, ["id"], tolerated=rows.count() // buckets):
+            merged = batch if stored is None else upsert_even(stored, batch, "id", buckets)
+            return table.replace(merged, bucket_by="id")
+    return table.replace(batch if stored is None else upsert(stored, batch, ["id"]))
 
 
 def merge_by_key(table: Table, batch: DataFrame, key: str) -> DataFrame:
     """Let a batch with one row per key replace or add rows; the table takes on its columns."""
     if table.exists():
-        batch = upsert_unique(_stored_as(table, batch), batch, key, table.warehouse.buckets)
+        batch = upsert_even(_stored_as(table, batch), batch, key, table.warehouse.buckets)
     return table.replace(batch, key)
 
 
@@ -70,7 +76,7 @@ def merge_current_state(
     # Once written, the batch has a known size, and if it is small the table is not shuffled.
     with held(changed.select(*entity.state_columns, "is_deleted")) as (batch, _):
         rows = as_state(live(batch), entity)
-        merged = upsert_unique(
+        merged = upsert_even(
             _stored_as(table, rows), rows, entity.key, table.warehouse.buckets, replacing=batch
         )
         return table.replace(merged, entity.key)

@@ -20,7 +20,7 @@ from dealhouse.models.marts import MART_CLOCKS
 from dealhouse.models.staging import deliveries
 from dealhouse.operators.increments import has_advanced, newest_load
 from dealhouse.plans import history, merges, restore
-from dealhouse.plans.extraction import Extraction
+from dealhouse.plans.extraction import Extraction, summarize
 from dealhouse.plans.refresh import MAIN_JOB, Refresh, load_and_rebuild
 from dealhouse.quality.audits import watermark_trail
 from dealhouse.session import concurrently, small_frame, union_all
@@ -68,19 +68,7 @@ def extract_opportunities(
 def extract_all_objects(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
     """Run the daily extraction, and summarize each object's load."""
     archive = Archive(spark, folder)
-    loads = _extraction(archive, _ready_to_extract(archive), run_time).run()
-    return small_frame(
-        spark,
-        (
-            (load.entity.source_object, len(load.fields.skipped), load.unreadable_pages)
-            + (load.batch_rows, load.replaced_rows, load.raw_rows)
-            + (load.old_watermark, load.new_watermark)
-            for load in loads
-        ),
-        "sf_object string, skipped_fields bigint, unreadable_pages bigint,"
-        " batch_rows bigint, replaced_rows bigint, raw_rows bigint,"
-        " old_watermark timestamp, new_watermark timestamp",
-    )
+    return summarize(spark, _extraction(archive, _ready_to_extract(archive), run_time).run())
 
 
 def state_upsert(spark: SparkSession, folder: str, run_time: datetime = AS_OF) -> DataFrame:
@@ -198,17 +186,19 @@ def materialize_layers(spark: SparkSession, folder: str, run_time: datetime = AS
     warehouse = Warehouse.sandbox(spark)
     restore.adopt_landed(Archive(spark, folder), warehouse)
     Refresh(warehouse, run_time, full=True).build()
-    published = {model: stored_models(warehouse)(model) for model in LAYERS}
-    return union_all(
-        rows.selectExpr(
+
+    def describe(model: str, layer: Layer) -> DataFrame:
+        name = warehouse.name_of(layer, model)
+        rows, is_view = spark.table(name), spark.catalog.getTable(name).tableType == "VIEW"
+        return rows.selectExpr(
             f"'{model}' AS model",
-            f"'{LAYERS[model]}' AS layer",
-            f"'{'view' if LAYERS[model] is Layer.STAGING else 'table'}' AS kind",
+            f"'{layer}' AS layer",
+            f"'{'view' if is_view else 'table'}' AS kind",
             f"{len(rows.columns)} AS column_count",
             "count(*) AS row_count",
         )
-        for model, rows in published.items()
-    )
+
+    return union_all(describe(model, layer) for model, layer in LAYERS.items())
 
 
 def refresh_warehouse(

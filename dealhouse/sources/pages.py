@@ -41,7 +41,9 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """The pages in a folder of ``write_page_files``."""
-    return spark.read.schema(PAGE_SCHEMA).options(mode="FAILFAST", **_FILE_OPTIONS).json(folder)
+    pages = spark.read.schema(PAGE_SCHEMA).options(mode="FAILFAST", **_FILE_OPTIONS).json(folder)
+    # An empty name comes back from a folder name as null.
+    return pages.fillna({"sf_object": ""})
 
 
 def _explode_pages(pages: DataFrame, record_type: str, rendered: str = "record") -> DataFrame:

@@ -174,17 +174,20 @@ class Published(ABC):
 class Table(Published):
     """A table that is replaced as a whole."""
 
-    def replace(self, rows: DataFrame, unique_key: str | None = None) -> DataFrame:
-        """Make ``rows``, which may be derived from the table, its content, and read them back."""
+    def replace(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Make ``rows``, which may be derived from the table, its content, and read them back.
+
+        ``bucket_by`` is a column without hot values, to be used if the warehouse has buckets.
+        """
         folder = self._files.new_folder(self.folder)
         layout = ""
-        if unique_key and (buckets := self.warehouse.buckets):
-            layout = f"CLUSTERED BY ({quoted(unique_key)}) INTO {buckets} BUCKETS"
+        if bucket_by and (buckets := self.warehouse.buckets):
+            layout = f"CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS"
             # Spark writes buckets only through the catalog. The draft is an external table, so
             # dropping it leaves the files.
             draft = f"{self.name}_{uuid4().hex}"
             self.warehouse.create_namespaces(self.layer)
-            writer = rows.repartition(buckets, unique_key).write.bucketBy(buckets, unique_key)
+            writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by)
             writer.saveAsTable(draft, format="parquet", path=folder)
             self._spark.sql(f"DROP TABLE {draft}")
         else:

@@ -30,8 +30,8 @@ class Warehouse:
     """A folder of layered tables.
 
     ``prefix`` starts the name of each namespace, for catalogs that hold several warehouses. With
-    ``buckets``, tables that have a unique key are bucketed by it, so that merging a batch into
-    them shuffles the batch alone.
+    ``buckets``, raw and current-state tables are bucketed by id, so that merging a batch into them
+    shuffles the batch alone. A run with another number of buckets lays them out anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int = 0) -> None:

@@ -223,7 +223,7 @@ def _record(rng: random.Random, entity: Entity, record: str | None, stamp: str |
 
 
 def _pages(rng: random.Random) -> list[dict]:
-    bodies = [("Lead", '{"records":[{"Id":"L1","Tags":["a"]}]}'), ("Lead", "oops")]
+    bodies = [("Lead", '{"records":[{"Id":"L1","Tags":["a"]}]}'), ("", "oops")]
     for entity in ENTITIES:
         bound = WATERMARK.replace(microsecond=0) - timedelta(minutes=10)
         records = {}

@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from dealhouse.functions import casts
 from dealhouse.functions.deals import open_measures
 from dealhouse.functions.instants import earlier_by, instant, utc_day, utc_text
+from dealhouse.functions.sql_text import literal
 from dealhouse.functions.text import column_as_text
 from dealhouse.session import small_frame
 from tests.helpers import tuples, utc
@@ -116,6 +117,11 @@ def test_utc_arithmetic_ignores_the_sessions_daylight_saving(spark):
     ]
 
 
+@pytest.mark.parametrize("text", ["it's", "back\\slash\\n\\", "${system:user.name}", "%_\n--é"])
+def test_any_text_survives_as_a_sql_literal(spark, text):
+    assert spark.sql(f"SELECT {literal(text)}").first()[0] == text
+
+
 def test_a_time_without_a_zone_is_refused():
     with pytest.raises(ValueError, match="no time zone"):
         instant(datetime(2024, 1, 1))

@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 
 from dealhouse.entities import ACCOUNT, CONTACT
-from dealhouse.operators.merge import column_changes, upsert_unique
+from dealhouse.operators.merge import column_changes, upsert_even
 from dealhouse.plans import merges
 from dealhouse.session import small_frame
 from dealhouse.storage.warehouse import Layer
@@ -110,9 +110,23 @@ def test_a_bucketed_table_is_merged_into_without_being_shuffled(spark, warehouse
     warehouse.buckets = 4
     stored = merges.merge_by_key(table, spark.range(100).selectExpr("id", "0 AS run"), "id")
     batch = spark.range(90, 110).selectExpr("id", "1 AS run")
-    plan = plan_of(upsert_unique(stored, batch, "id", 4).repartition(4, "id"))
+    plan = plan_of(upsert_even(stored, batch, "id", 4).repartition(4, "id"))
     assert "Bucketed: true" in plan
     assert plan.count("hashpartitioning") == 2
     merged = merges.merge_by_key(table, batch, "id")
     assert_rows(merged.groupBy("run").count(), [(0, 90), (1, 20)])
     assert len(merged.inputFiles()) == 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_raw_table_is_bucketed_until_an_id_would_fill_a_bucket(spark, warehouse, table):
+    def upsert(ids: list[str | None], run: int) -> bool:
+        batch = small_frame(spark, [(record, run) for record in ids], "id string, run int")
+        stored = merges.upsert_raw(table, batch)
+        return "Exchange" not in plan_of(stored.groupBy("id").count())
+
+    warehouse.buckets = 4
+    assert upsert([*map(str, range(100)), None], run=1)
+    assert upsert(["1", "1", None], run=2)
+    assert not upsert(["2"] * 100, run=3)
+    assert_rows(table.read().groupBy("run").count(), [(1, 99), (2, 3), (3, 100)])

@@ -89,10 +89,10 @@ def test_totals_follow_a_deal_out_of_its_stage_even_if_a_batch_is_retried(
 ):
     replace = Table.replace
 
-    def die_before_the_totals(table, rows, unique_key=None):
+    def die_before_the_totals(table, rows, bucket_by=None):
         if table.name.endswith(jobs.STAGE_TOTALS):
             raise OSError("executor lost")
-        return replace(table, rows, unique_key)
+        return replace(table, rows, bucket_by)
 
     def totals():
         catch_up(jobs.keep_stage_totals(deals.stream, warehouse))
