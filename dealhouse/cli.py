@@ -22,7 +22,7 @@ from dealhouse.sources.archive import Archive
 from dealhouse.sources.database import URL_SETTING, Database
 from dealhouse.sources.fields import run_id_of
 from dealhouse.sources.pages import PageSource, read_page_files
-from dealhouse.storage.progress import markers
+from dealhouse.storage.progress import markers, watermarks
 from dealhouse.storage.warehouse import Warehouse
 from dealhouse.streaming.inbox import STREAMS, Inbox
 from dealhouse.streaming.replay import catch_up
@@ -30,12 +30,16 @@ from dealhouse.streaming.replay import catch_up
 
 def _restore(warehouse: Warehouse, args: Namespace) -> bool:
     """Start a warehouse from an archive's pulls, history, watermarks and markers."""
+    # The watermarks come last, so a restore that died can be repeated and a finished one cannot.
+    if watermarks(warehouse).table.exists():
+        print("failed: the warehouse is already in use")
+        return False
     archive = Archive(warehouse.spark, args.archive)
     restore.apply_pulls(archive, warehouse, end=args.at)
     restore.restore_history(archive, warehouse)
     history.repair_grain(warehouse)
-    restore.restore_watermarks(archive, warehouse)
     restore.restore_markers(archive, warehouse)
+    restore.restore_watermarks(archive, warehouse)
     return True
 
 

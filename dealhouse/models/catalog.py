@@ -65,7 +65,7 @@ def stored_models(warehouse: Warehouse) -> Models:
 def derived_models(archive: Archive, reused: bool = False) -> Models:
     """The models as plans over all rows of an archive, with the history that it has kept.
 
-    If they will be ``reused``, current state is computed once, at once, into the shared folder.
+    If they will be ``reused``, current state is computed right away, into the shared folder.
     """
 
     def state_of(entity: Entity) -> DataFrame:

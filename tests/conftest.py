@@ -9,11 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dealhouse.operators.skew import HOT_ROWS_SETTING
 from dealhouse.session import build_session
 from dealhouse.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_archive
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +66,6 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths of large inputs: nothing is small enough to broadcast, and keys get hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "5"}):
+    """Make small inputs take the paths of large ones."""
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -17,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.entities import Entity
+from dealhouse.operators.skew import HOT_ROWS_SETTING
 from dealhouse.session import small_frame
 from tests.awkward import SCHEMAS
 
+# The settings under which nothing is small enough to broadcast, and a few rows make a key hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_ROWS_SETTING: "5"}
+
 
 def utc(text: str) -> datetime:
     """An instant from ISO text without an offset."""
@@ -69,13 +72,13 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names and rows agree in any order: floats nearly, everything else exactly."""
 
     def exact_part(row: tuple) -> list[tuple]:
         return [(value is None, 0 if isinstance(value, float) else value) for value in row]
 
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     found, wanted = (sorted(tuples(side), key=exact_part) for side in (actual, expected))
     assert len(found) == len(wanted)
     for got, row in zip(found, wanted):
@@ -83,10 +86,10 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan in full."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan in full. ``explain`` would print it, which threads cannot capture apart."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def largest_partition_share(rows: DataFrame) -> float:

@@ -51,6 +51,10 @@ def test_a_refresh_skips_until_its_marker_is_cleared(run, capsys):
     ]
 
 
+def test_a_warehouse_in_use_is_not_restored_over(run, sample):
+    assert run("restore", sample) == 1
+
+
 def test_checks_fail_the_command_only_with_an_error(run):
     assert run("check", "warn", "info", "marts") == 0
     assert run("check", "staging") == 1
