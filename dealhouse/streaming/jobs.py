@@ -169,7 +169,10 @@ def keep_stage_totals(deals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
 
 
 def monitor_loads(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Publish the volume and the defects of each load day; the state is one row per day."""
+    """Publish the volume and the defects of each load day.
+
+    The state is one row per day, so start this job from a session with few shuffle partitions.
+    """
     counts = deals.groupBy(utc_day("extracted_at").alias("load_date")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(id IS NULL) AS null_ids"),
