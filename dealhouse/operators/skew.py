@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.operators.sizes import fits_broadcast
-from dealhouse.session import small_frame
+from dealhouse.session import shuffle_partitions, small_frame
 
-# A key with more rows than this session setting is hot, and is split into pieces.
+# A key with no more rows than this session setting is never worth splitting.
 HOT_ROWS_SETTING = "spark.dealhouse.hotKeyRows"
-_DEFAULT_HOT_ROWS = 5_000
+_DEFAULT_HOT_ROWS = 400
+_HOT_SHARE_OF_PARTITION = 0.25
+_SAMPLED_PER_HOT_KEY = 12
 _PIECES_PER_HOT_ROWS = 4
-_MOST_PIECES = 20_000
-_MOST_HOT_KEYS = 1_000
-_SAMPLED_PER_HOT_KEY = 25
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -31,21 +30,22 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], tolerated: int = 0) -> dict[int, int]:
-    """The ``key_hash`` of the hottest keys, each with the number of pieces to split it into.
+    """The ``key_hash`` of every hot key, with the number of pieces to split it into.
 
-    A key with no more than ``tolerated`` rows is never hot. The counts are estimates, and only
-    decide how work is spread: a key that is missed or named wrongly is still processed whole.
+    A key is hot if it would fill a quarter of an average shuffle partition by itself, and has more
+    than ``tolerated`` rows. So however large the table, there are fewer than four hot keys and
+    twenty pieces per partition. The counts are estimates, and only decide how work is spread: a
+    key that is missed or named wrongly is still processed whole.
     """
-    setting = rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))
-    hot_rows = max(int(setting), tolerated)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
-    threshold = hot_rows * fraction
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash(keys)).count()
-    hottest = counts.where(F.col("count") > threshold).orderBy(F.desc("count"))
-    return {
-        hashed: min(_MOST_PIECES, math.ceil(_PIECES_PER_HOT_ROWS * count / threshold))
-        for hashed, count in hottest.take(_MOST_HOT_KEYS)
-    }
+    spark = rows.sparkSession
+    least = max(int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), tolerated)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least)
+    sample = rows.select(key_hash(keys).alias("hash")).sample(fraction, seed=0)
+    counts = sample.groupBy("hash").count()
+    average = counts.agg(F.sum("count")).scalar() / shuffle_partitions(spark)
+    threshold = F.greatest(F.lit(least * fraction), average * _HOT_SHARE_OF_PARTITION)
+    hot = counts.select("hash", (F.col("count") / threshold).alias("heat")).where("heat > 1")
+    return {hashed: math.ceil(_PIECES_PER_HOT_ROWS * heat) for hashed, heat in hot.collect()}
 
 
 def with_hot_apart(

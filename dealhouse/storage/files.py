@@ -46,12 +46,16 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Like ``write_bytes``, in UTF-8."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

@@ -12,9 +12,10 @@ from dealhouse.cli import main
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.models.catalog import FACT, stored_models
 from dealhouse.sources.database import URL_SETTING, Database
+from dealhouse.session import settings
 from dealhouse.storage.warehouse import Layer, Warehouse
 from dealhouse.streaming.jobs import LOAD_MONITOR
-from tests.helpers import raw_frame, raw_row, settings
+from tests.helpers import raw_frame, raw_row
 
 
 @pytest.fixture(scope="module")

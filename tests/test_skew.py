@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from dealhouse.operators.ordering import numbered, ranked_descending, summarize_with_median
 from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, with_hot_apart
 from dealhouse.operators.versions import latest_batch_per_key, with_previous, without_nearby_repeats
-from dealhouse.session import small_frame
+from dealhouse.session import settings, small_frame
 from dealhouse.storage.scratch import materialize
 from tests.helpers import (
     assert_rows,
     january,
     largest_partition_share,
     plan_of,
-    settings,
     tuples,
 )
 
@@ -80,11 +79,13 @@ def test_nearby_repeats_go_before_any_shuffle(spark):
 
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark, skewed):
-    def joins(size: int) -> str:
-        return plan_of(lookup(skewed, spark.range(size).toDF("key"), ["key"]))
+    def joins(rows, size: int) -> str:
+        return plan_of(lookup(rows, spark.range(size).toDF("key"), ["key"]))
 
-    assert "BroadcastHashJoin" in joins(1_000)
-    assert "Broadcast" not in joins(10**9)
+    assert "BroadcastHashJoin" in joins(skewed, 1_000)
+    assert "Broadcast" not in joins(skewed.where("key <> 7"), 10**9)
+    # With hot keys, only their list is broadcast.
+    assert "SortMergeJoin" in joins(skewed, 10**9)
 
 
 @pytest.mark.usefixtures("unassisted")
@@ -151,3 +152,11 @@ def test_medians_are_exact(spark):
         name: (len(v), pytest.approx(statistics.mean(v)), statistics.median(v), max(v))
         for name, v in groups.items()
     }
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(1_500 * 20 + 900).selectExpr("if(id < 30000, id % 1500, id) AS key")
+    with settings(spark, {HOT_ROWS_SETTING: "5", "spark.sql.shuffle.partitions": "1000"}):
+        hot = hot_keys(rows, ["key"])
+    assert hot.keys() == {row[0] for row in spark.range(1_500).select(F.xxhash64("id")).collect()}
+    assert min(hot.values()) > 1

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
-from dealhouse.session import small_frame
+from dealhouse.session import settings, small_frame
 from dealhouse.sources import pages, queries
 from dealhouse.sources.archive import Archive
 from dealhouse.sources.database import URL_SETTING, Database
 from dealhouse.sources.fields import MissingFieldError, select_fields
 from dealhouse.sources.tables import TableSource
 from tests.awkward import awkward_tables
-from tests.helpers import assert_rows, january, plan_of, settings, tuples, utc
+from tests.helpers import assert_rows, january, plan_of, tuples, utc
 
 
 def _records(body: str | None) -> list[dict] | None:
