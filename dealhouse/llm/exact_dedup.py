@@ -49,17 +49,14 @@ class DigestIndex:
         """``digest`` and ``keep_id``, one row per distinct text."""
         return self._table.read()
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """The entries that a batch of ``text_digests`` would add, by a sort-merge anti-join."""
-        firsts = digests.groupBy("digest").agg(ranked_id(F.min(id_rank())).alias("keep_id"))
-        return self._table.dealt(firsts).join(self.entries().hint("merge"), "digest", "left_anti")
-
     def add(self, digests: DataFrame) -> None:
-        """Append a batch's unseen digests, each with its smallest id.
+        """Append the ``text_digests`` that a sort-merge anti-join finds new, with their least ids.
 
         Adding a batch again changes nothing, or completes an attempt that was cut short.
         """
-        self._table.append(self.unseen(digests))
+        firsts = digests.groupBy("digest").agg(ranked_id(F.min(id_rank())).alias("keep_id"))
+        with self._table.aligned():
+            self._table.append(firsts.join(self.entries().hint("merge"), "digest", "left_anti"))
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For added digests: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -68,7 +65,8 @@ class DigestIndex:
         the shuffle and salted in the join.
         """
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = materialize(self._table.dealt(sizes).join(self.entries().hint("merge"), "digest"))
+        with self._table.aligned():
+            groups = materialize(sizes.join(self.entries().hint("merge"), "digest"))
         return lookup(digests, groups, ["digest"], row_key="doc_id").selectExpr(
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
         )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealhouse.session import settings
 from dealhouse.storage.files import Files
 
 
@@ -35,8 +37,12 @@ class SortedTable:
         self._spark.catalog.refreshTable(self._name)
         return self._spark.table(self._name)
 
+    def aligned(self) -> AbstractContextManager[None]:
+        """Within the block, rows that are shuffled by the key are partitioned like the table."""
+        return settings(self._spark, {"spark.sql.shuffle.partitions": str(self._buckets)})
+
     def dealt(self, rows: DataFrame) -> DataFrame:
-        """Rows partitioned like the table, so that work by key on them needs no further shuffle."""
+        """Rows partitioned like the table."""
         return rows.repartition(self._buckets, self._key)
 
     def append(self, rows: DataFrame) -> None:
