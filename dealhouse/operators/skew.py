@@ -18,6 +18,8 @@ _DEFAULT_HOT_ROWS = 400
 _HOT_SHARE_OF_PARTITION = 0.25
 _SAMPLED_PER_HOT_KEY = 12
 _PIECES_PER_HOT_ROWS = 4
+# The most rows, of 64 bits each, that a screen can have.
+_SCREEN_WORDS = 2**20
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -64,6 +66,20 @@ def with_hot_apart(
     return ordinary.unionByName(work(rows.where(is_hot), True))
 
 
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle, all ``rows`` whose key, null included, is in ``wanted``, and a few others.
+
+    The wanted keys set bits in a table of fixed size, which is broadcast however many they are. A
+    million of them let 1.5% of the other rows through. An exact join then has little to shuffle.
+    """
+    hashed = key_hash(keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SCREEN_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    screen = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    passing = rows.select("*", word).join(F.broadcast(screen), "_word")
+    return passing.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def _origin(rows: DataFrame) -> Column:
     """What tells exact copies apart: their place in a Parquet file, or else their partition."""
     try:

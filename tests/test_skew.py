@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealhouse.operators.ordering import numbered, ranked_descending, summarize_with_median
-from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, with_hot_apart
+from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, screened, with_hot_apart
 from dealhouse.operators.versions import latest_batch_per_key, with_previous, without_nearby_repeats
 from dealhouse.session import settings, small_frame
 from dealhouse.storage.scratch import materialize
@@ -160,3 +160,9 @@ def test_every_hot_key_is_split_however_many_there_are(spark):
         hot = hot_keys(rows, ["key"])
     assert hot.keys() == {row[0] for row in spark.range(1_500).select(F.xxhash64("id")).collect()}
     assert min(hot.values()) > 1
+
+
+def test_a_screen_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
+    passed = set(tuples(screened(rows, rows.where("key IS NULL OR key < 5000"), ["key"])))
+    assert {(None,), *zip(range(1, 5_000))} <= passed and len(passed) < 5_050
