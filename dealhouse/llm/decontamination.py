@@ -19,13 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.llm.documents import keyed, once, ranked_id, sparing_disk, whole_text
-from dealhouse.operators.skew import lookup
-from dealhouse.storage.scratch import held, materialize, measure
+from dealhouse.operators.skew import lookup, screened
+from dealhouse.storage.scratch import held, materialize
 
 # The hashes that a contained item shows at least, if it has so many.
 _SURE_HITS = 2
-# A screen has at most this many rows of 64 bits, so it can be broadcast whatever the benchmark.
-_SCREEN_WORDS = 2**20
 
 
 def _words(text: Column) -> Column:
@@ -54,19 +52,6 @@ def _hashed(words: Column) -> Column:
     return F.xxhash64(_joined(words))
 
 
-def _screened(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Without a shuffle, all rows whose ``hash`` is among the wanted ones, and few others."""
-    word = F.pmod(F.shiftright("hash", 6), F.lit(_SCREEN_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, CAST(hash & 63 AS int))")
-    screen = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    return (
-        rows.select("*", word)
-        .join(F.broadcast(screen), "word")
-        .where(F.col("bits").bitwiseAND(bit) != 0)
-        .select(rows.columns)
-    )
-
-
 def _needed(size: Column, threshold: float) -> Column:
     """The shingles that must be found of an item with ``size`` of them."""
     return F.ceil(size * F.lit(str(threshold)).cast("decimal(10,9)"))
@@ -94,8 +79,8 @@ def _signatures(items: DataFrame, threshold: float) -> DataFrame:
     Shingles that many items share, such as a question's stock phrase, rank after all others. They
     would make every such item a candidate for every document with that phrase.
     """
-    hashes = items.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("text"))
-    hashes = hashes.select("item", "size", F.xxhash64("text").alias("hash"))
+    hashes = items.selectExpr("item", "size(shingles) AS size", "explode(shingles) AS shingle")
+    hashes = hashes.select("item", "size", F.xxhash64("shingle").alias("hash"))
     size = F.col("size")
     largest = F.pow(2, F.ceil(F.log2(size))).cast("long")
     length = F.least(size, largest - _needed(largest, threshold) + _SURE_HITS)
@@ -108,41 +93,44 @@ def _signatures(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float):
+def _candidates(
+    texts: DataFrame, items: DataFrame, widths: Sequence[int], threshold: float
+) -> DataFrame:
+    """Each ``doc`` with every ``item`` of whose signature it has enough."""
+    with held(_signatures(items, threshold), ceiling=F.max("hash")) as (signatures, seen):
+        hashes = texts.select("doc", F.explode(_document_shingles(widths, _hashed)).alias("hash"))
+        sketches = hashes.where(F.col("hash") <= F.lit(seen["ceiling"]))
+        # Once both sides are stored, Spark can split the join on a hash that many documents have.
+        with held(screened(sketches, signatures, ["hash"]).distinct()) as (sketches, _):
+            hits = sketches.join(signatures, "hash").groupBy("doc", "item", "hits").count()
+            return materialize(hits.where("count >= hits").select("doc", "item"))
+
+
+def _shared_shingles(
+    texts: DataFrame, items: DataFrame, widths: Sequence[int], candidates: DataFrame
+) -> DataFrame:
+    """For each candidate, the ``count`` of the item's shingles in the document, out of ``size``."""
+    shingles = F.explode(F.array_distinct(_document_shingles(widths, _joined))).alias("shingle")
+    suspects = screened(texts, candidates, ["doc"]).select("doc", shingles)
+    present = screened(suspects, items.selectExpr("explode(shingles) AS shingle"), ["shingle"])
+    return (
+        lookup(candidates, items, ["item"], "inner", row_key="doc")
+        .selectExpr("doc", "item", "size(shingles) AS size", "explode(shingles) AS shingle")
+        .join(present.distinct(), ["doc", "shingle"])
+        .groupBy("doc", "item", "size")
+        .count()
+    )
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Two passes over the texts, neither of which shuffles them."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a share above 0 and up to 1")
-    items, seen = measure(_items(benchmark, shingle_words), widths=F.collect_set("width"))
-    widths = sorted(seen["widths"]) or [shingle_words]
-    signatures, seen = measure(_signatures(items, threshold), ceiling=F.max("hash"))
     texts = keyed(docs).select("doc", "text")
-
-    hashes = texts.select("doc", F.explode(_document_shingles(widths, _hashed)).alias("hash"))
-    sketches = _screened(hashes.where(F.col("hash") <= F.lit(seen["ceiling"])), signatures)
-    with held(sketches.distinct()) as (sketches, _):
-        candidates = materialize(
-            sketches.join(signatures, "hash")
-            .groupBy("doc", "item", "hits")
-            .count()
-            .where("count >= hits")
-            .select("doc", "item")
-        )
-
-    with held(candidates.select("doc").distinct()) as (suspects, _):
-        shingles = F.array_distinct(_document_shingles(widths, _joined))
-        present = _screened(
-            texts.join(suspects, "doc", "left_semi")
-            .select("doc", F.explode(shingles).alias("shingle"))
-            .withColumn("hash", F.xxhash64("shingle")),
-            items.select(F.explode("shingles").alias("text")).select(F.xxhash64("text").alias("hash")),
-        )
-        return materialize(
-            lookup(candidates, items, ["item"], "inner", row_key="doc")
-            .selectExpr("doc", "item", "size(shingles) AS size", "explode(shingles) AS shingle")
-            .join(present, ["doc", "shingle"], "left_semi")
-            .groupBy("doc", "item", "size")
-            .count()
-            .where(F.col("count") >= _needed(F.col("size"), threshold))
-        )
+    with held(_items(benchmark, shingle_words), widths=F.collect_set("width")) as (items, seen):
+        widths = sorted(seen["widths"]) or [shingle_words]
+        shared = _shared_shingles(texts, items, widths, _candidates(texts, items, widths, threshold))
+        return materialize(shared.where(F.col("count") >= _needed(F.col("size"), threshold)))
 
 
 def find_leaks(
