@@ -170,8 +170,10 @@ def train_language_model(
     usable = usable.where("lang IS NOT NULL AND text <> ''").withColumn("draw", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     draws = usable.select("lang", "draw").distinct().withColumn("place", place)
-    with held(draws.where(F.col("place") <= texts_per_language).drop("place")) as (drawn, _):
-        sample = lookup(usable, drawn, ["lang", "draw"], "left_semi").drop("draw").distinct()
+    drawn = draws.where(F.col("place") <= texts_per_language)
+    with held(drawn.groupBy("lang").agg(F.max("draw").alias("last"))) as (lasts, _):
+        chosen = lookup(usable, lasts, ["lang"], "inner").where("draw <= last")
+        sample = chosen.select("lang", "text").distinct()
         count = partial(_count_grams, order=order)
         counts = map_batches(sample, count, "lang string, gram long, count long")
         totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
