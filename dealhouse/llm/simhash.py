@@ -16,6 +16,7 @@ from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk
 from dealhouse.llm.golay import fuzzy_keys
 from dealhouse.operators.graphs import connected_components
 from dealhouse.operators.skew import lookup
+from dealhouse.session import shuffle_partitions
 from dealhouse.storage.scratch import held, materialize
 
 _SEED = 42
@@ -77,8 +78,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, crowd: int
     distinct = fingerprints.select("fingerprint").distinct()
     if not max_distance:
         return distinct.selectExpr("fingerprint AS a", "fingerprint AS b").where("false")
+    # Keys take far more room than fingerprints, so tasks must not be sized by the latter.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession))
     shared = (
-        map_batches(distinct, _with_keys, "key long, fingerprint long")
+        map_batches(spread, _with_keys, "key long, fingerprint long")
         .withColumn("members", F.count("*").over(Window.partitionBy("key")))
         .where("members > 1")
     )
