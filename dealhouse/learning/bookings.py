@@ -1,37 +1,29 @@
 """A forecast of the amount that will be won, by industry and month, with intervals.
 
-Bookings come from two places. An open deal contributes its amount times the chance that it closes
-in the month, taken from how deals in the history kept to their planned dates, times the win rate
-of its stage. Deals that do not exist yet contribute what such deals brought in recent months.
+Bookings come from two places. An open deal contributes its amount times the chance that it is won
+in the month; see ``learning.closing``. Deals that do not exist yet contribute what such deals
+brought in recent months.
 """
 
 from __future__ import annotations
 
 import math
 from datetime import date
-from itertools import accumulate
 from statistics import NormalDist, fmean, median
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from dealhouse.analytics.conversion import stage_win_rates
-from dealhouse.functions.deals import in_open_stage, is_closed, is_open, is_won
+from dealhouse.functions.deals import is_open, is_won
 from dealhouse.functions.instants import utc_day
-from dealhouse.operators.skew import lookup
-from dealhouse.session import concurrently
-from dealhouse.storage.scratch import materialize, measure
-
-# Closing is tracked by week for this many weeks either side of the planned date.
-_WEEKS = 13
-# Sparse weeks and stages are pulled towards the overall rate with the weight of this many deals.
-_PRIOR_DEALS = 5
+from dealhouse.learning.closing import ClosingModel, learn_closing
+from dealhouse.storage.scratch import materialize
+
 # New business is expected to go on as in this many past months.
 _RECENT_MONTHS = 3
 # A squared deviation of this many times the median is one of three standard deviations.
 _STRAY_CAP = 20
-# Stand-ins for as long as there is too little past to learn from.
-_UNTRAINED_WEEKLY_RATE = 0.1
+# Stands in for as long as there is too little past to learn from.
 _UNTRAINED_VOLATILITY = 0.3
 
 
@@ -39,74 +31,9 @@ def _month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def _spells(history: DataFrame, deals: DataFrame, today: date) -> DataFrame:
-    """How many deals were watched from ``start`` to ``stop``, in weeks after their planned date."""
-    first_seen = (
-        history.where(in_open_stage() & F.col("close_date").isNotNull())
-        .where(F.col("snapshot_date") <= today)
-        .groupBy("opportunity_id")
-        .agg(
-            F.expr("min(snapshot_date) AS seen"),
-            F.expr("min_by(close_date, snapshot_date) AS planned"),
-        )
-    )
-    ended = F.when(is_closed(), F.greatest("close_date", "seen")).otherwise(F.lit(today))
-    return (
-        first_seen.join(deals.where(is_open() | (F.col("close_date") <= today)), "opportunity_id")
-        .groupBy(
-            (F.datediff("seen", "planned") / 7).alias("start"),
-            ((F.datediff(ended, "planned") + 0.5) / 7).alias("stop"),
-            is_closed().alias("closed"),
-        )
-        .count()
-    )
-
-
-def weekly_closing_rates(history: DataFrame, deals: DataFrame, today: date) -> list[float]:
-    """How many open deals close per deal and week, by the week relative to their planned date.
-
-    The first and last rates cover all earlier and later weeks. Each deal is followed from its first
-    open snapshot; one that is still open adds the time it has waited but no closing, so a short
-    history does not make deals look quick.
-    """
-    weeks = (
-        _spells(history, deals, today)
-        .selectExpr("*", f"explode(sequence({-_WEEKS}, {_WEEKS})) AS week")
-        .selectExpr(
-            "*",
-            f"if(week = {-_WEEKS}, start, greatest(start, week)) AS came",
-            f"if(week = {_WEEKS}, stop, least(stop, week + 1)) AS went",
-        )
-        .where("went > came")
-        .groupBy("week")
-        .agg(
-            F.expr("sum(count * (went - came)) AS waited"),
-            F.expr("sum(if(closed AND went = stop, count, 0)) AS closings"),
-        )
-        .collect()
-    )
-    closings = sum(week.closings for week in weeks)
-    overall = closings / sum(week.waited for week in weeks) if closings else _UNTRAINED_WEEKLY_RATE
-    rates = {
-        week.week: (week.closings + _PRIOR_DEALS * overall) / (week.waited + _PRIOR_DEALS)
-        for week in weeks
-    }
-    return [rates.get(week, overall) for week in range(-_WEEKS, _WEEKS + 1)]
-
-
-def _rate_until(day: str, rates: list[float]) -> str:
-    """SQL for the integral of the weekly closing rates up to a day."""
-    totals = ", ".join(f"{value!r}D" for value in accumulate(rates, initial=0.0))
-    slopes = ", ".join(f"{value!r}D" for value in rates)
-    weeks_late = f"datediff({day}, planned) / 7"
-    week = f"int(least(greatest(floor({weeks_late}), {-_WEEKS}), {_WEEKS}))"
-    at = f"[{week} + {_WEEKS}]"
-    return f"(array({totals}){at} + array({slopes}){at} * ({weeks_late} - {week}))"
-
-
 def _past_bookings(wins: DataFrame, months: int) -> list[Row]:
     """The last year's wins by ``months_ago`` and by their ``age`` in months, up to ``months``."""
-    age = F.least(_month_number("close_date") - F.col("created"), F.lit(months))
+    age = F.least(_month_number("close_date") - _month_number("created"), F.lit(months))
     return (
         wins.groupBy("months_ago", F.greatest(age, F.lit(0)).alias("age"))
         .agg(F.expr("sum(amount) AS amount"), F.expr("sum(amount * amount) AS squares"))
@@ -137,28 +64,21 @@ def _for_each_month(rows: DataFrame, today: date, months: int) -> DataFrame:
     return ahead.withColumn("forecast_month", F.add_months(F.lit(today.replace(day=1)), "ahead"))
 
 
-def _from_open_deals(rated: DataFrame, rates: list[float], today: date, months: int) -> DataFrame:
-    """The mean and variance of what open deals, each with its ``win_rate``, bring in each month."""
-    due = rated.groupBy("industry", F.coalesce("close_date", F.lit(today)).alias("planned")).agg(
-        F.expr("sum(amount * win_rate) AS expected"),
-        F.expr("sum(amount * amount * win_rate) AS expected_squares"),
-        F.expr("sum(pow(amount * win_rate, 2)) AS squared_expectations"),
-    )
-
-    def open_on(day: str) -> str:
-        return f"exp({_rate_until('tomorrow', rates)} - {_rate_until(day, rates)})"
-
-    closes = f"{open_on('forecast_month')} - {open_on('add_months(forecast_month, 1)')}"
+def _from_open_deals(deals: DataFrame, model: ClosingModel, months: int) -> DataFrame:
+    """The mean and variance of what open deals bring in each month."""
+    alike = model.paced(deals).groupBy("industry", "planned", "pace", "doubt")
+    due = alike.agg(F.expr("sum(amount) AS amount"), F.expr("sum(amount * amount) AS squares"))
+    chance = model.win_chance(F.col("forecast_month"), F.last_day("forecast_month"))
     return (
-        _for_each_month(due, today, months)
-        .withColumn("tomorrow", F.date_add(F.lit(today), 1))
-        .withColumn("closes", F.expr(closes))
+        _for_each_month(due, model.today, months)
+        .withColumn("chance", chance)
         .selectExpr(
             "industry",
             "forecast_month",
-            "closes * expected AS from_open_deals",
+            "chance * amount AS from_open_deals",
             "0D AS from_new_deals",
-            "closes * (expected_squares - closes * squared_expectations) AS variance",
+            "chance * (1 - chance) * squares AS variance",
+            "doubt",
         )
     )
 
@@ -188,17 +108,18 @@ def _from_new_deals(wins: DataFrame, past: list[Row], today: date, months: int)
 
 
 def _with_interval(totals: DataFrame, volatility: float, coverage: float) -> DataFrame:
-    """Bounds from a log-normal: bookings are never negative, and lean to the right."""
-    luck = F.expr("ln(1 + coalesce(try_divide(variance, pow(forecast_amount, 2)), 0))")
-    spread = F.sqrt(luck + volatility**2)
+    """Bounds from a gamma distribution: a sum of few wins leans to the right, and may be near 0."""
+    luck = F.zeroifnull(F.try_divide("variance", F.pow("forecast_amount", 2)))
+    # By Wilson and Hilferty, the cube root of such a sum is nearly normal.
+    spread = F.sqrt(luck + F.zeroifnull("doubt") + volatility**2) / 3
     reach = spread * NormalDist().inv_cdf((1 + coverage) / 2)
-    middle = F.col("forecast_amount") * F.exp(-spread * spread / 2)
+    middle, amount = 1 - spread * spread, F.col("forecast_amount")
     return totals.withColumns(
         {
-            "lower_amount": middle * F.exp(-reach),
-            "upper_amount": F.greatest(middle * F.exp(reach), "forecast_amount"),
+            "lower_amount": amount * F.pow(F.greatest(middle - reach, F.lit(0)), 3),
+            "upper_amount": amount * F.pow(F.greatest(middle + reach, F.lit(1)), 3),
         }
-    ).drop("variance")
+    ).drop("variance", "doubt")
 
 
 def forecast_bookings(
@@ -208,39 +129,29 @@ def forecast_bookings(
 
     ``described`` comes from ``learning.deals.describe_deals``. The forecast is the sum of
     ``from_open_deals`` and ``from_new_deals``. The interval is meant to hold the outcome with the
-    chance ``coverage``; it allows for the luck of single deals and for swings of the whole month.
+    chance ``coverage``; it allows for the luck of single deals, for doubt about the industry's
+    rates and for swings of the whole month.
     """
-    deals, counts = measure(
+    deals = materialize(
         described.select(
             *("opportunity_id", "industry", "stage_name", "close_date", "is_closed", "is_won"),
             F.expr("double(greatest(amount, 0)) AS amount"),
-            _month_number(utc_day("created_at")).alias("created"),
-        ),
-        closed=F.count_if(is_closed()),
-        won=F.count_if(is_won()),
+            utc_day("created_at").alias("created"),
+        )
     )
     last_whole_month = _month_number(F.date_add(F.lit(today), 1)) - 1
     months_ago = last_whole_month - _month_number("close_date")
     wins = deals.where(is_won() & months_ago.between(0, 11)).withColumn("months_ago", months_ago)
-    rates, stages, past = concurrently(
-        deals.sparkSession,
-        lambda learn: learn(),
-        [
-            lambda: weekly_closing_rates(history, deals, today),
-            lambda: materialize(stage_win_rates(history.where(in_open_stage()), deals)),
-            lambda: _past_bookings(wins, months),
-        ],
-    )
-    prior_wins = _PRIOR_DEALS * (counts["won"] + 1) / (counts["closed"] + 2)
-    win_rate = (F.zeroifnull("won_deals") + prior_wins) / (
-        F.zeroifnull("closed_deals") + _PRIOR_DEALS
-    )
-    staged = lookup(deals.where(is_open()), stages, ["stage_name"], row_key="opportunity_id")
+    past = _past_bookings(wins, months)
+    model = learn_closing(history, deals, today, horizon=31 * months)
     totals = (
-        _from_open_deals(staged.withColumn("win_rate", win_rate), rates, today, months)
-        .unionByName(_from_new_deals(wins, past, today, months))
+        _from_open_deals(deals.where(is_open()), model, months)
+        .unionByName(_from_new_deals(wins, past, today, months), allowMissingColumns=True)
         .groupBy("industry", "forecast_month")
-        .agg(*(F.sum(n).alias(n) for n in ("from_open_deals", "from_new_deals", "variance")))
+        .agg(
+            *(F.sum(n).alias(n) for n in ("from_open_deals", "from_new_deals", "variance")),
+            F.max("doubt").alias("doubt"),
+        )
         .withColumn("forecast_amount", F.expr("from_open_deals + from_new_deals"))
     )
     return _with_interval(totals, _monthly_volatility(past), coverage)

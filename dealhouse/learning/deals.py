@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.deals import is_closed, is_open, is_won
 from dealhouse.functions.instants import utc_day
-from dealhouse.functions.sql_text import literal
-from dealhouse.learning.categories import common_values
 from dealhouse.models.marts import with_account
 from dealhouse.storage.scratch import measure
 
@@ -25,6 +24,8 @@ _SIZES = ("amount", "number_of_employees", "annual_revenue")
 _CATEGORIES = ("opportunity_type", "lead_source", "industry", "account_type")
 # Coefficients are pulled towards 0 as if by this many deals that show no effect.
 _PRIOR_DEALS = 20
+# Every value of a category is hashed to two of these features, so that hardly any two are confused.
+_HASHED_FEATURES = 256
 
 
 def _split() -> Column:
@@ -61,12 +62,20 @@ def _fit_and_score(deals: DataFrame, shown: Column, label: Column, family: str)
     if facts["lowest"] == facts["highest"]:
         return rows.withColumn("prediction", F.lit(facts["lowest"]).cast("double"))
 
-    # A missing size counts as the mean, and as a fact of its own. Rare categories count as none.
-    features = [f"coalesce({name} - {facts[name] or 0}D, 0D)" for name in _SIZES]
-    features += [f"double({name} IS NULL)" for name in _SIZES]
-    for name, values in common_values(rows.where(is_training), _CATEGORIES).items():
-        features += [f"double({name} <=> {literal(value)})" for value in values]
-    rows = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(features)})")))
+    # A missing size counts as the mean, and as a fact of its own.
+    sizes = [f"coalesce({name} - {facts[name] or 0}D, 0D)" for name in _SIZES]
+    sizes += [f"double({name} IS NULL)" for name in _SIZES]
+    terms = [f"'{name} {draw} ' || {name}" for name in _CATEGORIES for draw in (1, 2)]
+    rows = rows.select(
+        "*",
+        array_to_vector(F.array(*map(F.expr, sizes))).alias("sizes"),
+        F.array(*map(F.expr, terms)).alias("terms"),
+    )
+    for step in (
+        HashingTF(numFeatures=_HASHED_FEATURES, inputCol="terms", outputCol="hashed"),
+        VectorAssembler(inputCols=["sizes", "hashed"], outputCol="features"),
+    ):
+        rows = step.transform(rows)
     learner = GeneralizedLinearRegression(
         family=family, regParam=_PRIOR_DEALS / facts["count"], tol=1e-3
     )

@@ -7,17 +7,17 @@ measured against. The findings are informational and never fail a run.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.entities import ACCOUNT, CONTACT, OPPORTUNITY, Entity
 from dealhouse.functions.casts import FLAG, TEXT
-from dealhouse.learning.categories import common_values
 from dealhouse.operators.sizes import spread_if_small
 from dealhouse.quality.suite import Severity
 from dealhouse.session import concurrently, union_all
+from dealhouse.storage.scratch import materialize
 
 # The raw columns whose mix of values is watched.
 PICKLISTS = {
@@ -27,7 +27,6 @@ PICKLISTS = {
 }
 
 _VOLUME = "volume"
-_VALUES_PER_PICKLIST = 12
 # A normal distribution's standard deviation is this many times its median deviation.
 _SIGMA_PER_DEVIATION = 1.4826
 # However steady a feed is, a change below these is not worth a message: 5% in volume, and about
@@ -36,33 +35,54 @@ _LEAST_VOLUME_SPREAD = 0.05
 _LEAST_SHARE_SPREAD = 0.01
 
 
+def _picklist_counts(raw: DataFrame, columns: Sequence[str], sizes: Column) -> DataFrame:
+    """How often each value occurs in each pull. ``sizes`` maps every pull to its number of rows.
+
+    A value is ``rare`` if most pulls lack it. Its absence is then the usual thing and gets no row,
+    so free text in a picklist adds rows for its occurrences only.
+    """
+    cells = raw.unpivot("extracted_at", list(columns), "name", "value").where("value IS NOT NULL")
+    return (
+        cells.groupBy(F.expr("name || ' = ' || value AS metric"), "extracted_at")
+        .count()
+        .groupBy("metric")
+        .agg(F.expr("map_from_entries(collect_list(struct(extracted_at, count))) AS counts"))
+        .withColumn("sizes", sizes)
+        .selectExpr("*", "2 * size(counts) < size(sizes) AS rare")
+        .selectExpr("*", "explode(map_keys(if(rare, counts, sizes))) AS extracted_at")
+        .selectExpr(
+            "extracted_at",
+            "sizes[extracted_at] AS row_count",
+            "metric",
+            "coalesce(counts[extracted_at], 0) AS count",
+            "rare",
+        )
+    )
+
+
 def pull_metrics(raw: DataFrame, entity: Entity) -> DataFrame:
     """For each pull and ``metric``, the ``share`` of its ``row_count`` rows that it applies to.
 
-    Metrics cover filled fields, unreadable values, deletions and the common picklist values.
+    Metrics cover filled fields, unreadable values, deletions and every value of the picklists.
     """
     conditions = {_VOLUME: F.lit(True), "deleted": FLAG("isdeleted")}
     conditions |= {f"{name} filled": F.expr(f"{name} <> ''") for name in entity.raw_columns}
     for _, name, text_type, _ in entity.attributes:
         if text_type is not TEXT:
             conditions[f"{name} unreadable"] = text_type.rejects(name)
-    if entity in PICKLISTS:
-        for name, values in common_values(raw, PICKLISTS[entity], _VALUES_PER_PICKLIST).items():
-            column = F.col(name)
-            conditions |= {f"{name} = {value}": column == value for value in values}
     counts = F.array(*(F.count_if(condition) for condition in conditions.values()))
-    named = F.map_from_arrays(F.lit(list(conditions)), "counts")
-    return (
-        spread_if_small(raw)
-        .groupBy("extracted_at")
-        .agg(counts.alias("counts"))
-        .select(
-            F.lit(entity.source_object).alias("sf_object"),
-            "extracted_at",
-            F.col("counts")[0].alias("row_count"),
-            F.explode(named).alias("metric", "count"),
-        )
-        .selectExpr("* EXCEPT (count)", "count / row_count AS share")
+    pulls = materialize(spread_if_small(raw).groupBy("extracted_at").agg(counts.alias("counts")))
+    metrics = pulls.select(
+        "extracted_at",
+        F.col("counts")[0].alias("row_count"),
+        F.explode(F.map_from_arrays(F.lit(list(conditions)), "counts")).alias("metric", "count"),
+        F.lit(False).alias("rare"),
+    )
+    if entity in PICKLISTS:
+        sizes = pulls.selectExpr("map_from_entries(collect_list(struct(extracted_at, counts[0])))")
+        metrics = metrics.unionByName(_picklist_counts(raw, PICKLISTS[entity], sizes.scalar()))
+    return metrics.selectExpr(
+        f"'{entity.source_object}' AS sf_object", "* EXCEPT (count)", "count / row_count AS share"
     )
 
 
@@ -83,10 +103,14 @@ def unusual_pulls(raw: Mapping[Entity, DataFrame], threshold: float = 5.0) -> Da
     )
     # The window holds one row per pull.
     pulls = Window.partitionBy("sf_object", "metric")
-    deviation = F.median(F.abs(F.col("level") - F.col("usual"))).over(pulls)
+
+    def median(value: Column) -> Column:
+        return F.when(F.col("rare"), 0).otherwise(F.median(value).over(pulls))
+
+    deviation = median(F.abs(F.col("level") - F.col("usual")))
     chance = F.expr(f"if({is_volume}, exp(-usual / 2), 0.5 / sqrt(row_count))")
     spread = F.greatest(deviation * _SIGMA_PER_DEVIATION, chance, "least_spread")
-    scored = scaled.withColumn("usual", F.median("level").over(pulls)).withColumn(
+    scored = scaled.withColumn("usual", median(F.col("level"))).withColumn(
         "score", (F.col("level") - F.col("usual")) / spread
     )
     oddness = "struct(abs(score) AS score, metric, share, pow(sin(usual), 2) AS usual)"

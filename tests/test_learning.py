@@ -10,13 +10,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealhouse.entities import OPPORTUNITY
+from dealhouse.entities import ACCOUNT, OPPORTUNITY
+from dealhouse.functions.deals import is_won
 from dealhouse.learning import queries
 from dealhouse.learning.bookings import forecast_bookings
-from dealhouse.learning.deals import days_to_win, win_probabilities
+from dealhouse.learning.deals import days_to_win, describe_deals, win_probabilities
 from dealhouse.learning.loads import unusual_pulls
 from dealhouse.learning.segments import MEASURES, segment_accounts
+from dealhouse.models.current import current_rows
 from dealhouse.session import small_frame
+from dealhouse.sources.archive import Archive
 from tests.helpers import january, raw_frame, raw_row, tuples, utc
 
 TODAY = date(2024, 1, 31)
@@ -187,3 +190,63 @@ def test_models_cope_with_awkward_rows_and_with_none(spark, awkward, empty, quer
     values = np.array(tuples(query(spark, awkward).select(column)), dtype=float)
     assert values.size and np.isfinite(values).all() and (values >= 0).all()
     assert query(spark, empty).collect() == []
+
+
+def test_a_new_value_is_flagged_however_many_usual_ones_there_are(spark):
+    rows = [
+        raw_row(str(n), pulled=day, stagename="new" if day == 7 and n < 32 else f"usual {n % 50}")
+        for day in range(1, 13)
+        for n in range(400)
+    ]
+    scored = unusual_pulls({OPPORTUNITY: raw_frame(spark, OPPORTUNITY, *rows)})
+    unusual = scored.where("is_unusual").select("extracted_at", "oddest_metric")
+    assert tuples(unusual) == [(january(7), "stagename = new")]
+
+
+def test_the_full_load_the_mass_update_and_blanked_fields_stand_out(spark, sample):
+    scored = queries.load_anomaly_model(spark, sample).toArrow().to_pandas()
+    deals = scored[scored.sf_object == "Opportunity"]
+    swollen = deals.extracted_at[deals.volume_score > 5].dt.tz_convert("UTC").dt.day
+    # The pull of the 28th makes up for the one that is missing the day before.
+    assert set(swollen) == {1, 13, 28}
+    blanked = scored[scored.oddest_metric.str.endswith("filled") & (scored.observed_share == 0)]
+    assert blanked[blanked.is_unusual].sf_object.nunique() == 3
+
+
+def test_the_rarest_of_many_categories_changes_a_prediction(spark):
+    deals = _made_up_sales(per_day=12)
+    for number, deal in enumerate(deals):
+        deal |= {"kind": "zz", "won": True} if number % 101 == 0 else {"kind": str(number % 50)}
+    scored = {row[0]: row[-1] for row in tuples(win_probabilities(_known_today(spark, deals)))}
+    rare = [chance for name, chance in scored.items() if int(name) % 101 == 0]
+    assert np.mean(rare) > np.mean(list(scored.values())) + 0.3
+
+
+def _january_backtest(spark, folder) -> list[tuple]:
+    """Each industry's forecast from the first pull and the history, with what it then won."""
+    archive = Archive(spark, str(folder))
+
+    def described(end):
+        pulled = (current_rows(archive.landed(e, end=end), e) for e in (OPPORTUNITY, ACCOUNT))
+        return describe_deals(*pulled)
+
+    forecast = forecast_bookings(described(january(2)), archive.history(), date(2023, 12, 31), 1)
+    wins = described(None).where(is_won() & (F.trunc("close_date", "month") == "2024-01-01"))
+    # The last pull knows 29 of the month's 31 days.
+    won = dict(tuples(wins.groupBy("industry").agg(F.expr("sum(greatest(amount, 0D)) * 31 / 29"))))
+    return [(row, won.get(row.industry, 0)) for row in forecast.collect()]
+
+
+def _forecast_over_won(outcomes: list[tuple]) -> float:
+    return sum(row.forecast_amount for row, _ in outcomes) / sum(won for _, won in outcomes)
+
+
+def test_a_backtest_gets_the_total_and_most_industries_right(spark, data_dir):
+    outcomes = _january_backtest(spark, data_dir / "sf0.1")
+    assert _forecast_over_won(outcomes) == pytest.approx(1, abs=0.15)
+    inside = [row.lower_amount <= won <= row.upper_amount for row, won in outcomes]
+    assert 0.7 <= np.mean(inside) <= 0.9
+
+
+def test_a_backtest_gets_the_total_right_from_few_deals(spark, sample):
+    assert _forecast_over_won(_january_backtest(spark, sample)) == pytest.approx(1, abs=0.15)
