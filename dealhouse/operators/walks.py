@@ -2,65 +2,79 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.operators.skew import lookup
 from dealhouse.session import small_frame
-from dealhouse.storage.scratch import materialize, measure
+from dealhouse.storage.scratch import held, measure
 
-_TOLERANCE = 1e-13
 
+def _exits_of_next(moves: DataFrame, inner: DataFrame, seed: int) -> DataFrame:
+    """The ``share`` of each way ``onward`` from the nodes to eliminate, which are not neighbours.
 
-def hitting_chances(moves: DataFrame, goal: str, most_solved_directly: int = 1_000) -> DataFrame:
-    """The ``chance`` that a walk from a ``node`` reaches ``goal``, for the nodes where it can.
-
-    ``moves`` has one row per ``source`` and ``target``; a walk takes each move by its share of the
-    source's ``weight``. A picklist gives few distinct moves, and up to ``most_solved_directly`` of
-    them are solved as one linear system. More are iterated on Spark until the chances settle.
+    These are the nodes that have fewer ``inner`` moves than all their neighbours. Taking hubs last
+    keeps the moves that replace a node few.
     """
-    moves = moves.where(F.col("source") != goal).select("source", "target", "weight")
-    few = moves.take(most_solved_directly + 1)
-    if len(few) > most_solved_directly:
-        return _iterate(moves, goal)
-    return small_frame(moves.sparkSession, _solve(few, goal).items(), "node string, chance double")
+    links = inner.union(inner.select("target", "source"))
+    degrees = links.groupBy("source").agg(F.expr("count(*) AS degree"))
+    rank = F.struct("degree", F.xxhash64("source", F.lit(seed)), "source")
+    ranks = degrees.select("source", rank.alias("rank"))
+    chosen = (
+        links.join(ranks, "source")
+        .selectExpr("explode(array(source, target)) AS source", "rank")
+        .groupBy("source")
+        .agg(F.min("rank").alias("least"))
+        .where("least.source = source")
+    )
+    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
+    return (
+        chosen.join(totals, "source", "left")
+        .join(moves, "source", "left")
+        .selectExpr("source AS target", "target AS onward", "coalesce(weight / total, 1) AS share")
+    )
 
 
-def _solve(moves: list[Row], goal: str) -> dict[str, float]:
-    # Nodes that cannot reach the goal would make the system singular.
-    hopeful = {goal}
-    while more := {move.source for move in moves if move.target in hopeful} - hopeful:
-        hopeful |= more
-    index = {node: i for i, node in enumerate(sorted(hopeful))}
-    system = np.zeros((len(index), len(index)))
-    system[index[goal], index[goal]] = 1
-    for source, target, weight in moves:
-        if source in index:
-            system[index[source], index[source]] += weight
-            if target in index:
-                system[index[source], index[target]] -= weight
-    chances = np.linalg.solve(system, system[index[goal]]).clip(0, 1)
-    return dict(zip(index, chances.tolist(), strict=True)) | {goal: 1.0}
+def hitting_chances(moves: DataFrame, goal: str) -> DataFrame:
+    """The ``chance`` that a walk from a ``node`` reaches ``goal``, for the nodes where it can.
 
+    ``moves`` has one row per ``source`` and ``target``; a walk takes each move by its share of the
+    source's ``weight``.
 
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        lookup(moves, totals, ["source"]).selectExpr("source", "target", "weight / total AS share")
+    This is Gaussian elimination as joins. In each pass, the moves into some nodes are replaced by
+    the moves out of them, until all lead straight to the goal or to null, the end of a lost walk. A
+    move back to its own node only delays a walk and is left out, so the result is exact however
+    long walks take. A chain needs logarithmically many passes, and fully connected nodes one each.
+    """
+    is_open = F.col("target") != goal
+    counted = moves.where((F.col("source") != goal) & ~F.col("source").eqNullSafe(F.col("target")))
+    moves, left = measure(
+        counted.selectExpr("source", "target", "double(weight) AS weight", "false AS eliminated"),
+        open=F.count_if(is_open),
     )
-    # "gain" is the chance of arriving in exactly as many steps as there have been passes.
-    schema = "node string, chance double, gain double"
-    state, progress = small_frame(moves.sparkSession, [(goal, 1.0, 1.0)], schema), {"gain": 1.0}
-    while progress["gain"] > _TOLERANCE:
-        ahead = state.selectExpr("node AS target", "gain")
-        gains = lookup(shares, ahead, ["target"], "inner").selectExpr(
-            "source AS node", "share * gain AS chance", "share * gain AS gain"
-        )
-        state, progress = measure(
-            gains.unionByName(state.withColumn("gain", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.expr("least(sum(chance), 1D) AS chance"), F.expr("sum(gain) AS gain")),
-            gain=F.max("gain"),
-        )
-    return state.drop("gain")
+    while left["open"]:
+        # A node that only eliminated ones lead to has no neighbour but itself.
+        source = F.expr("if(eliminated, target, source) AS source")
+        inner = moves.where(is_open).select(source, "target")
+        with held(_exits_of_next(moves, inner.distinct(), left["open"])) as (exits, _):
+            gone = exits.selectExpr("target AS source", "true AS gone").distinct()
+            bypassed = (
+                lookup(moves, gone, ["source"])
+                .join(exits, "target", "left")
+                .selectExpr(
+                    "source",
+                    "if(share IS NULL, target, onward) AS target",
+                    "weight * coalesce(share, 1) AS weight",
+                    "eliminated OR gone IS TRUE AS eliminated",
+                )
+                .where("NOT source <=> target")
+            )
+            by_move = bypassed.groupBy("source", "target", "eliminated")
+            merged = by_move.agg(F.sum("weight").alias("weight"))
+            moves, left = measure(merged, open=F.count_if(is_open))
+
+    won = F.sum(F.when(F.col("target") == goal, F.col("weight")))
+    by_node = moves.groupBy(F.col("source").alias("node"))
+    chances = by_node.agg((won / F.sum("weight")).alias("chance"))
+    certain = small_frame(moves.sparkSession, [(goal, 1.0)], "node string, chance double")
+    return chances.where("chance > 0").union(certain)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from dealhouse.operators import walks
 from dealhouse.operators.graphs import chain_roots, connected_components, family_totals
 from dealhouse.operators.walks import hitting_chances
 from dealhouse.session import small_frame
@@ -82,8 +84,7 @@ def test_components_follow_long_paths_and_stars(spark):
     )
 
 
-@pytest.mark.parametrize("most_solved_directly", [1_000, 0], ids=["solved", "iterated"])
-def test_hitting_chances_are_the_limit_of_long_walks(spark, most_solved_directly):
+def test_hitting_chances_are_the_limit_of_long_walks(spark):
     moves = [("a", "b", 3), ("a", "dead", 1), ("b", "a", 1), ("b", "won", 5_000), ("won", "a", 9)]
     moves += [("b", "x", 2_000), ("x", "y", 1), ("y", "x", 1)]
     nodes = ["won", "a", "b", "dead", "x", "y"]
@@ -93,6 +94,16 @@ def test_hitting_chances_are_the_limit_of_long_walks(spark, most_solved_directly
     step[0] = np.eye(6)[0]
     limit = np.linalg.matrix_power(step / step.sum(1, keepdims=True).clip(1), 1_000)[:, 0]
     frame = small_frame(spark, moves, "source string, target string, weight bigint")
-    assert dict(tuples(hitting_chances(frame, "won", most_solved_directly))) == pytest.approx(
+    assert dict(tuples(hitting_chances(frame, "won"))) == pytest.approx(
         {node: chance for node, chance in zip(nodes, limit) if chance}, rel=1e-10
     )
+
+
+def test_a_long_and_slowly_ending_walk_is_solved_in_few_passes(spark, monkeypatch):
+    # A fair walk on a line takes some 90,000 steps from the middle, and wins by where it starts.
+    moves = [(str(n), str(n + step), 1) for n in range(1, 600) for step in (-1, 1)]
+    frame = small_frame(spark, moves, "source string, target string, weight bigint")
+    monkeypatch.setattr(walks, "held", passes := Mock(wraps=walks.held))
+    chances = dict(tuples(hitting_chances(frame, "600")))
+    assert chances == pytest.approx({str(n): n / 600 for n in range(1, 601)}, rel=1e-10)
+    assert passes.call_count <= 20
