@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
 
-from dealhouse.entities import ENTITIES
+from dealhouse.entities import ENTITIES, Entity
 from dealhouse.models.current import current_state
-from dealhouse.models.marts import account_dimension, opportunity_fact
+from dealhouse.models.marts import MART_CLOCKS, account_dimension, opportunity_fact
 from dealhouse.models.staging import stage, staging_columns
 from dealhouse.session import concurrently
 from dealhouse.sources.archive import Archive
@@ -62,15 +62,8 @@ def stored_models(warehouse: Warehouse) -> Models:
     return read
 
 
-def derived_models(archive: Archive, reused: bool = False) -> Models:
-    """The models as plans over all rows of an archive, with the history that it has kept.
-
-    If they will be ``reused``, current state is computed right away, into the shared folder.
-    """
-
-    def state_of(entity: Entity) -> DataFrame:
-        rows = current_state(archive.landed(entity), entity)
-        return materialize(rows) if reused else rows
+def derived_models(archive: Archive) -> Models:
+    """The models as plans over all rows of an archive, with the history that it has kept."""
 
     @cache
     def derive(name: str) -> DataFrame:
@@ -80,7 +73,7 @@ def derived_models(archive: Archive, reused: bool = False) -> Models:
             if name == entity.staging_model:
                 return stage(derive(entity.table), entity)
             if name == entity.current_model:
-                return state_of(entity)
+                return current_state(derive(entity.table), entity)
         if name == DIMENSION:
             return account_dimension(derive("current_accounts"))
         if name == FACT:
@@ -90,7 +83,25 @@ def derived_models(archive: Archive, reused: bool = False) -> Models:
             return archive.history()
         raise KeyError(name)
 
-    if reused:
-        concurrently(archive.spark, derive, [entity.current_model for entity in ENTITIES])
-        derive(FACT)
     return derive
+
+
+def narrow_models(
+    archive: Archive, columns: Collection[str], entities: Sequence[Entity] = ENTITIES
+) -> Models:
+    """``derived_models`` for reading the key and a few ``columns`` of current state many times.
+
+    These are computed once per object, into the shared folder. The dimension and the fact have the
+    rows of their current-state tables, so as far as these columns go they are read from there too.
+    """
+    derived = derived_models(archive)
+
+    def store(entity: Entity) -> tuple[str, DataFrame]:
+        kept = [name for name in entity.state_columns if name == entity.key or name in columns]
+        return entity.current_model, materialize(derived(entity.current_model).select(kept))
+
+    stored = dict(concurrently(archive.spark, store, entities))
+    for mart, state in ((DIMENSION, "current_accounts"), (FACT, "current_opportunities")):
+        if state in stored:
+            stored[mart] = stored[state].withColumnsRenamed(MART_CLOCKS)
+    return lambda name: stored[name] if name in stored else derived(name)

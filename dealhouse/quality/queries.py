@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dealhouse.entities import ACCOUNT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.casts import MONEY
 from dealhouse.functions.instants import day_of, instant
-from dealhouse.models.catalog import FACT, Models, derived_models
+from dealhouse.models.catalog import FACT, Models, derived_models, narrow_models
 from dealhouse.models.staging import deliveries
 from dealhouse.quality import audits, checks, profiles
 from dealhouse.quality.links import broken_optional_links
-from dealhouse.quality.suite import Check, run_checks, tagged
+from dealhouse.quality.suite import CHECKED_COLUMNS, Check, run_checks, tagged
 from dealhouse.session import union_all
 from dealhouse.sources.archive import AS_OF, Archive
 
@@ -49,7 +49,7 @@ def quality_report(
     spark: SparkSession, folder: str, tags: Sequence[str] = (), as_of: datetime = AS_OF
 ) -> DataFrame:
     """The outcome of every check, or of those with any of the tags. The verdict is logged."""
-    models = derived_models(Archive(spark, folder), reused=True)
+    models = narrow_models(Archive(spark, folder), CHECKED_COLUMNS)
     report = run_checks(spark, models, as_of, tagged(*tags))
     log.info("the error checks %s", "pass" if report.passed else "fail")
     return report.to_frame(spark)
@@ -58,6 +58,7 @@ def quality_report(
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of any model that have a null in a required column."""
     clocks = {"systemmodstamp", "source_last_modified_at"}
+    models = narrow_models(Archive(spark, folder), ["systemmodstamp"])
     return union_all(
         _labelled(
             check,
@@ -65,15 +66,16 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
             f"{rows.columns[0]} AS record_id",
             f"{clocks.intersection(rows.columns).pop()} AS changed_at",
         )
-        for check, rows in _violations(_models(spark, folder), "not_null").items()
+        for check, rows in _violations(models, "not_null").items()
     )
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that a model holds more than once."""
+    models = narrow_models(Archive(spark, folder), [])
     return union_all(
         _labelled(check, rows, f"{check.column} AS key_value", "record_count")
-        for check, rows in _violations(_models(spark, folder), "unique").items()
+        for check, rows in _violations(models, "unique").items()
     )
 
 
@@ -87,9 +89,10 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The deals, in current state and in the fact, whose account the warehouse does not have."""
+    models = narrow_models(Archive(spark, folder), ["account_id"], [ACCOUNT, OPPORTUNITY])
     return union_all(
         _labelled(check, rows, "opportunity_id", "account_id")
-        for check, rows in _violations(_models(spark, folder), "relationships").items()
+        for check, rows in _violations(models, "relationships").items()
     )
 
 

@@ -159,6 +159,8 @@ SUITE = (
     *(_not_null(HISTORY, column) for column in GRAIN),
     Check(HISTORY, "snapshot_grain", find=_repeated_snapshots),
 )
+# What the suite reads of current state, the dimension and the fact, besides their keys.
+CHECKED_COLUMNS = ("account_id", "stage_name", "amount", "close_date", "systemmodstamp")
 
 
 def tagged(*tags: str) -> list[Check]:

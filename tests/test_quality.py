@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from dealhouse.entities import ENTITIES, OPPORTUNITY
 from dealhouse.functions.casts import MONEY
 from dealhouse.functions.instants import instant
-from dealhouse.quality import checks
+from dealhouse.models import catalog
+from dealhouse.quality import checks, queries
 from dealhouse.quality.suite import SUITE, Report, run_checks, tagged
 from dealhouse.session import small_frame
-from tests.helpers import assert_rows, january, raw_frame, raw_row
+from tests.helpers import assert_rows, january, plan_of, raw_frame, raw_row
 
 
 def test_the_suite_can_be_selected_from_by_tag():
@@ -78,3 +80,14 @@ def test_empty_days_are_the_gaps_with_undated_rows_counted_today(spark):
     rows = small_frame(spark, [(date(2024, 3, 9),), (date(2024, 3, 12),), (None,)], "day date")
     counts = checks.daily_counts(rows, "day", date(2024, 3, 14), "deals")
     assert_rows(checks.empty_days(counts, "deals"), [(date(2024, 3, d), 0) for d in (10, 11, 13)])
+
+
+@pytest.mark.parametrize(
+    ("query", "objects"),
+    [(queries.check_not_null, 3), (queries.check_unique, 3), (queries.check_relationships, 2)],
+)
+def test_checks_rank_each_object_once(spark, sample, monkeypatch, query, objects):
+    monkeypatch.setattr(catalog, "materialize", stored := Mock(wraps=catalog.materialize))
+    assert "Window" not in plan_of(query(spark, sample))
+    assert stored.call_count == objects
+    assert all(len(call.args[0].columns) <= 2 for call in stored.call_args_list)
