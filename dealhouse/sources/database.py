@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting that names the database of jobs that are not given one.
 URL_SETTING = "spark.dealhouse.jdbcUrl"
 
-# Raw rows have no dense numeric column to split a read on, so a write adds one.
-_SLICE = "load_slice"
 _ATTEMPTS = 3
+_LONGEST_KEY = 255
 
 
 @dataclass(frozen=True)
@@ -40,19 +40,49 @@ class Database:
         return cls(f"jdbc:derby:memory:dealhouse_{uuid4().hex};create=true")
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table with ``rows``. Each connection writes its share in one transaction.
+        """Replace a table with exactly ``rows``. Until all are staged, the old one stays whole."""
+        spark = rows.sparkSession
+        staging = self._stage(table, rows)
+        self._writer(table, rows.limit(0)).mode("ignore").save()
+        name = table.rpartition(".")[2]
+        with self._transaction(spark) as execute:
+            execute(f"DROP TABLE {table}")
+            if self.url.startswith("jdbc:derby:"):
+                execute(f"RENAME TABLE {staging} TO {name}")
+            else:
+                execute(f"ALTER TABLE {staging} RENAME TO {name}")
 
-        A task that is lost just after its commit is run again and doubles its share. So the table
-        is counted afterwards, and written anew if the count is wrong.
+    def upsert(
+        self,
+        table: str,
+        batch: DataFrame,
+        key: str,
+        on_removal: Callable[[int], None] | None = None,
+    ) -> None:
+        """Stage a batch, and let it replace the table's rows with its keys in one transaction.
+
+        ``key`` is a text column that compares exactly; null matches nothing. ``on_removal`` is told
+        how many rows went before any is added, and can call the load off by raising.
         """
-        expected = rows.count()
-        shares = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
-        writer = shares.write.format("jdbc").options(**self._options(table))
-        for _ in range(_ATTEMPTS):
-            writer.option("batchsize", self.batch_rows).mode("overwrite").save()
-            if self.count(rows.sparkSession, table) == expected:
-                return
-        raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
+        if not batch.where(F.octet_length(key) > _LONGEST_KEY).isEmpty():
+            raise ValueError(f"{key} has values of more than {_LONGEST_KEY} bytes")
+        staging = self._stage(table, batch)
+        columns = ", ".join(f'"{name}"' for name in batch.columns)
+
+        def comparable(relation: str) -> str:
+            # Long text cannot be indexed everywhere, and some databases ignore trailing spaces.
+            return f"""CAST({relation}."{key}" AS VARCHAR({_LONGEST_KEY})) || '.'"""
+
+        with self._transaction(batch.sparkSession) as execute:
+            execute(f"ALTER TABLE {staging} ADD COLUMN staged_key VARCHAR({_LONGEST_KEY + 1})")
+            execute(f"UPDATE {staging} SET staged_key = {comparable(staging)}")
+            execute(f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} (staged_key)")
+            staged = f"SELECT 1 FROM {staging} WHERE staged_key = {comparable(table)}"
+            removed = execute(f"DELETE FROM {table} WHERE EXISTS ({staged})")
+            if on_removal:
+                on_removal(removed)
+            execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            execute(f"DROP TABLE {staging}")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in a table, as counted by the database."""
@@ -60,10 +90,47 @@ class Database:
         return spark.read.format("jdbc").options(**self._options(counted)).load().first()[0]
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """A table that ``replace`` wrote."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        sliced = reader.options(partitionColumn=_SLICE, lowerBound=0, upperBound=self.connections)
-        return sliced.load().drop(_SLICE)
+        """A table. Having no dense numeric column, it is split by the length of each row's text."""
+        whole = spark.read.format("jdbc").options(**self._options(table)).load()
+        texts = [name for name, data_type in whole.dtypes if data_type == "string"]
+        if not texts:
+            return whole
+        length = " + ".join(f'COALESCE(LENGTH("{name}"), 0)' for name in texts)
+        shares = [f"MOD({length}, {self.connections}) = {n}" for n in range(self.connections)]
+        return spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.options))
+
+    def _stage(self, table: str, rows: DataFrame) -> str:
+        """Write rows to the table's staging table, in place of any that a failed load left.
+
+        Each connection writes its share in one transaction. A task that is lost just after its
+        commit is run again and doubles its share, so the rows are counted and, if need be, written
+        anew.
+        """
+        staging, expected = f"{table}_staging", rows.count()
+        for _ in range(_ATTEMPTS):
+            self._writer(staging, rows.repartition(self.connections)).mode("overwrite").save()
+            if self.count(rows.sparkSession, staging) == expected:
+                return staging
+        raise RuntimeError(f"{staging} does not hold the {expected} rows that were written to it")
+
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").option("batchsize", self.batch_rows)
+        return writer.options(**self._options(table))
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
+        """Gives a function that runs a statement. All take effect at the end, or none."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement().executeUpdate
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _options(self, table: str) -> dict[str, str | int]:
         return dict(self.options, url=self.url, dbtable=table, numPartitions=self.connections)

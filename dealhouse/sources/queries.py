@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.casts import INSTANT
 from dealhouse.functions.instants import from_micros
-from dealhouse.operators.increments import is_text_after, pull_bound
+from dealhouse.operators.increments import OVERLAP, is_text_after, pull_bound
 from dealhouse.operators.ordering import numbered
 from dealhouse.session import concurrently
 from dealhouse.sources import pages
@@ -76,10 +76,11 @@ def ordered_changes(
     spark: SparkSession,
     folder: str,
     watermark: datetime = datetime(2024, 1, 12, 21, 10, 0, 900_000, tzinfo=UTC),
+    lookback: timedelta = OVERLAP,
 ) -> DataFrame:
-    """The deal rows changed since a watermark, numbered by change time and then by id."""
+    """The deal rows changed since ``lookback`` before a watermark, numbered by time and then id."""
     landed = Archive(spark, folder).landed(OPPORTUNITY)
-    changed = landed.where(is_text_after("systemmodstamp", pull_bound(watermark)))
+    changed = landed.where(is_text_after("systemmodstamp", pull_bound(watermark, lookback)))
     changes = changed.select(INSTANT("systemmodstamp").alias("systemmodstamp"), "id")
     return numbered(changes, changes.columns, "change_no").select("change_no", *changes.columns)
 

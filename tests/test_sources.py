@@ -118,3 +118,24 @@ def test_the_sessions_database_is_used_and_not_given_away(spark):
         database = Database.of_session(spark)
     assert database.url == url
     assert "made-up" not in repr(database)
+
+
+def test_a_failed_export_leaves_the_old_table_with_exactly_its_columns(spark):
+    database = Database.of_session(spark)
+    database.replace("numbers", spark.range(2))
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id")
+    with pytest.raises(Exception, match="disk full"):
+        database.replace("numbers", failing)
+    stored = spark.read.jdbc(database.url, "numbers")
+    assert stored.columns == ["id"]
+    assert_rows(stored, [(0,), (1,)])
+
+
+def test_a_staged_upsert_compares_keys_exactly_and_leaves_no_staging_table(spark):
+    database, schema = Database.of_session(spark), "id string, run int"
+    database.replace("runs", small_frame(spark, [("a", 1), ("a ", 1), ("A", 1), (None, 1)], schema))
+    batch = [("a", 2), ("a", 2), (None, 2)]
+    database.upsert("runs", small_frame(spark, batch, schema), "id")
+    assert_rows(database.read(spark, "runs"), [("a ", 1), ("A", 1), (None, 1), *batch])
+    with pytest.raises(Exception, match="does not exist"):
+        database.count(spark, "runs_staging")
