@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,16 +14,17 @@ from dealhouse.analytics.dashboard import REPORTS
 from dealhouse.entities import ENTITIES, OPPORTUNITY
 from dealhouse.functions.instants import day_of
 from dealhouse.models.catalog import LAYERS, stored_models
-from dealhouse.plans import history, restore
+from dealhouse.plans import feed, history, restore
 from dealhouse.plans.extraction import Extraction, ExtractionError
 from dealhouse.plans.refresh import MAIN_JOB, Outcome, Refresh
 from dealhouse.quality.suite import run_checks, tagged
-from dealhouse.session import build_session
+from dealhouse.session import build_session, concurrently
 from dealhouse.sources.archive import Archive
 from dealhouse.sources.database import URL_SETTING, Database
 from dealhouse.sources.fields import run_id_of
 from dealhouse.sources.pages import PageSource, read_page_files
 from dealhouse.storage.progress import markers, watermarks
+from dealhouse.storage.tables import FOLD_SHARE
 from dealhouse.storage.warehouse import Warehouse
 from dealhouse.streaming.inbox import STREAMS, Inbox
 from dealhouse.streaming.replay import catch_up
@@ -80,6 +82,22 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> bool:
     return result.outcome is not Outcome.FAILED
 
 
+def _merge(warehouse: Warehouse, args: Namespace) -> bool:
+    """Merge raw changes into current state, and publish what was inserted or updated."""
+    merge = partial(feed.merge_with_feed, warehouse, run_date=day_of(args.at))
+    concurrently(warehouse.spark, merge, ENTITIES)
+    return True
+
+
+def _fold(warehouse: Warehouse, _: Namespace) -> bool:
+    """Rewrite the raw and current-state tables with their recent rows worked in."""
+    for entity in ENTITIES:
+        for layer, name in ((Layer.RAW, entity.table), (Layer.INTERMEDIATE, entity.current_model)):
+            if (table := warehouse.table(layer, name)).exists():
+                table.fold()
+    return True
+
+
 def _check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run checks on the published models."""
     report = run_checks(warehouse.spark, stored_models(warehouse), args.at, tagged(*args.tags))
@@ -99,7 +117,8 @@ def _report(warehouse: Warehouse, args: Namespace) -> bool:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> bool:
     """Run a streaming job on the files that arrive in an inbox."""
-    job = STREAMS[args.name](Inbox(warehouse.spark, args.inbox), warehouse)
+    horizon = timedelta(days=args.horizon_days) if args.horizon_days else None
+    job = STREAMS[args.name](Inbox(warehouse.spark, args.inbox, horizon), warehouse)
     if args.every:
         job.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -155,7 +174,10 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         own.add_argument("warehouse", help="the folder of the warehouse")
         own.add_argument("--prefix", default="", help="the start of its namespaces' names")
-        own.add_argument("--buckets", type=int, default=0, help="buckets of current-state tables")
+        own.add_argument("--buckets", type=int, default=0, help="buckets of merged tables")
+        own.add_argument(
+            "--fold-share", type=float, default=FOLD_SHARE, help="inf leaves rewriting to fold"
+        )
         own.add_argument("--at", type=_moment, default=datetime.now(UTC), help="the run time")
         return own.add_argument
 
@@ -177,6 +199,8 @@ def _parser() -> ArgumentParser:
     option("--apply-deletes", action="store_true", help="remove deleted records when merging")
     option("--lookback-minutes", type=int, default=0, help="also merge rows that are this late")
 
+    command(_merge)
+    command(_fold)
     command(_check)("tags", nargs="*", help="severities, layers, models or names of checks")
 
     option = command(_report)
@@ -185,7 +209,8 @@ def _parser() -> ArgumentParser:
 
     option = command(_stream)
     option("name", choices=STREAMS)
-    option("inbox", help="a folder with a subfolder of Parquet files for each object")
+    option("inbox", help="a folder with a subfolder of Parquet files for each object, and pages")
+    option("--horizon-days", type=float, help="forget versions that were delivered so long ago")
     option("--every", help="keep running at an interval such as '5 minutes', instead of once")
 
     option = command(_export)
@@ -205,5 +230,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dealhouse").setLevel(logging.INFO)
-    warehouse = Warehouse(spark or build_session(), args.warehouse, args.prefix, args.buckets)
+    spark = spark or build_session()
+    warehouse = Warehouse(spark, args.warehouse, args.prefix, args.buckets, args.fold_share)
     return 0 if args.run(warehouse, args) else 1

@@ -14,6 +14,7 @@ from dealhouse.functions.instants import instant
 from dealhouse.models.staging import live, staging_columns
 from dealhouse.operators.increments import is_written_from
 from dealhouse.operators.sizes import spread_if_small
+from dealhouse.operators.skew import lookup, screened
 from dealhouse.operators.versions import latest_per_key
 
 
@@ -25,7 +26,7 @@ def candidates(raw: DataFrame, entity: Entity) -> DataFrame:
     that a query does not need anyway.
     """
     columns = [*staging_columns(entity), "xxhash64(systemmodstamp) AS tie_breaker"]
-    return spread_if_small(raw).selectExpr(*columns)
+    return (raw if raw.isStreaming else spread_if_small(raw)).selectExpr(*columns)
 
 
 def _by_clocks() -> list[Column]:
@@ -79,6 +80,17 @@ def changed_since(raw: DataFrame, bound: datetime | None) -> DataFrame:
     return raw.where(is_written_from("systemmodstamp", bound) & is_recent)
 
 
+def standing_changes(landed: DataFrame, bound: datetime | None) -> DataFrame:
+    """``changed_since`` of the raw table that the pulls would leave, without null ids.
+
+    Only the ids that have a row past the bound are searched for their last pull.
+    """
+    landed = landed.where("id IS NOT NULL")
+    touched = landed if bound is None else screened(landed, changed_since(landed, bound), ["id"])
+    last = touched.groupBy("id").agg(F.max("extracted_at").alias("extracted_at"))
+    return lookup(changed_since(landed, bound), last, last.columns, "left_semi")
+
+
 def rows_to_merge(raw: DataFrame, entity: Entity, with_deleted: bool = False) -> DataFrame:
     """The newest staged row of each id. Rows without one could never be replaced, and stay out."""
     rows = candidates(raw.where("id IS NOT NULL"), entity)

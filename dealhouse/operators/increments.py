@@ -66,9 +66,14 @@ def watermark_after(
     return max(candidates) if monotonic else candidates[0]
 
 
+def latest_change(rows: DataFrame, changed_at: str) -> datetime | None:
+    """The greatest change time of the rows, if they have any."""
+    return from_micros(rows.agg(F.unix_micros(F.max(changed_at))).first()[0])
+
+
 def merge_bound(target: DataFrame, changed_at: str, lookback: timedelta = timedelta(0)) -> datetime:
     """The first change time that a merge takes: the target's newest, less ``lookback``."""
-    newest = from_micros(target.agg(F.unix_micros(F.max(changed_at))).first()[0])
+    newest = latest_change(target, changed_at)
     return EARLIEST_CHANGE if newest is None else newest - lookback
 
 

@@ -21,25 +21,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return kept.select(batch.columns).unionByName(batch)
 
 
-def upsert_even(
-    target: DataFrame,
-    batch: DataFrame,
-    key: str,
-    buckets: int = 0,
-    replacing: DataFrame | None = None,
-) -> DataFrame:
-    """``upsert`` for sides in which no key is hot, such as those with one row per key.
-
-    ``replacing`` has the keys to remove, when these are more than the batch's. If the target is
-    stored in ``buckets`` by the key, the batch is brought to them and the target is not shuffled.
-    """
-    removed = (batch if replacing is None else replacing).select(key)
-    if buckets:
-        removed = removed.repartition(buckets, key).hint("shuffle_hash")
-        batch = batch.repartition(buckets, key)
-    return target.join(removed, key, "left_anti").select(batch.columns).unionByName(batch)
-
-
 class ColumnChanges(NamedTuple):
     """How the columns of a model differ from those of its stored table."""
 

@@ -23,6 +23,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
+def share_fits_broadcast(rows: DataFrame, share: float) -> bool:
+    """Whether a share of all that the rows are computed from is within that threshold."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).computeStats().sizeInBytes() for n in range(leaves.size()))
+    return share * sum(int(str(size)) for size in sizes) <= _broadcast_limit(rows)
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split, so that all cores help parse it."""
     size = estimated_bytes(rows)

@@ -31,21 +31,21 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], tolerated: int = 0) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float | None = None) -> dict[int, int]:
     """The ``key_hash`` of every hot key, with the number of pieces to split it into.
 
-    A key is hot if it would fill a quarter of an average shuffle partition by itself, and has more
-    than ``tolerated`` rows. So however large the table, there are fewer than four hot keys and
-    twenty pieces per partition. The counts are estimates, and only decide how work is spread: a
-    key that is missed or named wrongly is still processed whole.
+    A key is hot if it has more than a ``share`` of the rows, by default a quarter of an average
+    shuffle partition. So however large the table, there are fewer than four hot keys and twenty
+    pieces per partition. The counts are estimates, and only decide how work is spread: a key that
+    is missed or named wrongly is still processed whole.
     """
     spark = rows.sparkSession
-    least = max(int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), tolerated)
+    share = share or _HOT_SHARE_OF_PARTITION / shuffle_partitions(spark)
+    least = int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least)
     sample = rows.select(key_hash(keys).alias("hash")).sample(fraction, seed=0)
     counts = sample.groupBy("hash").count()
-    average = counts.agg(F.sum("count")).scalar() / shuffle_partitions(spark)
-    threshold = F.greatest(F.lit(least * fraction), average * _HOT_SHARE_OF_PARTITION)
+    threshold = F.greatest(F.lit(least * fraction), counts.agg(F.sum("count")).scalar() * share)
     hot = counts.select("hash", (F.col("count") / threshold).alias("heat")).where("heat > 1")
     return {hashed: math.ceil(_PIECES_PER_HOT_ROWS * heat) for hashed, heat in hot.collect()}
 

@@ -93,13 +93,12 @@ class Extraction:
         An object that fails keeps its watermark and does not stop the others; ``ExtractionError``
         is raised once they have finished.
         """
-        progress = watermarks(self.warehouse)
         failures: dict[Entity, Exception] = {}
 
         def extract(entity: Entity) -> Load | None:
             try:
                 load = self.write_data(entity)
-                progress.put(entity.source_object, load.new_watermark, self.run_time)
+                self.store_watermark(load)
             except Exception as error:
                 log.exception("%s was not loaded", entity.source_object)
                 failures[entity] = error
@@ -147,6 +146,10 @@ class Extraction:
             new_watermark=watermark_after(newest, watermark, self.run_time, self.monotonic),
         )
 
+    def store_watermark(self, load: Load) -> None:
+        """The second half of an object's load. It leaves the other objects' watermarks alone."""
+        watermarks(self.warehouse).put(load.entity.source_object, load.new_watermark, self.run_time)
+
     def _set_aside(self, entity: Entity, pulled: DataFrame) -> None:
         day = day_of(self.run_time)
         pages = pulled.where("unreadable_page IS NOT NULL").select(

@@ -1,20 +1,20 @@
-"""Merging batches into stored tables. Every merge is one atomic write and is safe to repeat."""
+"""Merging batches into stored tables. A merge writes its batch, is atomic and is safe to repeat."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.entities import Entity
+from dealhouse.functions.instants import instant
 from dealhouse.models.current import as_state, changed_since, newest_staged, rows_to_merge
 from dealhouse.models.staging import live, stage
-from dealhouse.operators.increments import merge_bound
-from dealhouse.operators.merge import align_columns, column_changes, upsert, upsert_even
-from dealhouse.operators.skew import hot_keys
+from dealhouse.operators.increments import latest_change, merge_bound
+from dealhouse.operators.merge import align_columns, column_changes, upsert
 from dealhouse.storage.scratch import held
 from dealhouse.storage.tables import DailyTable, Table
 from dealhouse.storage.warehouse import Layer, Warehouse
@@ -22,39 +22,40 @@ from dealhouse.storage.warehouse import Layer, Warehouse
 log = logging.getLogger(__name__)
 
 
-def _stored_as(table: Table, batch: DataFrame, sync_columns: bool = True) -> DataFrame:
-    """The stored rows in the shape of the batch."""
-    stored = table.read()
-    changes = column_changes(stored, batch)
-    if not any(changes):
-        return stored
-    if not sync_columns:
-        raise ValueError(f"the batch does not fit {table.name}: {changes}")
-    log.warning("%s changes shape: %s", table.name, changes)
-    return align_columns(stored, batch)
+def merge_by_key(
+    table: Table,
+    batch: DataFrame,
+    key: str,
+    removed: DataFrame | None = None,
+    sync_columns: bool = True,
+) -> DataFrame:
+    """``Table.merge``, after giving the table the batch's columns or, without leave, refusing."""
+    if table.exists() and any(changes := column_changes(table.read(), batch)):
+        if not sync_columns:
+            raise ValueError(f"the batch does not fit {table.name}: {changes}")
+        log.warning("%s changes shape: %s", table.name, changes)
+        table.replace(align_columns(table.read(), batch), key)
+    return table.merge(batch, key, removed)
 
 
 def upsert_raw(table: Table, batch: DataFrame, sync_columns: bool = False) -> DataFrame:
     """Let a pulled batch replace the raw rows of its ids, and return the new table.
 
     A batch with other columns is refused unless ``sync_columns``, because a column dropped from a
-    raw table cannot be rebuilt. Raw ids need not be unique, so in a warehouse with buckets the
-    table is bucketed only while no id would fill a bucket by itself.
+    raw table cannot be rebuilt.
     """
-    stored = _stored_as(table, batch, sync_columns) if table.exists() else None
-    if buckets := table.warehouse.buckets:
-        rows = batch if stored is None else stored.unionByName(batch)
-        if not hot_keys(rows, ["id"], tolerated=rows.count() // buckets):
-            merged = batch if stored is None else upsert_even(stored, batch, "id", buckets)
-            return table.replace(merged, bucket_by="id")
-    return table.replace(batch if stored is None else upsert(stored, batch, ["id"]))
+    return merge_by_key(table, batch, "id", sync_columns=sync_columns)
 
 
-def merge_by_key(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """Let a batch with one row per key replace or add rows; the table takes on its columns."""
-    if table.exists():
-        batch = upsert_even(_stored_as(table, batch), batch, key, table.warehouse.buckets)
-    return table.replace(batch, key)
+def resume_at(table: Table, lookback: timedelta = timedelta(0)) -> datetime | None:
+    """The first change time that a merge into a current-state table takes; None if unbuilt."""
+    if not table.exists():
+        return None
+    rows = table.read()
+    # The rows of the last merge give a floor that lets the scan skip nearly all older ones.
+    if (recent := table.recent()) and (floor := latest_change(recent, "systemmodstamp")):
+        rows = rows.where(F.col("systemmodstamp") >= instant(floor))
+    return merge_bound(rows, "systemmodstamp", lookback)
 
 
 def merge_current_state(
@@ -63,23 +64,20 @@ def merge_current_state(
     entity: Entity,
     lookback: timedelta = timedelta(0),
     apply_deletes: bool = False,
+    since: Callable[[DataFrame, datetime | None], DataFrame] = changed_since,
 ) -> DataFrame:
     """Bring a current-state table up to date with the raw rows changed since its newest change.
 
     A row that arrives more than ``lookback`` behind the table is missed until the next full build.
-    A deletion leaves the record's last live row in place, unless ``apply_deletes``.
+    A deletion leaves the record's last live row in place, unless ``apply_deletes``. To merge
+    straight from a log of pulls instead of a raw table, pass ``standing_changes`` as ``since``.
     """
-    bound = merge_bound(table.read(), "systemmodstamp", lookback) if table.exists() else None
-    changed = rows_to_merge(changed_since(raw, bound), entity, with_deleted=apply_deletes)
-    if bound is None:
-        return table.replace(as_state(live(changed), entity), entity.key)
-    # Once written, the batch has a known size, and if it is small the table is not shuffled.
+    changed = rows_to_merge(since(raw, resume_at(table, lookback)), entity, apply_deletes)
+    if not apply_deletes:
+        return merge_by_key(table, as_state(changed, entity), entity.key)
     with held(changed.select(*entity.state_columns, "is_deleted")) as (batch, _):
         rows = as_state(live(batch), entity)
-        merged = upsert_even(
-            _stored_as(table, rows), rows, entity.key, table.warehouse.buckets, replacing=batch
-        )
-        return table.replace(merged, entity.key)
+        return merge_by_key(table, rows, entity.key, removed=batch.where("is_deleted"))
 
 
 def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
@@ -89,16 +87,11 @@ def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) ->
     old version from bringing it back. The view ``live_<table>`` hides the tombstones.
     """
     table = warehouse.table(Layer.INTERMEDIATE, f"latest_{entity.table}")
-    batch = stage(raw.where("id IS NOT NULL"), entity).select(*entity.state_columns, "is_deleted")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_staged(rows, entity.key, among_ties=[F.desc_nulls_last("is_deleted")])
-
+    rows = stage(raw.where("id IS NOT NULL"), entity).select(*entity.state_columns, "is_deleted")
     if table.exists():
-        if warehouse.buckets:
-            batch = newest(batch).repartition(warehouse.buckets, entity.key)
-        batch = _stored_as(table, batch).unionByName(batch)
-    table.replace(newest(batch), entity.key)
+        rows = rows.unionByName(align_columns(table.matching(rows, entity.key), rows))
+    newest = newest_staged(rows, entity.key, among_ties=[F.desc_nulls_last("is_deleted")])
+    merge_by_key(table, newest, entity.key)
     return warehouse.publish_view(
         Layer.INTERMEDIATE,
         f"live_{entity.table}",

@@ -5,7 +5,9 @@ They show what a load, a refresh or a recovery would do, without touching a live
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
@@ -15,18 +17,21 @@ from pyspark.sql import functions as F
 from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.instants import day_of, instant
 from dealhouse.models.catalog import DIMENSION, FACT, LAYERS, history_table, stored_models
-from dealhouse.models.current import current_standing_rows, current_state
+from dealhouse.models.current import current_standing_rows, current_state, standing_changes
 from dealhouse.models.marts import MART_CLOCKS
 from dealhouse.models.staging import deliveries
 from dealhouse.operators.increments import has_advanced, newest_load
-from dealhouse.plans import history, merges, restore
+from dealhouse.plans import feed, history, merges, restore
+from dealhouse.plans.database_load import WATERMARK_TABLE, DatabaseLoad
 from dealhouse.plans.extraction import Extraction, summarize
 from dealhouse.plans.refresh import MAIN_JOB, Refresh, load_and_rebuild
 from dealhouse.quality.audits import watermark_trail
 from dealhouse.session import concurrently, small_frame, union_all
 from dealhouse.sources.archive import AS_OF, RUN_TIMES, Archive
+from dealhouse.sources.database import Database
 from dealhouse.sources.fields import run_id_of
 from dealhouse.storage.progress import markers, watermarks
+from dealhouse.storage.scratch import materialize
 from dealhouse.storage.warehouse import Layer, Warehouse
 
 
@@ -93,6 +98,33 @@ def extract_restart(spark: SparkSession, folder: str, run_time: datetime = AS_OF
     return raw.select("id", "systemmodstamp", "stagename", "amount", "extracted_at")
 
 
+def jdbc_staged_load(
+    spark: SparkSession, folder: str, database: Database | None = None, run_time: datetime = AS_OF
+) -> DataFrame:
+    """Rehearse a load of deals into a database that fails after its removals, and its retry.
+
+    Returns the database's raw rows and watermark after each ``attempt``. Its tables
+    ``raw_opportunities`` and ``extract_watermarks`` are first replaced by those of the archive.
+    """
+    archive, database = Archive(spark, folder), database or Database.of_session(spark)
+    job = DatabaseLoad(spark, archive.source(), database, OPPORTUNITY)
+    database.replace(job.table, archive.standing(OPPORTUNITY))
+    database.replace(WATERMARK_TABLE, archive.table("extract_watermarks"))
+
+    def stored(attempt: int) -> DataFrame:
+        rows = database.read(spark, job.table).withColumn("watermark", instant(job.watermark()))
+        return materialize(rows.select(F.lit(attempt).alias("attempt"), "*"))
+
+    def interrupt(_: int) -> None:
+        raise InterruptedError
+
+    with suppress(InterruptedError):
+        job.run(run_time, run_id_of(run_time), on_removal=interrupt)
+    after_failure = stored(1)
+    job.run(run_time, run_id_of(run_time))
+    return after_failure.union(stored(2))
+
+
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Start the raw deal table from the first pull, and apply the backlog of all later ones."""
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
@@ -155,10 +187,34 @@ def incremental_opportunities(
     archive = Archive(spark, folder)
     table = Warehouse.sandbox(spark).table(Layer.INTERMEDIATE, OPPORTUNITY.current_model)
     for run_time in run_times:
-        merges.merge_current_state(table, archive.standing(OPPORTUNITY, end=run_time), OPPORTUNITY)
+        pulled = archive.landed(OPPORTUNITY, end=run_time)
+        merges.merge_current_state(table, pulled, OPPORTUNITY, since=standing_changes)
     return table.read()
 
 
+def merge_change_feed(
+    spark: SparkSession,
+    folder: str,
+    built_at: datetime = AS_OF - timedelta(days=3),
+    days: int = 3,
+) -> DataFrame:
+    """Build raw and current-state tables, merge daily, and list what each run inserted or updated.
+
+    No run folds a table, so each writes only its batch, and each knows only what is in storage.
+    """
+    archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark, fold_share=math.inf)
+    run_times = [built_at + timedelta(days=day) for day in range(days + 1)]
+
+    def keep_up(entity: Entity) -> DataFrame:
+        for previous, run_time in pairwise([None, *run_times]):
+            stored = warehouse.reopened()
+            restore.apply_pulls(archive, stored, [entity], previous, run_time)
+            feed.merge_with_feed(stored, entity, day_of(run_time))
+        return feed.read_feed(warehouse, entity)
+
+    return union_all(concurrently(spark, keep_up, ENTITIES))
+
+
 def incremental_merge(
     spark: SparkSession, folder: str, built_at: datetime = RUN_TIMES[0]
 ) -> DataFrame:
@@ -229,21 +285,63 @@ def refresh_warehouse(
     )
 
 
+def interleaved_schedules(
+    spark: SparkSession, folder: str, midnight: datetime = AS_OF
+) -> DataFrame:
+    """Load each object as a job of its own between hourly refreshes, and show what each one leaves.
+
+    Accounts load before the first refresh. Contacts and deals load just after it and overlap: both
+    read their watermarks before either stores one. The jobs share only what is in storage.
+    """
+    archive = Archive(spark, folder)
+    warehouse = _ready_to_extract(archive)
+    minutes = {ACCOUNT: 55, CONTACT: 61, OPPORTUNITY: 62}
+    jobs = {
+        entity: _extraction(archive, warehouse.reopened(), midnight + timedelta(minutes=minute))
+        for entity, minute in minutes.items()
+    }
+
+    def describe(entity: Entity) -> tuple:
+        current = warehouse.table(Layer.INTERMEDIATE, entity.current_model)
+        is_fresh = F.col("extracted_at") == instant(jobs[entity].run_time)
+        counts = (0, 0)
+        if current.exists():
+            counts = current.read().agg(F.count("*"), F.count_if(is_fresh)).first()
+        raw_rows = warehouse.table(Layer.RAW, entity.table).row_count()
+        return watermarks(warehouse).get(entity.source_object), raw_rows, *counts
+
+    rows = []
+    for hour, due in enumerate([[ACCOUNT], [CONTACT, OPPORTUNITY], []], start=1):
+        loads = concurrently(spark, lambda entity: jobs[entity].write_data(entity), due)
+        concurrently(spark, lambda load: jobs[load.entity].store_watermark(load), loads)
+        run_time = midnight + timedelta(hours=hour)
+        result = Refresh(warehouse.reopened(), run_time, enforce=False).run()
+        for entity, figures in zip(ENTITIES, concurrently(spark, describe, ENTITIES)):
+            rows.append((hour, entity.source_object, result.outcome, result.marker, *figures))
+    return small_frame(
+        spark,
+        rows,
+        "run_no int, sf_object string, outcome string, marker timestamp, watermark timestamp,"
+        " raw_rows bigint, current_rows bigint, fresh_rows bigint",
+    )
+
+
 def refresh_restart(
     spark: SparkSession, folder: str, first: datetime = RUN_TIMES[0], second: datetime = AS_OF
 ) -> DataFrame:
     """Rehearse a refresh that dies before its marts, its restart, and a rerun without a marker.
 
-    Returns the history afterwards. Checks only report, and each run knows only what is in storage.
+    Returns the history afterwards. Rows without an id are left out, checks only report, and each
+    run knows only what is in storage.
     """
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
 
     def refresh(run_time: datetime) -> Refresh:
         return Refresh(warehouse.reopened(), run_time, enforce=False)
 
-    restore.apply_pulls(archive, warehouse, end=first)
+    restore.apply_pulls(archive, warehouse, end=first, with_null_ids=False)
     refresh(first).run()
-    restore.apply_pulls(archive, warehouse, start=first, end=second)
+    restore.apply_pulls(archive, warehouse, start=first, end=second, with_null_ids=False)
     refresh(second).run(last_layer=Layer.INTERMEDIATE)
     refresh(second).run()
     markers(warehouse).clear(MAIN_JOB)

@@ -17,26 +17,18 @@ from pyspark.sql import functions as F
 
 from dealhouse.entities import ACCOUNT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.functions.instants import day_of, from_micros, instant
-from dealhouse.models.catalog import (
-    DIMENSION,
-    FACT,
-    HISTORY,
-    LAYERS,
-    Models,
-    publish_staging,
-    stored_models,
-)
+from dealhouse.models.catalog import DIMENSION, FACT, LAYERS, publish_staging, stored_models
 from dealhouse.models.current import current_state
 from dealhouse.models.marts import account_dimension, opportunity_fact
-from dealhouse.operators.increments import has_advanced, newest_load
+from dealhouse.operators.increments import newest_load
 from dealhouse.plans.extraction import Extraction, Load
 from dealhouse.plans.history import add_snapshot
 from dealhouse.plans.merges import merge_current_state, merge_day
 from dealhouse.plans.screening import screen
 from dealhouse.quality.suite import Report, run_checks, tagged
-from dealhouse.session import concurrently
+from dealhouse.session import concurrently, union_all
 from dealhouse.sources.fields import Source
-from dealhouse.storage.progress import markers
+from dealhouse.storage.progress import markers, object_markers
 from dealhouse.storage.tables import DailyTable
 from dealhouse.storage.warehouse import Layer, Warehouse
 
@@ -107,14 +99,15 @@ class Refresh:
         progress = markers(self.warehouse)
         progress.create_if_missing()
         marker = progress.get(self.job)
-        latest, advanced = self._gate(relations, marker)
+        loads = self._newest_loads(relations)
+        latest = max(filter(None, loads.values()), default=None)
         report = Report({})
-        if not (advanced or force):
+        if not (force or self._has_news(loads, marker)):
             log.info("%s: nothing loaded since %s", self.job, marker)
             return RefreshResult(Outcome.SKIPPED, marker, report)
 
         for layer in self._build_layers(relations):
-            models = self._models_to_check(marker)
+            models = cache(stored_models(self.warehouse))
             report |= run_checks(self.warehouse.spark, models, self.run_time, tagged(layer))
             failed = self.enforce and not report.passed
             if failed or layer is last_layer:
@@ -125,6 +118,7 @@ class Refresh:
         if layer is not Layer.MARTS:
             return RefreshResult(Outcome.STOPPED, marker, report)
         if latest is not None:
+            object_markers(self.warehouse).put_all(loads, self.run_time)
             progress.put(self.job, latest, self.run_time)
         return RefreshResult(Outcome.SUCCEEDED, latest or marker, report)
 
@@ -173,13 +167,29 @@ class Refresh:
         )
         add_snapshot(self.warehouse, fact, day_of(self.run_time))
 
-    def _gate(
-        self, relations: Mapping[Entity, str], marker: datetime | None
-    ) -> tuple[datetime | None, bool]:
-        latest = F.col("latest_raw_marker")
-        loads = newest_load(map(self.warehouse.spark.table, relations.values()))
-        row = loads.select(F.unix_micros(latest), has_advanced(latest, instant(marker))).first()
-        return from_micros(row[0]), row[1]
+    def _newest_loads(self, relations: Mapping[Entity, str]) -> dict[str, datetime | None]:
+        """The last load time of each object, under its name in ``object_markers``."""
+        loads = union_all(
+            newest_load([self.warehouse.spark.table(relation)]).select(
+                F.lit(f"{self.job}/{entity.source_object}").alias("name"),
+                F.unix_micros("latest_raw_marker"),
+            )
+            for entity, relation in relations.items()
+        )
+        return {name: from_micros(micros) for name, micros in loads.collect()}
+
+    def _has_news(self, loads: Mapping[str, datetime | None], marker: datetime | None) -> bool:
+        """Whether any object has a load that the job has not processed.
+
+        One marker is not enough to tell: an object that finishes loading after a refresh may carry
+        the same load time as one that finished before it, or an earlier one.
+        """
+        seen = object_markers(self.warehouse).get_all(loads) if marker else {}
+        return any(
+            loaded and (processed is None or loaded > processed)
+            for name, loaded in loads.items()
+            for processed in (marker, seen.get(name, marker))
+        )
 
     def _record(self, report: Report) -> None:
         day = day_of(self.run_time)
@@ -188,22 +198,10 @@ class Refresh:
         keys = [*run, "model", "check_name", "column_name"]
         merge_day(check_results_table(self.warehouse), day, rows.coalesce(1), keys)
 
-    def _models_to_check(self, marker: datetime | None) -> Models:
-        """The stored models; in an incremental run, without the history that was checked before."""
-        stored = cache(stored_models(self.warehouse))
-        if self.full or marker is None:
-            return stored
-        unchecked = F.col("snapshot_date") >= day_of(min(marker, self.run_time))
-        return lambda name: stored(name).where(unchecked) if name == HISTORY else stored(name)
-
 
 def load_and_rebuild(
     source: Source, warehouse: Warehouse, run_time: datetime, run_id: str, enforce: bool = True
 ) -> tuple[list[Load], RefreshResult]:
-    """The whole flow: extract all objects, then rebuild and check every model.
-
-    All loads finish before the marker is read. Loads of one run share a load time, so a refresh
-    that started between two of them would make the next one overlook the second.
-    """
+    """The whole flow: extract all objects, then rebuild and check every model."""
     loads = Extraction(source, warehouse, run_time, run_id).run()
     return loads, Refresh(warehouse, run_time, full=True, enforce=enforce).run(force=True)

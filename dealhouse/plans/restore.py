@@ -20,15 +20,18 @@ def apply_pulls(
     entities: Sequence[Entity] = ENTITIES,
     start: datetime | None = None,
     end: datetime | None = None,
+    with_null_ids: bool = True,
 ) -> None:
     """Upsert the pulls from ``start`` up to ``end`` into the raw tables.
 
     A backlog is first reduced to the rows that would stand after its last pull, so each table is
-    written once, however many pulls there are.
+    merged into once, however many pulls there are.
     """
 
     def apply(entity: Entity) -> None:
-        upsert_raw(warehouse.table(Layer.RAW, entity.table), archive.standing(entity, start, end))
+        rows = archive.standing(entity, start, end)
+        batch = rows if with_null_ids else rows.where("id IS NOT NULL")
+        upsert_raw(warehouse.table(Layer.RAW, entity.table), batch)
 
     concurrently(warehouse.spark, apply, entities)
 

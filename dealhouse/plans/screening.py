@@ -29,7 +29,7 @@ def screen(warehouse: Warehouse) -> dict[Entity, str]:
     """
 
     def split(entity: Entity, rules: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        raw = warehouse.table(Layer.RAW, entity.table).read()
+        raw = warehouse.table(Layer.RAW, entity.table).placed()
         screened = warehouse.table(Layer.QUARANTINE, f"screened_{entity.table}")
         with held(survivors(raw)) as (kept, _):
             rows = screened.replace(rules(raw, kept))

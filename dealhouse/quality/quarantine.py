@@ -1,4 +1,7 @@
-"""Telling the raw rows that would fail an error check from those that can be built on."""
+"""Telling the raw rows that would fail an error check from those that can be built on.
+
+Raw rows come from ``Table.placed``, so that exactly one of several copies can be kept.
+"""
 
 from __future__ import annotations
 
@@ -16,13 +19,11 @@ def _is_live() -> Column:
 
 
 def _with_rank(raw: DataFrame) -> DataFrame:
-    # A row's place in its file tells exact copies apart, and is the same in every scan.
     rank = F.struct(
         _is_live().alias("live"),
         INSTANT("systemmodstamp").alias("changed_at"),
         F.xxhash64("systemmodstamp").alias("spelling"),
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row"),
+        "place",
     )
     return raw.withColumn("rank", rank)
 
@@ -42,7 +43,7 @@ def _with_reason(raw: DataFrame, rows: DataFrame, **faults_of_live_rows: Column)
     reason = F.when(F.col("id").isNull(), "null_id").when(F.expr("rank <> survivor"), "repeated_id")
     for name, fault in faults_of_live_rows.items():
         reason = reason.when(_is_live() & fault, name)
-    return rows.select(*raw.columns, reason.alias(REASON))
+    return rows.select(*raw.columns, reason.alias(REASON)).drop("place")
 
 
 def screen_contacts(raw: DataFrame, kept: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def read_text(self, path: str) -> str | None:
         """The content of a small file, or None if it does not exist."""
         system, located = self._locate(path)
@@ -50,7 +56,7 @@ class Files:
         self.write_bytes(path, text.encode())
 
     def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all, or raise ``FileExistsError``."""
         draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located, False)
@@ -58,7 +64,14 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)
+        if system.getUri().getScheme() != "file":
+            self.move(draft, path)
+            return
+        # A local rename would replace a file that another process has just made. A link does not.
+        try:
+            os.link(located.toUri().getPath(), self._path(path).toUri().getPath())
+        finally:
+            system.delete(located, False)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder, unless it exists."""

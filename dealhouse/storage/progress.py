@@ -1,11 +1,15 @@
-"""The small state tables in which jobs remember how far they got."""
+"""The small state tables in which jobs remember how far they got.
+
+Jobs may write them at the same time, also from separate processes, and never undo each other's
+rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.instants import from_micros
@@ -33,27 +37,36 @@ class Progress:
 
     def get(self, name: str) -> datetime | None:
         """The stored instant, or None if there is none."""
+        return self.get_all([name]).get(name)
+
+    def get_all(self, names: Collection[str]) -> dict[str, datetime | None]:
+        """The instants of those names that have a row."""
         if not self.table.exists():
-            return None
+            return {}
         with self.table.lock:
-            own = self.table.read().where(F.col(self.name_column) == name)
-            row = own.select(F.unix_micros(self.instant_column)).first()
-        return from_micros(row[0]) if row else None
+            own = self.table.read().where(F.col(self.name_column).isin(*names))
+            rows = own.select(self.name_column, F.unix_micros(self.instant_column)).collect()
+        return {name: from_micros(micros) for name, micros in rows}
 
     def put(self, name: str, reached: datetime, updated_at: datetime) -> None:
         """Store an instant in place of the earlier one."""
-        row = small_frame(self.table.warehouse.spark, [(name, reached, updated_at)], self.schema)
-        with self.table.lock:
-            self.table.replace(self._others(name).unionByName(row).coalesce(1))
+        self.put_all({name: reached}, updated_at)
+
+    def put_all(self, reached: Mapping[str, datetime | None], updated_at: datetime) -> None:
+        """Store the instants of several names at once."""
+        self._replace(reached, [(*entry, updated_at) for entry in reached.items()])
 
     def clear(self, name: str) -> None:
         """Forget the instant, which makes the next run start over."""
-        with self.table.lock:
-            self.table.replace(self._others(name))
+        self._replace([name], [])
 
-    def _others(self, name: str) -> DataFrame:
-        self.create_if_missing()
-        return self.table.read().where(F.col(self.name_column) != name)
+    def _replace(self, names: Collection[str], rows: list[tuple]) -> None:
+        own = small_frame(self.table.warehouse.spark, rows, self.schema)
+        is_other = ~F.col(self.name_column).isin(*names)
+        with self.table.lock:
+            self.table.update(
+                self.schema, lambda old: old.where(is_other).unionByName(own).coalesce(1)
+            )
 
 
 def watermarks(warehouse: Warehouse) -> Progress:
@@ -65,3 +78,8 @@ def watermarks(warehouse: Warehouse) -> Progress:
 def markers(warehouse: Warehouse) -> Progress:
     """For each refresh job, the newest load time that it has processed."""
     return Progress(warehouse.table(Layer.RAW, "transform_markers"), "job_name", "last_raw_marker")
+
+
+def object_markers(warehouse: Warehouse) -> Progress:
+    """The same for each job and object, named ``<job>/<object>``; null if it had no rows."""
+    return Progress(warehouse.table(Layer.RAW, "object_markers"), "job_object", "last_raw_marker")

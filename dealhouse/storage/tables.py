@@ -5,37 +5,54 @@ every write goes to a new folder, and only when it is complete is the table poin
 see the old rows or the new ones, never a mixture, and a job that dies mid-write changes nothing.
 
 The pointer is also saved as a small file beside the data, so that a warehouse can be reopened from
-its folder alone when the catalog does not outlive the session. A table has one writer at a time.
+its folder alone when the catalog does not outlive the session. A table has one writer at a time,
+unless all of them use ``Table.update``.
 """
 
 from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import date
+from hashlib import sha256
 from threading import RLock
 from typing import TYPE_CHECKING
 from uuid import uuid4
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealhouse.functions.sql_text import literal, quoted
-from dealhouse.session import small_frame
+from dealhouse.operators.sizes import share_fits_broadcast
+from dealhouse.operators.skew import hot_keys, screened
+from dealhouse.session import shuffle_partitions, small_frame
 
 if TYPE_CHECKING:
     from dealhouse.storage.warehouse import Layer, Warehouse
 
+# Changes are folded into what they override once they exceed this share of its size.
+FOLD_SHARE = 0.1
+
+# The objects of one table share a lock, because they share its entry in the catalog.
+_LOCKS: WeakValueDictionary[str, RLock] = WeakValueDictionary()
+
 
 @dataclass(frozen=True)
 class _Pointer:
-    """What a table consists of: a folder for each day, or one under the empty name."""
+    """What a table consists of: a folder for each day, or one under the empty name.
+
+    That one may be followed by folders of changes, each overriding all before it by ``key``.
+    """
 
     number: int
     columns: str
     folders: dict[str, str]
     layout: str
+    key: str = ""
 
     def to_text(self, home: str) -> str:
         """JSON with the folders relative to ``home``, so that a warehouse can be moved."""
@@ -65,7 +82,7 @@ class Published(ABC):
         self.folder = f"{warehouse.root}/{layer}/{name}"
         self._spark = warehouse.spark
         self._files = warehouse.files
-        self.lock = RLock()
+        self.lock = _LOCKS.setdefault(self.folder, RLock())
         self._pointer: _Pointer | None = None
         self._superseded: set[str] = set()
 
@@ -88,6 +105,10 @@ class Published(ABC):
         """The number of rows, 0 if the table has not been built."""
         return self.read().count() if self.exists() else 0
 
+    def stored_bytes(self) -> int:
+        """The size of the files that the table consists of."""
+        return sum(map(self._files.size, self._pointer.folders.values())) if self.exists() else 0
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded or abandoned writes."""
         pointer = self._stored_pointer()
@@ -125,14 +146,22 @@ class Published(ABC):
                 self._pointer = stored
             return stored
 
-    def _publish(self, columns: str, folders: dict[str, str], layout: str = "") -> None:
+    def _publish(
+        self,
+        columns: str,
+        folders: dict[str, str],
+        layout: str = "",
+        key: str = "",
+        after: int | None = None,
+    ) -> None:
+        """Store the next pointer; with ``after``, only if that is still the table's version."""
         with self.lock:
             old = self._current()
-            new = _Pointer(old.number + 1 if old else 1, columns, folders, layout)
+            number = (old.number if old else 0) if after is None else after
+            new = _Pointer(number + 1, columns, folders, layout, key)
             self._files.write_text(self._pointer_path(new.number), new.to_text(self.folder))
-            if old and (old.columns, old.layout) == (columns, layout):
-                self._repoint(old.folders, folders)
-                self._alter(f"SET {self._properties(new)}")
+            if old and (old.columns, old.layout, old.key) == (columns, layout, key):
+                self._repoint(old.folders, new)
             else:
                 self._register(new)
             self._pointer = new
@@ -152,7 +181,8 @@ class Published(ABC):
                 return
             if not registered.startswith(f"{self.folder}/"):
                 raise ValueError(f"{self.name} is not a table of this warehouse; set a prefix")
-            self._spark.sql(f"DROP TABLE {self.name}")
+            is_view = self._spark.catalog.getTable(self.name).tableType == "VIEW"
+            self._spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.name}")
         self._create(pointer)
 
     def _properties(self, pointer: _Pointer | None) -> str:
@@ -167,53 +197,200 @@ class Published(ABC):
         """Create the catalog entry."""
 
     @abstractmethod
-    def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
-        """Move the catalog entry from the old folders to the new ones."""
+    def _repoint(self, old: dict[str, str], pointer: _Pointer) -> None:
+        """Move the catalog entry from the old folders to those of the pointer."""
 
 
 class Table(Published):
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole, or merged into by a key.
+
+    Rewriting a large table would cost far more than a small batch. So a merge writes only its
+    batch, and the table's name becomes a view in which these recent rows override the settled ones.
+    Recent rows are folded into older ones when they exceed the warehouse's ``fold_share`` of them.
+    That keeps the parts few and the writing in proportion to the changes, and never alters a row.
+    """
 
     def replace(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its content, and read them back.
 
-        ``bucket_by`` is a column without hot values, to be used if the warehouse has buckets.
+        ``bucket_by`` is the key that the table will be merged by.
         """
-        folder = self._files.new_folder(self.folder)
-        layout = ""
-        if bucket_by and (buckets := self.warehouse.buckets):
-            layout = f"CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS"
-            # Spark writes buckets only through the catalog. The draft is an external table, so
-            # dropping it leaves the files.
-            draft = f"{self.name}_{uuid4().hex}"
-            self.warehouse.create_namespaces(self.layer)
-            writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by)
-            writer.saveAsTable(draft, format="parquet", path=folder)
-            self._spark.sql(f"DROP TABLE {draft}")
-        else:
-            rows.write.parquet(folder)
-        self._publish(_columns(rows), {"": folder}, layout)
+        buckets = self._buckets(rows, bucket_by)
+        layout = f"CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS" if buckets else ""
+        folder = self._write(rows, bucket_by, buckets)
+        # A name that has become a view stays one, so that its readers never find it missing.
+        is_view = bucket_by and self.exists() and self._pointer.key
+        self._publish(_columns(rows), {"": folder}, layout, bucket_by if is_view else "")
         return self.read()
 
+    def merge(self, batch: DataFrame, key: str, removed: DataFrame | None = None) -> DataFrame:
+        """In one step, remove the rows whose key is in ``batch`` or ``removed``, and add the batch.
+
+        The batch has the table's columns and any number of rows per key. Null matches nothing.
+        """
+        if not self.exists():
+            return self.replace(batch, key)
+        changes = batch.select(*map(quoted, self.read().columns), F.lit(False).alias("_removed"))
+        if removed is not None:
+            marks = removed.select(key, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        self._add_part(list(self._pointer.folders.values()), changes, key)
+
+        folders = list(self._pointer.folders.values())
+        sizes = list(map(self._files.size, folders))
+        first = len(folders) - 1
+        while first and sum(sizes[first:]) > self.warehouse.fold_share * sizes[first - 1]:
+            first -= 1
+        if not first:
+            return self.fold()
+        if len(folders[first:]) > 1:
+            recent = [f"SELECT * FROM {self._part(folder)}" for folder in folders[first:]]
+            self._add_part(folders[:first], self._spark.sql(_overlaid(recent, self._pointer)), key)
+        return self.read()
+
+    def fold(self) -> DataFrame:
+        """Rewrite the table with its recent rows worked in, if it has any."""
+        rows = self.read()
+        return self.replace(rows, self._pointer.key) if len(self._pointer.folders) > 1 else rows
+
+    def recent(self) -> DataFrame | None:
+        """The rows that were merged in last, unless they have been folded into the settled ones."""
+        *older, newest = self._current().folders.values()
+        if not older:
+            return None
+        return self._spark.table(self._part(newest)).where("NOT _removed").drop("_removed")
+
+    def placed(self) -> DataFrame:
+        """The rows with their ``place`` in the files, which tells copies apart in every scan."""
+        place = "struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index) AS place"
+        rows = self.read()
+        if not self._pointer.key:
+            return rows.selectExpr("*", place)
+        return self._spark.sql(self._view(self._pointer, place))
+
+    def matching(self, batch: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose key is in the batch, found without shuffling the others."""
+        return screened(self.read(), batch, [key]).join(batch.select(key), key, "left_semi")
+
+    def update(self, schema: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a small table by ``change`` of its rows, again if another job came in between."""
+        while True:
+            seen = self._stored_pointer()
+            if seen is None:
+                rows = change(small_frame(self._spark, [], schema))
+            else:
+                rows = change(self._spark.read.schema(seen.columns).parquet(seen.folders[""]))
+            with suppress(FileExistsError):
+                folders = {"": self._write(rows)}
+                return self._publish(_columns(rows), folders, after=seen.number if seen else 0)
+
     def create_if_missing(self, schema: str) -> None:
-        """Publish the table without rows, unless it exists."""
-        with self.lock:
+        """Publish the table without rows, unless it exists or another job makes it meanwhile."""
+        with self.lock, suppress(FileExistsError):
             if not self.exists():
-                self.replace(small_frame(self._spark, [], schema))
+                rows = small_frame(self._spark, [], schema)
+                self._publish(_columns(rows), {"": self._write(rows)}, after=0)
 
     def adopt(self, path: str, schema: str) -> DataFrame:
         """Point the table at existing Parquet data, which is neither copied nor ever changed."""
         self._publish(schema, {"": self._files.absolute(path)})
         return self.read()
 
-    def _create(self, pointer: _Pointer) -> None:
-        self._spark.sql(
-            f"CREATE TABLE {self.name} ({pointer.columns}) USING parquet {pointer.layout}"
-            f" LOCATION {literal(pointer.folders[''])} {self._properties(pointer)}"
+    def _buckets(self, rows: DataFrame, key: str | None) -> int:
+        """Into how many buckets to write rows, so that overriding them takes no shuffle.
+
+        None are needed while the keys of all recent rows could be broadcast. None are used if a
+        key would fill a bucket by itself, since its rows would all go to one task.
+        """
+        buckets = self.warehouse.buckets
+        if not key or not buckets and share_fits_broadcast(rows, FOLD_SHARE):
+            return 0
+        buckets = buckets or shuffle_partitions(self._spark)
+        return 0 if _crowds_a_bucket(rows, key, buckets) else buckets
+
+    def _write(self, rows: DataFrame, key: str | None = None, buckets: int = 0) -> str:
+        folder = self._files.new_folder(self.folder)
+        if buckets:
+            self._write_buckets(rows.repartition(buckets, key), folder, key, buckets)
+        else:
+            rows.write.parquet(folder)
+        return folder
+
+    def _write_buckets(self, rows: DataFrame, folder: str, key: str, buckets: int) -> None:
+        # Spark writes buckets only through the catalog. The draft is an external table, so
+        # dropping it leaves the files.
+        draft = f"{self.name}_{uuid4().hex}"
+        self.warehouse.create_namespaces(self.layer)
+        rows.write.bucketBy(buckets, key).saveAsTable(draft, format="parquet", path=folder)
+        self._spark.sql(f"DROP TABLE {draft}")
+
+    def _add_part(self, older: list[str], changes: DataFrame, key: str) -> None:
+        """Publish ``older`` folders followed by the changes, laid out like the settled rows."""
+        columns, layout = self._pointer.columns, self._pointer.layout
+        buckets = int(layout.split()[-2]) if layout else 0
+        if buckets and _crowds_a_bucket(changes, key, buckets):
+            # Without a shuffle, each task writes its share of the hot key to a file of its own.
+            folder = self._files.new_folder(self.folder)
+            self._write_buckets(changes, folder, key, buckets)
+        else:
+            folder = self._write(changes, key, buckets)
+        folders = {str(number or ""): path for number, path in enumerate([*older, folder])}
+        self._publish(columns, folders, layout, key)
+
+    def _part(self, folder: str) -> str:
+        """The catalog name of one folder of a table that has been merged into."""
+        return f"{self.name}_{sha256(folder.encode()).hexdigest()[:12]}"
+
+    def _external(self, name: str, columns: str, layout: str, folder: str) -> str:
+        return (
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout}"
+            f" LOCATION {literal(folder)}"
         )
 
-    def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
-        self._alter(f"SET LOCATION {literal(new[''])}")
+    def _view(self, pointer: _Pointer, *extra: str) -> str:
+        """Enter the table's parts in the catalog, and return the query that overlays them."""
+        parts = []
+        for is_recent, folder in pointer.folders.items():
+            name = self._part(folder)
+            columns = f"{pointer.columns}, _removed boolean" if is_recent else pointer.columns
+            self._spark.sql(self._external(name, columns, pointer.layout, folder))
+            selected = [*extra, "*"] if is_recent else [*extra, "*", "false AS _removed"]
+            parts.append(f"SELECT {', '.join(selected)} FROM {name}")
+        return f"SELECT * EXCEPT (_removed) FROM ({_overlaid(parts, pointer)}) WHERE NOT _removed"
+
+    def _create(self, pointer: _Pointer) -> None:
+        properties = self._properties(pointer)
+        if pointer.key:
+            self._spark.sql(f"CREATE VIEW {self.name} {properties} AS {self._view(pointer)}")
+        else:
+            table = self._external(self.name, pointer.columns, pointer.layout, pointer.folders[""])
+            self._spark.sql(f"{table} {properties}")
+
+    def _repoint(self, old: dict[str, str], pointer: _Pointer) -> None:
+        if not pointer.key:
+            self._alter(f"SET LOCATION {literal(pointer.folders[''])}")
+            self._alter(f"SET {self._properties(pointer)}")
+            return
+        self._spark.sql(f"ALTER VIEW {self.name} AS {self._view(pointer)}")
+        self._spark.sql(f"ALTER VIEW {self.name} SET {self._properties(pointer)}")
+        for folder in set(old.values()) - set(pointer.folders.values()):
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._part(folder)}")
+
+
+def _crowds_a_bucket(rows: DataFrame, key: str, buckets: int) -> bool:
+    return bool(hot_keys(rows, [key], share=1 / buckets))
+
+
+def _overlaid(parts: list[str], pointer: _Pointer) -> str:
+    """The query in which each of the queries ``parts`` overrides those before it."""
+    select, *later = parts
+    hint = "/*+ SHUFFLE_HASH(newer) */" if pointer.layout else ""
+    for part in later:
+        select = (
+            f"SELECT {hint} older.* FROM ({select}) AS older ANTI JOIN ({part}) AS newer"
+            f" ON older.{quoted(pointer.key)} = newer.{quoted(pointer.key)} UNION ALL {part}"
+        )
+    return select
 
 
 class DailyTable(Published):
@@ -260,10 +437,11 @@ class DailyTable(Published):
             f"CREATE TABLE {self.name} ({pointer.columns}) USING parquet {pointer.layout}"
             f" LOCATION {literal(self.folder)} {self._properties(None)}"
         )
-        self._repoint({}, pointer.folders)
-        self._alter(f"SET {self._properties(pointer)}")
+        self._repoint({}, pointer)
+
+    def _repoint(self, old: dict[str, str], pointer: _Pointer) -> None:
+        new = pointer.folders
 
-    def _repoint(self, old: dict[str, str], new: dict[str, str]) -> None:
         def partition(day: str) -> str:
             return f"PARTITION ({quoted(self.day_column)} = '{day}')"
 
@@ -275,6 +453,7 @@ class DailyTable(Published):
                 self._alter(f"{partition(day)} SET LOCATION {literal(new[day])}")
         if dropped := sorted(old.keys() - new.keys()):
             self._alter(f"DROP {', '.join(map(partition, dropped))}")
+        self._alter(f"SET {self._properties(pointer)}")
 
 
 def _columns(rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealhouse.functions.sql_text import literal
 from dealhouse.storage.files import Files
 from dealhouse.storage.scratch import shared_folder
-from dealhouse.storage.tables import DailyTable, Published, Table
+from dealhouse.storage.tables import FOLD_SHARE, DailyTable, Published, Table
 
 
 class Layer(StrEnum):
@@ -29,30 +29,39 @@ class Layer(StrEnum):
 class Warehouse:
     """A folder of layered tables.
 
-    ``prefix`` starts the name of each namespace, for catalogs that hold several warehouses. With
-    ``buckets``, raw and current-state tables are bucketed by id, so that merging a batch into them
-    shuffles the batch alone. A run with another number of buckets lays them out anew.
+    ``prefix`` starts the name of each namespace, for catalogs that hold several warehouses. Large
+    tables that are merged into are bucketed by their key, so that reading them with their recent
+    rows shuffles nothing: into ``buckets``, or else as many as there are shuffle partitions.
+    ``fold_share`` is explained at ``Table``; if it is infinite, only ``fold`` rewrites a table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int = 0) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        prefix: str = "",
+        buckets: int = 0,
+        fold_share: float = FOLD_SHARE,
+    ) -> None:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.absolute(root)
         self.prefix = prefix
         self.buckets = buckets
+        self.fold_share = fold_share
         self._tables: dict[tuple[Layer, str], Published] = {}
         self._created: set[Layer] = set()
         self._lock = RLock()
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> Warehouse:
+    def sandbox(cls, spark: SparkSession, fold_share: float = FOLD_SHARE) -> Warehouse:
         """A new, empty warehouse in the shared folder, with namespaces of its own."""
         name = f"sandbox_{uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
+        return cls(spark, f"{shared_folder(spark)}/{name}", f"{name}_", fold_share=fold_share)
 
     def reopened(self) -> Warehouse:
         """The same warehouse as a later run finds it, knowing only what is stored."""
-        return Warehouse(self.spark, self.root, self.prefix, self.buckets)
+        return Warehouse(self.spark, self.root, self.prefix, self.buckets, self.fold_share)
 
     def name_of(self, layer: Layer, name: str) -> str:
         """The catalog name of a table or view."""
@@ -69,7 +78,7 @@ class Warehouse:
                 self._created.add(layer)
 
     def table(self, layer: Layer, name: str) -> Table:
-        """A table that is replaced as a whole. It need not exist yet."""
+        """A table that is replaced as a whole or merged into. It need not exist yet."""
         with self._lock:
             return self._tables.setdefault((layer, name), Table(self, layer, name))
 

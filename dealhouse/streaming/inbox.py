@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,32 +12,47 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dealhouse.entities import ACCOUNT, ENTITIES, OPPORTUNITY, Entity
 from dealhouse.models.staging import stage
+from dealhouse.sources.pages import PAGE_SCHEMA
 from dealhouse.storage.warehouse import Warehouse
 from dealhouse.streaming import jobs
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """Watches ``<folder>/<table>``, such as ``inbox/accounts``, for Parquet files of raw rows."""
+    """Watches ``<folder>/<table>``, such as ``inbox/accounts``, for Parquet files of raw rows.
+
+    Response pages arrive in ``<folder>/pages``. ``horizon`` is the longest time after which a pull
+    delivers a version again, if that is known; it bounds what deduplication has to remember.
+    """
 
     spark: SparkSession
     folder: str
+    horizon: timedelta | None = None
 
     def __call__(self, entity: Entity) -> DataFrame:
         """The stream of an object's rows."""
         reader = self.spark.readStream.schema(entity.raw_schema)
         return reader.parquet(f"{self.folder}/{entity.table}")
 
+    def pages(self) -> DataFrame:
+        """The stream of response pages."""
+        return self.spark.readStream.schema(PAGE_SCHEMA).parquet(f"{self.folder}/pages")
+
+
+def _ingest(entity: Entity, inbox: Inbox, warehouse: Warehouse) -> DataStreamWriter:
+    return jobs.ingest_pages(inbox.pages(), warehouse, entity, entity.fields, "stream_ingest")
+
 
 def _current_state(entity: Entity, inbox: Inbox, warehouse: Warehouse) -> DataStreamWriter:
     return jobs.keep_current_state(inbox(entity), warehouse, entity)
 
 
 def _versions(entity: Entity, inbox: Inbox, warehouse: Warehouse) -> DataStreamWriter:
-    return jobs.append_new_versions(stage(inbox(entity), entity), warehouse, entity)
+    return jobs.append_new_versions(stage(inbox(entity), entity), warehouse, entity, inbox.horizon)
 
 
 STREAMS: dict[str, Callable[[Inbox, Warehouse], DataStreamWriter]] = {
+    **{f"ingest-{entity.table}": partial(_ingest, entity) for entity in ENTITIES},
     **{f"current-{entity.table}": partial(_current_state, entity) for entity in ENTITIES},
     **{f"versions-of-{entity.table}": partial(_versions, entity) for entity in ENTITIES},
     "fact": lambda inbox, warehouse: jobs.keep_fact(inbox(OPPORTUNITY), inbox(ACCOUNT), warehouse),

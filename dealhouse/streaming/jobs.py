@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from dealhouse.analytics.sales import open_totals
 from dealhouse.entities import ACCOUNT, OPPORTUNITY, Entity
 from dealhouse.functions.casts import FLAG, INSTANT, MONEY
 from dealhouse.functions.instants import micros, utc_day
 from dealhouse.models.catalog import FACT
-from dealhouse.models.current import as_state
 from dealhouse.models.marts import DEAL_FACTS
-from dealhouse.models.staging import live, stage
 from dealhouse.operators.versions import without_nearby_repeats
 from dealhouse.sources.fields import UNREADABLE_PAGE
 from dealhouse.sources.pages import land_pages
 from dealhouse.storage.warehouse import Layer, Warehouse
-from dealhouse.streaming.tables import StreamedTable, merge_into_fact
+from dealhouse.streaming.tables import (
+    StreamedTable,
+    competing_rows,
+    merge_into_fact,
+    merge_into_totals,
+)
 
 STAGE_TOTALS = "open_stage_totals"
 LOAD_MONITOR = "opportunity_load_monitor"
@@ -123,23 +125,19 @@ def appended_versions(warehouse: Warehouse, entity: Entity, schema: StructType)
 
 def keep_current_state(landed: DataFrame, warehouse: Warehouse, entity: Entity) -> DataStreamWriter:
     """Merge each batch into an object's current-state table; no row is too late to count."""
-    table = StreamedTable(warehouse, entity.current_model, entity.key)
-    rows = as_state(live(stage(landed, entity)), entity)
+    table = StreamedTable(warehouse, entity.current_model)
+    rows = competing_rows(landed, entity).withColumn("row_priority", F.lit(1).cast("long"))
     return _merging(rows, warehouse, table.name, table.merge)
 
 
-def _live_rows(landed: DataFrame, entity: Entity) -> DataFrame:
-    return live(stage(landed, entity)).select(entity.state_columns)
-
-
 def keep_fact(deals: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the opportunity fact up to date from the landed rows of deals and of accounts.
 
     A join of the two streams could not revise deals that are already written. So both feed one
     query, which also makes it the fact's only writer.
     """
-    of_deals = _live_rows(deals, FACT_DEALS).selectExpr("struct(*) AS deal")
-    of_accounts = _live_rows(accounts, FACT_ACCOUNTS).selectExpr("struct(*) AS account")
+    of_deals = competing_rows(deals, FACT_DEALS).selectExpr("struct(*) AS deal")
+    of_accounts = competing_rows(accounts, FACT_ACCOUNTS).selectExpr("struct(*) AS account")
 
     def merge(batch: DataFrame) -> None:
         sides = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in batch.columns)
@@ -156,16 +154,15 @@ def keep_fact(deals: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> Da
 def keep_stage_totals(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Publish the open totals per stage after each batch of landed deals.
 
-    A running sum could not take a deal out of the stage that it left, so the few columns that the
-    totals need are kept for each deal.
+    To take a deal out of the stage that it left, the few columns that the totals need are kept for
+    each deal.
     """
-    positions = StreamedTable(warehouse, "deal_positions", OPPORTUNITY.key)
     totals = warehouse.table(Layer.STREAMED, STAGE_TOTALS)
 
     def merge(batch: DataFrame) -> None:
-        totals.replace(open_totals(positions.merge(batch), "stage_name"))
+        totals.replace(merge_into_totals(warehouse, batch))
 
-    return _merging(_live_rows(deals, TOTALLED_DEALS), warehouse, STAGE_TOTALS, merge)
+    return _merging(competing_rows(deals, TOTALLED_DEALS), warehouse, STAGE_TOTALS, merge)
 
 
 def monitor_loads(deals: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -56,7 +56,7 @@ def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     entity = OPPORTUNITY.narrowed_to(*OPPORTUNITY.state_columns)
     job = partial(jobs.keep_current_state, warehouse=warehouse, entity=entity)
     replay([Archive(spark, folder).landed(entity)], "extracted_at", job)
-    return StreamedTable(warehouse, entity.current_model, entity.key).read()
+    return StreamedTable(warehouse, entity.current_model).read()
 
 
 def stream_fact_opportunities(spark: SparkSession, folder: str) -> DataFrame:

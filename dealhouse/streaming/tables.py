@@ -1,134 +1,159 @@
 """Tables that keep the newest row of each key under a stream of small batches.
 
-Rewriting a large table after every batch would cost far more than the batch. So changed rows go to
-a small table, ``<name>_recent``, that overrides ``<name>_settled`` by key, and the view ``<name>``
-shows the outcome. The two are folded into one only when the changes reach a tenth of the whole,
-which keeps the writing in proportion to the changes. Applying a batch twice changes nothing.
+Every row carries its whole rank and is stored with it. So the same row wins whatever the order and
+the size of the batches, and applying a batch twice changes nothing. A small batch is compared with
+the stored rows of its own keys only, and only its winners are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.entities import ACCOUNT, OPPORTUNITY
+from dealhouse.analytics.sales import open_totals
+from dealhouse.entities import ACCOUNT, Entity
+from dealhouse.functions.deals import OPEN_MEASURES, summed_open_measures
 from dealhouse.models.catalog import FACT
-from dealhouse.models.current import newest_staged
-from dealhouse.models.marts import MART_CLOCKS, opportunity_fact
+from dealhouse.models.current import candidates
+from dealhouse.models.marts import DEAL_FACTS, MART_CLOCKS, with_account
+from dealhouse.models.staging import live
 from dealhouse.operators.sizes import estimated_bytes
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import lookup, screened
 from dealhouse.operators.versions import latest_per_key
 from dealhouse.session import union_all
 from dealhouse.storage.scratch import held
 from dealhouse.storage.warehouse import Layer, Warehouse
 
-FOLD_SHARE = 0.1
+_KEY, _RANK = "row_key", "row_rank"
+
+
+def competing_rows(landed: DataFrame, entity: Entity) -> DataFrame:
+    """Live rows in the columns of current state, with a key that is never null and their rank.
+
+    The rank orders rows as the batch build does, and ends in a hash of the row to leave no tie.
+    """
+    columns = entity.state_columns
+    content = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    clocks = "systemmodstamp, extracted_at IS NULL AS unloaded, extracted_at"
+    return live(candidates(landed, entity)).selectExpr(
+        *columns,
+        f"coalesce({entity.key} || '.', '') AS {_KEY}",
+        f"struct({clocks}, tie_breaker, xxhash64({content}) AS content) AS {_RANK}",
+    )
+
+
+def _best(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [_KEY], [F.desc(_RANK)])
 
 
 class StreamedTable:
-    """The newest row of each ``key``, null being one, by ``clocks``: change and load time."""
+    """The best of the ``competing_rows`` of each key, shown without key and rank as ``name``."""
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, key: str, clocks: Sequence[str] = tuple(MART_CLOCKS)
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
         self.name = name
-        self.key = key
-        self.clocks = clocks
-        self.settled = warehouse.table(Layer.STREAMED, f"{name}_settled")
-        self.recent = warehouse.table(Layer.STREAMED, f"{name}_recent")
+        self.ranked = warehouse.table(Layer.STREAMED, f"{name}_ranked")
 
     def read(self) -> DataFrame:
         """The rows as of the last batch."""
-        return self.warehouse.spark.sql(self._select())
+        return self.ranked.read().drop(_KEY, _RANK)
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Let staged rows, however late or repeated, compete with the stored ones."""
-        if self.has_room_for(batch):
-            return self.override(self.outranking(newest_staged(batch, self.key)))
-        rows = self.read().unionByName(batch) if self.settled.exists() else batch
-        return self.fold(newest_staged(rows, self.key))
-
-    def has_room_for(self, batch: DataFrame) -> bool:
-        """Whether the recent rows would stay a small part of the table with this batch."""
-        if not self.settled.exists():
+        """Let rows, however late or repeated, compete with the stored ones."""
+        if self.dwarfs(batch):
+            return self.override(self.winners(batch))
+        return self.replace(self.best_of_all(batch))
+
+    def dwarfs(self, batch: DataFrame) -> bool:
+        """Whether the batch is too small to be folded in at once. This only chooses the plan."""
+        if not self.ranked.exists():
             return False
-        changes = estimated_bytes(batch)
-        if self.recent.exists() and not (recent := self._recent_rows()).isEmpty():
-            changes += estimated_bytes(recent)
-        return changes <= FOLD_SHARE * estimated_bytes(self.settled.read())
-
-    def outranking(self, rows: DataFrame) -> DataFrame:
-        """Of rows with one per key, those newer than the stored row. Reads keys and clocks only."""
-        clocks = F.struct(*self.clocks)
-        stored = self.read().select(F.col(self.key).alias("_key"), clocks.alias("_clocks"))
-        is_outranked = F.col(self.key).eqNullSafe(F.col("_key")) & (clocks <= F.col("_clocks"))
-        return rows.join(stored, is_outranked, "left_anti")
-
-    def override(self, *changes: DataFrame) -> DataFrame:
-        """Store rows in place of those with their keys; among ``changes``, earlier ones win."""
-        layers = [*changes, self._recent_rows()] if self.recent.exists() else changes
-        ranked = union_all(rows.withColumn("_rank", F.lit(n)) for n, rows in enumerate(layers))
-        rows = latest_per_key(ranked, [self.key], [F.col("_rank")]).drop("_rank")
-        self.recent.replace(rows.withColumn("overrides", F.lit(self.settled.version())))
+        return estimated_bytes(batch) <= self.warehouse.fold_share * self.ranked.stored_bytes()
+
+    def best_of_all(self, batch: DataFrame) -> DataFrame:
+        """The best row of every key, stored or in the batch, in the batch's columns."""
+        if self.ranked.exists():
+            batch = batch.union(self.ranked.read().select(batch.columns))
+        return _best(batch)
+
+    def displaced_by(self, batch: DataFrame) -> DataFrame:
+        """The stored rows with the batch's keys."""
+        return self.ranked.matching(batch, _KEY) if self.ranked.exists() else batch.limit(0)
+
+    def winners(self, batch: DataFrame) -> DataFrame:
+        """The rows of the batch that outrank all others of their key, the stored one too."""
+        rivals = self.displaced_by(batch).selectExpr(f"{_KEY} AS _key", f"{_RANK} AS _rank")
+        is_outranked = F.expr(f"{_KEY} = _key AND {_RANK} <= _rank")
+        return _best(batch).join(rivals, is_outranked, "left_anti")
+
+    def override(self, rows: DataFrame) -> DataFrame:
+        """Store rows in place of those with their keys."""
+        self.ranked.merge(rows, _KEY)
         return self._publish()
 
-    def fold(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self.settled.replace(rows)
+        self.ranked.replace(rows, _KEY)
         return self._publish()
 
-    def _select_recent(self) -> str:
-        # Recent rows name the version that they override, so one write of a fold retires them all.
-        return (
-            f"SELECT * EXCEPT (overrides) FROM {self.recent.name}"
-            f" WHERE overrides = {self.settled.version()}"
-        )
-
-    def _recent_rows(self) -> DataFrame:
-        return self.warehouse.spark.sql(self._select_recent())
-
-    def _select(self) -> str:
-        recent = self._select_recent()
-        if not self.recent.exists():
-            return f"SELECT * FROM {self.settled.name}"
-        return (
-            f"SELECT * FROM {self.settled.name} AS settled"
-            f" ANTI JOIN ({recent}) AS recent ON settled.{self.key} <=> recent.{self.key}"
-            f" UNION ALL {recent}"
-        )
-
     def _publish(self) -> DataFrame:
-        return self.warehouse.publish_view(Layer.STREAMED, self.name, self._select())
+        view = self.warehouse.name_of(Layer.STREAMED, self.name)
+        if not self.warehouse.spark.catalog.tableExists(view):
+            select = f"SELECT * EXCEPT ({_KEY}, {_RANK}) FROM {self.ranked.name}"
+            self.warehouse.publish_view(Layer.STREAMED, self.name, select)
+        return self.read()
 
 
 def streamed_fact(warehouse: Warehouse) -> StreamedTable:
     """The opportunity fact that ``merge_into_fact`` keeps."""
-    return StreamedTable(warehouse, FACT, OPPORTUNITY.key, tuple(MART_CLOCKS.values()))
+    return StreamedTable(warehouse, FACT)
 
 
 def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Apply live staged rows of deals and of accounts, in any order, to the fact.
+    """Apply ``competing_rows`` of deals and of accounts, in any order, to the fact.
 
     Changed deals look their account's name up, and changed names reach the deals already written.
     """
-    fact = streamed_fact(warehouse)
-    names = StreamedTable(warehouse, "account_names", ACCOUNT.key).merge(accounts)
-
-    def named(rows: DataFrame) -> DataFrame:
-        return opportunity_fact(newest_staged(rows, fact.key), names, skewed_like=rows)
-
-    if not fact.settled.exists():
-        return fact.fold(named(deals))
-    if not fact.has_room_for(deals):
-        stored = fact.read().withColumnsRenamed(dict(zip(fact.clocks, MART_CLOCKS, strict=True)))
-        return fact.fold(named(stored.select(deals.columns).union(deals)))
-
-    touched = names.join(accounts.select(ACCOUNT.key).distinct(), ACCOUNT.key, "left_semi")
-    with held(touched.select(ACCOUNT.key, "account_name")) as (renames, _):
-        stored = fact.read().withColumnRenamed("account_name", "old_name")
-        revised = lookup(stored, renames, [ACCOUNT.key], "inner", row_key=fact.key)
-        renamed = revised.where("NOT account_name <=> old_name").drop("old_name")
-        return fact.override(fact.outranking(named(deals)), renamed)
+    fact, link = streamed_fact(warehouse), [ACCOUNT.key]
+    names = StreamedTable(warehouse, "account_names").merge(accounts).select(*link, "account_name")
+    deals = deals.withColumnsRenamed(MART_CLOCKS)
+    columns = ["opportunity_id", *names.columns, *DEAL_FACTS, *MART_CLOCKS.values(), _KEY, _RANK]
+
+    def named(rows: DataFrame, among: DataFrame) -> DataFrame:
+        return with_account(rows, _KEY, among, ["account_name"]).select(columns)
+
+    if not fact.dwarfs(deals):
+        return fact.replace(named(fact.best_of_all(deals), names))
+    touched = accounts.select(link).union(deals.select(link))
+    with held(screened(names, touched, link)) as (names, _):
+        stored = screened(fact.ranked.read(), accounts, link)
+        stored = stored.withColumnRenamed("account_name", "old_name")
+        revised = lookup(stored, names, link, "inner", row_key=_KEY)
+        renamed = revised.where("NOT account_name <=> old_name").select(columns)
+        return fact.override(_best(named(fact.winners(deals), names).union(renamed)))
+
+
+def merge_into_totals(warehouse: Warehouse, deals: DataFrame) -> DataFrame:
+    """Apply ``competing_rows`` of deals to the open totals per stage, and return these.
+
+    The deals that change leave the totals with their old values and enter with their new ones.
+    That difference is stored first, marked as belonging to the next version of the deals. If the
+    batch is retried before that version exists, the difference is dropped and worked out again.
+    """
+    positions = StreamedTable(warehouse, "deal_positions")
+    ledger = warehouse.table(Layer.STREAMED, "stage_ledger")
+    version = positions.ranked.version()
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("stage_name").agg(*summed_open_measures()).where("open_count > 0")
+
+    with held(positions.winners(deals)) as (winners, _):
+        leaving = open_totals(positions.displaced_by(winners), "stage_name")
+        leaving = leaving.withColumns({name: -F.col(name) for name in OPEN_MEASURES})
+        entries = {version + 1: open_totals(winners, "stage_name").union(leaving)}
+        if ledger.exists():
+            entries[version] = summed(ledger.read().where(F.col("version") <= version))
+        marked = (rows.withColumn("version", F.lit(number)) for number, rows in entries.items())
+        entered = ledger.replace(union_all(marked))
+        positions.override(winners)
+    return summed(entered)

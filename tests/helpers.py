@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from dealhouse.entities import Entity
 from dealhouse.operators.skew import HOT_ROWS_SETTING
 from dealhouse.session import small_frame
+from dealhouse.storage.scratch import materialize
 from tests.awkward import SCHEMAS
 
 # The settings under which nothing is small enough to broadcast, and a few rows make a key hot.
@@ -99,3 +102,31 @@ def largest_partition_share(rows: DataFrame) -> float:
 def local_path(url: str) -> Path:
     """The path of a ``file:`` URL."""
     return Path(urlparse(url).path)
+
+
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows that the Spark jobs of ``work`` shuffle, and those that they write to files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+def many_raw_rows(spark: SparkSession, entity: Entity, count: int, day: int) -> DataFrame:
+    """Stored raw rows with ids from 0, changed a second apart and pulled on a day of January."""
+    changed = f"timestamp_ntz'2024-01-{day:02} 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    rows = spark.range(count, numPartitions=2).select(
+        F.expr("string(id) AS id"),
+        F.expr(f"sha2(string(id * {day}), 256) AS name"),
+        F.expr(f"string({changed}) AS systemmodstamp"),
+        F.lit(january(day)).alias("extracted_at"),
+    )
+    return materialize(raw_frame(spark, entity).unionByName(rows, allowMissingColumns=True))

@@ -11,9 +11,11 @@ from dealhouse.analytics.dashboard import REPORTS
 from dealhouse.cli import main
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.models.catalog import FACT, stored_models
-from dealhouse.sources.database import URL_SETTING, Database
 from dealhouse.session import settings
+from dealhouse.sources.archive import Archive
+from dealhouse.sources.database import URL_SETTING, Database
 from dealhouse.storage.warehouse import Layer, Warehouse
+from dealhouse.streaming import jobs
 from dealhouse.streaming.jobs import LOAD_MONITOR
 from tests.helpers import raw_frame, raw_row
 
@@ -95,3 +97,19 @@ def test_days_thinned_by_a_later_run_are_listed_as_unused(run, capsys):
     dropped = capsys.readouterr().out.split()[1]
     assert run("unused-folders") == 0
     assert f"snapshot_date={dropped}" in capsys.readouterr().out
+
+
+def test_pages_are_ingested_and_versions_kept_with_a_horizon(spark, warehouse, tmp_path, data_dir):
+    Archive(spark, str(data_dir / "sf0.001")).table("api_pages").write.parquet(f"{tmp_path}/pages")
+    raw_frame(spark, ACCOUNT, raw_row("x"), raw_row("x")).write.parquet(f"{tmp_path}/accounts")
+    for name in ("ingest-accounts", "versions-of-accounts"):
+        command = ["stream", warehouse.root, name, str(tmp_path), "--horizon-days", "7"]
+        assert main(command, spark) == 0
+    assert jobs.ingested_records(warehouse, ACCOUNT).count() > 0
+    assert jobs.appended_versions(warehouse, ACCOUNT, "account_id string").count() == 1
+
+
+def test_merging_and_folding_keep_one_row_per_account(spark, run, folder):
+    assert run("merge", "--fold-share", "inf") == run("fold") == 0
+    accounts = _models(spark, folder)(ACCOUNT.current_model)
+    assert accounts.count() == accounts.select(ACCOUNT.key).distinct().count() > 0

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+import math
+import random
 from datetime import date, timedelta
 from itertools import permutations
 
 import pytest
 
-from dealhouse.entities import ACCOUNT, CONTACT
-from dealhouse.operators.merge import column_changes, upsert_even
-from dealhouse.plans import merges
+from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES
+from dealhouse.expected import expected_sql
+from dealhouse.operators.merge import column_changes
+from dealhouse.plans import feed, merges, queries
 from dealhouse.session import small_frame
 from dealhouse.storage.warehouse import Layer
-from tests.helpers import assert_rows, plan_of, raw_frame, raw_row
+from tests.helpers import (
+    assert_rows,
+    january,
+    many_raw_rows,
+    plan_of,
+    raw_frame,
+    raw_row,
+    rows_moved,
+    run_sql,
+    utc,
+)
 
 
 @pytest.fixture
@@ -106,16 +119,94 @@ def test_a_rerun_replaces_rows_of_its_day_by_key(spark, warehouse):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_bucketed_table_is_merged_into_without_being_shuffled(spark, warehouse, table):
-    warehouse.buckets = 4
-    stored = merges.merge_by_key(table, spark.range(100).selectExpr("id", "0 AS run"), "id")
-    batch = spark.range(90, 110).selectExpr("id", "1 AS run")
-    plan = plan_of(upsert_even(stored, batch, "id", 4).repartition(4, "id"))
-    assert "Bucketed: true" in plan
-    assert plan.count("hashpartitioning") == 2
-    merged = merges.merge_by_key(table, batch, "id")
-    assert_rows(merged.groupBy("run").count(), [(0, 90), (1, 20)])
-    assert len(merged.inputFiles()) == 4
+def test_a_small_batch_neither_rewrites_nor_shuffles_a_large_table(spark, warehouse, table):
+    raw = warehouse.table(Layer.RAW, ACCOUNT.table)
+
+    def load(batch):
+        merges.merge_current_state(table, merges.upsert_raw(raw, batch), ACCOUNT)
+        merges.merge_with_deletes(warehouse, batch, ACCOUNT)
+
+    load(many_raw_rows(spark, ACCOUNT, 30_000, day=1))
+    batch = many_raw_rows(spark, ACCOUNT, 300, day=2)
+    shuffled, written = rows_moved(spark, lambda: load(batch))
+    assert 900 <= written < 910 and shuffled < 10_000
+    assert "Exchange" not in plan_of(table.read())
+    by_pull = table.read().groupBy("extracted_at").count()
+    assert_rows(by_pull, [(january(1), 29_700), (january(2), 300)])
+
+
+@pytest.mark.parametrize(("fold_share", "buckets"), [(0, 0), (1.5, 2), (math.inf, 0)])
+def test_the_rows_do_not_depend_on_when_a_table_is_folded(spark, warehouse, fold_share, buckets):
+    warehouse.fold_share, warehouse.buckets = fold_share, buckets
+    rng, expected = random.Random(7), [(key, 0) for key in range(2_000)]
+    warehouse.table(Layer.RAW, "runs").replace(small_frame(spark, expected, "k int, run int"), "k")
+    for run in range(1, 6):
+        batch = [(rng.choice([None, *range(8)]), run) for _ in range(4)]
+        gone = rng.randrange(8)
+        replaced = {gone, *(key for key, _ in batch)} - {None}
+        expected = [row for row in expected if row[0] not in replaced] + batch
+        table = warehouse.reopened().table(Layer.RAW, "runs")
+        removed = small_frame(spark, [(gone,)], "k int")
+        table.merge(small_frame(spark, batch, "k int, run int"), "k", removed)
+        assert_rows(spark.table(table.name), expected)
+    assert_rows(table.fold(), expected)
+    assert table.recent() is None
+
+
+def test_a_merge_that_dies_removes_nothing(spark, table):
+    table.replace(spark.range(3), "id")
+    with pytest.raises(Exception, match="disk full"):
+        table.merge(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) id"), "id")
+    assert_rows(spark.table(table.name), [(0,), (1,), (2,)])
+
+
+def test_a_retried_run_leaves_the_feed_unchanged(spark, warehouse, monkeypatch):
+    def run(day, *rows):
+        merges.upsert_raw(warehouse.table(Layer.RAW, "accounts"), raw_frame(spark, ACCOUNT, *rows))
+        feed.merge_with_feed(warehouse.reopened(), ACCOUNT, january(day).date())
+        return feed.read_feed(warehouse, ACCOUNT).drop("run_date", "sf_object")
+
+    run(3, raw_row("same", 2), raw_row("edited", 1, phone="1"), raw_row("deleted", 1))
+    rows = [raw_row("same", 2, 4), raw_row("edited", 3, 4, name="A"), raw_row("new", 3, 4)]
+    rows += [raw_row("deleted", 3, 4, isdeleted="y"), raw_row("late", 1, 4), raw_row(None, 3, 4)]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(feed, "merge_by_key", None)
+        run(5, *rows)
+    expected = [
+        ("edited", "update", "account_name,phone,systemmodstamp", january(1), january(3)),
+        ("new", "insert", None, None, january(3)),
+    ]
+    assert_rows(run(5), expected)
+    assert_rows(run(5), expected)
+
+
+def test_the_change_feed_matches_a_row_by_row_replay(spark, sample):
+    expected = []
+    for entity in ENTITIES:
+        staged = run_sql(sample, expected_sql(entity.staging_model)).to_pylist()
+        staged = [row for row in staged if row[entity.key] is not None]
+        staged.sort(key=lambda row: row["systemmodstamp"] or utc("1900-01-01"))
+        state = {}
+        for day in (28, 29, 30, 31):
+            pulled = [row for row in staged if row["extracted_at"] < january(day)]
+            last = {row[entity.key]: row["extracted_at"] for row in pulled}
+            bound = max(filter(None, (r["systemmodstamp"] for r in state.values())), default=None)
+            taken = {
+                row[entity.key]: row
+                for row in pulled
+                if row["extracted_at"] == last[row[entity.key]] and not row["is_deleted"]
+                if bound is None or row["systemmodstamp"] and row["systemmodstamp"] >= bound
+            }
+            for key, row in taken.items() if state else ():
+                run, stamp = (january(day).date(), entity.source_object, key), row["systemmodstamp"]
+                if (old := state.get(key)) is None:
+                    expected.append((*run, "insert", None, None, stamp))
+                elif altered := sorted(n for n in entity.state_columns[:-1] if old[n] != row[n]):
+                    stamps = old["systemmodstamp"], stamp
+                    expected.append((*run, "update", ",".join(altered), *stamps))
+            state |= taken
+    assert {row[3] for row in expected} == {"insert", "update"}
+    assert_rows(queries.merge_change_feed(spark, sample), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -12,11 +12,11 @@ from dealhouse.functions.instants import instant
 from dealhouse.models.catalog import FACT, HISTORY, LAYERS, history_table, stored_models
 from dealhouse.models.history import expired_days
 from dealhouse.operators.increments import has_advanced
-from dealhouse.plans import history, queries
+from dealhouse.plans import history, queries, restore
 from dealhouse.plans.merges import upsert_raw
 from dealhouse.plans.refresh import MAIN_JOB, Outcome, Refresh, check_results_table
 from dealhouse.quality.suite import SUITE
-from dealhouse.sources.archive import RUN_TIMES
+from dealhouse.sources.archive import RUN_TIMES, Archive
 from dealhouse.storage.progress import markers
 from dealhouse.storage.warehouse import Layer
 from tests.helpers import assert_rows, january, raw_frame, raw_row, run_sql, tuples
@@ -202,3 +202,21 @@ def test_retention_keeps_a_week_of_days_and_the_last_day_of_each_week():
     recent = {date(2025, 1, day) for day in range(8, 15)}
     assert kept == {date(2024, 12, 29), date(2025, 1, 4)} | recent
     assert expired_days(kept) == expired_days([]) == []
+
+
+def test_a_repeated_row_before_the_marker_fails_the_refresh(spark, warehouse, sample):
+    restore.restore_history(Archive(spark, sample), warehouse)
+    markers(warehouse).put(MAIN_JOB, january(1), january(1))
+    _land(warehouse, OPPORTUNITY, raw_row("o"))
+    result = Refresh(warehouse, january(3)).run()
+    assert (result.failed_layer, _fired(result)) == (Layer.MARTS, {"snapshot_grain"})
+    assert markers(warehouse).get(MAIN_JOB) == january(1)
+
+
+def test_a_refresh_between_two_loads_of_one_time_does_not_hide_the_second(warehouse):
+    _land(warehouse, ACCOUNT, raw_row("a"))
+    assert Refresh(warehouse, january(3)).run().outcome is Outcome.SUCCEEDED
+    _land(warehouse, OPPORTUNITY, raw_row("o"))
+    outcomes = [Refresh(warehouse.reopened(), january(3)).run().outcome for _ in range(2)]
+    assert outcomes == [Outcome.SUCCEEDED, Outcome.SKIPPED]
+    assert_rows(stored_models(warehouse)(FACT).select("opportunity_id"), [("o",)])

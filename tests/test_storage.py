@@ -124,3 +124,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         (folder,) = _folders(rows)
         assert found == {"top": 2}
     assert not folder.exists()
+
+
+def test_interleaved_writers_both_keep_their_progress(warehouse, monkeypatch):
+    ours, theirs = (watermarks(warehouse.reopened()) for _ in range(2))
+    theirs.put("Account", january(1), january(1))
+    write, pending = ours.table._write, [january(9)]
+
+    def write_while_they_store(rows):
+        if pending:
+            theirs.put("Account", pending.pop(), january(9))
+        return write(rows)
+
+    monkeypatch.setattr(ours.table, "_write", write_while_they_store)
+    ours.put("Contact", january(5), january(9))
+    assert ours.get_all(["Account", "Contact"]) == {"Account": january(9), "Contact": january(5)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from uuid import uuid4
 
 import pytest
@@ -10,13 +11,22 @@ from pyspark.errors import StreamingQueryException
 
 from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.expected import expected_sql
+from dealhouse.models.current import current_state
 from dealhouse.models.staging import stage
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.tables import Table
 from dealhouse.storage.warehouse import Layer
 from dealhouse.streaming import jobs, queries, tables
 from dealhouse.streaming.replay import catch_up, replay
-from tests.helpers import assert_rows, raw_frame, raw_row, run_sql, tuples
+from tests.helpers import (
+    assert_rows,
+    many_raw_rows,
+    raw_frame,
+    raw_row,
+    rows_moved,
+    run_sql,
+    tuples,
+)
 
 
 class Inbox:
@@ -38,13 +48,13 @@ def deals(spark, tmp_path):
 
 
 @pytest.fixture(params=[0, 10**6], ids=["folded", "overridden"])
-def fold_share(request, monkeypatch):
+def fold_share(request, warehouse):
     """Take every batch as a large one, and then every batch as a small one."""
-    monkeypatch.setattr(tables, "FOLD_SHARE", request.param)
+    warehouse.fold_share = request.param
 
 
 def test_small_batches_leave_the_settled_rows_alone_until_they_add_up(spark, warehouse, deals):
-    table = tables.StreamedTable(warehouse, OPPORTUNITY.current_model, OPPORTUNITY.key)
+    table = tables.StreamedTable(warehouse, OPPORTUNITY.current_model)
     expected = {}
 
     def deliver(numbers: range, day: int) -> int:
@@ -54,11 +64,50 @@ def test_small_batches_leave_the_settled_rows_alone_until_they_add_up(spark, war
         catch_up(jobs.keep_current_state(deals.stream, warehouse.reopened(), OPPORTUNITY))
         view = spark.table(warehouse.name_of(Layer.STREAMED, table.name))
         assert_rows(view.select("opportunity_id", "opportunity_name"), list(expected.items()))
-        return table.settled.version()
+        recent = table.ranked.recent()
+        return recent.count() if recent else 0
 
     batches = [range(20_000), range(5), range(3, 9), range(8_000), range(19_999, 20_002)]
-    assert [deliver(numbers, day) for day, numbers in enumerate(batches, 1)] == [1, 1, 1, 2, 2]
-    assert table.recent.row_count() == 3
+    assert [deliver(numbers, day) for day, numbers in enumerate(batches, 1)] == [0, 5, 9, 0, 3]
+
+
+@pytest.mark.usefixtures("fold_share")
+def test_tied_rows_give_the_batch_builds_choice_in_either_order(spark, warehouse):
+    one, other = (
+        {"systemmodstamp": "2024-01-01T10:00:00Z", "amount": "1"},
+        {"systemmodstamp": "2024-01-01T11:00:00+01:00", "amount": "2"},
+    )
+    batches = [
+        [raw_row("o", **first), raw_row("p", **second), raw_row(None, **first)]
+        for first, second in ((one, other), (other, one))
+    ]
+    nobody = tables.competing_rows(raw_frame(spark, ACCOUNT), jobs.FACT_ACCOUNTS)
+    for batch in batches:
+        ranked = partial(tables.competing_rows, raw_frame(spark, OPPORTUNITY, *batch))
+        state = tables.StreamedTable(warehouse, "deals").merge(ranked(OPPORTUNITY))
+        fact = tables.merge_into_fact(warehouse, ranked(jobs.FACT_DEALS), nobody)
+        totals = tables.merge_into_totals(warehouse, ranked(jobs.TOTALLED_DEALS))
+
+    built = current_state(raw_frame(spark, OPPORTUNITY, *batches[0], *batches[1]), OPPORTUNITY)
+    expected = tuples(built.select("opportunity_id", "amount"))
+    assert_rows(state.select("opportunity_id", "amount"), expected)
+    assert_rows(fact.select("opportunity_id", "amount"), expected)
+    assert_rows(totals.select("open_amount"), [(sum(amount for _, amount in expected),)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_does_not_shuffle_the_stored_rows(spark, warehouse):
+    def merge(deals, accounts):
+        ranked = partial(tables.competing_rows, deals)
+        tables.StreamedTable(warehouse, "deals").merge(ranked(OPPORTUNITY))
+        names = tables.competing_rows(accounts, jobs.FACT_ACCOUNTS)
+        tables.merge_into_fact(warehouse, ranked(jobs.FACT_DEALS), names)
+        tables.merge_into_totals(warehouse, ranked(jobs.TOTALLED_DEALS))
+
+    merge(*(many_raw_rows(spark, entity, 30_000, day=1) for entity in (OPPORTUNITY, ACCOUNT)))
+    batch = [many_raw_rows(spark, entity, 3, day=2) for entity in (OPPORTUNITY, ACCOUNT)]
+    shuffled, written = rows_moved(spark, lambda: merge(*batch))
+    assert 0 < written < 100 and shuffled < 1_000
 
 
 @pytest.mark.usefixtures("fold_share")
