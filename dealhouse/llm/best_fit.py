@@ -38,11 +38,13 @@ def _balanced(left: _Node | None, key: tuple[int, int], right: _Node | None) ->
     if _height(left) > _height(right) + 1:
         if _height(left.left) >= _height(inner := left.right):
             return _node(left.left, left.key, _node(inner, key, right))
-        return _node(_node(left.left, left.key, inner.left), inner.key, _node(inner.right, key, right))
+        lower = _node(left.left, left.key, inner.left)
+        return _node(lower, inner.key, _node(inner.right, key, right))
     if _height(right) > _height(left) + 1:
         if _height(right.right) >= _height(inner := right.left):
             return _node(_node(left, key, inner), right.key, right.right)
-        return _node(_node(left, key, inner.left), inner.key, _node(inner.right, right.key, right.right))
+        upper = _node(inner.right, right.key, right.right)
+        return _node(_node(left, key, inner.left), inner.key, upper)
     return _node(left, key, right)
 
 

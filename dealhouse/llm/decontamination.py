@@ -122,14 +122,17 @@ def _shared_shingles(
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
     """Two passes over the texts, neither of which shuffles them."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a share above 0 and up to 1")
     texts = keyed(docs).select("doc", "text")
     with held(_items(benchmark, shingle_words), widths=F.collect_set("width")) as (items, seen):
         widths = sorted(seen["widths"]) or [shingle_words]
-        shared = _shared_shingles(texts, items, widths, _candidates(texts, items, widths, threshold))
+        candidates = _candidates(texts, items, widths, threshold)
+        shared = _shared_shingles(texts, items, widths, candidates)
         return materialize(shared.where(F.col("count") >= _needed(F.col("size"), threshold)))
 
 

@@ -36,9 +36,8 @@ def _corrections() -> np.ndarray:
     patterns = np.array([sum(flips) for weight in range(4) for flips in combinations(bits, weight)])
     errors = patterns[np.argsort(_syndromes(patterns))]
     through_neighbours = errors[_syndromes(errors[:, None] ^ bits)] ^ bits
-    return np.array(
-        [[own, *(sorted({*row} - {own}) or [own] * 5)] for own, row in zip(errors, through_neighbours)]
-    )
+    others = [sorted({*row} - {own}) or [own] * 5 for own, row in zip(errors, through_neighbours)]
+    return np.column_stack([errors, others])
 
 
 def nearby_codewords(words: np.ndarray) -> np.ndarray:

@@ -71,7 +71,9 @@ class ContextTree:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
         self._grams = grams
-        self._contexts, context, kinds = np.unique(grams >> 8, False, True, True)
+        self._contexts, context, kinds = np.unique(
+            grams >> 8, return_inverse=True, return_counts=True
+        )
         mass = np.bincount(context, counts) + kinds
         self._bits = np.log2(mass[context] / counts)
 
@@ -113,7 +115,8 @@ class LanguageModel:
         lengths = np.zeros((len(block), len(self.trees)))
         for begin, grams in _grams(block, self.order):
             coded = pa.array(grams).dictionary_encode()
-            distinct, indices = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            distinct = coded.dictionary.to_numpy()
+            indices = coded.indices.to_numpy().astype(np.intp)
             order = np.argsort(distinct)
             bounds = np.clip(block.bounds - begin, 0, len(grams))
             rows = np.flatnonzero(np.diff(bounds))
@@ -159,10 +162,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows where either is null or the text empty teach nothing.
 
-    Each language learns from a sample of at most ``texts_per_language`` whole, distinct texts: those
-    with the least hashes, so copies weigh once and the order of rows does not matter. ``order`` is
-    at most 6. The model is broadcast, at up to 32 bytes a gram; it is never pruned, and one of more
-    than ``max_grams`` is refused.
+    Each language learns from a sample of at most ``texts_per_language`` whole, distinct texts:
+    those with the least hashes, so copies weigh once and the order of rows does not matter.
+    ``order`` is at most 6. The model is broadcast, at up to 32 bytes a gram; it is never pruned,
+    and one of more than ``max_grams`` is refused.
     """
     if not 0 <= order <= 6:
         raise ValueError("a context has between 0 and 6 bytes")
@@ -179,7 +182,7 @@ def train_language_model(
         totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
         with held(totals, grams=F.count("*")) as (totals, size):
             if size["grams"] > max_grams:
-                raise ValueError(f"{size['grams']} grams are too many; lower the order or the sample")
+                raise ValueError(f"{size['grams']} grams are too many; lower the order or sample")
             table = totals.toArrow().sort_by("gram")
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
@@ -200,7 +203,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], **shared.value.predict(batch["text"])})
+            predicted = shared.value.predict(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **predicted})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return map_batches(texts, predict, "doc_id long, lang_pred string, score double, bits double")

@@ -45,8 +45,9 @@ def repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
             .select("digest", "first")
         )
         with held(firsts) as (firsts, _):
+            placed = windows.withColumn("place", place)
             return materialize(
-                lookup(windows.withColumn("place", place), firsts, ["digest"], "inner", row_key="place")
+                lookup(placed, firsts, ["digest"], "inner", row_key="place")
                 .where("place <> first")
                 .select("doc", F.explode("numbers").alias("number"))
                 .groupBy("doc")

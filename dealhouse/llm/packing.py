@@ -111,8 +111,8 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every input row is packed, also if it is repeated or
     its id is null. Sequence ids are unique but not consecutive. A task takes its documents in the
-    order of their ids, so it packs them alike if it is run again. ``tokenizer_file``, a JSON file of
-    the ``tokenizers`` package, is read here and sent to the tasks.
+    order of their ids, so it packs them alike if it is run again. ``tokenizer_file``, a JSON file
+    of the ``tokenizers`` package, is read here and sent to the tasks.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = id_bytes([end_id])
@@ -141,7 +141,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """``sequence_id``, the ``lengths`` of its pieces in order, and its ``ids``, padded to capacity."""
+    """Each ``sequence_id`` with the ``lengths`` of its pieces and its padded ``ids``."""
     return pieces.groupBy("sequence_id").agg(
         F.expr("sort_array(collect_list(struct(offset, length))).length AS lengths"),
         F.rpad(

@@ -110,8 +110,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataF
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in sequences of 2,048 tokens."""
     docs = read_table(spark, folder, "documents")
-    return pack_documents(docs, default_tokenizer(), capacity=2048, end_id=1).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack_documents(docs, default_tokenizer(), capacity=2048, end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -52,7 +52,7 @@ def assign_shards(
     group: Column | str = "text",
     record: Column | None = None,
 ) -> DataFrame:
-    """Pack groups of documents by best fit decreasing: ``shard``, ``slot``, ``size`` and ``record``.
+    """Pack groups by best fit decreasing: each row's ``shard``, ``slot``, ``size``, ``record``.
 
     Give a ``capacity`` in bytes to get as few shards as the method finds, or a number of ``shards``
     to get at most so many of nearly equal size. A document's ``size`` is its UTF-8 bytes plus

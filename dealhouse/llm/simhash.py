@@ -34,7 +34,9 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    values = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE_TABLES).ravel(), None, 2048)
+    # Counting the values of each of the eight bytes is quicker than counting 64 bits.
+    placed = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_TABLES
+    values = np.bincount(placed.ravel(), minlength=8 * 256)
     ones = values.reshape(8, 256).astype(float) @ _BITS_OF_BYTE
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
@@ -125,8 +127,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, its ``simhash`` as ``fingerprint``, and ``component_id``, for each input row.
 
-    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
-    smallest id that links lead to; it is null only if the group has no other id. Texts without
+    Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
+    the smallest id that links lead to; it is null only if the group has no other id. Texts without
     words, null included, have the fingerprint zero and are linked like any others. Equal
     fingerprints are one node, so copies cost no pairs.
     """

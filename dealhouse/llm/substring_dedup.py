@@ -39,7 +39,8 @@ def _contexts(batches: Batches, length: int) -> Batches:
         origin = block.bounds[pc.list_parent_indices(batch["stretches"]).to_numpy()]
         firsts, lasts = (np.sort(origin + stretches.field(n).to_numpy()) for n in ("first", "last"))
         for sample in sample_suffixes(block, length, _core_length(length), at_once=100_000):
-            wanted = np.searchsorted(firsts, sample.last, "right") > np.searchsorted(lasts, sample.first)
+            begun = np.searchsorted(firsts, sample.last, side="right")
+            wanted = begun > np.searchsorted(lasts, sample.first)
             row, core, start, last = (column[wanted] for column in sample)
             end = last + length
             pieces = pa.array(map(content.__getitem__, map(slice, start, end)), pa.binary())
@@ -113,8 +114,9 @@ def _confirm(contexts: DataFrame, hot: bool, length: int) -> DataFrame:
     if not hot:
         compare = partial(_compare_sorted, length=length)
         return map_batches(contexts.sortWithinPartitions("core"), compare, _SPANS)
+    shifts = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - length))
     windows = materialize(
-        contexts.selectExpr("*", f"explode(sequence(0, end - start - {length})) AS shift").selectExpr(
+        contexts.withColumn("shift", shifts).selectExpr(
             f"struct(doc, start + shift AS start, start + shift + {length} AS end) AS span",
             f"unhex(sha2(substring(context, shift + 1, {length}), 256)) AS digest",
         )
@@ -140,7 +142,8 @@ def _merged(spans: DataFrame) -> DataFrame:
 def repeated_spans(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
     """``doc`` key and maximal byte ``spans`` of the documents that hold a long repeated string."""
     length = index.length
-    stretches = index.matches().groupBy("doc").agg(F.expr("collect_set(struct(first, last)) stretches"))
+    gathered = F.collect_set(F.struct("first", "last")).alias("stretches")
+    stretches = index.matches().groupBy("doc").agg(gathered)
     with sparing_disk(corpus.sparkSession), held(stretches) as (stretches, _):
         matched = keyed(corpus).select("doc", "text").join(stretches, "doc")
         cut = map_batches(matched, partial(_contexts, length=length), _CONTEXTS)
@@ -163,7 +166,7 @@ def _cut_out(batches: Batches) -> Batches:
 
 
 def remove_repeated_strings(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
-    """Remove every byte that lies in a string of ``index.length`` bytes which also starts elsewhere.
+    """Remove every byte in a string of ``index.length`` bytes that also starts somewhere else.
 
     ``corpus`` holds the rows of all batches in the index. Returns for each ``doc_id``, ``n_bytes``,
     the removed ``spans`` (``start`` and ``end`` in UTF-8 bytes) and ``kept``, the remaining bytes,

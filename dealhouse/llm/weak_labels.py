@@ -47,8 +47,9 @@ def fit_label_model(votes: DataFrame) -> LabelModel:
     """Estimate accuracies by expectation-maximisation (Dawid and Skene, 1979) over all rows.
 
     Each column holds one labeller's votes: ``GOOD``, ``BAD`` or ``ABSTAIN``. Votes are taken to be
-    independent once the true label is known. Spark counts the rows of each pattern of votes, and the
-    steps run on those counts, of which there are at most three to the power of ``MAX_LABELLERS``.
+    independent once the true label is known. Spark counts the rows of each pattern of votes, and
+    the steps run on those counts, of which there are at most three to the power of
+    ``MAX_LABELLERS``.
     """
     if len(votes.columns) > MAX_LABELLERS:
         raise ValueError(f"at most {MAX_LABELLERS} labellers can be combined")

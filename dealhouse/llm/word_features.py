@@ -61,7 +61,8 @@ class Words:
         self._echoed = np.zeros(len(local), bool)
         self._echoed[1:] = local[1:] == local[:-1]
         self._stale = np.zeros(len(local), bool)
-        _, kind, sizes = np.unique(_mix(local[:-2], local[1:-1], local[2:]), False, True, True)
+        triples = _mix(local[:-2], local[1:-1], local[2:])
+        _, kind, sizes = np.unique(triples, return_inverse=True, return_counts=True)
         self._stale[2:] = sizes[kind] > 2
 
     def mean(self, values: np.ndarray) -> np.ndarray:
@@ -89,6 +90,6 @@ class Words:
         return {"words": self.counts, **dict(zip(MEASURES, map(self.mean, flags)))}
 
     def features(self) -> list[np.ndarray]:
-        """Three hashed features for each word: itself, its shape, and whether it is a repetition."""
+        """Three hashed features per word: itself, its shape, and whether it is a repetition."""
         hashes = (self._word, _mix(*self._shape, self._doubled), _mix(self._echoed, self._stale))
         return [(hashed >> np.uint64(64 - FEATURE_BITS)).view(np.int64) for hashed in hashes]

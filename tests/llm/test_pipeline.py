@@ -17,7 +17,11 @@ ITEM = prose("item", 18)
 FOOTER = "\nFirst footer line.\nSecond footer line.\nThird footer line."
 CLEAN = [(n, prose(n, 150) + FOOTER * (n < 2)) for n in range(40)]
 JUNK = [(100 + n, prose(-n - 1, 150).replace(" ", "### ")) for n in range(10)]
-PLANTED = [(200, CLEAN[5][1]), (201, CLEAN[6][1].replace("\n", " ")), (202, f"{prose(202, 90)} {ITEM}")]
+PLANTED = [
+    (200, CLEAN[5][1]),
+    (201, CLEAN[6][1].replace("\n", " ")),
+    (202, f"{prose(202, 90)} {ITEM}"),
+]
 
 
 @pytest.fixture

@@ -24,7 +24,7 @@ def model(spark, sample):
 def test_accuracies_are_recovered_from_agreement_alone(spark):
     rng, accuracies = random.Random(5), {"a": 0.95, "b": 0.85, "c": 0.7, "d": 0.5}
     votes = [
-        [rng.choice((0, 1, 1)) * (truth if rng.random() < p else -truth) for p in accuracies.values()]
+        [rng.choices((0, truth, -truth), (0.5, p, 1 - p))[0] for p in accuracies.values()]
         for truth in rng.choices((1, -1), (3, 1), k=20_000)
     ]
     fitted = fit_label_model(small_frame(spark, votes, "a int, b int, c int, d int"))
