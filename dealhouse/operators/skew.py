@@ -66,18 +66,26 @@ def with_hot_apart(
     return ordinary.unionByName(work(rows.where(is_hot), True))
 
 
-def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without a shuffle, all ``rows`` whose key, null included, is in ``wanted``, and a few others.
+def sifted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` without a shuffle: those whose key may be in ``wanted``, and all others.
 
-    The wanted keys set bits in a table of fixed size, which is broadcast however many they are. A
-    million of them let 1.5% of the other rows through. An exact join then has little to shuffle.
+    The wanted keys, null included, set bits in a table of fixed size, which is broadcast however
+    many they are. A million of them let 1.5% of the other rows through, so an exact join has little
+    left to shuffle. Hundreds of millions let all through, and that join does the whole work.
     """
     hashed = key_hash(keys)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_SCREEN_WORDS)).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     screen = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    passing = rows.select("*", word).join(F.broadcast(screen), "_word")
-    return passing.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+    tested = rows.select("*", word).join(F.broadcast(screen), "_word", "left")
+    is_set = F.col("_bits").bitwiseAND(bit) != 0
+    passed, stopped = tested.where(is_set), tested.where(~is_set.eqNullSafe(True))
+    return passed.drop("_word", "_bits"), stopped.drop("_word", "_bits")
+
+
+def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and a few others; see ``sifted``."""
+    return sifted(rows, wanted, keys)[0]
 
 
 def _origin(rows: DataFrame) -> Column:
