@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealhouse.llm.documents import keyed, once, ranked_id, sparing_disk, whole_text
+from dealhouse.llm.documents import keyed, once, ranked_id, sparing_disk, whole_text, with_findings
 from dealhouse.operators.skew import lookup, screened
 from dealhouse.storage.scratch import held, materialize
 
@@ -163,5 +163,6 @@ def drop_leaks(
     """The input rows, with all their columns, in which ``find_leaks`` finds no item."""
     with sparing_disk(docs.sparkSession):
         leaks = _leaks(docs, benchmark, shingle_words, threshold)
-        leaking = materialize(leaks.select("doc").distinct())
-    return keyed(docs).select("doc", "row").join(leaking, "doc", "left_anti").select("row.*")
+        leaking = materialize(leaks.groupBy("doc").count())
+    rows = with_findings(keyed(docs).select("doc", "row"), leaking)
+    return rows.where("count IS NULL").select("row.*")

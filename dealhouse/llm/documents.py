@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealhouse.operators.skew import sifted
 from dealhouse.session import settings
 
 KEY_TYPE = "struct<id: long, variant: int>"
@@ -52,6 +53,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to ``keyed`` rows the columns of a stored table that has a row for some ``doc`` keys.
+
+    The texts of the other documents, as far as a screen can tell them, are not shuffled.
+    """
+    affected, others = sifted(rows, findings, ["doc"])
+    return affected.join(findings, "doc", "left").unionByName(others, allowMissingColumns=True)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, even if a lambda of ``use`` reads it."""
     return F.transform(F.array(value), use)[0]

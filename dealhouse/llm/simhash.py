@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.llm.blocks import Batches, map_batches, small_batches
-from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk
+from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk, with_findings
 from dealhouse.llm.golay import fuzzy_keys
 from dealhouse.operators.graphs import connected_components
-from dealhouse.operators.skew import lookup
+from dealhouse.operators.skew import lookup, screened
 from dealhouse.session import shuffle_partitions
-from dealhouse.storage.scratch import held, materialize
+from dealhouse.storage.scratch import held, materialize, measure
 
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -147,11 +147,15 @@ def drop_near_duplicates(
     It has the smallest id. Among rows that share this id, a hash of the text decides, and any one
     of those that also share the text stays.
     """
-    firsts = _groups(docs, shingle_words, max_distance).where("doc = first")
-    kept = materialize(firsts.groupBy("doc").agg(F.count("*").alias("copies")))
+    groups = _groups(docs, shingle_words, max_distance)
+    counted = groups.groupBy("doc", F.expr("doc = first AS stays")).count()
+    surplus, found = measure(
+        counted.where("NOT stays OR count > 1").drop("count"), repeated=F.count_if("stays")
+    )
     rows = keyed(docs).select("doc", "row")
-    single = rows.join(kept.where("copies = 1"), "doc", "left_semi")
-    repeated = kept.where("copies > 1")
-    if not repeated.isEmpty():
-        single = single.union(rows.dropDuplicates(["doc"]).join(repeated, "doc", "left_semi"))
-    return single.select("row.*")
+    kept = with_findings(rows, surplus).where("stays IS NULL").select("row")
+    if found["repeated"]:
+        repeated = surplus.where("stays")
+        once_each = screened(rows, repeated, ["doc"]).dropDuplicates(["doc"])
+        kept = kept.union(once_each.join(repeated, "doc").select("row"))
+    return kept.select("row.*")
