@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,14 +65,13 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
-        if system.getUri().getScheme() != "file":
-            self.move(draft, path)
-            return
-        # A local rename would replace a file that another process has just made. A link does not.
-        try:
-            os.link(located.toUri().getPath(), self._path(path).toUri().getPath())
-        finally:
-            system.delete(located, False)
+        if system.getUri().getScheme() == "file":
+            # A local rename could replace a file that another process has just made. A link cannot.
+            with suppress(OSError):
+                os.link(located.toUri().getPath(), self._path(path).toUri().getPath())
+                system.delete(located, False)
+                return
+        self.move(draft, path)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder, unless it exists."""
