@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealhouse.llm.documents import keyed, once, sparing_disk
+from dealhouse.llm.documents import keyed, once, sparing_disk, with_findings
 from dealhouse.operators.skew import lookup
 from dealhouse.storage.scratch import held, materialize
 
@@ -77,9 +77,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     lines = F.split("text", "\n")
     text = F.when(removed.isNull(), F.col("row.text")).otherwise(once(lines, remaining))
     return (
-        keyed(docs)
-        .drop("text")
-        .join(repeated_lines(docs, width), "doc", "left")
+        with_findings(keyed(docs).drop("text"), repeated_lines(docs, width))
         .withColumn("text", F.col("row.text"))
         .select(
             "row.doc_id",
