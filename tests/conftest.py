@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -72,3 +73,21 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones."""
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Twice a second, up to twenty times, forget all shuffle output as if its executor had died."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = Event()
+
+    def lose() -> None:
+        for _ in range(20):
+            if not done.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from threading import Event, Thread
-
 import pytest
 
 from dealhouse.analytics import queries as analytics
@@ -13,24 +11,6 @@ from dealhouse.sources import queries as sources
 from tests.helpers import assert_same_table, run_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Twice a second, up to twenty times, forget all shuffle output as if its executor had died."""
-    environment = spark.sparkContext._jsc.sc().env()
-    done = Event()
-
-    def lose() -> None:
-        for _ in range(20):
-            if not done.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize(
     "query",
