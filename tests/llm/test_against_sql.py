@@ -17,11 +17,21 @@ STATED = (
 )
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_a_query_matches_its_statement(spark, sample, query):
+def assert_as_stated(spark, folder, query):
     with duckdb.connect() as connection:
         for name in ("documents", "pages", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample}/{name}.parquet'")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = connection.sql(expected_sql(query.__name__)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(query(spark, sample).toArrow(), expected)
+    assert_same_table(query(spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_a_query_matches_its_statement(spark, sample, query):
+    assert_as_stated(spark, sample, query)
+
+
+@pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
+@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.deduplicated_lines])
+def test_results_survive_the_loss_of_shuffle_output(spark, sample, query):
+    assert_as_stated(spark, sample, query)
