@@ -38,7 +38,7 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Sample(NamedTuple):
-    """Suffixes of a block: their text, their start, and the first and last window to choose each."""
+    """Suffixes of a block: their text, their start, and the first and last window to choose one."""
 
     row: np.ndarray
     position: np.ndarray
@@ -70,7 +70,8 @@ def sample_suffixes(block: TextBlock, length: int, depth: int, at_once: int) ->
         starts = np.flatnonzero(changes)
         first = begin + starts
         row = block.rows_at(first)
-        last = np.minimum(np.append(first[1:], begin + len(chosen)) - 1, block.bounds[row + 1] - length)
+        last = begin + np.append(starts[1:], len(chosen)) - 1
+        last = np.minimum(last, block.bounds[row + 1] - length)
         parts.append(np.stack([row, begin + chosen[starts], first, last])[:, first <= last])
         gathered += parts[-1].shape[1]
         if gathered >= at_once:
@@ -80,7 +81,9 @@ def sample_suffixes(block: TextBlock, length: int, depth: int, at_once: int) ->
         yield Sample(*np.concatenate(parts, axis=1))
 
 
-def _rows(batch: pa.RecordBatch, block: TextBlock, prefixes: pa.Array, found: Sample):
+def _rows(
+    batch: pa.RecordBatch, block: TextBlock, prefixes: pa.Array, found: Sample
+) -> pa.RecordBatch:
     numbers = {
         "position": found.position - block.bounds[found.row],
         "most_back": found.position - found.first,
@@ -100,8 +103,11 @@ def _block_arrays(batches: Batches, length: int, depth: int) -> Batches:
         block = TextBlock.of(batch["text"])
         for sample in sample_suffixes(block, length, depth, at_once=200_000):
             prefixes = sliding_window_view(block.data, depth)[sample.position].view(f"S{depth}")
-            distinct, heads, run, sizes = np.unique(prefixes.ravel(), True, True, True)
-            array = pa.Array.from_buffers(pa.binary(depth), len(heads), [None, pa.py_buffer(distinct)])
+            distinct, heads, run, sizes = np.unique(
+                prefixes.ravel(), return_index=True, return_inverse=True, return_counts=True
+            )
+            buffers = [None, pa.py_buffer(distinct)]
+            array = pa.Array.from_buffers(pa.binary(depth), len(heads), buffers)
             yield _rows(batch, block, array.cast(pa.binary()), Sample(*(c[heads] for c in sample)))
 
             row, _, first, last = (column[sizes[run] > 1] for column in sample)
@@ -114,25 +120,36 @@ def _block_arrays(batches: Batches, length: int, depth: int) -> Batches:
 
 
 def _stretches(suffixes: DataFrame) -> DataFrame:
-    return suffixes.selectExpr("doc", "position - most_back AS first", "position - least_back AS last")
+    return suffixes.selectExpr(
+        "doc", "position - most_back AS first", "position - least_back AS last"
+    )
 
 
-def merge_scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The suffixes, new or old, in each run of equal prefixes that holds a new one and another.
+def _side_by_side(arrays: list[DataFrame]) -> DataFrame:
+    """The suffixes of arrays, each with its ``array``'s place and its prefix as ``run``.
 
-    The arrays are bucketed alike, so each task merges one bucket of all of them without a shuffle.
+    The arrays are bucketed alike, so a task gets one bucket of all of them and merges these without
+    a shuffle. Spark lines the buckets up only if every part of the union names its key anew.
     """
-    ages = [new.withColumn("new", F.lit(True))]
-    ages += [level.withColumn("new", F.lit(False)) for level in levels]
-    run = Window.partitionBy("prefix")
-    matched = (F.count("*").over(run) > 1) & F.max("new").over(run)
-    return union_all(ages).withColumn("matched", matched).where("matched").select(new.columns)
+    return union_all(
+        array.withColumnRenamed("prefix", "run").withColumn("array", F.lit(place))
+        for place, array in enumerate(arrays)
+    )
+
+
+def merge_scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The suffixes, new or old, in each run of equal prefixes that holds a new one and another."""
+    run = Window.partitionBy("run")
+    matched = (F.count("*").over(run) > 1) & (F.min("array").over(run) == 0)
+    scanned = _side_by_side([new, *levels]).withColumn("matched", matched)
+    return scanned.where("matched").withColumnRenamed("run", "prefix").select(new.columns)
 
 
 def merge_levels(levels: list[DataFrame]) -> DataFrame:
     """One array from several. Its runs have been scanned, so the first suffix stands for each."""
-    place = F.row_number().over(Window.partitionBy("prefix").orderBy("doc", "position"))
-    return union_all(levels).withColumn("place", place).where("place = 1").drop("place")
+    place = F.row_number().over(Window.partitionBy("run").orderBy("doc", "position"))
+    merged = _side_by_side(levels).withColumn("place", place)
+    return merged.where("place = 1").withColumnRenamed("run", "prefix").select(levels[0].columns)
 
 
 class SuffixIndex:
@@ -216,7 +233,7 @@ class SuffixIndex:
         return [*levels[:start], [folder, size]], merged
 
     def matches(self) -> DataFrame:
-        """Stretches ``first`` to ``last`` of a ``doc`` that hold the start of every repeated window."""
+        """Stretches ``first`` to ``last`` of a ``doc``; every repeated window starts in one."""
         if not self._state["matches"]:
             return small_frame(self._spark, [], _MATCHES)
         return self._spark.read.schema(_MATCHES).parquet(*self._state["matches"])
