@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealhouse.llm.blocks import Batches, TextBlock, map_batches, small_batches
-from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk
+from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk, with_findings
 from dealhouse.llm.suffix_index import SuffixIndex, sample_suffixes
-from dealhouse.operators.skew import lookup, with_hot_apart
+from dealhouse.operators.skew import lookup, screened, with_hot_apart
 from dealhouse.storage.scratch import held, materialize
 
 # A context is the bytes of consecutive windows that share a core, which starts ``lead`` bytes in.
@@ -145,7 +145,7 @@ def repeated_spans(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
     gathered = F.collect_set(F.struct("first", "last")).alias("stretches")
     stretches = index.matches().groupBy("doc").agg(gathered)
     with sparing_disk(corpus.sparkSession), held(stretches) as (stretches, _):
-        matched = keyed(corpus).select("doc", "text").join(stretches, "doc")
+        matched = screened(keyed(corpus).drop("row"), stretches, ["doc"]).join(stretches, "doc")
         cut = map_batches(matched, partial(_contexts, length=length), _CONTEXTS)
         with held(cut) as (contexts, _):
             core = F.expr(f"xxhash64(substring(context, lead + 1, {_core_length(length)}))")
@@ -176,7 +176,7 @@ def remove_repeated_strings(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
     document, but never cross from one into the next. Null, empty and short texts lose nothing.
     Repeated rows are copies of each other like any others, and null ids make no difference.
     """
-    found = keyed(corpus).join(repeated_spans(corpus, index), "doc", "left").select(
+    found = with_findings(keyed(corpus).drop("row"), repeated_spans(corpus, index)).select(
         ranked_id("doc.id").alias("doc_id"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
