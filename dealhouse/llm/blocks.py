@@ -66,8 +66,16 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Batch
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for work that uses this library."""
+
+    def tidily(batches: Batches) -> Batches:
+        # A worker outlives its task, and Arrow would keep the most that it has ever needed.
+        for batch in work(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
     share_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(tidily, schema)
 
 
 @cache

@@ -119,9 +119,9 @@ def pack_documents(
 
     def pieces(batches: Batches) -> Iterator[Piece]:
         encode = encoder(definition.value).encode
-        for batch in small_batches(batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) + ending
+        for batch in small_batches(batches, 2**22):
+            for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = encoded + ending
                 start, tokens = 0, len(ids) // ID_BYTES
                 for length in piece_lengths(tokens, capacity, classes, max_waste):
                     content = ids[ID_BYTES * start : ID_BYTES * (start + length)]

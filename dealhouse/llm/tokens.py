@@ -3,67 +3,117 @@
 from __future__ import annotations
 
 import os
-import re
-import struct
+import string
+from collections.abc import Sequence
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from dealhouse.llm.blocks import TextBlock
+
 ID_BYTES = 4
-# About 100 MB in a Python worker.
-_REMEMBERED_WORDS = 690_000
-# A word of letters, perhaps with a capital before a small letter, and the punctuation after it.
-_DRESSED = re.compile(rb"((?:[A-Z](?=[a-z]))?[a-z\x80-\xff]*[a-z])([!-&(-/:;?]*)")
+_REMEMBERED_BYTES = 40 * 2**20
+_WORDS_AT_ONCE = 500
 # Made up to show whether white space, case or attached punctuation change a word's ids.
 _PROBE = "It's  a Test,\tisn't it?!\n\nCafé 12.5%  (x-ray)... Done. \r\n<|endoftext|> THE end.### "
 
+_SPACE, _SMALL, _CAPITAL, _PUNCTUATION = 1, 2, 3, 4
+_CLASSES = np.zeros(256, np.uint8)
+for _members, _class in (
+    (string.whitespace, _SPACE),
+    (string.ascii_lowercase, _SMALL),
+    (string.ascii_uppercase, _CAPITAL),
+    ('!"#$%&()*+,-./:;?', _PUNCTUATION),
+):
+    _CLASSES[list(_members.encode())] = _class
+
 
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def id_bytes(ids: list[int]) -> bytes:
+def id_bytes(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
+
+
+def _binary(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def _bare_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, without the capital and the punctuation that only multiply their forms."""
+    block = TextBlock.of(texts)
+    data = np.insert(block.data, block.bounds[:-1], ord(" "))
+    bounds = block.bounds + np.arange(len(block) + 1)
+    classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
+    capitals = np.flatnonzero(classes[:-1] == _CAPITAL)
+    data[capitals[(classes[capitals - 1] == _SPACE) & (classes[capitals + 1] == _SMALL)]] += 32
+    marks = np.flatnonzero(classes == _PUNCTUATION)
+    marks = marks[classes[marks - 1] == _SMALL]
+    spaced = _binary(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+    return pc.ascii_split_whitespace(spaced.view(pa.large_string()))
 
 
-class Encoder(dict):
+class Encoder:
     """Gives the ``id_bytes`` of texts, without added special tokens.
 
     A tokenizer that drops white space, ignores case and splits off punctuation gives a text the ids
-    of its words. For such a one, this is a table of the words met so far, which is several times
-    quicker. Any other is given whole texts.
+    of its words. For such a one, words are looked up in a table of bounded size, which is several
+    times quicker. Any other is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = _PROBE.encode()
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        probe = pa.array([_PROBE])
         self._by_word = self._encode_words(probe) == self._encode_whole(probe)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text."""
-        return self._encode_words(text) if self._by_word else self._encode_whole(text)
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        string = text.decode(errors="replace")
-        return id_bytes(self._tokenizer.encode(string, add_special_tokens=False).ids)
-
-    def _encode_words(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        parts = _DRESSED.fullmatch(word)
-        if parts and (bare := parts[1].lower()) != word:
-            ids, worth = self[bare] + self[parts[2]], _REMEMBERED_WORDS // 4
-        else:
-            ids, worth = self._encode_whole(word), _REMEMBERED_WORDS
-        if len(self) < worth and len(word) <= 64:
-            self[word] = ids
-        return ids
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each of some UTF-8 texts, none of which is null."""
+        return self._encode_words(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> list[bytes]:
+        encode = self._tokenizer.encode
+        return [id_bytes(encode(text, add_special_tokens=False).ids) for text in _decoded(texts)]
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        words = _bare_words(texts)
+        coded = words.flatten().dictionary_encode()
+        ids = TextBlock.of(self._look_up(coded.dictionary).take(coded.indices))
+        return _binary(ids.data, ids.bounds[words.offsets.to_numpy()]).to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones are remembered for as long as there is room."""
+        hits = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        new = distinct.take(missing)
+        portions = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize, portions)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        found = encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return _binary(id_bytes(found.ids), ID_BYTES * bounds)
 
 
 @lru_cache(maxsize=1)

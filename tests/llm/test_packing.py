@@ -8,6 +8,7 @@ from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,11 +37,12 @@ def plain_ids(text, name="word_bpe_49k.json"):
     return both(name)[0].encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
-def test_remembering_words_never_changes_the_ids(text):
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+def test_remembering_words_never_changes_the_ids(texts):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        assert both(name)[1].encode(text.encode()) == id_bytes(plain_ids(text, name))
+        expected = [id_bytes(plain_ids(text, name)) for text in texts]
+        assert both(name)[1].encode(pa.array(texts)) == expected
 
 
 def test_a_class_fills_sequences_with_its_fixed_count():
