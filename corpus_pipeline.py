@@ -17,6 +17,7 @@ from dealhouse.llm.documents import read_table, sparing_disk
 from dealhouse.llm.line_dedup import remove_repeated_lines
 from dealhouse.llm.packing import pack_documents
 from dealhouse.llm.quality import drop_low_quality, train_quality_model
+from dealhouse.llm.queries import corpus_insults
 from dealhouse.llm.simhash import drop_near_duplicates
 from dealhouse.llm.tokens import default_tokenizer
 from dealhouse.storage.scratch import held, materialize
@@ -25,9 +26,10 @@ from dealhouse.storage.scratch import held, materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on these documents rejects, null and empty texts included.
 
-    Repeated rows stay or go together.
+    Abusive texts go too, by the ``corpus_insults``. Repeated rows stay or go together.
     """
-    return drop_low_quality(docs, train_quality_model(docs))
+    insults = corpus_insults(spark, docs, sf_dir)
+    return drop_low_quality(docs, train_quality_model(docs), insults=insults)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

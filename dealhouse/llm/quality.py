@@ -8,7 +8,6 @@ all heuristics abstain.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.llm.blocks import Batches, cuts, map_batches, share_library, small_batches
 from dealhouse.llm.documents import whole_text
+from dealhouse.llm.insults import INSULTS, are_abusive
 from dealhouse.llm.weak_labels import ABSTAIN, LabelModel, fit_label_model, sigmoid
 from dealhouse.llm.word_features import FEATURE_BITS, MEASURES, Words
 from dealhouse.operators.skew import lookup
@@ -38,15 +38,6 @@ LABELLERS = {
     "repetition": "CASE WHEN stale > 0.5 THEN -1 END",
 }
 
-# Common English insults: a starting point, to be replaced by a list that suits the corpus.
-INSULTS = (
-    "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "dumbass", "idiot",
-    "imbecile", "jerk", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash",
-    "worthless",
-)
-_LEAST_INSULTS = 2
-_WORDS_PER_INSULT = 500
-
 _TEXTS_PER_SHARD = 2_000
 _STEPS = 200
 _PENALTY = 1e-5
@@ -146,16 +137,13 @@ def _fit_scorer(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 def _judgement(spark: SparkSession, model: QualityModel, insults: Sequence[str]) -> Column:
     """The ``score`` of the column ``text``, and whether it is ``abusive``."""
     share_library(spark)
-    shared = spark.sparkContext.broadcast(model.weights)
-    pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, insults))})\b"
+    shared = spark.sparkContext.broadcast((model.weights, tuple(insults)))
 
     def judge(texts: pa.Array) -> pa.Array:
-        weights, words = shared.value, Words(texts)
+        (weights, listed), words = shared.value, Words(texts)
         odds = weights[_INTERCEPT] + words.mean(sum(weights[found] for found in words.features()))
-        hits = pc.count_substring_regex(texts, pattern).to_numpy() if insults else 0
-        abusive = hits >= np.maximum(_LEAST_INSULTS, words.counts / _WORDS_PER_INSULT)
         score = np.where(words.counts > 0, sigmoid(odds), 0)
-        return pa.StructArray.from_arrays([score, abusive], ["score", "abusive"])
+        return pa.StructArray.from_arrays([score, are_abusive(texts, listed)], ["score", "abusive"])
 
     @F.arrow_udf("score double, abusive boolean")
     def judgement(texts: pa.Array) -> pa.Array:
