@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from dealhouse.llm.blocks import Batches, TextBlock, map_batches
 from dealhouse.llm.documents import whole_text
 from dealhouse.operators.skew import lookup
-from dealhouse.storage.scratch import held
+from dealhouse.storage.scratch import held, materialize
 
 UNDETERMINED = "und"
 _BYTES_AT_ONCE = 2**21
+_SPARE_DRAWS = 100
 
 # A gram is a byte with the context before it, as a number: a 1, then the bytes from old to new.
 _MARKS = 1 << 8 * np.arange(8)
@@ -154,6 +155,23 @@ def _count_grams(batches: Batches, order: int) -> Batches:
                     counts = np.bincount(merged, counts[deep]).astype(np.int64)
 
 
+def _lowest_draws(draws: DataFrame, wanted: int) -> DataFrame:
+    """A little over twice the ``wanted`` least hashes of each language, however many it has.
+
+    Hashes are spread evenly, so a language's count tells below which value they lie.
+    """
+    reach = (2 * wanted + _SPARE_DRAWS) / F.col("count")
+    counted = lookup(draws, materialize(draws.groupBy("lang").count()), ["lang"], row_key="draw")
+    return counted.where(F.col("draw") / 2.0**64 + 0.5 <= reach).drop("count")
+
+
+def _last_draws(draws: DataFrame, wanted: int) -> DataFrame:
+    """The ``last`` of each language's ``wanted`` least hashes. No task sees a whole language."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = _lowest_draws(draws, wanted).withColumn("place", place).where(F.col("place") <= wanted)
+    return drawn.groupBy("lang").agg(F.max("draw").alias("last"))
+
+
 def train_language_model(
     labelled: DataFrame,
     order: int = 4,
@@ -171,10 +189,10 @@ def train_language_model(
         raise ValueError("a context has between 0 and 6 bytes")
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where("lang IS NOT NULL AND text <> ''").withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = draws.where(F.col("place") <= texts_per_language)
-    with held(drawn.groupBy("lang").agg(F.max("draw").alias("last"))) as (lasts, _):
+    with (
+        held(usable.select("lang", "draw").distinct()) as (draws, _),
+        held(_last_draws(draws, texts_per_language)) as (lasts, _),
+    ):
         chosen = lookup(usable, lasts, ["lang"], "inner").where("draw <= last")
         sample = chosen.select("lang", "text").distinct()
         count = partial(_count_grams, order=order)

@@ -81,6 +81,14 @@ def test_nothing_is_predicted_without_training_and_size_is_checked(spark):
         train_language_model(labelled(spark, [("ka", "kalomi")]), max_grams=5)
 
 
+def test_a_large_language_is_thinned_before_it_is_ranked(spark):
+    draws = spark.range(30_000).selectExpr("if(id < 7, 'th', 'ka') AS lang", "xxhash64(id) AS draw")
+    hashes = {lang: sorted(h for own, h in tuples(draws) if own == lang) for lang in TAUGHT}
+    assert language._lowest_draws(draws, 50).count() < 300
+    expected = [("ka", hashes["ka"][49]), ("th", hashes["th"][6])]
+    assert_rows(language._last_draws(draws, 50), expected)
+
+
 def test_held_out_documents_are_recognised(spark, sample):
     judged = languages(spark, sample).join(read_table(spark, sample, "documents"), "doc_id")
     right = [row[0] for row in tuples(judged.where("held_out").selectExpr("lang = lang_pred"))]
