@@ -92,12 +92,14 @@ def judge_urls(
         "page_id",
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        # Copies of one row are gathered again by partition, so they never all meet in one task.
+        F.spark_partition_id().alias("origin"),
     )
     expressions = _expressions(F.col("host"), F.col("path"), shapes)
     expanded = parts.select("*", F.posexplode_outer(expressions).alias("place", "expression"))
-    hits = lookup(_with_digest(expanded, prefix_bytes), listed, ["prefix"], row_key="page_id")
+    hits = lookup(_with_digest(expanded, prefix_bytes), listed, ["prefix"], row_key="origin")
     return (
-        hits.groupBy("page_id", "host", "path")
+        hits.groupBy("page_id", "host", "path", "origin")
         .agg(
             F.expr("max(array_max(filter(entries, entry -> entry.digest = digest))) AS winner"),
             F.expr("count_if(coalesce(place, 0) = 0) AS copies"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dealhouse.llm.queries import URL_RULES
 from dealhouse.llm.url_filter import judge_urls
-from dealhouse.session import small_frame
-from tests.helpers import assert_rows
+from dealhouse.session import settings, small_frame
+from tests.helpers import assert_rows, largest_partition_share
 
 # Made-up URLs, each with its host, path, rule and verdict.
 CASES = {
@@ -47,6 +47,14 @@ def test_the_longest_fitting_rule_decides_for_every_row(spark):
     assert_rows(judge_urls(pages(spark, rows), rules(spark)), [(n, *CASES[url]) for n, url in rows])
 
 
+def test_copies_of_one_row_stay_spread_over_tasks(spark):
+    copies = spark.range(0, 3_000, 1, 30).selectExpr("1L AS page_id", "'x://a.net/' AS url")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        judged = judge_urls(copies, rules(spark))
+        assert largest_partition_share(judged) < 0.5
+        assert_rows(judged.groupBy("verdict").count(), [("block", 3_000)])
+
+
 def test_equal_hash_prefixes_are_not_enough(spark):
     listed = [(f"site{n}.test", "/", "block") for n in range(1_000)]
     rows = [(n, f"http://site{n}.test/") for n in range(990, 1_050)]
