@@ -15,7 +15,7 @@ from dealhouse.llm.blocks import Batches, map_batches, small_batches
 from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk, with_findings
 from dealhouse.llm.golay import fuzzy_keys
 from dealhouse.operators.graphs import connected_components
-from dealhouse.operators.skew import lookup, screened
+from dealhouse.operators.skew import lookup, screened, with_hot_apart
 from dealhouse.session import shuffle_partitions
 from dealhouse.storage.scratch import held, materialize, measure
 
@@ -54,6 +54,14 @@ def _with_keys(batches: Batches) -> Batches:
         yield pa.record_batch({"key": keys, "fingerprint": batch["fingerprint"].take(rows)})
 
 
+def _shared_keys(keys: DataFrame, hot: bool, crowd: int) -> DataFrame:
+    """The rows of keys that several fingerprints have. A hot key is ``crowded`` without a count."""
+    if hot:
+        return keys.withColumn("crowded", F.lit(True))
+    counted = keys.withColumn("members", F.count("*").over(Window.partitionBy("key")))
+    return counted.where("members > 1").selectExpr(*keys.columns, f"members > {crowd} AS crowded")
+
+
 def _links_through_neighbours(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect what all pairs within the distance would, in 65 rows per fingerprint.
 
@@ -82,19 +90,15 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, crowd: int
         return distinct.selectExpr("fingerprint AS a", "fingerprint AS b").where("false")
     # Keys take far more room than fingerprints, so tasks must not be sized by the latter.
     spread = distinct.repartition(shuffle_partitions(distinct.sparkSession))
-    shared = (
-        map_batches(spread, _with_keys, "key long, fingerprint long")
-        .withColumn("members", F.count("*").over(Window.partitionBy("key")))
-        .where("members > 1")
-    )
-    with held(shared) as (shared, _):
-        few = shared.where(F.col("members") <= crowd)
+    keys = map_batches(spread, _with_keys, "key long, fingerprint long")
+    with held(with_hot_apart(keys, "key", partial(_shared_keys, crowd=crowd))) as (shared, _):
+        few = shared.where("NOT crowded")
         pairs = (
             few.selectExpr("key", "fingerprint AS a")
             .join(few.selectExpr("key", "fingerprint AS b"), "key")
             .where(f"a > b AND bit_count(a ^ b) <= {max_distance}")
         )
-        crowded = shared.where(F.col("members") > crowd).select("fingerprint").distinct()
+        crowded = shared.where("crowded").select("fingerprint").distinct()
         links = pairs.drop("key").union(_links_through_neighbours(crowded, max_distance))
         return materialize(links.where("a <> b").distinct())
 
