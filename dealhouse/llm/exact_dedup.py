@@ -21,11 +21,12 @@ _SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 def text_digests(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``digest``: the SHA-256 of the text with each run of white space as one space.
 
-    A document that was delivered twice, with the same id and an equal text, has one row. This is
-    the only step that reads texts, and it does not shuffle them.
+    Every input row has one, with a ``place`` that tells it from its repeats. This is the only step
+    that reads texts, and it shuffles nothing.
     """
     digest = F.unhex(F.sha2(F.regexp_replace(whole_text(), _SPACING, " "), 256))
-    return materialize(docs.select("doc_id", digest.alias("digest")).distinct())
+    place = F.monotonically_increasing_id()
+    return materialize(docs.select("doc_id", digest.alias("digest"), place.alias("place")))
 
 
 class DigestIndex:
@@ -61,14 +62,26 @@ class DigestIndex:
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For added digests: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
-        ``group_size`` counts the given documents with that text. Large groups are counted before
-        the shuffle and salted in the join.
+        ``group_size`` counts the given rows with that text. Large groups are counted before the
+        shuffle and salted in the join.
         """
+        ids = digests.groupBy("digest", "doc_id").agg(
+            F.count("*").alias("rows"), F.min("place").alias("first")
+        )
+        repeated = materialize(
+            ids.where("rows > 1").select("digest", id_rank().alias("id"), "first")
+        )
         sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
         with self._table.aligned():
             groups = materialize(sizes.join(self.entries().hint("merge"), "digest"))
-        return lookup(digests, groups, ["digest"], row_key="doc_id").selectExpr(
-            "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
+        ranked = digests.withColumn("id", id_rank())
+        rows = lookup(ranked, repeated, ["digest", "id"], row_key="place")
+        return lookup(rows, groups, ["digest"], row_key="place", skewed_like=digests).selectExpr(
+            "doc_id",
+            "keep_id",
+            "group_size",
+            "doc_id <=> keep_id AND place = coalesce(first, place) AS kept",
+            "digest",
         )
 
 
@@ -76,8 +89,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, steps: int = 1) -> DataFram
     """Add documents to the index and return their ``DigestIndex.verdicts``.
 
     A text that the index knows stays with its earlier document; otherwise the smallest id stays,
-    and a null id only if there is no other. Null and empty texts are equal. Repeated rows are one
-    document, so exactly one result row is kept for each new text.
+    and a null id only if there is no other. Null and empty texts are equal. Every input row gives
+    one result row, and exactly one is kept for each new text, even if that row is repeated.
 
     A large backlog can go in as several ``steps`` of rising ids, each of which is stored before the
     next begins. The result is the same.

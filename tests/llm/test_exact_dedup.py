@@ -19,15 +19,15 @@ from tests.llm.corpus import ODD_ROWS, documents
 @pytest.mark.parametrize("steps", [1, 3])
 def test_the_smallest_id_of_equal_texts_stays(spark, tmp_path, steps):
     spacings = ["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a\u00a0b", "A b"]
-    rows = [*ODD_ROWS, *enumerate(spacings * 10), (None, "a b")]
-    groups = defaultdict(set)
+    rows = [*ODD_ROWS, *enumerate(spacings * 10), (None, "a b"), *[(70, "hot")] * 40]
+    groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[sha256(re.sub(r"[ \t-\r]+", " ", text or "").encode()).digest()].add(doc_id)
+        groups[sha256(re.sub(r"[ \t-\r]+", " ", text or "").encode()).digest()].append(doc_id)
     expected = [
-        (doc_id, first, len(ids), doc_id == first, digest)
+        (doc_id, first, len(ids), place == ids.index(first), digest)
         for digest, ids in groups.items()
-        for first in [min(ids - {None}, default=None)]
-        for doc_id in ids
+        for first in [min({*ids} - {None}, default=None)]
+        for place, doc_id in enumerate(ids)
     ]
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     assert_rows(deduplicate(documents(spark, rows), index, steps), expected)
