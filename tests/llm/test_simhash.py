@@ -60,8 +60,13 @@ def test_every_fingerprint_within_two_bits_shares_a_key(value):
     assert np.bincount(rows).max() <= 33
 
 
-@pytest.mark.parametrize(("distance", "crowd"), [(2, 8), (2, 10**6), (1, 2), (0, 8)])
-def test_links_connect_what_all_pairs_would(spark, distance, crowd):
+@pytest.mark.parametrize(
+    ("distance", "crowd", "hot_rows"),
+    [(2, 8, 400), (2, 10**6, 400), (1, 2, 400), (0, 8, 400), (2, 10**6, 20), (1, 10**6, 20)],
+)
+def test_links_connect_what_all_pairs_would(spark, monkeypatch, distance, crowd, hot_rows):
+    monkeypatch.setattr("dealhouse.operators.skew._DEFAULT_HOT_ROWS", hot_rows)
+    monkeypatch.setattr("dealhouse.operators.skew._HOT_SHARE_OF_PARTITION", 0.001)
     rng = random.Random(2)
     prints = set()
     for spread in (8, 16, 64):
