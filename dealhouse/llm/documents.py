@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealhouse.operators.skew import sifted
 from dealhouse.session import settings
 
-KEY_TYPE = "struct<id: long, variant: int>"
+KEY_TYPE = "struct<id: long, variant: long>"
 _LAST_ID = 2**63 - 1
 
 
@@ -38,9 +38,10 @@ def ranked_id(rank: Column | str) -> Column:
 def document_key() -> Column:
     """What names a document: its ``id_rank``, and a hash to tell apart texts that share an id.
 
-    Keys sort by id. Rows with the same id and text have the same key.
+    Keys sort by id. Rows with the same id and text have the same key. The hash has 64 bits, because
+    a source without ids puts all its texts under one.
     """
-    return F.struct(id_rank().alias("id"), F.hash(whole_text()).alias("variant"))
+    return F.struct(id_rank().alias("id"), F.xxhash64(whole_text()).alias("variant"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
