@@ -16,11 +16,13 @@ from dealhouse.llm.blocks import Batches, TextBlock, map_batches, small_batches
 from dealhouse.llm.documents import KEY_TYPE, keyed, ranked_id, sparing_disk, with_findings
 from dealhouse.llm.suffix_index import SuffixIndex, sample_suffixes
 from dealhouse.operators.skew import lookup, screened, with_hot_apart
+from dealhouse.session import union_all
 from dealhouse.storage.scratch import held, materialize
 
 # A context is the bytes of consecutive windows that share a core, which starts ``lead`` bytes in.
 _CONTEXTS = f"doc {KEY_TYPE}, start int, end int, repeated boolean, lead int, context binary"
 _SPANS = f"doc {KEY_TYPE}, start int, end int"
+_PASSES = 2
 
 
 def _core_length(length: int) -> int:
@@ -125,6 +127,19 @@ def _confirm(contexts: DataFrame, hot: bool, length: int) -> DataFrame:
     return lookup(windows, repeated, ["digest"], "left_semi", row_key="span").select("span.*")
 
 
+def _confirm_in_passes(contexts: DataFrame, length: int) -> DataFrame:
+    """``_confirm`` all contexts, a share of the cores at a time.
+
+    Contexts overlap, so their shuffle is several times the text that they cover. Each pass frees
+    its part of that before the next begins. Equal windows have one core and so meet in one pass.
+    """
+    core = F.expr(f"xxhash64(substring(context, lead + 1, {_core_length(length)}))")
+    cored = contexts.withColumn("core", core)
+    shares = (cored.where(F.pmod("core", F.lit(_PASSES)) == turn) for turn in range(_PASSES))
+    confirm = partial(_confirm, length=length)
+    return union_all(materialize(with_hot_apart(share, "core", confirm)) for share in shares)
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Each document's ``spans`` in order, with those that overlap or touch joined."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
@@ -148,9 +163,7 @@ def repeated_spans(corpus: DataFrame, index: SuffixIndex) -> DataFrame:
         matched = screened(keyed(corpus).drop("row"), stretches, ["doc"]).join(stretches, "doc")
         cut = map_batches(matched, partial(_contexts, length=length), _CONTEXTS)
         with held(cut) as (contexts, _):
-            core = F.expr(f"xxhash64(substring(context, lead + 1, {_core_length(length)}))")
-            distinct = contexts.where("context IS NOT NULL").withColumn("core", core)
-            confirmed = with_hot_apart(distinct, "core", partial(_confirm, length=length))
+            confirmed = _confirm_in_passes(contexts.where("context IS NOT NULL"), length)
             certain = contexts.where("repeated").select(confirmed.columns)
             return materialize(_merged(certain.distinct().unionByName(confirmed)))
 
