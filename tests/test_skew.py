@@ -14,11 +14,13 @@ from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, screene
 from dealhouse.operators.versions import latest_batch_per_key, with_previous, without_nearby_repeats
 from dealhouse.session import settings, small_frame
 from dealhouse.storage.scratch import materialize
+from dealhouse.storage.warehouse import Layer
 from tests.helpers import (
     assert_rows,
     january,
     largest_partition_share,
     plan_of,
+    rows_moved,
     tuples,
 )
 
@@ -166,3 +168,22 @@ def test_a_screen_passes_every_wanted_key_and_few_others(spark):
     rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
     passed = set(tuples(screened(rows, rows.where("key IS NULL OR key < 5000"), ["key"])))
     assert {(None,), *zip(range(1, 5_000))} <= passed and len(passed) < 5_050
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_superseded_rows_are_dropped_before_the_shuffle(spark, warehouse):
+    numbers = spark.range(40_000, numPartitions=1)
+    pulls = materialize(numbers.selectExpr("nullif(id % 400, 0) AS key", "id DIV 400 AS batch"))
+    table = warehouse.table(Layer.RAW, "standing")
+    shuffled, _ = rows_moved(
+        spark, lambda: table.replace(latest_batch_per_key(pulls, "key", "batch"), "key")
+    )
+    without_key = [(None, batch) for batch in range(100)]
+    assert_rows(table.read(), [(key, 99) for key in range(1, 400)] + without_key)
+    assert shuffled < 10_000
+
+
+def test_the_standing_rows_are_exact_when_the_screen_lets_all_through(spark, monkeypatch):
+    monkeypatch.setattr("dealhouse.operators.skew._SCREEN_WORDS", 1)
+    pulls = spark.range(3_000).selectExpr("id % 1000 AS key", "id DIV 1000 AS batch")
+    assert_rows(latest_batch_per_key(pulls, "key", "batch"), [(key, 2) for key in range(1_000)])
