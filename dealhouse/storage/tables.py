@@ -210,12 +210,15 @@ class Table(Published):
     That keeps the parts few and the writing in proportion to the changes, and never alters a row.
     """
 
-    def replace(self, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, bucket_by: str | None = None, unique: bool = False
+    ) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its content, and read them back.
 
-        ``bucket_by`` is the key that the table will be merged by.
+        ``bucket_by`` is the key that the table will be merged by. If it is known to be ``unique``,
+        the rows are not computed an extra time to look for a key that would fill a bucket.
         """
-        buckets = self._buckets(rows, bucket_by)
+        buckets = self._buckets(rows, bucket_by, unique)
         layout = f"CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS" if buckets else ""
         folder = self._write(rows, bucket_by, buckets)
         # A name that has become a view stays one, so that its readers never find it missing.
@@ -296,7 +299,7 @@ class Table(Published):
         self._publish(schema, {"": self._files.absolute(path)})
         return self.read()
 
-    def _buckets(self, rows: DataFrame, key: str | None) -> int:
+    def _buckets(self, rows: DataFrame, key: str | None, unique: bool) -> int:
         """Into how many buckets to write rows, so that overriding them takes no shuffle.
 
         None are needed while the keys of all recent rows could be broadcast. None are used if a
@@ -306,7 +309,7 @@ class Table(Published):
         if not key or not buckets and share_fits_broadcast(rows, FOLD_SHARE):
             return 0
         buckets = buckets or shuffle_partitions(self._spark)
-        return 0 if _crowds_a_bucket(rows, key, buckets) else buckets
+        return 0 if not unique and _crowds_a_bucket(rows, key, buckets) else buckets
 
     def _write(self, rows: DataFrame, key: str | None = None, buckets: int = 0) -> str:
         folder = self._files.new_folder(self.folder)

@@ -18,8 +18,8 @@ from dealhouse.models.current import candidates
 from dealhouse.models.marts import DEAL_FACTS, MART_CLOCKS, with_account
 from dealhouse.models.staging import live
 from dealhouse.operators.sizes import estimated_bytes
-from dealhouse.operators.skew import lookup, screened
-from dealhouse.operators.versions import latest_per_key
+from dealhouse.operators.skew import hot_keys, key_hash, lookup, screened
+from dealhouse.operators.versions import latest_per_key, possibly_latest
 from dealhouse.session import union_all
 from dealhouse.storage.scratch import held
 from dealhouse.storage.warehouse import Layer, Warehouse
@@ -46,6 +46,15 @@ def _best(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [_KEY], [F.desc(_RANK)])
 
 
+def _contenders(rows: DataFrame) -> DataFrame:
+    """The best row of each key and few others, with no key hot. Only rows of hot keys move."""
+    likely = possibly_latest(rows, _KEY, F.col(_RANK)["systemmodstamp"])
+    if not (hot := hot_keys(rows, [_KEY])):
+        return likely
+    is_hot = key_hash([_KEY]).isin(list(hot))
+    return likely.where(~is_hot).unionByName(_best(rows.where(is_hot)))
+
+
 class StreamedTable:
     """The best of the ``competing_rows`` of each key, shown without key and rank as ``name``."""
 
@@ -62,7 +71,7 @@ class StreamedTable:
         """Let rows, however late or repeated, compete with the stored ones."""
         if self.dwarfs(batch):
             return self.override(self.winners(batch))
-        return self.replace(self.best_of_all(batch))
+        return self.replace(_best(self.with_stored(batch)))
 
     def dwarfs(self, batch: DataFrame) -> bool:
         """Whether the batch is too small to be folded in at once. This only chooses the plan."""
@@ -70,11 +79,11 @@ class StreamedTable:
             return False
         return estimated_bytes(batch) <= self.warehouse.fold_share * self.ranked.stored_bytes()
 
-    def best_of_all(self, batch: DataFrame) -> DataFrame:
-        """The best row of every key, stored or in the batch, in the batch's columns."""
-        if self.ranked.exists():
-            batch = batch.union(self.ranked.read().select(batch.columns))
-        return _best(batch)
+    def with_stored(self, batch: DataFrame) -> DataFrame:
+        """The batch and all stored rows, in the batch's columns."""
+        if not self.ranked.exists():
+            return batch
+        return batch.union(self.ranked.read().select(batch.columns))
 
     def displaced_by(self, batch: DataFrame) -> DataFrame:
         """The stored rows with the batch's keys."""
@@ -92,8 +101,8 @@ class StreamedTable:
         return self._publish()
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self.ranked.replace(rows, _KEY)
+        """Make ``rows``, one for each key, the whole table."""
+        self.ranked.replace(rows, _KEY, unique=True)
         return self._publish()
 
     def _publish(self) -> DataFrame:
@@ -119,11 +128,13 @@ def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame)
     deals = deals.withColumnsRenamed(MART_CLOCKS)
     columns = ["opportunity_id", *names.columns, *DEAL_FACTS, *MART_CLOCKS.values(), _KEY, _RANK]
 
-    def named(rows: DataFrame, among: DataFrame) -> DataFrame:
-        return with_account(rows, _KEY, among, ["account_name"]).select(columns)
+    def named(rows: DataFrame, among: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+        return with_account(rows, _KEY, among, ["account_name"], skewed_like).select(columns)
 
     if not fact.dwarfs(deals):
-        return fact.replace(named(fact.best_of_all(deals), names))
+        # Ranking comes last, so that its shuffle also lays the rows out in the table's buckets.
+        rivals = fact.with_stored(deals)
+        return fact.replace(_best(named(_contenders(rivals), names, rivals).repartition(_KEY)))
     touched = accounts.select(link).union(deals.select(link))
     with held(screened(names, touched, link)) as (names, _):
         stored = screened(fact.ranked.read(), accounts, link)

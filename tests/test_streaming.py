@@ -13,6 +13,7 @@ from dealhouse.entities import ACCOUNT, OPPORTUNITY
 from dealhouse.expected import expected_sql
 from dealhouse.models.current import current_state
 from dealhouse.models.staging import stage
+from dealhouse.session import settings
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.tables import Table
 from dealhouse.storage.warehouse import Layer
@@ -20,6 +21,7 @@ from dealhouse.streaming import jobs, queries, tables
 from dealhouse.streaming.replay import catch_up, replay
 from tests.helpers import (
     assert_rows,
+    january,
     many_raw_rows,
     raw_frame,
     raw_row,
@@ -110,6 +112,21 @@ def test_a_small_batch_does_not_shuffle_the_stored_rows(spark, warehouse):
     assert 0 < written < 100 and shuffled < 1_000
 
 
+def test_a_large_batch_is_ranked_and_named_only_once(spark, warehouse):
+    def merge(day):
+        deals = many_raw_rows(spark, OPPORTUNITY, 5_000, day)
+        accounts = raw_frame(spark, ACCOUNT, raw_row("a", day))
+        sides = map(tables.competing_rows, (deals, accounts), (jobs.FACT_DEALS, jobs.FACT_ACCOUNTS))
+        return rows_moved(spark, lambda: tables.merge_into_fact(warehouse, *sides))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(day=1)
+        shuffled, _ = merge(day=2)
+    by_pull = tables.streamed_fact(warehouse).read().groupBy("raw_extracted_at").count()
+    assert_rows(by_pull, [(january(2), 5_000)])
+    assert shuffled < 30_000
+
+
 @pytest.mark.usefixtures("fold_share")
 def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse, deals, tmp_path):
     accounts = Inbox(spark, ACCOUNT, tmp_path / "accounts")
