@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from datetime import date, timedelta
 
@@ -17,6 +18,9 @@ from dealhouse.operators.versions import by_key, latest_per_key
 GRAIN = ("opportunity_id", "snapshot_date")
 TRACKED = ("stage_name", "amount", "probability", "close_date")
 
+# A task that writes several days first sorts its rows by day. So many take about 200 MB.
+_ROWS_PER_TASK = 1_000_000
+
 
 def snapshot(fact: DataFrame, day: date) -> DataFrame:
     """The history rows of one day."""
@@ -24,16 +28,22 @@ def snapshot(fact: DataFrame, day: date) -> DataFrame:
     return dated.select(*GRAIN, *TRACKED, "source_last_modified_at")
 
 
-def reconstruct(landed: DataFrame) -> DataFrame:
+def reconstruct(landed: DataFrame, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """The history of every day with a pull, each day as it knew the deals.
 
     A deal's state is settled once for each day on which it was pulled, and is then repeated over
-    the days until its next pull. Rows multiply only after the last shuffle.
+    the days until its next pull. Rows multiply only after the last shuffle, which is therefore
+    sized by what comes out: about ``rows_per_task`` history rows at most in each partition.
     """
     rows = live(candidates(landed, OPPORTUNITY)).where("opportunity_id IS NOT NULL")
     daily = latest_per_key(
         rows.withColumn("day", utc_day("extracted_at")), ["opportunity_id", "day"], newest_first()
     )
+    day_count = F.size(F.collect_set(utc_day("extracted_at")))
+    most_rows = landed.agg(F.approx_count_distinct("id") * day_count).first()[0]
+    if (tasks := math.ceil(most_rows / rows_per_task)) > 1:
+        cores = landed.sparkSession.sparkContext.defaultParallelism
+        daily = daily.repartition(max(tasks, cores), "opportunity_id")
     so_far = by_key("opportunity_id").orderBy("day")
     # A struct compares field by field with nulls lowest, which is the order of newest_first.
     ranked = F.struct("systemmodstamp", "extracted_at", "tie_breaker", *TRACKED)

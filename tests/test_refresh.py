@@ -10,7 +10,7 @@ from dealhouse.entities import ACCOUNT, CONTACT, ENTITIES, OPPORTUNITY
 from dealhouse.expected import expected_sql
 from dealhouse.functions.instants import instant
 from dealhouse.models.catalog import FACT, HISTORY, LAYERS, history_table, stored_models
-from dealhouse.models.history import expired_days
+from dealhouse.models.history import expired_days, reconstruct
 from dealhouse.operators.increments import has_advanced
 from dealhouse.plans import history, queries, restore
 from dealhouse.plans.merges import upsert_raw
@@ -19,7 +19,15 @@ from dealhouse.quality.suite import SUITE
 from dealhouse.sources.archive import RUN_TIMES, Archive
 from dealhouse.storage.progress import markers
 from dealhouse.storage.warehouse import Layer
-from tests.helpers import assert_rows, january, raw_frame, raw_row, run_sql, tuples
+from tests.helpers import (
+    assert_rows,
+    january,
+    largest_partition_share,
+    raw_frame,
+    raw_row,
+    run_sql,
+    tuples,
+)
 
 DEALS = OPPORTUNITY.current_model
 
@@ -220,3 +228,12 @@ def test_a_refresh_between_two_loads_of_one_time_does_not_hide_the_second(wareho
     outcomes = [Refresh(warehouse.reopened(), january(3)).run().outcome for _ in range(2)]
     assert outcomes == [Outcome.SUCCEEDED, Outcome.SKIPPED]
     assert_rows(stored_models(warehouse)(FACT).select("opportunity_id"), [("o",)])
+
+
+def test_a_backfill_is_partitioned_by_the_rows_that_it_makes(spark):
+    rows = [raw_row(str(deal), pulled=1) for deal in range(1_000)]
+    rows += [raw_row("0", day, day) for day in range(2, 21)]
+    rebuilt = reconstruct(raw_frame(spark, OPPORTUNITY, *rows), rows_per_task=500)
+    by_day = rebuilt.groupBy("snapshot_date").count()
+    assert_rows(by_day, [(january(day).date(), 1_000) for day in range(1, 21)])
+    assert largest_partition_share(rebuilt) < 1 / 20
