@@ -32,7 +32,8 @@ def screen(warehouse: Warehouse) -> dict[Entity, str]:
         raw = warehouse.table(Layer.RAW, entity.table).placed()
         screened = warehouse.table(Layer.QUARANTINE, f"screened_{entity.table}")
         with held(survivors(raw)) as (kept, _):
-            rows = screened.replace(rules(raw, kept))
+            # In buckets like the raw table, current state is built from it without a shuffle.
+            rows = screened.replace(rules(raw, kept), "id")
         rejected = warehouse.table(Layer.QUARANTINE, f"rejected_{entity.table}")
         rejected.replace(rows.where(F.col(REASON).isNotNull()))
         warehouse.publish_view(

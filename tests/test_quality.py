@@ -12,9 +12,12 @@ from dealhouse.entities import ENTITIES, OPPORTUNITY
 from dealhouse.functions.casts import MONEY
 from dealhouse.functions.instants import instant
 from dealhouse.models import catalog
+from dealhouse.models.current import current_state
+from dealhouse.plans.screening import screen
 from dealhouse.quality import checks, queries
 from dealhouse.quality.suite import SUITE, Report, run_checks, tagged
 from dealhouse.session import small_frame
+from dealhouse.storage.warehouse import Layer
 from tests.helpers import assert_rows, january, plan_of, raw_frame, raw_row
 
 
@@ -91,3 +94,14 @@ def test_checks_rank_each_object_once(spark, sample, monkeypatch, query, objects
     assert "Window" not in plan_of(query(spark, sample))
     assert stored.call_count == objects
     assert all(len(call.args[0].columns) <= 2 for call in stored.call_args_list)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_current_state_is_built_from_accepted_rows_without_a_shuffle(spark, warehouse):
+    for entity in ENTITIES:
+        rows = raw_frame(spark, entity, raw_row("a", 1), raw_row("a", 2), raw_row(None))
+        warehouse.table(Layer.RAW, entity.table).replace(rows, "id")
+    for entity, accepted in screen(warehouse).items():
+        state = current_state(spark.table(accepted), entity)
+        assert_rows(state.select(entity.key, "systemmodstamp"), [("a", january(2))])
+        assert "Exchange" not in plan_of(state)
