@@ -130,7 +130,7 @@ def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     archive, warehouse = Archive(spark, folder), Warehouse.sandbox(spark)
     after_first = (archive.first_pull(OPPORTUNITY) or AS_OF) + timedelta.resolution
     table = warehouse.table(Layer.RAW, OPPORTUNITY.table)
-    table.replace(archive.landed(OPPORTUNITY, end=after_first))
+    table.replace(archive.landed(OPPORTUNITY, end=after_first), "id")
     restore.apply_pulls(archive, warehouse, [OPPORTUNITY], start=after_first)
     return table.read()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, timedelta
+from hashlib import sha256
 from itertools import permutations
 
 import pytest
@@ -15,6 +16,7 @@ from dealhouse.operators.merge import column_changes
 from dealhouse.plans import feed, merges, queries
 from dealhouse.session import small_frame
 from dealhouse.storage.warehouse import Layer
+from tests.awkward import write_archive
 from tests.helpers import (
     assert_rows,
     january,
@@ -221,3 +223,12 @@ def test_a_raw_table_is_bucketed_until_an_id_would_fill_a_bucket(spark, warehous
     assert upsert(["1", "1", None], run=2)
     assert not upsert(["2"] * 100, run=3)
     assert_rows(table.read().groupBy("run").count(), [(1, 99), (2, 3), (3, 100)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_backlog_overrides_the_first_pull_without_shuffling_it_again(spark, tmp_path):
+    first = [raw_row(str(n), name=sha256(b"%d" % n).hexdigest()) for n in range(5_000)]
+    folder = write_archive(tmp_path, landed_opportunities=[*first, raw_row("1", pulled=3)])
+    raw = queries.raw_upsert(spark, folder)
+    assert_rows(raw.groupBy("extracted_at").count(), [(january(2), 4_999), (january(3), 1)])
+    assert "Exchange" not in plan_of(raw)
