@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from dealhouse.llm.decontamination import drop_leaks
 from dealhouse.llm.documents import read_table, sparing_disk
+from dealhouse.llm.insults import corpus_insults
 from dealhouse.llm.line_dedup import remove_repeated_lines
 from dealhouse.llm.packing import pack_documents
 from dealhouse.llm.quality import drop_low_quality, train_quality_model
-from dealhouse.llm.queries import corpus_insults
 from dealhouse.llm.simhash import drop_near_duplicates
 from dealhouse.llm.tokens import default_tokenizer
 from dealhouse.storage.scratch import held, materialize

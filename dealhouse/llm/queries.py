@@ -5,15 +5,13 @@ Each applies one operator to a whole table, and reports digests in place of bulk
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealhouse.llm.decontamination import find_leaks
 from dealhouse.llm.documents import read_table, whole_text
 from dealhouse.llm.exact_dedup import DigestIndex, deduplicate
-from dealhouse.llm.insults import INSULTS, learn_insults
+from dealhouse.llm.insults import corpus_insults
 from dealhouse.llm.language import identify_language, train_language_model
 from dealhouse.llm.line_dedup import remove_repeated_lines
 from dealhouse.llm.packing import pack_documents
@@ -41,13 +39,6 @@ def _new_index_folder(spark: SparkSession) -> str:
     return Files(spark).new_folder(shared_folder(spark))
 
 
-def corpus_insults(spark: SparkSession, docs: DataFrame, folder: str) -> Sequence[str]:
-    """The usual insults and, if the folder has a table of ``labels``, those that it teaches."""
-    if "labels.parquet" not in Files(spark).names(folder):
-        return INSULTS
-    return learn_insults(docs, read_table(spark, folder, "labels"))
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's score and verdict, by a classifier that the corpus itself teaches."""
     docs = read_table(spark, folder, "documents")
