@@ -191,7 +191,8 @@ def test_the_change_feed_matches_a_row_by_row_replay(spark, sample):
         state = {}
         for day in (28, 29, 30, 31):
             pulled = [row for row in staged if row["extracted_at"] < january(day)]
-            last = {row[entity.key]: row["extracted_at"] for row in pulled}
+            in_pull_order = sorted(pulled, key=lambda row: row["extracted_at"])
+            last = {row[entity.key]: row["extracted_at"] for row in in_pull_order}
             bound = max(filter(None, (r["systemmodstamp"] for r in state.values())), default=None)
             taken = {
                 row[entity.key]: row
