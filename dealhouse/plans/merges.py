@@ -28,6 +28,7 @@ def merge_by_key(
     key: str,
     removed: DataFrame | None = None,
     sync_columns: bool = True,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """``Table.merge``, after giving the table the batch's columns or, without leave, refusing."""
     if table.exists() and any(changes := column_changes(table.read(), batch)):
@@ -35,16 +36,18 @@ def merge_by_key(
             raise ValueError(f"the batch does not fit {table.name}: {changes}")
         log.warning("%s changes shape: %s", table.name, changes)
         table.replace(align_columns(table.read(), batch), key)
-    return table.merge(batch, key, removed)
+    return table.merge(batch, key, removed, skewed_like)
 
 
-def upsert_raw(table: Table, batch: DataFrame, sync_columns: bool = False) -> DataFrame:
+def upsert_raw(
+    table: Table, batch: DataFrame, sync_columns: bool = False, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Let a pulled batch replace the raw rows of its ids, and return the new table.
 
     A batch with other columns is refused unless ``sync_columns``, because a column dropped from a
-    raw table cannot be rebuilt.
+    raw table cannot be rebuilt. ``skewed_like`` is as in ``Table.replace``.
     """
-    return merge_by_key(table, batch, "id", sync_columns=sync_columns)
+    return merge_by_key(table, batch, "id", sync_columns=sync_columns, skewed_like=skewed_like)
 
 
 def resume_at(table: Table, lookback: timedelta = timedelta(0)) -> datetime | None:

@@ -31,7 +31,8 @@ def apply_pulls(
     def apply(entity: Entity) -> None:
         rows = archive.standing(entity, start, end)
         batch = rows if with_null_ids else rows.where("id IS NOT NULL")
-        upsert_raw(warehouse.table(Layer.RAW, entity.table), batch)
+        table = warehouse.table(Layer.RAW, entity.table)
+        upsert_raw(table, batch, skewed_like=archive.landed(entity, start, end))
 
     concurrently(warehouse.spark, apply, entities)
 

@@ -36,6 +36,8 @@ if TYPE_CHECKING:
 
 # Changes are folded into what they override once they exceed this share of its size.
 FOLD_SHARE = 0.1
+# A key with this share of a bucket among all rows may fill one among those chosen from them.
+_SUSPECT_SHARE = 0.25
 
 # The objects of one table share a lock, because they share its entry in the catalog.
 _LOCKS: WeakValueDictionary[str, RLock] = WeakValueDictionary()
@@ -211,14 +213,19 @@ class Table(Published):
     """
 
     def replace(
-        self, rows: DataFrame, bucket_by: str | None = None, unique: bool = False
+        self,
+        rows: DataFrame,
+        bucket_by: str | None = None,
+        unique: bool = False,
+        skewed_like: DataFrame | None = None,
     ) -> DataFrame:
         """Make ``rows``, which may be derived from the table, its content, and read them back.
 
         ``bucket_by`` is the key that the table will be merged by. If it is known to be ``unique``,
-        the rows are not computed an extra time to look for a key that would fill a bucket.
+        the rows are not computed an extra time to look for a key that would fill a bucket. Nor are
+        they if ``skewed_like``, the stored rows that they are chosen from, has no hot key.
         """
-        buckets = self._buckets(rows, bucket_by, unique)
+        buckets = self._buckets(rows, bucket_by, unique, skewed_like)
         layout = f"CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS" if buckets else ""
         folder = self._write(rows, bucket_by, buckets)
         # A name that has become a view stays one, so that its readers never find it missing.
@@ -226,18 +233,25 @@ class Table(Published):
         self._publish(_columns(rows), {"": folder}, layout, bucket_by if is_view else "")
         return self.read()
 
-    def merge(self, batch: DataFrame, key: str, removed: DataFrame | None = None) -> DataFrame:
+    def merge(
+        self,
+        batch: DataFrame,
+        key: str,
+        removed: DataFrame | None = None,
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
         """In one step, remove the rows whose key is in ``batch`` or ``removed``, and add the batch.
 
         The batch has the table's columns and any number of rows per key. Null matches nothing.
+        ``skewed_like`` is as in ``replace``, and stands for the removed keys too.
         """
         if not self.exists():
-            return self.replace(batch, key)
+            return self.replace(batch, key, skewed_like=skewed_like)
         changes = batch.select(*map(quoted, self.read().columns), F.lit(False).alias("_removed"))
         if removed is not None:
             marks = removed.select(key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._add_part(list(self._pointer.folders.values()), changes, key)
+        self._add_part(list(self._pointer.folders.values()), changes, key, skewed_like)
 
         folders = list(self._pointer.folders.values())
         sizes = list(map(self._files.size, folders))
@@ -299,7 +313,9 @@ class Table(Published):
         self._publish(schema, {"": self._files.absolute(path)})
         return self.read()
 
-    def _buckets(self, rows: DataFrame, key: str | None, unique: bool) -> int:
+    def _buckets(
+        self, rows: DataFrame, key: str | None, unique: bool, skewed_like: DataFrame | None
+    ) -> int:
         """Into how many buckets to write rows, so that overriding them takes no shuffle.
 
         None are needed while the keys of all recent rows could be broadcast. None are used if a
@@ -309,7 +325,7 @@ class Table(Published):
         if not key or not buckets and share_fits_broadcast(rows, FOLD_SHARE):
             return 0
         buckets = buckets or shuffle_partitions(self._spark)
-        return 0 if not unique and _crowds_a_bucket(rows, key, buckets) else buckets
+        return 0 if not unique and _crowds_a_bucket(rows, key, buckets, skewed_like) else buckets
 
     def _write(self, rows: DataFrame, key: str | None = None, buckets: int = 0) -> str:
         folder = self._files.new_folder(self.folder)
@@ -327,11 +343,13 @@ class Table(Published):
         rows.write.bucketBy(buckets, key).saveAsTable(draft, format="parquet", path=folder)
         self._spark.sql(f"DROP TABLE {draft}")
 
-    def _add_part(self, older: list[str], changes: DataFrame, key: str) -> None:
+    def _add_part(
+        self, older: list[str], changes: DataFrame, key: str, skewed_like: DataFrame | None = None
+    ) -> None:
         """Publish ``older`` folders followed by the changes, laid out like the settled rows."""
         columns, layout = self._pointer.columns, self._pointer.layout
         buckets = int(layout.split()[-2]) if layout else 0
-        if buckets and _crowds_a_bucket(changes, key, buckets):
+        if buckets and _crowds_a_bucket(changes, key, buckets, skewed_like):
             # Without a shuffle, each task writes its share of the hot key to a file of its own.
             folder = self._files.new_folder(self.folder)
             self._write_buckets(changes, folder, key, buckets)
@@ -380,7 +398,11 @@ class Table(Published):
             self._spark.sql(f"DROP TABLE IF EXISTS {self._part(folder)}")
 
 
-def _crowds_a_bucket(rows: DataFrame, key: str, buckets: int) -> bool:
+def _crowds_a_bucket(
+    rows: DataFrame, key: str, buckets: int, skewed_like: DataFrame | None
+) -> bool:
+    if skewed_like is not None and not hot_keys(skewed_like, [key], _SUSPECT_SHARE / buckets):
+        return False
     return bool(hot_keys(rows, [key], share=1 / buckets))
 
 
