@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from dealhouse.operators.ordering import numbered, ranked_descending, summarize_with_median
 from dealhouse.operators.skew import HOT_ROWS_SETTING, hot_keys, lookup, screened, with_hot_apart
-from dealhouse.operators.versions import latest_batch_per_key, with_previous, without_nearby_repeats
+from dealhouse.operators.versions import (
+    latest_batch_per_key,
+    possibly_latest,
+    with_previous,
+    without_nearby_repeats,
+)
 from dealhouse.session import settings, small_frame
 from dealhouse.storage.scratch import materialize
 from dealhouse.storage.warehouse import Layer
@@ -187,3 +192,11 @@ def test_the_standing_rows_are_exact_when_the_screen_lets_all_through(spark, mon
     monkeypatch.setattr("dealhouse.operators.skew._SCREEN_WORDS", 1)
     pulls = spark.range(3_000).selectExpr("id % 1000 AS key", "id DIV 1000 AS batch")
     assert_rows(latest_batch_per_key(pulls, "key", "batch"), [(key, 2) for key in range(1_000)])
+
+
+def test_a_crowded_screen_still_stops_most_superseded_rows(spark, monkeypatch):
+    monkeypatch.setattr("dealhouse.operators.skew._SCREEN_WORDS", 250)
+    pulls = spark.range(16_000).selectExpr("id % 4000 AS key", "id DIV 4000 AS batch")
+    passed = possibly_latest(pulls, "key", F.col("batch"))
+    assert_rows(passed.where("batch = 3"), [(key, 3) for key in range(4_000)])
+    assert passed.where("batch < 3").count() < 0.08 * 12_000
