@@ -150,7 +150,7 @@ class Refresh:
             raw = self.warehouse.spark.table(relations[entity])
             table = self.warehouse.table(Layer.INTERMEDIATE, entity.current_model)
             if self.full or self.quarantine:
-                table.replace(current_state(raw, entity), entity.key)
+                table.replace(current_state(raw, entity), entity.key, unique=True)
             else:
                 merge_current_state(table, raw, entity, self.lookback, self.apply_deletes)
 

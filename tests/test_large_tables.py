@@ -9,11 +9,20 @@ import pytest
 from dealhouse.entities import ACCOUNT
 from dealhouse.operators.skew import HOT_ROWS_SETTING
 from dealhouse.plans import restore
+from dealhouse.plans.refresh import Refresh
 from dealhouse.session import settings
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.warehouse import Layer
 from tests.awkward import write_archive
-from tests.helpers import AS_IF_LARGE, assert_rows, january, plan_of, raw_row, rows_moved
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_rows,
+    january,
+    many_raw_rows,
+    plan_of,
+    raw_row,
+    rows_moved,
+)
 
 RECORDS = 4_000
 
@@ -25,6 +34,22 @@ def sampling_for_hot_keys(spark):
         yield
 
 
+@pytest.fixture
+def unbucketed(spark, warehouse):
+    """A raw table that takes one shuffle to rank."""
+    table = warehouse.table(Layer.RAW, ACCOUNT.table)
+    table.replace(many_raw_rows(spark, ACCOUNT, RECORDS, day=1))
+    return table
+
+
+def _assert_ranks_once(warehouse, build) -> None:
+    shuffled, _ = rows_moved(warehouse.spark, build)
+    state = warehouse.table(Layer.INTERMEDIATE, ACCOUNT.current_model).read()
+    assert_rows(state.select(ACCOUNT.key), [(str(n),) for n in range(RECORDS)])
+    # Each row is shuffled for the ranking, and then into its bucket.
+    assert shuffled == 2 * RECORDS
+
+
 def test_each_backlog_is_reduced_to_its_standing_rows_only_once(spark, warehouse, tmp_path):
     landed = [raw_row(str(n), pulled=day) for n in range(RECORDS) for day in (1, 2, 3, 4)]
     archive = Archive(spark, write_archive(tmp_path, landed_accounts=landed))
@@ -48,3 +73,8 @@ def test_a_restored_table_is_not_bucketed_if_an_id_would_fill_a_bucket(spark, wa
     raw = warehouse.table(Layer.RAW, ACCOUNT.table).read()
     assert raw.count() == RECORDS + 1_500
     assert "Exchange" in plan_of(raw.groupBy("id").count())
+
+
+def test_a_rebuild_ranks_the_raw_rows_once(warehouse, unbucketed):
+    refresh = Refresh(warehouse, january(2), full=True)
+    _assert_ranks_once(warehouse, lambda: refresh.build_current_state({ACCOUNT: unbucketed.name}))
