@@ -28,6 +28,7 @@ def merge_by_key(
     key: str,
     removed: DataFrame | None = None,
     sync_columns: bool = True,
+    unique: bool = False,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """``Table.merge``, after giving the table the batch's columns or, without leave, refusing."""
@@ -36,7 +37,7 @@ def merge_by_key(
             raise ValueError(f"the batch does not fit {table.name}: {changes}")
         log.warning("%s changes shape: %s", table.name, changes)
         table.replace(align_columns(table.read(), batch), key)
-    return table.merge(batch, key, removed, skewed_like)
+    return table.merge(batch, key, removed, unique, skewed_like)
 
 
 def upsert_raw(
@@ -77,10 +78,10 @@ def merge_current_state(
     """
     changed = rows_to_merge(since(raw, resume_at(table, lookback)), entity, apply_deletes)
     if not apply_deletes:
-        return merge_by_key(table, as_state(changed, entity), entity.key)
+        return merge_by_key(table, as_state(changed, entity), entity.key, unique=True)
     with held(changed.select(*entity.state_columns, "is_deleted")) as (batch, _):
         rows = as_state(live(batch), entity)
-        return merge_by_key(table, rows, entity.key, removed=batch.where("is_deleted"))
+        return merge_by_key(table, rows, entity.key, removed=batch.where("is_deleted"), unique=True)
 
 
 def merge_with_deletes(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:

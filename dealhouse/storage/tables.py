@@ -238,20 +238,21 @@ class Table(Published):
         batch: DataFrame,
         key: str,
         removed: DataFrame | None = None,
+        unique: bool = False,
         skewed_like: DataFrame | None = None,
     ) -> DataFrame:
         """In one step, remove the rows whose key is in ``batch`` or ``removed``, and add the batch.
 
         The batch has the table's columns and any number of rows per key. Null matches nothing.
-        ``skewed_like`` is as in ``replace``, and stands for the removed keys too.
+        ``unique`` and ``skewed_like`` are as in ``replace``, and hold for the removed keys too.
         """
         if not self.exists():
-            return self.replace(batch, key, skewed_like=skewed_like)
+            return self.replace(batch, key, unique, skewed_like)
         changes = batch.select(*map(quoted, self.read().columns), F.lit(False).alias("_removed"))
         if removed is not None:
             marks = removed.select(key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._add_part(list(self._pointer.folders.values()), changes, key, skewed_like)
+        self._add_part(list(self._pointer.folders.values()), changes, key, unique, skewed_like)
 
         folders = list(self._pointer.folders.values())
         sizes = list(map(self._files.size, folders))
@@ -344,12 +345,17 @@ class Table(Published):
         self._spark.sql(f"DROP TABLE {draft}")
 
     def _add_part(
-        self, older: list[str], changes: DataFrame, key: str, skewed_like: DataFrame | None = None
+        self,
+        older: list[str],
+        changes: DataFrame,
+        key: str,
+        unique: bool = False,
+        skewed_like: DataFrame | None = None,
     ) -> None:
         """Publish ``older`` folders followed by the changes, laid out like the settled rows."""
         columns, layout = self._pointer.columns, self._pointer.layout
         buckets = int(layout.split()[-2]) if layout else 0
-        if buckets and _crowds_a_bucket(changes, key, buckets, skewed_like):
+        if buckets and not unique and _crowds_a_bucket(changes, key, buckets, skewed_like):
             # Without a shuffle, each task writes its share of the hot key to a file of its own.
             folder = self._files.new_folder(self.folder)
             self._write_buckets(changes, folder, key, buckets)

@@ -8,7 +8,7 @@ import pytest
 
 from dealhouse.entities import ACCOUNT
 from dealhouse.operators.skew import HOT_ROWS_SETTING
-from dealhouse.plans import restore
+from dealhouse.plans import merges, restore
 from dealhouse.plans.refresh import Refresh
 from dealhouse.session import settings
 from dealhouse.sources.archive import Archive
@@ -78,3 +78,8 @@ def test_a_restored_table_is_not_bucketed_if_an_id_would_fill_a_bucket(spark, wa
 def test_a_rebuild_ranks_the_raw_rows_once(warehouse, unbucketed):
     refresh = Refresh(warehouse, january(2), full=True)
     _assert_ranks_once(warehouse, lambda: refresh.build_current_state({ACCOUNT: unbucketed.name}))
+
+
+def test_a_merge_ranks_the_raw_rows_once(warehouse, unbucketed):
+    table, raw = warehouse.table(Layer.INTERMEDIATE, ACCOUNT.current_model), unbucketed.read()
+    _assert_ranks_once(warehouse, lambda: merges.merge_current_state(table, raw, ACCOUNT))
