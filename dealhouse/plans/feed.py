@@ -63,10 +63,10 @@ def merge_with_feed(warehouse: Warehouse, entity: Entity, run_date: date) -> Non
     table = warehouse.table(Layer.INTERMEDIATE, entity.current_model)
     changed = as_state(rows_to_merge(changed_since(raw, resume_at(table)), entity), entity)
     if not table.exists():
-        table.replace(changed, entity.key)
+        table.replace(changed, entity.key, unique=True)
         return
     with held(changed) as (batch, _):
         changes = row_changes(table.matching(batch, entity.key), batch, entity)
         dated = changes.withColumn("run_date", F.lit(run_date))
         merge_day(_feed_table(warehouse, entity), run_date, dated, ["id"])
-        merge_by_key(table, batch, entity.key)
+        merge_by_key(table, batch, entity.key, unique=True)

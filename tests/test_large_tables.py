@@ -8,7 +8,7 @@ import pytest
 
 from dealhouse.entities import ACCOUNT
 from dealhouse.operators.skew import HOT_ROWS_SETTING
-from dealhouse.plans import merges, restore
+from dealhouse.plans import feed, merges, restore
 from dealhouse.plans.refresh import Refresh
 from dealhouse.session import settings
 from dealhouse.sources.archive import Archive
@@ -83,3 +83,9 @@ def test_a_rebuild_ranks_the_raw_rows_once(warehouse, unbucketed):
 def test_a_merge_ranks_the_raw_rows_once(warehouse, unbucketed):
     table, raw = warehouse.table(Layer.INTERMEDIATE, ACCOUNT.current_model), unbucketed.read()
     _assert_ranks_once(warehouse, lambda: merges.merge_current_state(table, raw, ACCOUNT))
+
+
+@pytest.mark.usefixtures("unbucketed")
+def test_a_merge_with_a_feed_ranks_the_raw_rows_once(warehouse):
+    day = january(2).date()
+    _assert_ranks_once(warehouse, lambda: feed.merge_with_feed(warehouse, ACCOUNT, day))
