@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealhouse.functions.sql_text import literal, quoted
-from dealhouse.operators.sizes import share_fits_broadcast
+from dealhouse.operators.sizes import share_fits_broadcast, sort_partitions
 from dealhouse.operators.skew import hot_keys, screened
 from dealhouse.session import shuffle_partitions, small_frame
 
@@ -320,13 +320,16 @@ class Table(Published):
         """Into how many buckets to write rows, so that overriding them takes no shuffle.
 
         None are needed while the keys of all recent rows could be broadcast. None are used if a
-        key would fill a bucket by itself, since its rows would all go to one task.
+        key would fill a bucket by itself, since its rows would all go to one task. Unless the
+        warehouse fixes their number, buckets that are too large to sort in memory are then split.
         """
         buckets = self.warehouse.buckets
         if not key or not buckets and share_fits_broadcast(rows, FOLD_SHARE):
             return 0
         buckets = buckets or shuffle_partitions(self._spark)
-        return 0 if not unique and _crowds_a_bucket(rows, key, buckets, skewed_like) else buckets
+        if not unique and _crowds_a_bucket(rows, key, buckets, skewed_like):
+            return 0
+        return self.warehouse.buckets or sort_partitions(rows)
 
     def _write(self, rows: DataFrame, key: str | None = None, buckets: int = 0) -> str:
         folder = self._files.new_folder(self.folder)

@@ -31,7 +31,7 @@ class Warehouse:
 
     ``prefix`` starts the name of each namespace, for catalogs that hold several warehouses. Large
     tables that are merged into are bucketed by their key, so that reading them with their recent
-    rows shuffles nothing: into ``buckets``, or else as many as there are shuffle partitions.
+    rows shuffles nothing: into ``buckets``, or else as many as ``sort_partitions`` gives.
     ``fold_share`` is explained at ``Table``; if it is infinite, only ``fold`` rewrites a table.
     """
 

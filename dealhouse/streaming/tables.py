@@ -17,8 +17,8 @@ from dealhouse.models.catalog import FACT
 from dealhouse.models.current import candidates
 from dealhouse.models.marts import DEAL_FACTS, MART_CLOCKS, with_account
 from dealhouse.models.staging import live
-from dealhouse.operators.sizes import estimated_bytes
-from dealhouse.operators.skew import hot_keys, key_hash, lookup, screened
+from dealhouse.operators.sizes import estimated_bytes, sort_partitions
+from dealhouse.operators.skew import hot_keys, key_hash, lookup, partitioned, screened
 from dealhouse.operators.versions import latest_per_key, possibly_latest
 from dealhouse.session import union_all
 from dealhouse.storage.scratch import held
@@ -134,7 +134,8 @@ def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame)
     if not fact.dwarfs(deals):
         # Ranking comes last, so that its shuffle also lays the rows out in the table's buckets.
         rivals = fact.with_stored(deals)
-        return fact.replace(_best(named(_contenders(rivals), names, rivals).repartition(_KEY)))
+        likely = named(_contenders(rivals), names, rivals)
+        return fact.replace(_best(partitioned(likely, _KEY, sort_partitions(likely))))
     touched = accounts.select(link).union(deals.select(link))
     with held(screened(names, touched, link)) as (names, _):
         stored = screened(fact.ranked.read(), accounts, link)

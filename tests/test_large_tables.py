@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealhouse.entities import ACCOUNT
+from dealhouse.operators.sizes import sort_partitions
 from dealhouse.operators.skew import HOT_ROWS_SETTING
 from dealhouse.plans import feed, merges, restore
 from dealhouse.plans.refresh import Refresh
-from dealhouse.session import settings
+from dealhouse.session import settings, shuffle_partitions
 from dealhouse.sources.archive import Archive
 from dealhouse.storage.warehouse import Layer
 from tests.awkward import write_archive
@@ -42,6 +44,26 @@ def unbucketed(spark, warehouse):
     return table
 
 
+@pytest.fixture
+def little_memory(monkeypatch):
+    """Let a task sort the rows of only a few stored kilobytes."""
+    monkeypatch.setattr("dealhouse.operators.sizes._BYTES_PER_SORT", 30_000)
+
+
+@pytest.fixture
+def backlog(spark, tmp_path):
+    """An archive in which every account was pulled on four days."""
+    archive = Archive(spark, str(tmp_path))
+    for day in (1, 2, 3, 4):
+        pulled = many_raw_rows(spark, ACCOUNT, RECORDS, day)
+        pulled.write.mode("append").parquet(archive.landed_path(ACCOUNT))
+    return archive
+
+
+def _most_rows_in_a_file(table) -> int:
+    return table.placed().groupBy("place.file").count().agg(F.max("count")).first()[0]
+
+
 def _assert_ranks_once(warehouse, build) -> None:
     shuffled, _ = rows_moved(warehouse.spark, build)
     state = warehouse.table(Layer.INTERMEDIATE, ACCOUNT.current_model).read()
@@ -89,3 +111,27 @@ def test_a_merge_ranks_the_raw_rows_once(warehouse, unbucketed):
 def test_a_merge_with_a_feed_ranks_the_raw_rows_once(warehouse):
     day = january(2).date()
     _assert_ranks_once(warehouse, lambda: feed.merge_with_feed(warehouse, ACCOUNT, day))
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_a_large_backlog_is_split_into_more_buckets_by_one_shuffle(spark, warehouse, backlog):
+    shuffled, _ = rows_moved(spark, lambda: restore.apply_pulls(backlog, warehouse, [ACCOUNT]))
+    table = warehouse.table(Layer.RAW, ACCOUNT.table)
+    standing = [(str(n), january(4)) for n in range(RECORDS)]
+    assert_rows(table.read().select("id", "extracted_at"), standing)
+    assert _most_rows_in_a_file(table) < RECORDS / shuffle_partitions(spark) / 2
+    # A record's id is shuffled from each pull's files, its screen entry and standing row once.
+    assert shuffled < 6.5 * RECORDS
+
+
+@pytest.mark.usefixtures("little_memory")
+def test_buckets_are_not_split_beyond_what_spark_allows(spark, backlog):
+    with settings(spark, {"spark.sql.sources.bucketing.maxBuckets": "20"}):
+        assert sort_partitions(backlog.landed(ACCOUNT)) == 16
+
+
+def test_rows_of_unknown_size_keep_the_sessions_partitions(spark, warehouse):
+    dated = spark.range(3).withColumn("day", F.lit(january(1).date()))
+    by_day = warehouse.daily_table(Layer.MARTS, "numbers", "day").replace_days(dated)
+    for rows in (by_day, spark.createDataFrame(dated.rdd, dated.schema)):
+        assert sort_partitions(rows) == shuffle_partitions(spark)
