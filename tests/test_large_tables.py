@@ -46,7 +46,8 @@ def unbucketed(spark, warehouse):
 
 @pytest.fixture
 def little_memory(monkeypatch):
-    """Let a task sort the rows of only a few stored kilobytes."""
+    """Let a task sort the rows of only a few stored kilobytes, and take no input for small."""
+    monkeypatch.setattr("dealhouse.operators.sizes._SMALL_BYTES", 0)
     monkeypatch.setattr("dealhouse.operators.sizes._BYTES_PER_SORT", 30_000)
 
 
@@ -135,3 +136,16 @@ def test_rows_of_unknown_size_keep_the_sessions_partitions(spark, warehouse):
     by_day = warehouse.daily_table(Layer.MARTS, "numbers", "day").replace_days(dated)
     for rows in (by_day, spark.createDataFrame(dated.rdd, dated.schema)):
         assert sort_partitions(rows) == shuffle_partitions(spark)
+
+
+@pytest.mark.usefixtures("little_memory")
+@pytest.mark.parametrize("full", [False, True])
+def test_current_state_keeps_the_many_buckets_of_its_raw_table(spark, warehouse, backlog, full):
+    restore.apply_pulls(backlog, warehouse, [ACCOUNT])
+    relations = {ACCOUNT: warehouse.name_of(Layer.RAW, ACCOUNT.table)}
+    refresh = Refresh(warehouse.reopened(), january(5), full=full)
+    shuffled, _ = rows_moved(spark, lambda: refresh.build_current_state(relations))
+    table = warehouse.table(Layer.INTERMEDIATE, ACCOUNT.current_model)
+    assert_rows(table.read().select(ACCOUNT.key), [(str(n),) for n in range(RECORDS)])
+    assert _most_rows_in_a_file(table) < RECORDS / shuffle_partitions(spark) / 2
+    assert shuffled == 0
