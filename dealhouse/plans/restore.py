@@ -9,7 +9,7 @@ from dealhouse.entities import ENTITIES, Entity
 from dealhouse.models.catalog import history_table
 from dealhouse.plans.merges import upsert_raw
 from dealhouse.session import concurrently
-from dealhouse.sources.archive import Archive
+from dealhouse.sources.archive import Archive, standing_rows
 from dealhouse.storage.progress import markers, watermarks
 from dealhouse.storage.warehouse import Layer, Warehouse
 
@@ -29,10 +29,11 @@ def apply_pulls(
     """
 
     def apply(entity: Entity) -> None:
-        rows = archive.standing(entity, start, end)
-        batch = rows if with_null_ids else rows.where("id IS NOT NULL")
+        landed = archive.landed(entity, start, end)
+        # Left out first, rows without an id cannot be taken for a hot key.
+        rows = landed if with_null_ids else landed.where("id IS NOT NULL")
         table = warehouse.table(Layer.RAW, entity.table)
-        upsert_raw(table, batch, skewed_like=archive.landed(entity, start, end))
+        upsert_raw(table, standing_rows(rows), skewed_like=rows)
 
     concurrently(warehouse.spark, apply, entities)
 

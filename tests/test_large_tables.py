@@ -149,3 +149,14 @@ def test_current_state_keeps_the_many_buckets_of_its_raw_table(spark, warehouse,
     assert_rows(table.read().select(ACCOUNT.key), [(str(n),) for n in range(RECORDS)])
     assert _most_rows_in_a_file(table) < RECORDS / shuffle_partitions(spark) / 2
     assert shuffled == 0
+
+
+def test_rows_left_out_for_lack_of_an_id_cause_no_second_shuffle(spark, warehouse, tmp_path):
+    landed = [raw_row(record) for n in range(RECORDS) for record in (str(n), None)]
+    archive = Archive(spark, write_archive(tmp_path, landed_accounts=landed))
+    shuffled, _ = rows_moved(
+        spark, lambda: restore.apply_pulls(archive, warehouse, [ACCOUNT], with_null_ids=False)
+    )
+    raw = warehouse.table(Layer.RAW, ACCOUNT.table).read()
+    assert_rows(raw.select("id"), [(str(n),) for n in range(RECORDS)])
+    assert shuffled < 3.5 * RECORDS
