@@ -1,10 +1,16 @@
-"""Checks that work on any table. Unless stated otherwise, no rows means that the check passes."""
+"""Checks that work on any table. Unless stated otherwise, no rows means that the check passes.
+
+A check that takes ``nulls_of`` counts the nulls of those columns in the same scan, each as
+``<column>_nulls``. It then also lists the groups that hold such rows, even if they pass.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,21 +23,32 @@ TOLERATED_CAST_FAILURES = Decimal("0.05")
 TOLERATED_AGE = timedelta(days=7)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that more than one row holds, with their ``record_count``. Nulls are grouped too."""
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS record_count")).where("record_count > 1")
+def _or_null(condition: Column, columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns), condition)
+
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], nulls_of: Sequence[str] = ()) -> DataFrame:
+    """The keys that more than one row holds, with their ``record_count``. Nulls are grouped too.
+
+    ``nulls_of`` must be among the keys, so that nothing more is kept in memory for each key.
+    """
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS record_count"))
+    nulls = (f"if({name} IS NULL, record_count, 0) AS {name}_nulls" for name in nulls_of)
+    return counts.where(_or_null(F.col("record_count") > 1, nulls_of)).selectExpr("*", *nulls)
 
-def repeated_values(rows: DataFrame, column: str, within_last: str | None = None) -> DataFrame:
+
+def repeated_values(
+    rows: DataFrame, column: str, within_last: str | None = None, nulls_of: Sequence[str] = ()
+) -> DataFrame:
     """The non-null values that more than one row holds, with their ``record_count``.
 
     In a table that keeps several batches, ``within_last`` names the batch column, and only the
-    rows of each value's last batch count.
+    rows of each value's last batch count. In any other, ``nulls_of`` may name the column itself.
     """
-    filled = rows.where(F.col(column).isNotNull())
+    has_value = F.col(column).isNotNull()
     if within_last is None:
-        return repeated_keys(filled, [column])
-    per_batch = filled.groupBy(column, within_last).count()
+        return repeated_keys(rows.where(_or_null(has_value, nulls_of)), [column], nulls_of)
+    per_batch = rows.where(has_value).groupBy(column, within_last).count()
     last = per_batch.groupBy(column).agg(F.max_by("count", within_last).alias("record_count"))
     return last.where("record_count > 1")
 
@@ -41,10 +58,14 @@ def is_unexpected(column: str, accepted: Collection[str]) -> Column:
     return ~F.col(column).isin(list(accepted))
 
 
-def unexpected_values(rows: DataFrame, column: str, accepted: Collection[str]) -> DataFrame:
-    """The distinct values outside a list, with their ``record_count``."""
-    outside = rows.where(is_unexpected(column, accepted))
-    return outside.groupBy(column).agg(F.expr("count(*) AS record_count"))
+def unexpected_values(
+    rows: DataFrame, column: str, accepted: Collection[str], nulls_of: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct values outside a list, with their ``record_count``, which is 0 for any other."""
+    is_outside = is_unexpected(column, accepted)
+    nulls = (F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in nulls_of)
+    suspect = rows.where(_or_null(is_outside, nulls_of))
+    return suspect.groupBy(column).agg(F.count_if(is_outside).alias("record_count"), *nulls)
 
 
 def orphans(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
@@ -11,7 +11,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealhouse.entities import ACCOUNT, ACCOUNT_TYPES, ENTITIES, STAGES
+from dealhouse.entities import ACCOUNT, ACCOUNT_TYPES, ENTITIES, OPPORTUNITY, STAGES, Entity
 from dealhouse.functions.casts import MONEY
 from dealhouse.functions.instants import day_of, instant
 from dealhouse.models.catalog import DIMENSION, FACT, HISTORY, LAYERS, Models
@@ -44,6 +44,9 @@ class Check:
     A rule that can be decided row by row has a ``condition``, true for a bad row; all those of a
     model are counted in one scan. Any other has ``find``, from the models and the time of the
     check to the violations.
+
+    ``nulls_of`` are the columns whose nulls ``find`` can count on its way, which spares them a scan
+    of their own. ``is_violation`` is the SQL that tells violations from the rows that this adds.
     """
 
     model: str
@@ -52,7 +55,9 @@ class Check:
     severity: Severity = Severity.ERROR
     topic: str = "critical"
     condition: Callable[[], Column] | None = None
-    find: Callable[[Models, datetime], DataFrame] | None = None
+    find: Callable[..., DataFrame] | None = None
+    nulls_of: tuple[str, ...] = ()
+    is_violation: str = "true"
 
     @property
     def tags(self) -> set[str]:
@@ -65,23 +70,44 @@ class Check:
             return models(self.model).where(self.condition())
         return self.find(models, as_of)
 
+    def covers(self, other: Check) -> bool:
+        """Whether this check's scan can count the violations of the other one too."""
+        is_counted = other.name == "not_null" and other.column in self.nulls_of
+        return is_counted and other.model == self.model
+
 
 def _not_null(model: str, column: str) -> Check:
     return Check(model, "not_null", column, condition=lambda: F.col(column).isNull())
 
 
 def _unique(model: str, column: str, within_last: str | None = None) -> Check:
-    def find(models: Models, _: datetime) -> DataFrame:
-        return checks.repeated_values(models(model), column, within_last)
-
-    return Check(model, "unique", column, find=find)
-
-
-def _accepted(model: str, column: str, accepted: Collection[str]) -> Check:
-    def find(models: Models, _: datetime) -> DataFrame:
-        return checks.unexpected_values(models(model), column, accepted)
-
-    return Check(model, "accepted_values", column, Severity.WARN, "drift", find=find)
+    def find(models: Models, _: datetime, nulls_of: Sequence[str] = ()) -> DataFrame:
+        return checks.repeated_values(models(model), column, within_last, nulls_of)
+
+    return Check(
+        model,
+        "unique",
+        column,
+        find=find,
+        nulls_of=() if within_last else (column,),
+        is_violation=f"record_count > 1 AND {column} IS NOT NULL",
+    )
+
+
+def _accepted(entity: Entity, column: str, accepted: Collection[str]) -> Check:
+    def find(models: Models, _: datetime, nulls_of: Sequence[str] = ()) -> DataFrame:
+        return checks.unexpected_values(models(entity.staging_model), column, accepted, nulls_of)
+
+    return Check(
+        entity.staging_model,
+        "accepted_values",
+        column,
+        Severity.WARN,
+        "drift",
+        find=find,
+        nulls_of=(entity.key,),
+        is_violation="record_count > 0",
+    )
 
 
 def _has_account(model: str, accounts: str) -> Check:
@@ -98,8 +124,8 @@ def _has_account(model: str, accounts: str) -> Check:
     return Check(model, "relationships", "account_id", find=find)
 
 
-def _repeated_snapshots(models: Models, _: datetime) -> DataFrame:
-    return checks.repeated_keys(models(HISTORY), GRAIN)
+def _repeated_snapshots(models: Models, _: datetime, nulls_of: Sequence[str] = ()) -> DataFrame:
+    return checks.repeated_keys(models(HISTORY), GRAIN, nulls_of)
 
 
 def _lost_revenues(models: Models, _: datetime) -> DataFrame:
@@ -122,8 +148,8 @@ def _unknown_stage() -> Column:
 SUITE = (
     *(_not_null(entity.staging_model, entity.key) for entity in ENTITIES),
     _unique("stage_accounts", "account_id", within_last="extracted_at"),
-    _accepted("stage_accounts", "account_type", ACCOUNT_TYPES),
-    _accepted("stage_opportunities", "stage_name", STAGES),
+    _accepted(ACCOUNT, "account_type", ACCOUNT_TYPES),
+    _accepted(OPPORTUNITY, "stage_name", STAGES),
     Check(
         "stage_accounts",
         "cast_failure_ratio",
@@ -157,7 +183,13 @@ SUITE = (
         find=_days_without_deals,
     ),
     *(_not_null(HISTORY, column) for column in GRAIN),
-    Check(HISTORY, "snapshot_grain", find=_repeated_snapshots),
+    Check(
+        HISTORY,
+        "snapshot_grain",
+        find=_repeated_snapshots,
+        nulls_of=GRAIN,
+        is_violation="record_count > 1",
+    ),
 )
 # What the suite reads of current state, the dimension and the fact, besides their keys.
 CHECKED_COLUMNS = ("account_id", "stage_name", "amount", "close_date", "systemmodstamp")
@@ -204,16 +236,23 @@ def run_checks(
     failures = dict.fromkeys(selected, 0)
     scans: dict[str | Check, list[Check]] = {}
     for check in failures:
-        scans.setdefault(check.model if check.condition else check, []).append(check)
-
-    def count(group: list[Check]) -> dict[Check, int]:
-        first = group[0]
-        if not first.condition:
-            return {first: first.violations(models, as_of).count()}
-        counts = models(first.model).agg(*(F.count_if(check.condition()) for check in group))
+        own = check.model if check.condition else check
+        scan = next((other for other in failures if other.covers(check)), own)
+        scans.setdefault(scan, []).append(check)
+
+    def count(scan: str | Check) -> dict[Check, int]:
+        group = scans[scan]
+        if isinstance(scan, str):
+            counts = models(scan).agg(*(F.count_if(check.condition()) for check in group))
+        elif group == [scan]:
+            return {scan: scan.violations(models, as_of).count()}
+        else:
+            totals = {check: f"coalesce(sum({check.column}_nulls), 0)" for check in group}
+            totals[scan] = f"count_if({scan.is_violation})"
+            counts = scan.find(models, as_of, scan.nulls_of).selectExpr(*totals.values())
         return dict(zip(group, counts.first(), strict=True))
 
-    for counted in concurrently(spark, count, scans.values()):
+    for counted in concurrently(spark, count, scans):
         failures.update(counted)
     for check, found in failures.items():
         if found:

@@ -104,8 +104,7 @@ def local_path(url: str) -> Path:
     return Path(urlparse(url).path)
 
 
-def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
-    """The rows that the Spark jobs of ``work`` shuffle, and those that they write to files."""
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -116,7 +115,17 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, in
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
-    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that the Spark jobs of ``work`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows that the Spark jobs of ``work`` shuffle, and those that they write to files."""
+    stages = _stages(spark, work)
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
 

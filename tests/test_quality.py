@@ -17,8 +17,9 @@ from dealhouse.plans.screening import screen
 from dealhouse.quality import checks, queries
 from dealhouse.quality.suite import SUITE, Report, run_checks, tagged
 from dealhouse.session import small_frame
+from dealhouse.storage.scratch import materialize
 from dealhouse.storage.warehouse import Layer
-from tests.helpers import assert_rows, january, plan_of, raw_frame, raw_row
+from tests.helpers import assert_rows, january, plan_of, raw_frame, raw_row, rows_read
 
 
 def test_the_suite_can_be_selected_from_by_tag():
@@ -49,6 +50,49 @@ def test_every_check_fires_on_a_table_that_breaks_all_rules(spark):
     assert all(report.failures[check] for check in SUITE)
 
 
+def _any_model(spark, rows):
+    """Stored rows of a key, a label and a day, with the columns that any model is grouped by."""
+    model = small_frame(spark, rows, "key string, label string, day int").selectExpr(
+        *(f"key AS {entity.key}" for entity in ENTITIES),
+        *(f"label AS {name}" for name in ("account_type", "stage_name")),
+        *(f"timestamp_seconds(day) AS {name}" for name in ("systemmodstamp", "extracted_at")),
+        "date_from_unix_date(day) AS snapshot_date",
+    )
+    return materialize(model.coalesce(2))
+
+
+@pytest.mark.parametrize(
+    ("model", "name"),
+    [
+        ("stage_opportunities", "accepted_values"),
+        ("current_opportunities", "unique"),
+        (catalog.HISTORY, "snapshot_grain"),
+    ],
+)
+def test_null_keys_are_counted_without_a_scan_of_their_own(spark, model, name):
+    rows = _any_model(spark, [(str(n), "?", 1) for n in range(50)])
+    selected = [check for check in tagged(name, "not_null") if check.model == model]
+    assert rows_read(spark, lambda: run_checks(spark, lambda _: rows, january(1), selected)) == 50
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(None, "Closed Won", 1), ("a", None, None), ("", "?", 1)],
+        [(None, "?", None), (None, None, 1), (None, "Partner", 2), ("a", "", 1)] * 2,
+    ],
+    ids=["empty", "single nulls", "copies"],
+)
+def test_checks_that_share_a_scan_count_what_each_lists_alone(spark, rows):
+    model = _any_model(spark, rows)
+    names = ("not_null", "unique", "accepted_values", "snapshot_grain")
+    of_each_layer = ("stage_accounts", "current_accounts", catalog.HISTORY)
+    selected = [check for check in tagged(*names) if check.model in of_each_layer]
+    listed = {check: check.violations(lambda _: model, january(1)).count() for check in selected}
+    assert run_checks(spark, lambda _: model, january(1), selected).failures == listed
+
+
 @pytest.mark.parametrize(("good", "bad", "fires"), [(95, 5, False), (94, 6, True), (0, 0, False)])
 def test_exactly_the_tolerated_share_of_cast_failures_passes(spark, good, bad, fires):
     texts = [("1",)] * good + [(" ",)] * bad + [("",), (None,)]
