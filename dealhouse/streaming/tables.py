Stop searching a stream's ranked rows for hot ids

Symptom: stream_fact_opportunities read the whole stored fact six times for each large batch.
Evidence: Two of those scans looked for hot ids in a table that holds one row per id. For the same search, a small batch's winners were computed twice before they went into buckets.
Fix: Look for hot ids in the incoming batch only, and store winners as the unique rows that they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1056 -> 1039 s, shuffle 2.75 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 14.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3309 -> 3750 s, shuffle 16.55 -> 16.52 GB, spill 4.53 -> 4.73 GB, read 167.24 -> 93.43 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1049 -> 1221 s, shuffle 2.73 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 27.90 -> 15.30 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -46,10 +46,13 @@ def _best(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [_KEY], [F.desc(_RANK)])
 
 
-def _contenders(rows: DataFrame) -> DataFrame:
-    """The best row of each key and few others, with no key hot. Only rows of hot keys move."""
+def _contenders(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The best row of each key and few others, with no key hot. Only rows of hot keys move.
+
+    ``rows`` are the batch and the stored rows. Those are one per key, so they make no key hot.
+    """
     likely = possibly_latest(rows, _KEY, F.col(_RANK)["systemmodstamp"])
-    if not (hot := hot_keys(rows, [_KEY])):
+    if not (hot := hot_keys(batch, [_KEY])):
         return likely
     is_hot = key_hash([_KEY]).isin(list(hot))
     return likely.where(~is_hot).unionByName(_best(rows.where(is_hot)))
@@ -96,8 +99,8 @@ class StreamedTable:
         return _best(batch).join(rivals, is_outranked, "left_anti")
 
     def override(self, rows: DataFrame) -> DataFrame:
-        """Store rows in place of those with their keys."""
-        self.ranked.merge(rows, _KEY)
+        """Store ``rows``, one for each key, in place of those with their keys."""
+        self.ranked.merge(rows, _KEY, unique=True)
         return self._publish()
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def merge_into_fact(warehouse: Warehouse, deals: DataFrame, accounts: DataFrame)
     if not fact.dwarfs(deals):
         # Ranking comes last, so that its shuffle also lays the rows out in the table's buckets.
         rivals = fact.with_stored(deals)
-        likely = named(_contenders(rivals), names, rivals)
+        likely = named(_contenders(rivals, deals), names, rivals)
         return fact.replace(_best(partitioned(likely, _KEY, sort_partitions(likely))))
     touched = accounts.select(link).union(deals.select(link))
     with held(screened(names, touched, link)) as (names, _):

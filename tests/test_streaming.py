@@ -26,6 +26,7 @@ from tests.helpers import (
     raw_frame,
     raw_row,
     rows_moved,
+    rows_read,
     run_sql,
     tuples,
 )
@@ -127,6 +128,43 @@ def test_a_large_batch_is_ranked_and_named_only_once(spark, warehouse):
     assert shuffled < 30_000
 
 
+def _merge_deals(warehouse, deals):
+    accounts = raw_frame(warehouse.spark, ACCOUNT, raw_row("a", name="Alpha"))
+    sides = map(tables.competing_rows, (deals, accounts), (jobs.FACT_DEALS, jobs.FACT_ACCOUNTS))
+    return tables.merge_into_fact(warehouse, *sides)
+
+
+def test_the_stored_fact_is_not_searched_for_hot_ids(spark, warehouse):
+    warehouse.fold_share = 0
+    _merge_deals(warehouse, many_raw_rows(spark, OPPORTUNITY, 1_000, day=1))
+    batch = raw_frame(spark, OPPORTUNITY, raw_row("new"))
+    # One scan finds each deal's newest change, and one carries its row over.
+    assert rows_read(spark, lambda: _merge_deals(warehouse, batch)) < 2_100
+
+
+@pytest.mark.usefixtures("as_if_large", "fold_share")
+def test_hot_and_null_ids_of_a_batch_compete_with_their_stored_rows(spark, warehouse):
+    stored = [raw_row("hot", 5, accountid="a"), raw_row(None, 1), raw_row("", None)]
+    copies = [raw_row("hot", 2), raw_row(None, 2, accountid="a")] * 20
+    for batch in (stored, copies, []):
+        fact = _merge_deals(warehouse, raw_frame(spark, OPPORTUNITY, *batch))
+    assert_rows(
+        fact.select("opportunity_id", "account_name", "source_last_modified_at"),
+        [("hot", "Alpha", january(5)), (None, "Alpha", january(2)), ("", None, None)],
+    )
+
+
+def test_the_winners_of_a_small_batch_are_computed_once(spark, warehouse):
+    def ranked(day):
+        return tables.competing_rows(many_raw_rows(spark, ACCOUNT, 100, day), jobs.FACT_ACCOUNTS)
+
+    warehouse.buckets, warehouse.fold_share = 2, 10**6
+    table, winners = tables.StreamedTable(warehouse, "names"), ranked(day=2)
+    table.replace(ranked(day=1))
+    assert rows_read(spark, lambda: table.override(winners)) == 100
+    assert_rows(table.read().select("extracted_at"), [(january(2),)] * 100)
+
+
 @pytest.mark.usefixtures("fold_share")
 def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse, deals, tmp_path):
     accounts = Inbox(spark, ACCOUNT, tmp_path / "accounts")
