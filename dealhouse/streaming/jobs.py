Cache the streamed fact's batch in plain columns

Symptom: In stream_fact_opportunities, every step decoded whole deals from the cached batch, even to read one key.
Evidence: The batch was cached as two struct columns, which Spark's cache neither prunes nor compresses.
Fix: Unite deals and accounts in plain columns with the name of their feed, so each step reads only the columns that it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1056 -> 1039 s, shuffle 2.75 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 14.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3309 -> 3750 s, shuffle 16.55 -> 16.52 GB, spill 4.53 -> 4.73 GB, read 167.24 -> 93.43 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1049 -> 1221 s, shuffle 2.73 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 27.90 -> 15.30 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -136,17 +136,21 @@ def keep_fact(deals: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> Da
     A join of the two streams could not revise deals that are already written. So both feed one
     query, which also makes it the fact's only writer.
     """
-    of_deals = competing_rows(deals, FACT_DEALS).selectExpr("struct(*) AS deal")
-    of_accounts = competing_rows(accounts, FACT_ACCOUNTS).selectExpr("struct(*) AS account")
+    feeds = {
+        "deal": competing_rows(deals, FACT_DEALS),
+        "account": competing_rows(accounts, FACT_ACCOUNTS),
+    }
 
     def merge(batch: DataFrame) -> None:
-        sides = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in batch.columns)
+        # The batch is cached in plain columns, so that each step decodes only those that it needs.
+        sides = (batch.where(batch.feed == name).select(feeds[name].columns) for name in feeds)
         batch.persist()
         try:
             merge_into_fact(warehouse, *sides)
         finally:
             batch.unpersist()
 
+    of_deals, of_accounts = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
     changes = of_deals.unionByName(of_accounts, allowMissingColumns=True)
     return _merging(changes, warehouse, FACT, merge)
 

@@ -23,6 +23,7 @@ from tests.helpers import (
     assert_rows,
     january,
     many_raw_rows,
+    plan_of,
     raw_frame,
     raw_row,
     rows_moved,
@@ -165,6 +166,21 @@ def test_the_winners_of_a_small_batch_are_computed_once(spark, warehouse):
     assert_rows(table.read().select("extracted_at"), [(january(2),)] * 100)
 
 
+def test_a_step_reads_only_its_columns_of_a_batch(spark, warehouse, deals, tmp_path, monkeypatch):
+    accounts, plans, links = Inbox(spark, ACCOUNT, tmp_path / "accounts"), [], []
+
+    def read_links(_, *sides):
+        plans.extend(plan_of(side.select("account_id")) for side in sides)
+        links.extend(tuples(side.select("account_id")) for side in sides)
+
+    monkeypatch.setattr(jobs, "merge_into_fact", read_links)
+    deals.deliver(raw_row(None, None), raw_row(None, None))
+    accounts.deliver(raw_row("a"))
+    catch_up(jobs.keep_fact(deals.stream, accounts.stream, warehouse))
+    assert links == [[(None,), (None,)], [("a",)]]
+    assert all("InMemoryTableScan\nOutput [2]: [account_id#" in plan for plan in plans)
+
+
 @pytest.mark.usefixtures("fold_share")
 def test_late_and_renamed_accounts_reach_deals_already_written(spark, warehouse, deals, tmp_path):
     accounts = Inbox(spark, ACCOUNT, tmp_path / "accounts")
