@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dealhouse.functions.casts import TextType, is_filled
 from dealhouse.functions.instants import earlier_by
+from dealhouse.operators.sizes import fits_broadcast
 from dealhouse.operators.skew import lookup
 
 TOLERATED_CAST_FAILURES = Decimal("0.05")
@@ -83,6 +84,19 @@ def orphans(
     return lookup(linked, known, [link], "left_anti", row_key=row_key, skewed_like=skewed_like)
 
 
+def count_orphans(rows: DataFrame, link: str, targets: DataFrame, target_key: str) -> int:
+    """The number of ``orphans``, from one scan of each side.
+
+    Unless the targets' keys can be broadcast, the rows are counted per link before the join. That
+    leaves one row for each link, however hot, and so nothing to search for hot keys.
+    """
+    if fits_broadcast(targets.select(target_key)):
+        return orphans(rows, link, targets, target_key).count()
+    links = rows.groupBy(link).count()
+    unknown = orphans(links, link, targets, target_key, skewed_like=links.limit(0))
+    return unknown.agg(F.sum("count")).first()[0] or 0
+
+
 def cast_failure_ratio(
     raw: DataFrame, column: str, text_type: TextType, tolerated: Decimal = TOLERATED_CAST_FAILURES
 ) -> DataFrame:

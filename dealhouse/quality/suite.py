@@ -43,7 +43,7 @@ class Check:
 
     A rule that can be decided row by row has a ``condition``, true for a bad row; all those of a
     model are counted in one scan. Any other has ``find``, from the models and the time of the
-    check to the violations.
+    check to the violations, and may have ``count``, if counting them costs less than finding them.
 
     ``nulls_of`` are the columns whose nulls ``find`` can count on its way, which spares them a scan
     of their own. ``is_violation`` is the SQL that tells violations from the rows that this adds.
@@ -56,6 +56,7 @@ class Check:
     topic: str = "critical"
     condition: Callable[[], Column] | None = None
     find: Callable[..., DataFrame] | None = None
+    count: Callable[[Models], int] | None = None
     nulls_of: tuple[str, ...] = ()
     is_violation: str = "true"
 
@@ -121,7 +122,10 @@ def _has_account(model: str, accounts: str) -> Check:
             skewed_like=models("stage_opportunities"),
         )
 
-    return Check(model, "relationships", "account_id", find=find)
+    def count(models: Models) -> int:
+        return checks.count_orphans(models(model), "account_id", models(accounts), "account_id")
+
+    return Check(model, "relationships", "account_id", find=find, count=count)
 
 
 def _repeated_snapshots(models: Models, _: datetime, nulls_of: Sequence[str] = ()) -> DataFrame:
@@ -244,6 +248,8 @@ def run_checks(
         group = scans[scan]
         if isinstance(scan, str):
             counts = models(scan).agg(*(F.count_if(check.condition()) for check in group))
+        elif scan.count:
+            return {scan: scan.count(models)}
         elif group == [scan]:
             return {scan: scan.violations(models, as_of).count()}
         else:

@@ -245,6 +245,7 @@ class Table(Published):
 
         The batch has the table's columns and any number of rows per key. Null matches nothing.
         ``unique`` and ``skewed_like`` are as in ``replace``, and hold for the removed keys too.
+        A ``unique`` key is taken to be so in the whole table, if the merge ends in a fold.
         """
         if not self.exists():
             return self.replace(batch, key, unique, skewed_like)
@@ -260,16 +261,18 @@ class Table(Published):
         while first and sum(sizes[first:]) > self.warehouse.fold_share * sizes[first - 1]:
             first -= 1
         if not first:
-            return self.fold()
+            return self.fold(unique)
         if len(folders[first:]) > 1:
             recent = [f"SELECT * FROM {self._part(folder)}" for folder in folders[first:]]
-            self._add_part(folders[:first], self._spark.sql(_overlaid(recent, self._pointer)), key)
+            combined = self._spark.sql(_overlaid(recent, self._pointer))
+            self._add_part(folders[:first], combined, key, unique)
         return self.read()
 
-    def fold(self) -> DataFrame:
-        """Rewrite the table with its recent rows worked in, if it has any."""
+    def fold(self, unique: bool = False) -> DataFrame:
+        """Rewrite the table with its recent rows worked in, if it has any; see ``replace``."""
         rows = self.read()
-        return self.replace(rows, self._pointer.key) if len(self._pointer.folders) > 1 else rows
+        has_recent = len(self._pointer.folders) > 1
+        return self.replace(rows, self._pointer.key, unique) if has_recent else rows
 
     def recent(self) -> DataFrame | None:
         """The rows that were merged in last, unless they have been folded into the settled ones."""

@@ -24,6 +24,7 @@ from tests.helpers import (
     plan_of,
     raw_row,
     rows_moved,
+    rows_read,
 )
 
 RECORDS = 4_000
@@ -114,6 +115,17 @@ def test_a_merge_with_a_feed_ranks_the_raw_rows_once(warehouse):
     _assert_ranks_once(warehouse, lambda: feed.merge_with_feed(warehouse, ACCOUNT, day))
 
 
+def test_a_table_with_a_unique_key_is_folded_in_one_pass(spark, warehouse):
+    table = warehouse.table(Layer.RAW, ACCOUNT.table)
+    table.replace(many_raw_rows(spark, ACCOUNT, RECORDS, day=1), "id", unique=True)
+    batch = many_raw_rows(spark, ACCOUNT, RECORDS, day=2)
+    read = rows_read(spark, lambda: table.merge(batch, "id", unique=True))
+    assert table.recent() is None
+    assert_rows(table.read().select("extracted_at"), [(january(2),)] * RECORDS)
+    # The batch is stored. The fold then reads the settled rows, the batch's keys and its rows.
+    assert read == 4 * RECORDS
+
+
 @pytest.mark.usefixtures("little_memory")
 def test_a_large_backlog_is_split_into_more_buckets_by_one_shuffle(spark, warehouse, backlog):
     shuffled, _ = rows_moved(spark, lambda: restore.apply_pulls(backlog, warehouse, [ACCOUNT]))

@@ -123,6 +123,29 @@ def test_a_target_without_a_key_hides_no_orphan(spark):
     assert_rows(checks.orphans(rows, "link", targets, "k"), [("",)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("links", "accounts", "orphaned"),
+    [
+        (["a", "gone", None] * 20 + [""], ["a", "a", None], 21),
+        (["a", None], ["a"], 0),
+        (["a", "a", None], [], 2),
+        ([], ["a"], 0),
+    ],
+)
+def test_orphans_are_counted_from_one_scan_of_each_model(spark, links, accounts, orphaned):
+    deals, known = (_any_model(spark, [(k, None, 1) for k in keys]) for keys in (links, accounts))
+    check = tagged("relationships")[0]
+
+    def models(name):
+        return known if "accounts" in name else deals
+
+    def count() -> None:
+        assert run_checks(spark, models, january(1), [check]).failures == {check: orphaned}
+
+    assert rows_read(spark, count) <= len(links) + len(accounts)
+
+
 def test_empty_days_are_the_gaps_with_undated_rows_counted_today(spark):
     rows = small_frame(spark, [(date(2024, 3, 9),), (date(2024, 3, 12),), (None,)], "day date")
     counts = checks.daily_counts(rows, "day", date(2024, 3, 14), "deals")
