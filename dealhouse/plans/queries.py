@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from dealhouse.sources.database import Database
 from dealhouse.sources.fields import run_id_of
 from dealhouse.storage.progress import markers, watermarks
 from dealhouse.storage.scratch import materialize
+from dealhouse.storage.tables import Published
 from dealhouse.storage.warehouse import Layer, Warehouse
 
 
@@ -269,12 +271,18 @@ def refresh_warehouse(
         warehouse.table(Layer.MARTS, FACT),
         history_table(warehouse),
     ]
+
+    @cache
+    def row_count(table: Published, _version: int) -> int:
+        """Count each version once: a run that skips or fails leaves tables as they were."""
+        return table.row_count()
+
     runs = []
     for number, (previous, run_time) in enumerate(pairwise([None, *run_times]), start=1):
         if previous != run_time:
             restore.apply_pulls(archive, warehouse, start=previous, end=run_time)
         result = Refresh(warehouse, run_time).run()
-        counts = concurrently(spark, lambda table: table.row_count(), counted)
+        counts = concurrently(spark, lambda table: row_count(table, table.version()), counted)
         runs.append((number, result.outcome, result.failed_layer, result.marker, *counts))
     return small_frame(
         spark,

@@ -18,7 +18,9 @@ from dealhouse.plans.refresh import MAIN_JOB, Outcome, Refresh, check_results_ta
 from dealhouse.quality.suite import SUITE
 from dealhouse.sources.archive import RUN_TIMES, Archive
 from dealhouse.storage.progress import markers
+from dealhouse.storage.tables import Published
 from dealhouse.storage.warehouse import Layer
+from tests.awkward import write_archive
 from tests.helpers import (
     assert_rows,
     january,
@@ -193,6 +195,23 @@ def test_scheduled_refreshes_match_a_row_by_row_replay(spark, sample):
     assert tuples(queries.refresh_warehouse(spark, sample)) == expected
 
 
+def test_tables_that_a_run_left_alone_are_not_counted_again(spark, tmp_path, monkeypatch):
+    row_count, counted = Published.row_count, []
+
+    def counting(table):
+        counted.append(table.name)
+        return row_count(table)
+
+    monkeypatch.setattr(Published, "row_count", counting)
+    folder = write_archive(tmp_path, landed_opportunities=[raw_row("o"), raw_row(None, pulled=4)])
+    runs = queries.refresh_warehouse(spark, folder, [january(3), january(3), january(5)])
+    assert_rows(
+        runs.select("outcome", "dim_accounts_rows", "fact_opportunities_rows", "history_rows"),
+        [(outcome, 0, 1, 1) for outcome in ("succeeded", "skipped", "failed")],
+    )
+    assert len(counted) == 4
+
+
 def test_a_backfill_can_be_repeated_and_ignores_what_a_day_did_not_know(spark, warehouse):
     rows = [raw_row("o", 5, 6, amount="5"), raw_row("o", 1, 8, amount="1"), raw_row("p", 1, 8)]
     for _ in range(2):
